@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from scorelake.functions.expressions import named
 from scorelake.operators.joins import look_up
 from scorelake.operators.stacking import stack
-from scorelake.sources.scratch import Saved, save
+from scorelake.sources.scratch import Saved, broadcast_if_small, save
 
 
-def _simple_edges(pairs: DataFrame) -> Saved:
+# How far a node follows the chain of leaders in one pass. Chains run downhill in random lots, so few are longer.
+_HOPS = 3
+# Edges are joined to themselves in every pass; storing them as a table this often resets Spark's size estimate.
+_TABLE_EVERY = 3
+
+
+def _simple_edges(pairs: DataFrame, as_table: bool) -> Saved:
     ordered = pairs.toDF("a", "b").where("a != b").select(*named(a="least(a, b)", b="greatest(a, b)"))
-    return save(ordered.distinct(), as_table=True)
+    return save(ordered.distinct(), as_table=as_table)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Saved:
@@ -22,6 +28,14 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Saved:
     return save(ends.groupBy("node").agg(*named(leader=f"min(least({', '.join(lots)})).leader")))
 
 
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hops: int = 1) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders. A node without one stays."""
+    for _ in range(hops):
+        led = look_up(rows, leaders, on={column: "node"}, take={"_next": "leader"}, how="left")
+        rows = derive(led, **{column: f"coalesce(_next, {column})"}).select(*rows.columns)
+    return rows
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the two columns of ``pairs`` link to a different node.
 
@@ -29,22 +43,21 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     become loops. The graph shrinks by a constant factor whatever its shape, so even a long chain takes a logarithmic
     number of passes, and no node's neighbours are ever gathered in one place.
     """
-    edges = _simple_edges(pairs)
-    passes: list[Saved] = []
+    edges = _simple_edges(pairs, as_table=False)
+    # For each pass, what every node was merged into, and the size of that map.
+    passes: list[tuple[DataFrame, int]] = []
     while edges.count:
-        passes.append(_choose_leaders(edges.rows, seed=len(passes)))
-        contracted, leaders = edges.rows, passes[-1].lookup()
-        for end in ("a", "b"):
-            contracted = look_up(contracted, leaders, on={end: "node"}, take={f"leader_{end}": "leader"})
-        edges = _simple_edges(contracted.select("leader_a", "leader_b"))
-    if not passes:
-        return edges.rows.toDF("node", "component")
-
-    labels = passes.pop().rows.toDF("node", "component")
-    for earlier in reversed(passes):
-        followed = look_up(earlier.rows, labels, on={"leader": "node"}, take={"root": "component"}, how="left")
-        labels = followed.select("node", *named(component="coalesce(root, leader)"))
-    return labels
+        leaders = _choose_leaders(edges.rows, seed=len(passes))
+        merged_into = _follow(leaders.rows, "leader", leaders.lookup(), _HOPS - 1)
+        passes.append((merged_into, leaders.size_bytes))
+        lookup = broadcast_if_small(*passes[-1])
+        contracted = _follow(_follow(edges.rows, "a", lookup), "b", lookup)
+        edges = _simple_edges(contracted, as_table=len(passes) % _TABLE_EVERY == 0)
+
+    labels, size_bytes = edges.rows.toDF("node", "leader"), 0
+    for merged_into, its_size in reversed(passes):
+        labels, size_bytes = _follow(merged_into, "leader", broadcast_if_small(labels, size_bytes)), its_size
+    return labels.toDF("node", "component")
 
 
 def links_within_groups(members: DataFrame, group: list[str], node: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named, quoted
-from scorelake.operators.stacking import figures_by_label, stack_labelled
+from scorelake.operators.stacking import figures_by_label, stack
 from scorelake.schemas import Layout
 
 # Names a checked column: (table, column).
@@ -63,18 +63,36 @@ def width_report(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     return figures_by_label(widths, "column_name", figures)
 
 
-def _values(column: DataFrame, *more: str) -> DataFrame:
-    return column.toDF("value").selectExpr("CAST(value AS string) AS value", *more)
+def _count_values(parts: Mapping[ColumnName, Sequence[DataFrame]]) -> DataFrame:
+    """Per checked column and value: ``own_rows`` in its first DataFrame, ``parent_rows`` in a second, and ``is_null``.
+
+    All columns share one shuffle. They are counted where they lie, so a value on billions of rows crosses the network
+    once per task, and until then they carry a number instead of their names.
+    """
+    values = []
+    for number, sides in enumerate(parts.values()):
+        for side, column in enumerate(sides):
+            name, type_ = column.dtypes[0]
+            marks = (f"{number} AS part", f"{side} AS side", f"`{name}` IS NULL AS is_null")
+            values.append(column.selectExpr(*marks, f"`{name}` AS `as_{type_}`"))
+    stacked = stack(values)
+    per_value = stacked.groupBy(*stacked.drop("side").columns)
+    counted = per_value.agg(*named(own_rows="count_if(side = 0)", parent_rows="count_if(side = 1)"))
+    every_part = stacked.sparkSession.range(0, len(parts), 1, 1).select(
+        *named(part="CAST(id AS int)", is_null="true", own_rows="0L", parent_rows="0L")
+    )
+    names = {label: ", ".join(quoted(name[at]) for name in parts) for at, label in enumerate(_LABELS)}
+    return derive(stack([counted, every_part]), **{label: f"elt(part + 1, {texts})" for label, texts in names.items()})
 
 
 def primary_key_report(keys: Mapping[ColumnName, DataFrame]) -> DataFrame:
-    """Null and repeated keys. Each key is given as a DataFrame of that one column, and all share two shuffles."""
-    stacked = stack_labelled(_LABELS, {name: _values(key, "1 AS one") for name, key in keys.items()})
-    per_value = stacked.groupBy(*_LABELS, "value").agg(*named(all_rows="count(one)", keyed_rows="count(value)"))
+    """Null and repeated keys. Each key is given as a DataFrame of that one column."""
+    counted = _count_values({name: [key] for name, key in keys.items()})
+    per_value = derive(counted, keyed_rows="IF(is_null, 0, own_rows)")
     return per_value.groupBy(*_LABELS).agg(
         *named(
-            rows_checked="sum(all_rows)",
-            null_keys="sum(all_rows - keyed_rows)",
+            rows_checked="sum(own_rows)",
+            null_keys="sum(own_rows - keyed_rows)",
             repeated_keys="count_if(keyed_rows > 1)",
             surplus_rows="sum(greatest(keyed_rows - 1, 0))",
             most_rows="max(keyed_rows)",
@@ -83,24 +101,12 @@ def primary_key_report(keys: Mapping[ColumnName, DataFrame]) -> DataFrame:
 
 
 def foreign_key_report(links: Mapping[ColumnName, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Non-null child values without a parent. Each link is a child and a parent, as DataFrames of one column.
-
-    There is no join. Both sides are counted per value where they lie, so a value on billions of rows crosses the
-    network once per task.
-    """
-    sides = {
-        name: _values(child, "false AS is_parent").union(_values(parent, "true AS is_parent"))
-        for name, (child, parent) in links.items()
-    }
-    per_value = (
-        stack_labelled(_LABELS, sides)
-        .groupBy(*_LABELS, "value")
-        .agg(*named(children="count_if(NOT is_parent AND value IS NOT NULL)", parents="count_if(is_parent)"))
-    )
+    """Non-null child values without a parent. Each link is a child and a parent, as DataFrames of one column."""
+    per_value = derive(_count_values(links), children="IF(is_null, 0, own_rows)")
     return per_value.groupBy(*_LABELS).agg(
         *named(
             rows_checked="sum(children)",
-            orphan_rows="sum(IF(parents = 0, children, 0))",
-            orphan_values="count_if(parents = 0 AND children > 0)",
+            orphan_rows="sum(IF(parent_rows = 0, children, 0))",
+            orphan_values="count_if(parent_rows = 0 AND children > 0)",
         )
     )

@@ -138,21 +138,25 @@ def match_innings(raw: DataFrame) -> DataFrame:
 
 def listed_deliveries(raw: DataFrame) -> DataFrame:
     """One row per listed delivery, numbered through its innings, with its extras and wickets still nested."""
-    of_one_over = "transform(entry.deliveries, delivery -> struct(entry.over AS over, delivery))"
-    in_order = f"flatten(transform(filter(innings.overs, entry -> entry.deliveries IS NOT NULL), entry -> {of_one_over}))"
     kept = ("match_type_number", "innings_no", "team_name", *LINEAGE_COLUMNS)
-    listed = _innings(raw, _INNINGS).selectExpr(*kept, f"posexplode({in_order}) AS (ball_at, ball)")
-    return listed.select(
+    innings = derive(_innings(raw, _INNINGS), sizes=f"transform(innings.overs, one -> {length_of('one.deliveries')})")
+    overs = derive(
+        innings.selectExpr(*kept, "sizes", "posexplode(innings.overs) AS (over_at, entry)"),
+        balls_before="aggregate(slice(sizes, 1, over_at), 0, (so_far, size) -> so_far + size)",
+        over_no=f"try_cast(try_add({as_integer('entry.over')}, 1) AS int)",
+    )
+    balls = overs.selectExpr(*kept, "over_no", "balls_before", "posexplode(entry.deliveries) AS (ball_at, ball)")
+    return balls.select(
         *kept,
+        "over_no",
         *named(
-            ball_no="ball_at + 1",
-            over_no=f"try_cast(try_add({as_integer('ball.over')}, 1) AS int)",
-            **{role: as_text(f"ball.delivery.{role}") for role in ("bowler", "batter", "non_striker")},
-            runs=as_integer("ball.delivery.runs.batter"),
-            extras=as_integer("ball.delivery.runs.extras"),
-            total=as_integer("ball.delivery.runs.total"),
-            extras_by_type="ball.delivery.extras",
-            wickets="ball.delivery.wickets",
+            ball_no="balls_before + ball_at + 1",
+            **{role: as_text(f"ball.{role}") for role in ("bowler", "batter", "non_striker")},
+            runs=as_integer("ball.runs.batter"),
+            extras=as_integer("ball.runs.extras"),
+            total=as_integer("ball.runs.total"),
+            extras_by_type="ball.extras",
+            wickets="ball.wickets",
         ),
     )
 

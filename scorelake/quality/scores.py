@@ -97,24 +97,26 @@ def roster_gaps(deliveries: DataFrame, roster: DataFrame) -> DataFrame:
     lines, sheets = side_by_side(
         deliveries.sparkSession, lambda: latest_copy_rows(deliveries), lambda: latest_copy_rows(roster)
     )
-    line_ups = lines.groupBy("match_id", "team_name", "bowler", "batter", "non_striker").agg(
-        *named(balls="collect_list(struct(innings_no, ball_no))")
-    )
-    roles = "stack(3, batter, 'batting', non_striker, 'batting', bowler, 'bowling') AS (player_name, duty)"
-    duties = line_ups.selectExpr("match_id", "team_name", "balls", roles)
-
-    listed = sheets.groupBy("match_id", "player_name").agg(*named(listed_under="collect_set(country)"))
-    is_in_order = "exists(listed_under, country -> (country = team_name) = (duty = 'batting'))"
-    gaps = duties.join(listed, ["match_id", "player_name"], "left").where(f"{is_in_order} IS NOT TRUE")
-    per_player = gaps.groupBy("match_id", "team_name", "player_name", "duty").agg(
-        *named(
-            balls="CAST(array_size(array_distinct(flatten(collect_list(balls)))) AS bigint)",
-            is_listed="count(listed_under) > 0",
-        )
+    listed = sheets.groupBy("match_id", "player_name").agg(*named(teams="collect_set(country)"))
+    teams_of = "map_from_entries(collect_list(struct(player_name, teams)))"
+    with_sheets = lines.join(listed.groupBy("match_id").agg(*named(teams_of=teams_of)), "match_id", "left")
+
+    # Each role: its duty, and when its player is on the right sheet.
+    roles = {
+        "batter": ("batting", "array_contains(teams_of[batter], team_name)"),
+        "non_striker": ("batting", "array_contains(teams_of[non_striker], team_name)"),
+        "bowler": ("bowling", "array_size(array_remove(teams_of[bowler], team_name)) > 0"),
+    }
+    verdicts = ", ".join(
+        f"""{role}, '{duty}', CASE WHEN {is_listed} THEN NULL WHEN teams_of IS NULL THEN 'no_sheet'
+            WHEN teams_of[{role}] IS NULL THEN 'not_listed' ELSE 'wrong_team' END"""
+        for role, (duty, is_listed) in roles.items()
     )
-    with_sheets = derive(by_match_id(roster).select("match_id").distinct(), has_sheet="true")
-    problem = "CASE WHEN is_listed THEN 'wrong_team' WHEN has_sheet THEN 'not_listed' ELSE 'no_sheet' END"
-    return derive(per_player.join(with_sheets, "match_id", "left"), problem=problem).drop("is_listed", "has_sheet")
+    suspects = with_sheets.where(f"({' AND '.join(is_listed for _, is_listed in roles.values())}) IS NOT TRUE")
+    gaps = suspects.selectExpr(*BALL, "team_name", f"stack({len(roles)}, {verdicts}) AS (player_name, duty, problem)")
+    player = ("match_id", "team_name", "player_name", "duty")
+    counted = gaps.dropna().groupBy(*player, "problem").agg(*named(balls="count(DISTINCT innings_no, ball_no)"))
+    return counted.select(*player, "balls", "problem")
 
 
 def namesakes(roster: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -67,6 +67,16 @@ class Warehouse:
         """Where the rows that a clean table refuses are kept."""
         return self._table("quarantine", table.layout.quarantine())
 
+    def tables(self) -> list[Table]:
+        """The tables that a build writes."""
+        quarantines = [self.raw_rejects, *map(self.quarantine, self.clean_tables)]
+        return [self.raw, *self.clean_tables, *self.star_tables, *quarantines, self.clean_findings, self.star_findings]
+
+    def register_views(self) -> None:
+        """Make each table, as it is now, available to ``spark.sql`` under its name."""
+        for table in (*self.tables(), self.match_fact_corrected, self.delivery_fact_corrected):
+            table.read().createOrReplaceTempView(table.layout.name)
+
     def clean_layer(self) -> CleanLayer:
         return CleanLayer(*(table.read() for table in self.clean_tables))
 

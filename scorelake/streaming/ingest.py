@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scorelake.plans.raw import load_raw, not_yet_loaded, quarantine_unreadable
+from scorelake.session import default_setting
 from scorelake.sources.landing import Landing
 from scorelake.sources.tables import BASE, load_name
 from scorelake.sources.warehouse import Warehouse
 from scorelake.streaming.runner import REFRESH_SECONDS, start_stream
 
+# Spark looks up the files of a batch again before reading them, by default in one task per file.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_landing(landing: Landing, warehouse: Warehouse, every: int | None = REFRESH_SECONDS) -> StreamingQuery:
     """Append new files to the raw table and its quarantine every five minutes, or until caught up if ``every`` is None.
@@ -30,5 +34,6 @@ def watch_landing(landing: Landing, warehouse: Warehouse, every: int | None = RE
 def ingest_landed(landing: Landing, warehouse: Warehouse) -> None:
     """Load the files that have landed since the last call, and quarantine those that couldn't even be opened."""
     listing = landing.listing()
-    watch_landing(landing, warehouse, every=None).awaitTermination()
+    with default_setting(landing.spark, _LISTING_TASKS, 4 * landing.spark.sparkContext.defaultParallelism):
+        watch_landing(landing, warehouse, every=None).awaitTermination()
     quarantine_unreadable(listing, warehouse.raw, warehouse.raw_rejects)
