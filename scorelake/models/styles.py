@@ -43,9 +43,10 @@ def closest_peers(styles: DataFrame, peers: int = 5) -> DataFrame:
 
 def group_styles(styles: DataFrame, centres: Table, groups: int = 4) -> DataFrame:
     """Add a ``style_group`` learned by k-means, and replace ``centres`` with each group's size and mean style."""
-    saved = save(styles)
+    style = f"struct({', '.join(SHARES)})"
+    saved = save(styles, differ=f"min({style}) != max({style})")
     grouped = derive(saved.rows, style_group="0")
-    if saved.count:
+    if saved.measures["differ"]:
         points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(saved.rows)
         model = KMeans(k=groups, seed=_SEED, maxIter=40, tol=1e-3, predictionCol="style_group").fit(points)
         grouped = model.transform(points).drop("features")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorelake.functions.expressions import named
+from scorelake.functions.expressions import derive, named
 from scorelake.operators.joins import look_up
 from scorelake.operators.stacking import stack
 from scorelake.sources.scratch import Saved, broadcast_if_small, save
@@ -62,9 +62,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 def links_within_groups(members: DataFrame, group: list[str], node: str) -> DataFrame:
     """Pairs that connect each group's nodes: every node with the group's least, so n pairs rather than n squared."""
-    distinct = members.select(*group, node).distinct()
-    hubs = distinct.groupBy(*group).agg(*named(_hub=f"min({node})"))
-    return distinct.join(hubs, group).select(*named(a=node, b="_hub"))
+    hubs = save(members.groupBy(*group).agg(*named(_hub=f"min({node})")))
+    return members.join(hubs.lookup(), group).select(node, "_hub")
 
 
 def with_component(nodes: DataFrame, node: str, *links: DataFrame) -> DataFrame:

@@ -87,5 +87,5 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
         .agg(*named(shortlist="sort_array(collect_list(struct(distance, neighbour)))"))
     )
     others = f"slice(filter(shortlist, entry -> entry.neighbour != id), 1, {k})"
-    chosen = placed.join(shortlists, "site").selectExpr("id", f"posexplode({others}) AS (place, entry)")
+    chosen = placed.join(save(shortlists).lookup(), "site").selectExpr("id", f"posexplode({others}) AS (place, entry)")
     return chosen.select(*named(**{id_column: "id"}, rank="place + 1"), "entry.neighbour", "entry.distance")

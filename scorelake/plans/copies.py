@@ -80,7 +80,7 @@ def latest_copy_rows(rows: DataFrame) -> DataFrame:
     rows = _ready_to_shuffle(rows, matches.measures["largest"])
     if not is_small(rows.sparkSession, matches.measures["revised_bytes"]):
         latest = matches.rows.select("match_id", *named(copy="latest"))
-        return rows.join(latest.hint("shuffle_hash"), ["match_id", "copy"], "left_semi")
+        return rows.join(latest, ["match_id", "copy"], "left_semi")
     revised = F.broadcast(matches.rows.where("is_revised").select("match_id", "latest"))
     kept = rows.join(revised, "match_id", "left").where("latest IS NULL OR latest = copy").drop("latest", "copy")
     return kept.repartition("match_id").withColumn("copy", F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named, or_not_available
 from scorelake.functions.json_values import ANY_ARRAY, as_date, as_integer, as_json, as_text, length_of, shaped
-from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, LINEAGE_COLUMNS
+from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, CLEAN_PLAYERS, LINEAGE_COLUMNS
 
 _META = "struct<data_version: variant, created: variant, revision: variant>"
 _DETAILS = """struct<
@@ -101,9 +101,10 @@ def match_details(raw: DataFrame) -> DataFrame:
 def match_players(raw: DataFrame) -> DataFrame:
     """One row per document, team sheet and listed name. ``country`` is the sheet's team, for clubs too."""
     documents = derive(derive(raw, info=shaped("info", _SHEETS)), number=as_integer("info.match_type_number"))
-    sheets = documents.selectExpr("*", "explode(info.players) AS (country, names)")
+    # For an inner explode Spark would add an emptiness filter below it, which parses the document twice more.
+    sheets = documents.selectExpr("*", "explode_outer(info.players) AS (country, names)")
     listed = sheets.selectExpr("*", "explode(names) AS name")
-    return listed.select(*named(match_type_number="number", country="country", player_name=as_text("name")), *LINEAGE_COLUMNS)
+    return derive(listed, match_type_number="number", player_name=as_text("name")).select(*CLEAN_PLAYERS.columns)
 
 
 def match_officials(raw: DataFrame) -> DataFrame:

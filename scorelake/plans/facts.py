@@ -103,9 +103,10 @@ def match_fact_rows(headers: DataFrame, deliveries: DataFrame, warehouse: Wareho
         )"""
     )
     per_team = save(by_match_id(deliveries).groupBy("match_id", "team_name").agg(*totals))
-    batted = per_team.rows.groupBy("match_id").agg(*named(batting_teams="count(*)"))
+    batted = save(per_team.rows.groupBy("match_id").agg(*named(batting_teams="count(*)")))
 
-    matches = with_sides(headers).groupBy(*MATCH_VALUES).agg(*named(copies="count(*)")).dropna().join(batted, "match_id")
+    matches = with_sides(headers).groupBy(*MATCH_VALUES).agg(*named(copies="count(*)")).dropna()
+    matches = matches.join(batted.lookup(), "match_id")
     for side in SIDES:
         own_rows = {"match_id": "match_id", side: "team_name"}
         matches = look_up(matches, per_team.lookup(), on=own_rows, take={f"{side}_totals": "totals"}, how="left")

@@ -14,6 +14,7 @@ from scorelake.plans.dimensions import team_members
 from scorelake.plans.documents import listed_deliveries, match_details, match_players, with_match_number
 from scorelake.plans.facts import PLAYER_ROLES
 from scorelake.schemas import DELIVERY_FACT, SIDE_MEASURE_DIGITS
+from scorelake.sources.scratch import save
 from scorelake.sources.warehouse import CleanLayer
 
 _MATCH = "match_type_number"
@@ -91,7 +92,7 @@ def layer_figures(raw: DataFrame, clean: CleanLayer) -> DataFrame:
     }
     counted = {(name,): rows.groupBy(*rows.columns).count() for name, rows in tables.items()}
     header_dates = clean.matches.groupBy(_MATCH).agg(*named(earliest="min(event_date)", latest="max(event_date)"))
-    dated = stack_labelled(["table_name"], counted).join(header_dates, _MATCH, "left")
+    dated = stack_labelled(["table_name"], counted).join(save(header_dates).lookup(), _MATCH, "left")
     return dated.groupBy("table_name").agg(
         *named(
             row_count="coalesce(sum(count), 0)",

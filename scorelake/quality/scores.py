@@ -16,8 +16,12 @@ from scorelake.sources.scratch import save
 
 def dropped_matches(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each document that can't reach the match fact, with a flag for every thing it lacks."""
-    teams = save(team_members(headers)).lookup()
-    rows = by_match_id(headers).distinct().join(by_match_id(deliveries).groupBy("match_id").count(), "match_id", "left")
+    teams, played = side_by_side(
+        headers.sparkSession,
+        lambda: save(team_members(headers)).lookup(),
+        lambda: save(by_match_id(deliveries).groupBy("match_id").count()).lookup(),
+    )
+    rows = by_match_id(headers).distinct().join(played, "match_id", "left")
     for role in ("toss_winner", "winner"):
         rows = look_up(rows, teams, on={role: "team_name"}, take={f"{role}_team": "team_name"}, how="left")
     flags = {

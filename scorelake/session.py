@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(128 << 10),
     # Kept and quarantined rows are written side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A refresh runs several hundred generated classes, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

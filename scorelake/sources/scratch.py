@@ -63,7 +63,11 @@ class Saved:
     measures: dict[str, Any]
 
     def lookup(self) -> DataFrame:
-        """The rows as the small side of a join."""
+        """The rows as the smaller side of a join.
+
+        Saving an aggregate before joining it matters even when it is too large to broadcast: Spark can split the other
+        side's hot keys only if both sides come straight from a shuffle.
+        """
         return broadcast_if_small(self.rows, self.size_bytes)
 
 

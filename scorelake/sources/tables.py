@@ -196,8 +196,11 @@ def write_or_quarantine(
 
 # Spark's file streams ignore files a week older than the newest they have seen. Matches arrive years late.
 ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+# A larger backlog is worked off in several micro-batches, so that a failure never costs more than one of them.
+_BYTES_PER_BATCH = 256 << 30
 
 
 def stream_parquet(spark: SparkSession, pattern: str, layout: Layout) -> DataFrame:
     """A stream of the rows of the Parquet files and folders that match ``pattern``, now or later."""
-    return spark.readStream.schema(layout.ddl).options(**ANY_FILE_AGE).parquet(pattern, recursiveFileLookup=True)
+    reader = spark.readStream.schema(layout.ddl).options(**ANY_FILE_AGE, maxBytesPerTrigger=_BYTES_PER_BATCH)
+    return reader.parquet(pattern, recursiveFileLookup=True)

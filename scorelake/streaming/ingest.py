@@ -33,7 +33,8 @@ def watch_landing(landing: Landing, warehouse: Warehouse, every: int | None = RE
 
 def ingest_landed(landing: Landing, warehouse: Warehouse) -> None:
     """Load the files that have landed since the last call, and quarantine those that couldn't even be opened."""
-    listing = landing.listing()
+    listing, earlier_loads = landing.listing(), warehouse.raw.loads()
     with default_setting(landing.spark, _LISTING_TASKS, 4 * landing.spark.sparkContext.defaultParallelism):
         watch_landing(landing, warehouse, every=None).awaitTermination()
-    quarantine_unreadable(listing, warehouse.raw, warehouse.raw_rejects)
+    if warehouse.raw.loads() != earlier_loads:
+        quarantine_unreadable(listing, warehouse.raw, warehouse.raw_rejects)

@@ -9,9 +9,9 @@ lack, so a refresh that stopped anywhere is finished by simply running it again.
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping
 from functools import partial
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,10 +89,10 @@ def refresh(spark: SparkSession, landing_path: str, root: str, through: str = ST
 def keep_refreshing(spark: SparkSession, landing_path: str, root: str, every: int = REFRESH_SECONDS) -> None:
     """Start a refresh every five minutes until interrupted. One that takes longer is followed at once by the next."""
     while True:
-        next_start = time.monotonic() + every
+        next_start = monotonic() + every
         added = refresh(spark, landing_path, root)
         log.info("refreshed: %s", ", ".join(name for name, loads in added.items() if loads) or "nothing new")
-        time.sleep(max(next_start - time.monotonic(), 0))
+        sleep(max(next_start - monotonic(), 0))
 
 
 def added_rows(warehouse: Warehouse, **refreshes: AddedLoads) -> DataFrame:

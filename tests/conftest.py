@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from scorelake.operators.ordered import BLOCK_ROWS_SETTING
 from scorelake.session import build_session
 from scorelake.sources.datasets import LAYOUTS
-from scorelake.sources.scratch import BROADCAST_LIMIT_SETTING
 from tests.support.awkward import write_awkward_data
 from tests.support.rows import add_file
+from tests.support.settings import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, for which the optimising compiler never pays back.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Not UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
@@ -54,14 +53,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Take the paths meant for large data: nothing may be broadcast, and ordered groups are cut into blocks."""
-    configure(BROADCAST_LIMIT_SETTING, -1)
-    configure(BLOCK_ROWS_SETTING, 7)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 3)
+@pytest.fixture(params=["small", "as_if_huge"])
+def at_any_size(request: pytest.FixtureRequest, configure: Callable[[str, object], None]) -> None:
+    """Run a test twice: as it is, and on the paths that large data takes."""
+    for key, value in AS_IF_HUGE.items() if request.param == "as_if_huge" else ():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -141,7 +141,8 @@ class AwkwardData:
                 if self.random.random() > 0.1:
                     headers.append(self.header(number, teams, origin))
                 for team in self.pick(teams, teams, [], [f"{teams[0]} XI"]):
-                    roster += [listing(name, team, number, **origin) for name in self.random.sample(PLAYERS, 3)]
+                    squad = random.Random(team).sample(PLAYERS, 4)
+                    roster += [listing(name, team, number, **origin) for name in self.random.sample(squad, 3)]
                 for innings in self.pick([1, 2], [1, 2], [1, 2], [1], [2], [], [1, 2, 3]):
                     for ball in self.random.sample(range(1, 15), 12):
                         lines += self.ball_lines(number, innings, ball, teams[innings % 2], origin)

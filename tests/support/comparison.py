@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from scorelake.sources.datasets import LAYOUTS
 
@@ -49,5 +50,5 @@ def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows != {wanted.num_rows}"
 
 
-def assert_matches_sql(found, sql: str, data_dir: object) -> None:
-    assert_same_rows(found.toArrow(), connect(data_dir).execute(sql).to_arrow_table())
+def assert_matches_sql(found: DataFrame, sql: str, data_dir: object) -> None:
+    assert_same_rows(found.toArrow(), connect(data_dir).sql(sql).to_arrow_table())

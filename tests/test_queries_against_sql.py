@@ -4,40 +4,49 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from scorelake.cli import named_queries
 from tests.support.comparison import assert_matches_sql
+from tests.support.settings import AS_IF_HUGE
 
-
-def _statement(query) -> str | None:
-    """The constant of the query's name in the ``expected_sql`` module beside it."""
-    module = query.__module__.replace(".queries", ".expected_sql")
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+QUERIES = named_queries()
 
 
-STATED = [pytest.param(query, _statement(query), id=name) for name, query in named_queries().items() if _statement(query)]
-UNSTATED = [pytest.param(query, id=name) for name, query in named_queries().items() if not _statement(query)]
+def _statement(name: str) -> str | None:
+    """The constant of the query's name in the ``expected_sql`` module beside it."""
+    module = QUERIES[name].__module__.replace(".queries", ".expected_sql")
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_sample_data(spark, data_root, query, sql):
-    assert_matches_sql(query(spark, str(data_root / "sf0.01")), sql, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_data, empty_data) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the selected comparisons a few at a time, since each alone leaves most cores idle."""
+    strained = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        strained.conf.set(key, value)
+    setups = {"sample": (spark, data_root / "sf0.01"), "awkward": (strained, awkward_data), "empty": (spark, empty_data)}
 
+    def compare(data: str, name: str) -> None:
+        session, folder = setups[data]
+        assert_matches_sql(QUERIES[name](session, str(folder)), _statement(name), folder)
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_awkward_data_without_broadcasts(spark, awkward_data, as_if_huge, query, sql):
-    assert_matches_sql(query(spark, str(awkward_data)), sql, awkward_data)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_empty_tables(spark, empty_data, query, sql):
-    assert_matches_sql(query(spark, str(empty_data)), sql, empty_data)
+@pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_query_agrees_with_its_sql(comparisons, data, name):
+    comparisons[data, name].result()
 
 
-@pytest.mark.parametrize("query", UNSTATED)
-def test_other_queries_survive_empty_tables(spark, empty_data, query):
-    assert query(spark, str(empty_data)).count() == (query.__name__ == "approx_distinct_matchups")
+@pytest.mark.parametrize("name", [name for name in QUERIES if not _statement(name)])
+def test_other_queries_survive_empty_tables(spark, empty_data, name):
+    overall_rows = 1 if name == "approx_distinct_matchups" else 0
+    assert QUERIES[name](spark, str(empty_data)).count() == overall_rows
