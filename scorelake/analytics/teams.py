@@ -7,21 +7,11 @@ from pyspark.sql import DataFrame
 from scorelake.analytics.innings import per_over
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.ordered import in_order
-from scorelake.plans.copies import latest_balls, latest_headers, totals_by_team
+from scorelake.plans.copies import contests, from_both_sides, latest_balls, latest_headers, totals_by_team
 from scorelake.plans.dimensions import is_weekend
 from scorelake.schemas import NOT_AVAILABLE
 
 
-def contests(headers: DataFrame, *columns: str) -> DataFrame:
-    """The latest header of each match between two different teams: its teams, ``winner`` and ``columns``."""
-    return latest_headers(headers, "first_team", "second_team", "winner", *columns).where("first_team != second_team")
-
-
-def from_both_sides(matches: DataFrame) -> DataFrame:
-    """Each contest twice, once for each team as ``team_name`` with the other as ``opponent``."""
-    return matches.selectExpr("*", "stack(2, first_team, second_team, second_team, first_team) AS (team_name, opponent)")
-
-
 def head_to_head(headers: DataFrame) -> DataFrame:
     """Results per format between each two teams that have met. Team A is the one whose name sorts first."""
     paired = derive(

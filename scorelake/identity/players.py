@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from scorelake.analytics.innings import BATTING_FIGURES, BOWLING_FIGURES
 from scorelake.functions.expressions import derive, named, or_not_available
 from scorelake.functions.text import folded
 from scorelake.operators.ordered import with_keys
-from scorelake.operators.parallel import side_by_side
+from scorelake.operators.ranking import greatest_per_key
 from scorelake.operators.stacking import stack
-from scorelake.plans.copies import latest_copy_rows, latest_headers
-from scorelake.schemas import Layout, optional, required
+from scorelake.plans.copies import latest_balls, with_copy
+from scorelake.schemas import COPY_ORDER, NOT_AVAILABLE, Layout, optional, required
 from scorelake.sources.scratch import save
 from scorelake.sources.warehouse import CleanLayer
 
@@ -27,99 +28,128 @@ PLAYER_IDENTITIES = Layout(
     required(player_name="string", team_name="string", gender="string")
     + required(person_id="bigint", person_name="string", has_namesake="boolean", matches="bigint")
     + optional(first_date="date", last_date="date"),
+    natural_key=("player_name", "team_name", "gender"),
 )
 
+_COPY = ["match_id", "copy"]
+_ALIAS = list(PLAYER_IDENTITIES.natural_key)
 _NAME = ["name_key", "side_gender"]
 _STINT = [*_NAME, "team_key"]
 _PERSON = [*_NAME, "branch"]
 # What a person can do for only one team. Each is null where the header doesn't say.
 _SLOTS = (
-    "concat('match ', match_id)",
+    "concat_ws(' ', 'match', match_id, event_date)",
     "concat('day ', event_date)",
     "concat('event ', season, ' ', event_name)",
     "IF(team_type = 'international', concat('nation ', season), NULL)",
 )
 
 
-def _mentions(clean: CleanLayer) -> DataFrame:
-    """Each name on a match's sheets or in its play. A bowler is mentioned with the batting team."""
-    lines, sheets = side_by_side(
-        clean.matches.sparkSession, lambda: latest_copy_rows(clean.deliveries), lambda: latest_copy_rows(clean.players)
+def _with_own_team(groups: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
+    """Find the team of each group of players in a copy, and add the ``gender`` and ``columns`` of that copy's header.
+
+    Bowlers are recorded under the batting team and marked ``is_opposed``; their ``team_name`` becomes the other one.
+    ``team_key`` is the folded name. A sheet that extends a header's team, as "Northland XI" does, gets that team's key.
+    Where the header is lost or names only one team, the teams that batted stand in.
+    """
+    described = with_copy(headers).select(*_COPY, "first_team", "second_team", "gender", *columns).distinct()
+    batted = f"sort_array(collect_set(IF(is_opposed, team_name, NULL)) OVER (PARTITION BY {', '.join(_COPY)}))"
+    sides = f"IF(first_team != second_team, array(first_team, second_team), {batted})"
+    keyed = derive(
+        derive(groups.join(described, _COPY, "left"), sides=sides),
+        side_keys=f"transform(sides, side -> {folded('side')})",
+        team_key=folded("team_name"),
     )
-    line_ups = lines.select("match_id", "team_name", "batter", "non_striker", "bowler").distinct()
+    fits = "transform(side_keys, key -> IF(startswith(team_key || ' ', key || ' '), length(key), NULL))"
+    listed = derive(derive(keyed, fits=fits), listed_at="CAST(array_position(fits, array_max(fits)) AS int) - 1")
+    return derive(
+        listed,
+        team_name=f"IF(is_opposed, {or_not_available('get(sides, 1 - listed_at)')}, team_name)",
+        team_key="IF(is_opposed, get(side_keys, 1 - listed_at), coalesce(get(side_keys, listed_at), team_key))",
+        gender=or_not_available("gender"),
+    ).select(*groups.columns, "team_key", "gender", *columns)
+
+
+def _appearances(clean: CleanLayer) -> DataFrame:
+    """One row per copy, team and name that its sheets or its play mention, with the ``slots`` that this takes up."""
+    team = ("match_type_number", *COPY_ORDER, "team_name")
     roles = "stack(3, batter, false, non_striker, false, bowler, true) AS (player_name, is_opposed)"
-    played = line_ups.selectExpr("match_id", "team_name", roles).distinct()
-    return stack([played, sheets.selectExpr("match_id", "country AS team_name", "player_name", "false AS is_opposed")])
+    mentions = [
+        clean.deliveries.select(*team, "batter", "non_striker", "bowler").distinct().selectExpr(*team, roles),
+        derive(clean.players, team_name="country", is_opposed="false").select(*team, "player_name", "is_opposed"),
+    ]
+    groups = stack(mentions).groupBy(*team, "is_opposed").agg(*named(names="collect_set(player_name)"))
+    placed = _with_own_team(with_copy(groups), clean.matches, "event_date", "event_name", "season", "team_type")
+    line_ups = (
+        derive(placed, slots=f"array({', '.join(_SLOTS)})")
+        .groupBy(*_COPY, "team_name", "team_key", "gender", "event_date", "slots")
+        .agg(*named(names="array_distinct(flatten(collect_list(names)))"))
+    )
+    return save(line_ups, as_table=True).rows.selectExpr("* EXCEPT (names)", "explode(names) AS player_name")
 
 
-def with_own_team(mentions: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
-    """Put the player's own team in ``team_name`` and its folded name in ``team_key``, and add header ``columns``.
+def _aliases(appearances: DataFrame) -> DataFrame:
+    """Each name, team and gender as written, with its stint.
 
-    A sheet may extend a team's name, as in "Northland XI"; its key is then that of the header's team.
+    A missing gender is taken to be the name's usual one with that team, or else its usual one anywhere.
     """
-    sides = ("first_team", "second_team")
-    matches = derive(latest_headers(headers, *sides, *columns), **{f"{side}_key": folded(side) for side in sides})
-    keyed = derive(mentions.join(matches, "match_id", "left"), team_key=folded("team_name"))
-    fits = [f"IF(startswith(team_key || ' ', {side}_key || ' '), length({side}_key), 0)" for side in sides]
-    placed = derive(keyed, listed=f"CASE WHEN {fits[0]} > {fits[1]} THEN 1 WHEN {fits[1]} > 0 THEN 2 END")
-    return derive(
-        placed,
-        team_name=f"IF(is_opposed, {or_not_available('elt(listed, second_team, first_team)')}, team_name)",
-        team_key="""IF(is_opposed,
-            coalesce(elt(listed, second_team_key, first_team_key), ''),
-            coalesce(elt(listed, first_team_key, second_team_key), team_key))""",
-    ).select(*mentions.columns, "team_key", *columns)
+    figures = named(
+        team_key="coalesce(min(team_key), '')",
+        matches="count(DISTINCT match_id)",
+        first_date="min(event_date)",
+        last_date="max(event_date)",
+    )
+    aliases = save(derive(appearances.groupBy(*_ALIAS).agg(*figures), name_key=folded("player_name"))).rows
+    filled = derive(aliases, side_gender=f"nullif(gender, '{NOT_AVAILABLE}')")
+    known = filled.dropna(subset="side_gender")
+    for scope in (["name_key", "team_key"], ["name_key"]):
+        usual = known.groupBy(*scope).agg(*named(usual="max(struct(matches, gender)).gender"))
+        filled = derive(filled.join(usual, scope, "left"), side_gender="coalesce(side_gender, usual)").drop("usual")
+    return save(filled.fillna({"side_gender": NOT_AVAILABLE})).rows
 
 
-def _appearances(clean: CleanLayer) -> DataFrame:
-    """One row per match, team and name as written, with the stint it belongs to.
+def _ousted_stints(aliases: DataFrame, appearances: DataFrame) -> DataFrame:
+    """The stints that lose some slot to a longer stint of the same name."""
+    placed = aliases.where("team_key != ''")
+    stints = placed.groupBy(*_STINT).agg(*named(weight="sum(matches)"))
+    with_several = stints.groupBy(*_NAME).count().where("count > 1")
+    contested = save(placed.join(stints, _STINT).join(with_several, _NAME).select(*_ALIAS, *_STINT, "weight"))
 
-    Where a header gives no gender, the name's usual one with that team stands in.
-    """
-    context = ("gender", "event_date", "event_name", "season", "team_type")
-    placed = with_own_team(_mentions(clean), clean.matches, *context).drop("is_opposed").distinct()
-    keyed = save(derive(placed, name_key=folded("player_name")), as_table=True).rows
-    counted = keyed.groupBy("name_key", "team_key", "gender").agg(*named(known="count(gender)"))
-    usual = save(counted.groupBy("name_key", "team_key").agg(*named(usual="max(struct(known, gender)).gender")))
-    joined = keyed.join(usual.lookup(), ["name_key", "team_key"])
-    return derive(joined, side_gender=or_not_available("coalesce(gender, usual)"), gender=or_not_available("gender"))
-
-
-def _branches(appearances: DataFrame) -> DataFrame:
-    """Each stint with its ``branch``: empty for the name's main identity, else the stint's own team key."""
-    stints = save(appearances.groupBy(*_STINT).agg(*named(weight="count(*)")))
-    travelled = stints.rows.where("team_key != ''").groupBy(*_NAME).count().where("count > 1")
-    contested = save(stints.rows.where("team_key != ''").join(travelled, _NAME, "left_semi"))
-    slots = f"explode(array_compact(array({', '.join(_SLOTS)}))) AS slot"
-    claims = appearances.join(contested.lookup(), _STINT).selectExpr(*_STINT, "weight", slots).distinct()
-    holders = claims.groupBy(*_NAME, "slot").agg(*named(holder="max(struct(weight, team_key)).team_key", claims="count(*)"))
-    ousted = claims.join(holders.where("claims > 1"), [*_NAME, "slot"]).where("team_key != holder")
-    apart = derive(ousted.select(*_STINT).distinct(), branch="team_key")
-    return stints.rows.join(apart, _STINT, "left").fillna({"branch": ""}).drop("weight")
+    claimed = appearances.select(*_ALIAS, "slots").join(contested.lookup(), _ALIAS)
+    claims = claimed.selectExpr(*_STINT, "weight", "explode(slots) AS slot").dropna().distinct()
+    holder = named(holder="max(struct(weight, team_key)).team_key", claims="count(*)")
+    disputes = claims.groupBy(*_NAME, "slot").agg(*holder).where("claims > 1")
+    return claims.join(disputes, [*_NAME, "slot"]).where("team_key != holder").select(*_STINT).distinct()
 
 
 def resolve_players(clean: CleanLayer) -> DataFrame:
-    """One row per name, team and gender as the latest copies write them, with the person that they stand for.
+    """One row per name, team and gender as any copy writes them, with the person that they stand for.
 
     ``person_name`` is the person's commonest spelling, and ``has_namesake`` tells that another person shares it.
     """
     appearances = _appearances(clean)
-    written = appearances.groupBy("player_name", "team_name", "gender", *_STINT).agg(
-        *named(matches="count(*)", first_date="min(event_date)", last_date="max(event_date)")
-    )
-    # One way of writing a team can resolve differently from match to match. Its commonest reading wins.
-    aliases = written.groupBy("player_name", "team_name", "gender").agg(
-        *named(
-            stint=f"max(struct(matches, struct({', '.join(_STINT)}) AS stint)).stint",
-            matches="sum(matches)",
-            first_date="min(first_date)",
-            last_date="max(last_date)",
-        )
-    )
-    aliases = save(aliases.select("*", "stint.*").drop("stint").join(_branches(appearances), _STINT)).rows
+    aliases = _aliases(appearances)
+    apart = derive(_ousted_stints(aliases, appearances), branch="team_key")
+    assigned = save(aliases.join(apart, _STINT, "left").fillna({"branch": ""})).rows
 
-    spellings = aliases.groupBy(*_PERSON, "player_name").agg(*named(uses="sum(matches)"))
-    people = spellings.groupBy(*_PERSON).agg(*named(person_name="min(struct(-uses AS rank, player_name)).player_name"))
-    people = with_keys(people, "person_id", _PERSON)
+    spellings = assigned.groupBy(*_PERSON, "player_name").agg(*named(uses="sum(matches)"))
+    commonest = named(person_name="min(struct(-uses AS rank, player_name)).player_name")
+    people = with_keys(spellings.groupBy(*_PERSON).agg(*commonest), "person_id", _PERSON)
     shared = people.groupBy("name_key").agg(*named(has_namesake="count(*) > 1"))
-    return aliases.join(people, _PERSON).join(shared, "name_key").select(*PLAYER_IDENTITIES.columns)
+    return assigned.join(people, _PERSON).join(shared, "name_key").select(*PLAYER_IDENTITIES.columns)
+
+
+def person_careers(clean: CleanLayer, identities: DataFrame) -> DataFrame:
+    """Batting and bowling totals per person, over all their teams, spellings and formats."""
+    figures = {**BATTING_FIGURES, **BOWLING_FIGURES}
+    duels = latest_balls(clean.deliveries).groupBy("match_id", "team_name", "batter", "bowler").agg(*named(**figures))
+    per_team = duels.groupBy("match_id", "team_name").agg(
+        *named(duels=f"collect_list(struct(batter, bowler, {', '.join(figures)}))")
+    )
+    copies = greatest_per_key(with_copy(clean.deliveries), ["match_id"], ["copy"])
+    groups = derive(per_team.join(copies, "match_id"), is_opposed="explode(array(false, true))")
+    both_sides = _with_own_team(groups, clean.matches)
+    credited = derive(both_sides.selectExpr("*", "inline(duels)"), player_name="IF(is_opposed, bowler, batter)")
+    totals = {name: f"sum(IF(is_opposed = {name in BOWLING_FIGURES}, {name}, 0))" for name in figures}
+    people = credited.join(identities, _ALIAS).groupBy("person_id", "person_name")
+    return people.agg(*named(matches="count(DISTINCT match_id)", **totals))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.identity.networks import teammate_networks
-from scorelake.identity.players import PLAYER_IDENTITIES, resolve_players
+from scorelake.identity.players import PLAYER_IDENTITIES, person_careers, resolve_players
 from scorelake.identity.venues import VENUE_ALIASES, merged_venues, resolve_venues
 from scorelake.schemas import VENUE_DIM
 from scorelake.sources.datasets import read_clean_layer, read_table, read_tables
@@ -19,6 +19,11 @@ def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.replace(resolve_players(read_clean_layer(spark, data_dir)))
 
 
+def resolved_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting and bowling totals per person rather than per name."""
+    return person_careers(read_clean_layer(spark, data_dir), player_identity_resolution(spark, data_dir))
+
+
 def venue_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a venue dimension with one row per ground, and map every name and city as written to its row."""
     folder = scratch_path(spark, "identity")

@@ -6,10 +6,22 @@ apart. They drop nothing: a value that is missing or unconvertible is null, and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
-from scorelake.functions.expressions import derive, named, or_not_available
-from scorelake.functions.json_values import ANY_ARRAY, as_date, as_integer, as_json, as_text, length_of, shaped
+from scorelake.functions.expressions import derive, named, or_not_available, quoted
+from scorelake.functions.json_values import (
+    ANY_ARRAY,
+    as_date,
+    as_integer,
+    as_json,
+    as_text,
+    json_type,
+    length_of,
+    shaped,
+)
+from scorelake.operators.flatten import flatten
 from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, CLEAN_PLAYERS, LINEAGE_COLUMNS
 
 _META = "struct<data_version: variant, created: variant, revision: variant>"
@@ -65,6 +77,20 @@ def document_meta(raw: DataFrame) -> DataFrame:
     return with_meta(raw).select(*_DOCUMENT, "data_version", "created", "revision")
 
 
+def values_at(raw: DataFrame, path: str, levels: int, outer: bool = True) -> DataFrame:
+    """What each document holds under a path such as ``info.registry`` or ``innings[0].powerplays``, as rows.
+
+    This reaches the members that the clean layer has no column for. Each row has a full ``path``, its last ``key`` and
+    ``index``, the ``json_type`` and the ``value`` as text; what is still nested after ``levels`` steps stays JSON.
+    """
+    root, below = re.fullmatch(r"(\w*)(.*)", path).groups()
+    if root not in ("meta", "info", "innings"):
+        raise ValueError(f"a path starts with meta, info or innings, not {root!r}")
+    start = named(path=quoted(path), value=f"try_variant_get(try_parse_json({root}), {quoted('$' + below)})")
+    found = with_match_number(raw).select(*_DOCUMENT, "match_type_number", *start)
+    return derive(flatten(found, levels, outer), value="try_cast(value AS string)", json_type=json_type("value"))
+
+
 def match_details(raw: DataFrame) -> DataFrame:
     """One row per document, with its stage, first day, teams in listing order, result and toss."""
     plain = ("match_type", "season", "team_type", "overs", "city", "venue", "gender")

@@ -33,6 +33,11 @@ def date_at(value: str, path: str = "$") -> str:
     return date_from(f"json_extract_string({value}, '{path}')")
 
 
+def plain_type(kind: str) -> str:
+    return f"""CASE WHEN {kind} = 'VARCHAR' THEN 'string' WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower({kind}) END"""
+
+
 def elements(value: str, path: str, name: str) -> str:
     """Select-list items: each element of a JSON list as ``name``, and its position from 1 as ``name_at``."""
     found = f"json_extract({value}, '{path}[*]')"
@@ -262,6 +267,20 @@ SELECT stg_file_name, stg_file_row_number, {text_at("meta", "$.data_version")} A
     {date_at("meta", "$.created")} AS created, {integer_at("meta", "$.revision")} AS revision
 FROM raw_matches"""
 
+DOCUMENT_VALUES = f"""
+WITH RECURSIVE walk AS (
+    SELECT stg_file_name, stg_file_row_number, {MATCH_NUMBER} AS match_type_number, 'info' AS path,
+        NULL::VARCHAR AS key, NULL::INT AS index, info::JSON AS node, 0 AS level
+    FROM raw_matches
+    UNION ALL
+    SELECT stg_file_name, stg_file_row_number, match_type_number,
+        walk.path || IF(json_type(node) = 'ARRAY', '[' || child.key || ']', '.' || child.key),
+        IF(json_type(node) = 'ARRAY', walk.key, child.key),
+        IF(json_type(node) = 'ARRAY', TRY_CAST(child.key AS INT), index), child.value, level + 1
+    FROM walk, json_each(node) AS child WHERE level < 3 AND json_type(node) IN ('OBJECT', 'ARRAY'))
+SELECT * EXCLUDE (node, level), json_extract_string(node, '$') AS value, {plain_type("json_type(node)")} AS json_type
+FROM walk WHERE level = 3 OR json_type(node) NOT IN ('OBJECT', 'ARRAY') OR node::VARCHAR IN ('{{}}', '[]')"""
+
 MATCH_OFFICIALS = f"""
 SELECT stg_file_name, stg_file_row_number, {MATCH_NUMBER} AS match_type_number,
     {text_at("info", "$.officials.match_referees[0]")} AS match_referee,

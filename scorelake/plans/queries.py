@@ -65,6 +65,11 @@ def document_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_meta(read_table(spark, data_dir, "raw_matches"))
 
 
+def document_values(spark: SparkSession, data_dir: str, path: str = "info", levels: int = 3) -> DataFrame:
+    """Flatten any part of the raw documents into one row per value, members that no job reads included."""
+    return documents.values_at(read_table(spark, data_dir, "raw_matches"), path, levels)
+
+
 def match_officials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referee and the four umpires of each raw document."""
     return documents.match_officials(read_table(spark, data_dir, "raw_matches"))

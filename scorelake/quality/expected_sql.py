@@ -12,6 +12,7 @@ from scorelake.plans.expected_sql import (
     integer_at,
     listed_deliveries_from,
     listed_players_from,
+    plain_type,
     string_at,
 )
 
@@ -158,9 +159,7 @@ objects AS (
 members AS (
     SELECT *, unnest(json_keys(body)) AS member_name, unnest(json_type(body, '$.*')) AS kind
     FROM objects WHERE json_type(body) = 'OBJECT')
-SELECT data_version, place, member_name,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-        ELSE lower(kind) END AS json_type,
+SELECT data_version, place, member_name, {plain_type("kind")} AS json_type,
     count(*) AS occurrences, min(stg_modified_ts) AS first_seen, max(stg_modified_ts) AS last_seen
 FROM members GROUP BY ALL"""
 
@@ -190,6 +189,30 @@ changes AS (
     FROM later FULL JOIN earlier USING (match_id, copy_no, innings_no, ball_no) GROUP BY ALL)
 FROM changes WHERE runs_change IS NOT NULL"""
 
+MATCH_COPY_KINDS = """
+WITH copies AS (
+    SELECT match_type_number AS match_id, stg_file_name, stg_file_row_number, stg_modified_ts,
+        (stg_file_hashkey, stg_file_row_number) AS content,
+        (event_date, list_sort([first_team, second_team])) AS fixture, count(*) - 1 AS reloads
+    FROM match_headers GROUP BY ALL)
+SELECT match_id, row_number() OVER by_age AS copy_no, stg_file_name, stg_file_row_number, stg_modified_ts,
+    CASE WHEN lag(match_id) OVER by_age IS NULL THEN 'original' WHEN content = lag(content) OVER by_age THEN 'resend'
+        WHEN fixture IS NOT DISTINCT FROM lag(fixture) OVER by_age THEN 'revision' ELSE 'other_match' END AS kind,
+    reloads
+FROM copies WINDOW by_age AS (PARTITION BY match_id ORDER BY stg_modified_ts, stg_file_name, stg_file_row_number)"""
+
+MATCH_RESULT_AUDIT = f"""{LATEST},
+scored AS (
+    SELECT match_id, first_team, second_team, winner, match_result,
+        sum(runs + extras) FILTER (team_name = first_team) AS first_score,
+        sum(runs + extras) FILTER (team_name = second_team) AS second_score
+    FROM headers LEFT JOIN balls USING (match_id) WHERE first_team != second_team GROUP BY ALL)
+SELECT *, CASE WHEN winner NOT IN ('NA', first_team, second_team) THEN 'winner_not_listed'
+    WHEN winner = first_team AND first_score < second_score OR winner = second_team AND second_score < first_score
+        THEN 'winner_scored_less'
+    WHEN match_result = 'Tie' AND first_score != second_score THEN 'tie_not_level' END AS problem
+FROM scored WHERE problem IS NOT NULL"""
+
 DELIVERY_ARITHMETIC_AUDIT = f"""{LATEST},
 by_type AS (
     SELECT match_id, innings_no, ball_no, extra_type, max(extra_runs) AS most FROM lines

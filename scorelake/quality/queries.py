@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelake.plans.build import build_star
 from scorelake.plans.documents import with_match_number
-from scorelake.quality import checks, profiles, scores
+from scorelake.quality import checks, distortions, profiles, scores, versions
 from scorelake.quality.audit import audit_tables
 from scorelake.sources.datasets import read_clean_layer, read_table, read_tables
 from scorelake.sources.warehouse import Warehouse
@@ -69,12 +69,17 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why documents fail to reach the match fact."""
-    return scores.dropped_matches(*read_tables(spark, data_dir, "match_headers", "delivery_rows"))
+    return distortions.dropped_matches(*read_tables(spark, data_dir, "match_headers", "delivery_rows"))
+
+
+def match_copy_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell resends and revisions from other matches that were given a number already in use."""
+    return versions.copy_kinds(read_table(spark, data_dir, "match_headers"))
 
 
 def match_copy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further copy of a match changed, counted in balls and runs."""
-    return scores.copy_changes(read_table(spark, data_dir, "delivery_rows"))
+    return versions.copy_changes(read_table(spark, data_dir, "delivery_rows"))
 
 
 def delivery_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +87,11 @@ def delivery_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.arithmetic_problems(read_table(spark, data_dir, "delivery_rows"))
 
 
+def match_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose stated winner or tie doesn't fit their teams or scores."""
+    return scores.result_problems(*read_tables(spark, data_dir, "match_headers", "delivery_rows"))
+
+
 def roster_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players who bat or bowl without being on the right team sheet."""
     return scores.roster_gaps(*read_tables(spark, data_dir, "delivery_rows", "roster_rows"))
@@ -89,9 +99,9 @@ def roster_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namesake_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that stand under several teams, and the delivery rows that they multiply in the fact."""
-    return scores.namesakes(*read_tables(spark, data_dir, "roster_rows", "delivery_rows"))
+    return distortions.namesakes(*read_tables(spark, data_dir, "roster_rows", "delivery_rows"))
 
 
 def score_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far stored team totals exceed the true ones, split into copies and extra lines."""
-    return scores.score_inflation(read_table(spark, data_dir, "delivery_rows"))
+    return distortions.score_inflation(read_table(spark, data_dir, "delivery_rows"))

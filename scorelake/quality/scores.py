@@ -1,76 +1,13 @@
-"""Where stored scores and line-ups go wrong, and how much that moves the facts."""
+"""Where the latest copy of a match contradicts itself: in its arithmetic, its line-ups or its result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorelake.functions.expressions import derive, joined_names, named, struct_of
-from scorelake.operators.joins import look_up
-from scorelake.operators.ordered import in_order
+from scorelake.functions.expressions import derive, named
 from scorelake.operators.parallel import side_by_side
-from scorelake.plans.copies import BALL, by_match_id, latest_balls, latest_copy_rows, with_previous_line
-from scorelake.plans.dimensions import team_members
-from scorelake.schemas import COPY_ORDER
-from scorelake.sources.scratch import save
-
-
-def dropped_matches(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each document that can't reach the match fact, with a flag for every thing it lacks."""
-    teams, played = side_by_side(
-        headers.sparkSession,
-        lambda: save(team_members(headers)).lookup(),
-        lambda: save(by_match_id(deliveries).groupBy("match_id").count()).lookup(),
-    )
-    rows = by_match_id(headers).distinct().join(played, "match_id", "left")
-    for role in ("toss_winner", "winner"):
-        rows = look_up(rows, teams, on={role: "team_name"}, take={f"{role}_team": "team_name"}, how="left")
-    flags = {
-        "no_date": "event_date IS NULL",
-        "no_team": "first_team IS NULL OR second_team IS NULL",
-        "no_format": "match_type IS NULL",
-        "no_venue": "venue IS NULL",
-        "no_city": "city IS NULL",
-        "no_toss": "toss_decision IS NULL OR toss_winner_team IS NULL",
-        "no_winner": "match_result IS NULL OR winner_team IS NULL",
-        "no_deliveries": "count IS NULL",
-    }
-    document = ("stg_file_name", "stg_file_row_number", "stg_modified_ts", "match_id")
-    return rows.select(*document, *named(**flags, delivery_count="coalesce(count, 0)")).where(" OR ".join(flags))
-
-
-def copy_changes(deliveries: DataFrame) -> DataFrame:
-    """For each copy of a match after its first: the balls added, removed and changed since the copy before it."""
-    rows, copy = by_match_id(deliveries), ["match_id", *COPY_ORDER]
-    numbered = in_order(rows.select(*copy).distinct(), ["match_id"], COPY_ORDER).with_position("copy_no").rows
-    successors = numbered.select("match_id", *named(copy_no="copy_no - 1", has_next="true"))
-    compared = save(numbered.join(successors, ["match_id", "copy_no"], "left").where("copy_no > 1 OR has_next"))
-
-    play = struct_of(
-        **{name: name for name in ("team_name", "over_no", "bowler", "batter", "non_striker")},
-        **{name: f"coalesce({name}, 0)" for name in ("runs", "extras", "total")},
-    )
-    # A copy takes part in up to two comparisons: as the later one in its own, and as the earlier one in the next.
-    roles = "stack(2, IF(copy_no > 1, copy_no, NULL), true, IF(has_next, copy_no + 1, NULL), false) AS (step, is_later)"
-    lines = rows.join(compared.lookup(), copy).selectExpr(*BALL, "line_no", f"{play} AS play", roles)
-    balls = (
-        lines.where("step IS NOT NULL")
-        .groupBy(*BALL, *named(copy_no="step"))
-        .agg(
-            *named(
-                later="min_by(play, IF(is_later, line_no, NULL))", earlier="min_by(play, IF(is_later, NULL, line_no))"
-            )
-        )
-    )
-    changes = {
-        "balls_added": "count_if(earlier IS NULL)",
-        "balls_removed": "count_if(later IS NULL)",
-        "balls_changed": "count_if(later != earlier)",
-        "runs_change": "sum(coalesce(later.total, 0) - coalesce(earlier.total, 0))",
-    }
-    per_copy = balls.groupBy("match_id", "copy_no").agg(*named(**changes))
-    return per_copy.join(compared.lookup(), ["match_id", "copy_no"]).select(
-        "match_id", *named(copy_no="CAST(copy_no AS int)"), "stg_file_name", *changes
-    )
+from scorelake.plans.copies import BALL, contests, latest_balls, latest_copy_rows, totals_by_team
+from scorelake.schemas import NOT_AVAILABLE
 
 
 def arithmetic_problems(deliveries: DataFrame) -> DataFrame:
@@ -123,39 +60,19 @@ def roster_gaps(deliveries: DataFrame, roster: DataFrame) -> DataFrame:
     return counted.select(*player, "balls", "problem")
 
 
-def namesakes(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Names listed under several teams, and how many delivery rows the lookup by name therefore multiplies."""
-    listings = by_match_id(roster).select("player_name", "match_id", "country").distinct()
-    teams = (
-        listings.select("player_name", "country")
-        .distinct()
-        .groupBy("player_name")
-        .agg(*named(team_count="count(*)", teams=joined_names("country")))
-        .where("team_count > 1")
-    )
-    matches = (
-        listings.groupBy("player_name", "match_id")
-        .count()
-        .groupBy("player_name")
-        .agg(*named(matches="count(*)", shared_matches="count_if(count > 1)"))
-    )
-    each_once = "stack(3, bowler, nullif(batter, bowler), IF(non_striker IN (bowler, batter), NULL, non_striker))"
-    mentions = deliveries.select(*named(player_name=each_once)).groupBy("player_name").agg(*named(delivery_count="count(*)"))
-    return teams.join(matches, "player_name").join(mentions, "player_name", "left").fillna(0, ["delivery_count"])
-
+def result_problems(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Matches whose stated result doesn't fit their teams or their scores.
 
-def score_inflation(deliveries: DataFrame) -> DataFrame:
-    """Each team's score summed over stored rows, over the latest copy's rows and over its balls, and the differences."""
-    team = ["match_id", "team_name"]
-    rows = deliveries.fillna(0, ["runs", "extras", "extra_runs"])
-    stored = by_match_id(rows).groupBy(*team).agg(*named(stored_score="sum(runs + extra_runs)"))
-    scores = {
-        "copy_score": "sum(IF(previous_line <=> line_no, 0, runs + extra_runs))",
-        "ball_score": "sum(IF(previous_line IS NULL, runs + extras, 0))",
-    }
-    current = with_previous_line(latest_copy_rows(rows)).groupBy(*team).agg(*named(**scores))
-    return derive(
-        stored.join(current, team, "left").fillna(0, list(scores)),
-        excess_from_copies="stored_score - copy_score",
-        excess_from_lines="copy_score - ball_score",
+    A rain rule, an awarded match or a tie-break can explain some of them; the others point to missing balls.
+    """
+    matches = contests(headers, "match_result")
+    scored = matches.join(totals_by_team(latest_balls(deliveries), score="sum(score)"), "match_id", "left").select(
+        *matches.columns, *named(first_score="by_team[first_team].score", second_score="by_team[second_team].score")
     )
+    problem = f"""CASE
+        WHEN winner NOT IN ('{NOT_AVAILABLE}', first_team, second_team) THEN 'winner_not_listed'
+        WHEN first_score < second_score AND winner = first_team THEN 'winner_scored_less'
+        WHEN second_score < first_score AND winner = second_team THEN 'winner_scored_less'
+        WHEN first_score != second_score AND match_result = 'Tie' THEN 'tie_not_level'
+    END"""
+    return derive(scored, problem=problem).dropna(subset="problem")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime
 
 from scorelake import schemas
-from scorelake.identity.players import resolve_players
-from scorelake.identity.queries import teammate_components, venue_alias_resolution
+from scorelake.identity.players import person_careers, resolve_players
+from scorelake.identity.queries import resolved_careers, teammate_components, venue_alias_resolution
 from scorelake.identity.venues import merged_venues, resolve_venues
-from scorelake.plans.expected_sql import STAR
+from scorelake.plans.expected_sql import LATEST, STAR
 from scorelake.sources.warehouse import CleanLayer
 from tests.support.comparison import connect
 from tests.support.graphs import components_by_search
@@ -37,19 +37,21 @@ def test_players_are_joined_across_spellings_and_transfers_but_not_with_namesake
     roster = [listing(name, "North", number) for name in ("Ána", "Bo", "Cy", "Em", "Fi", "Gu") for number in (1, 2)]
     roster += [listing("Di", "South XI", 1), listing("Ána", "North", 3), listing("Bo", "East", 4)]
     roster += [listing("Cy", "East", 5), listing("Em", "South", 1), listing("Fi", "North", 6), listing("Gu", "West", 7)]
+    headerless = line(runs=6, number=8, batter="Ána")
     clean = CleanLayer(
         frame(spark, schemas.CLEAN_MATCHES, headers),
         frame(spark, schemas.CLEAN_PLAYERS, roster * 2),
-        frame(spark, schemas.CLEAN_DELIVERIES, [line(batter="ANA ", team_name="north")]),
+        frame(spark, schemas.CLEAN_DELIVERIES, [line(runs=4, batter="ANA ", team_name="north"), headerless]),
     )
 
-    found = resolve_players(clean).collect()
+    identities = resolve_players(clean)
+    found = identities.collect()
     assert _grouped((row.person_id, row.player_name, row.team_name, row.gender) for row in found) == [
         {"ANA  / north / female", "Ána / North / female", "Ána / North / NA"},
-        {"Bo / East / female", "Bo / North / female", "Bo / north / female"},
+        {"Bo / East / female", "Bo / North / female", "Bo / north / female", "Bo / North / NA"},
         {"Cy / East / female"},
         {"Cy / North / female"},
-        {"Di / South / female", "Di / South XI / female"},
+        {"Di / NA / NA", "Di / South / female", "Di / South XI / female"},
         {"Em / North / female"},
         {"Em / South / female"},
         {"Fi / North / female"},
@@ -58,6 +60,14 @@ def test_players_are_joined_across_spellings_and_transfers_but_not_with_namesake
         {"Gu / West / female"},
     ]
     assert {row.person_name for row in found if not row.has_namesake} == {"Ána", "Bo", "Di"}
+    careers = values(person_careers(clean, identities), "person_name", "matches", "runs", "legal_balls", "runs_conceded")
+    assert careers == [("Di", 2, 0, 2, 10), ("Ána", 2, 10, 0, 0)]
+
+
+def test_careers_by_person_account_for_every_ball(spark, awkward_data):
+    found = resolved_careers(spark, str(awkward_data)).selectExpr("sum(runs)", "sum(legal_balls)")
+    wanted = connect(awkward_data).sql(f"{LATEST} SELECT sum(runs), sum(is_legal::INT) FROM balls").fetchall()
+    assert values(found) == wanted
 
 
 def test_venues_are_joined_on_evidence_and_kept_apart_without_it(spark):
