@@ -1,4 +1,4 @@
-"""What the cricket reports return, stated independently as DuckDB SQL over the input tables. The tests compare the two."""
+"""What the cricket reports return, stated independently as DuckDB SQL. The tests compare the two."""
 
 from __future__ import annotations
 
@@ -95,7 +95,8 @@ islands AS (
     SELECT *, row_number() OVER (PARTITION BY match_id, innings_no ORDER BY ball_no)
         - row_number() OVER (PARTITION BY match_id, innings_no, player_a, player_b ORDER BY ball_no) AS island
     FROM paired)
-SELECT match_id, innings_no, row_number() OVER (PARTITION BY match_id, innings_no ORDER BY min(ball_no)) AS partnership_no,
+SELECT match_id, innings_no,
+    row_number() OVER (PARTITION BY match_id, innings_no ORDER BY min(ball_no)) AS partnership_no,
     player_a, player_b, min(ball_no) AS first_ball, count(*) AS balls, sum(runs + extras) AS total_runs,
     sum(IF(batter = player_a, runs, 0)) AS runs_a, sum(IF(batter = player_b, runs, 0)) AS runs_b,
     arg_max(wickets, ball_no) > 0 AS ended_by_wicket
@@ -111,7 +112,8 @@ cards AS (
         count(*) FILTER (waiting = 0 AND NOT is_wide) AS faced
     FROM at_crease GROUP BY ALL),
 careers AS (
-    SELECT team_name, player_name, coalesce(match_type, 'NA') AS match_type, count(*) AS innings, count(was_out) AS outs,
+    SELECT team_name, player_name, coalesce(match_type, 'NA') AS match_type,
+        count(*) AS innings, count(was_out) AS outs,
         sum(scored) AS runs, sum(faced) AS balls_faced, max(scored) AS highest,
         count(*) FILTER (scored BETWEEN 50 AND 99) AS fifties, count(*) FILTER (scored >= 100) AS hundreds
     FROM cards LEFT JOIN outs USING (match_id, innings_no, player_name) LEFT JOIN headers USING (match_id) GROUP BY ALL)
@@ -152,8 +154,8 @@ SELECT batter, bowler, count(DISTINCT match_id) AS matches, count(*) AS balls, s
 FROM balls LEFT JOIN victims USING (match_id, innings_no, ball_no, batter) GROUP BY ALL"""
 
 EXACT_DISTINCT_MATCHUPS = """
-SELECT IF(grouping(team_name) = 1, 'all', 'team') AS scope, coalesce(team_name, '*') AS team_name, count(*) AS row_count,
-    count(DISTINCT match_type_number) AS matches, count(DISTINCT batter) AS batters,
+SELECT IF(grouping(team_name) = 1, 'all', 'team') AS scope, coalesce(team_name, '*') AS team_name,
+    count(*) AS row_count, count(DISTINCT match_type_number) AS matches, count(DISTINCT batter) AS batters,
     count(DISTINCT (batter, bowler)) AS matchups
 FROM delivery_rows GROUP BY ROLLUP (team_name)"""
 
@@ -194,7 +196,8 @@ SELECT team_name AS team_a, opponent AS team_b, coalesce(match_type, 'NA') AS ma
 FROM sides WHERE team_name < opponent GROUP BY 1, 2, 3"""
 
 EVENT_STANDINGS = f"""{SIDES},
-batting AS (SELECT match_id, team_name, sum(runs + extras) AS runs, sum(is_legal::INT) AS legal FROM balls GROUP BY ALL),
+batting AS (
+    SELECT match_id, team_name, sum(runs + extras) AS runs, sum(is_legal::INT) AS legal FROM balls GROUP BY ALL),
 records AS (
     SELECT event_name, coalesce(season, 'NA') AS season, coalesce(gender, 'NA') AS gender, s.team_name,
         count(*) AS played, count(*) FILTER (winner = s.team_name) AS won, count(*) FILTER (winner = opponent) AS lost,
@@ -223,10 +226,11 @@ streaks AS (
         max(place) AS last_place
     FROM islands WHERE won GROUP BY ALL)
 SELECT team_name, gender, matches, coalesce(max(wins), 0) AS longest_streak,
-    first(began ORDER BY wins DESC, last_place) AS streak_start, first(ended ORDER BY wins DESC, last_place) AS streak_end,
+    first(began ORDER BY wins DESC, last_place) AS streak_start,
+    first(ended ORDER BY wins DESC, last_place) AS streak_end,
     coalesce(max(wins) FILTER (last_place = matches), 0) AS current_streak
-FROM (SELECT team_name, gender, count(*) AS matches FROM results GROUP BY ALL) LEFT JOIN streaks USING (team_name, gender)
-GROUP BY ALL"""
+FROM (SELECT team_name, gender, count(*) AS matches FROM results GROUP BY ALL)
+LEFT JOIN streaks USING (team_name, gender) GROUP BY ALL"""
 
 VENUE_TOSS_PROFILE = f"""{LATEST},
 openings AS (SELECT match_id, sum(runs + extras) AS score FROM balls WHERE innings_no = 1 GROUP BY ALL)

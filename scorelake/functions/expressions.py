@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.schemas import NOT_AVAILABLE
@@ -40,11 +40,3 @@ def or_not_available(expression: str) -> str:
 def joined_names(expression: str) -> str:
     """An aggregate: a group's texts in code point order, separated by bars."""
     return f"array_join(sort_array(collect_list({expression})), ' | ')"
-
-
-def literal_rows(spark: SparkSession, ddl: str, rows: Sequence[Sequence[object]] = ()) -> DataFrame:
-    """A handful of Python rows as a DataFrame of constants, which starts no Python worker when it is read."""
-    if not rows:
-        return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
-    values = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{ddl}>") for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(values))

@@ -53,7 +53,7 @@ def degrees(text: str, limit: int) -> str:
 
 
 def folded(text: str) -> str:
-    """A key on which spellings of one name agree, whatever their case, accents, Unicode form, spacing or punctuation."""
+    """A key shared by the spellings of a name that differ in case, accents, Unicode form, spacing or punctuation."""
     unaccented = f"translate(lower({text}), {quoted(_ACCENTED + 'ςøłđ')}, {quoted(_BASE_LETTERS + 'σold')})"
     joined = rf"regexp_replace({unaccented}, r'[\p{{M}}\x27’]', '')"
     words = rf"trim(regexp_replace({joined}, r'[^\p{{L}}\p{{N}}]+', ' '))"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorelake.functions.expressions import named
 from scorelake.operators.components import links_within_groups, with_component
 from scorelake.sources.scratch import save
 
@@ -15,12 +14,11 @@ def teammate_networks(roster: DataFrame) -> DataFrame:
     Teammates are on one team's sheet for one match, in any copy. Names are compared as written.
     """
     teammates = links_within_groups(roster, ["match_type_number", "country"], "player_name")
-    listings = save(with_component(roster.select("player_name", "country").distinct(), "player_name", teammates)).rows
+    listings = save(with_component(roster.select("player_name", "country").distinct(), "player_name", teammates))
     figures = {
         "network": "min(player_name)",
         "network_size": "count(DISTINCT player_name)",
         "network_teams": "count(DISTINCT country)",
     }
-    networks = save(listings.groupBy("component").agg(*named(**figures)))
-    members = listings.select("player_name", "component").distinct()
-    return members.join(networks.lookup(), "component").select("player_name", *figures)
+    members = listings.rows.select("player_name", "component").distinct()
+    return members.join(listings.totals("component", **figures), "component").select("player_name", *figures)

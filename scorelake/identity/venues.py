@@ -33,7 +33,7 @@ VENUE_ALIASES = Layout(
 )
 
 _ENTRY = ["venue_name", "city"]
-_FIXTURE = ["match_type_number", "event_date", "first_team", "second_team"]
+_FIXTURE = "struct(match_type_number, event_date, first_team, second_team)"
 
 
 def _entries(hosted: DataFrame, sheets: DataFrame, known: DataFrame) -> Saved:
@@ -58,8 +58,9 @@ def _entries(hosted: DataFrame, sheets: DataFrame, known: DataFrame) -> Saved:
 
 def _only_city(entries: DataFrame) -> DataFrame:
     by_name = entries.select("place.*").distinct().groupBy("name")
-    lone = by_name.agg(*named(places="count(*)", least="min(city)", other="max(city)")).where("places = 2 AND least = ''")
-    return lone.selectExpr("struct(name, least AS city)", "struct(name, other AS city)")
+    cities = by_name.agg(*named(places="count(*)", blank="min(city)", given="max(city)"))
+    unambiguous = cities.where("places = 2 AND blank = ''")
+    return unambiguous.selectExpr("struct(name, blank AS city)", "struct(name, given AS city)")
 
 
 def _same_coordinates(entries: Saved, sheets: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _same_coordinates(entries: Saved, sheets: DataFrame) -> DataFrame:
 
 
 def _renamings(entries: Saved, hosted: DataFrame) -> DataFrame:
-    copies = hosted.join(entries.lookup(), _ENTRY).select("place", *COPY_ORDER, *named(fixture=f"struct({', '.join(_FIXTURE)})"))
+    copies = derive(hosted.join(entries.lookup(), _ENTRY), fixture=_FIXTURE)
     first_filed = copies.groupBy("fixture").agg(*named(original=f"min(struct({', '.join(COPY_ORDER)}, place)).place"))
     origins = copies.select("fixture", "place").distinct().join(first_filed, "fixture").groupBy("place")
     single = origins.agg(*named(original="min(original)", is_single="min(original) = max(original)"))
@@ -90,7 +91,8 @@ def resolve_venues(headers: DataFrame, sheets: DataFrame, known: DataFrame) -> D
     links = (_only_city(entries.rows), _same_coordinates(entries, sheets), _renamings(entries, hosted))
     grouped = save(with_component(entries.rows, "place", *links)).rows
 
-    best = f"min(struct(city = '{NOT_AVAILABLE}' AS has_no_city, -header_rows - sheets AS rank, venue_name, city, place))"
+    preference = f"city = '{NOT_AVAILABLE}' AS has_no_city, -(header_rows + sheets) AS rarity"
+    best = f"min(struct({preference}, venue_name, city, place))"
     grounds = grouped.groupBy("component").agg(*named(best=best, kept_id="min(known_venue_id)"))
     numbered = in_order(derive(grounds, is_new="kept_id IS NULL"), ["is_new"], ["best"]).with_position("place_no").rows
     return derive(

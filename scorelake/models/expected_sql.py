@@ -1,4 +1,4 @@
-"""The counted figures that the models start from, stated independently as DuckDB SQL. The tests fit them by brute force."""
+"""The counted figures that the models start from, as DuckDB SQL. The tests fit them by brute force."""
 
 from __future__ import annotations
 

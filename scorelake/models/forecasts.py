@@ -1,7 +1,7 @@
 """In-play forecasts for limited-overs matches. They learn from matches before a cutoff day and score the later ones.
 
 Every feature is known at the moment of the forecast. The fitted model and its error on the later matches are saved in
-a new folder that the caller names. The model takes its features as a vector, in the order in which they are listed here.
+a new folder that the caller names. A saved model takes its features as a vector, in the order listed here.
 """
 
 from __future__ import annotations
@@ -119,18 +119,20 @@ def chase_win_probability(
 ) -> DataFrame:
     """The chasing side's chance of winning after each over, by logistic regression. The baseline is an even chance."""
     shown = ("match_id", "over_no", "runs_needed", "chaser_won")
-    examples = _examples(_chase_states(_limited_overs(headers, cutoff), deliveries), CHASE_FEATURES, "chaser_won", *shown)
+    states = _chase_states(_limited_overs(headers, cutoff), deliveries)
+    examples = _examples(states, CHASE_FEATURES, "chaser_won", *shown)
     learner = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
     log_odds = _fit(examples, CHASE_FEATURES, learner, folder, baseline="0D")
     scored = derive(examples.rows.where("NOT is_training"), win_probability=f"1 / (1 + exp(-({log_odds})))")
-    _report_error(scored, examples, folder, "mean_squared_error", "pow(win_probability - label, 2)", "pow(0.5 - label, 2)")
+    losses = ("pow(win_probability - label, 2)", "pow(0.5 - label, 2)")
+    _report_error(scored, examples, folder, "mean_squared_error", *losses)
     return scored.select(*shown, "win_probability")
 
 
 def first_innings_forecast(
     headers: DataFrame, deliveries: DataFrame, folder: str, cutoff: str = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The first innings' final score as forecast at half its overs, by ridge regression. The baseline doubles the score."""
+    """The first innings' final score, forecast at halfway by ridge regression. The baseline doubles the score."""
     in_first_half = "2L * over_no <= over_limit"
     innings = (
         latest_balls(deliveries)

@@ -48,9 +48,9 @@ def _pairs_with_par(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
     per_match = latest_balls(deliveries).groupBy("match_id", "batter", "bowler")
     faced = with_format(per_match.agg(*named(balls="count(*)", runs="sum(greatest(runs, 0))")), headers)
     totals = {"balls": "sum(balls)", "runs": "sum(runs)"}
-    by_format = save(faced.groupBy("batter", "bowler", "match_type").agg(*named(**totals))).rows
-    rates = save(by_format.groupBy("match_type").agg(*named(rate="sum(runs) / sum(balls)")))
-    return save(derive(by_format.join(rates.lookup(), "match_type"), par="balls * rate").drop("match_type", "rate")).rows
+    by_format = save(faced.groupBy("batter", "bowler", "match_type").agg(*named(**totals)))
+    priced = by_format.rows.join(by_format.totals("match_type", rate="sum(runs) / sum(balls)"), "match_type")
+    return save(priced.select("batter", "bowler", *totals, *named(par="balls * rate")), as_table=True).rows
 
 
 def player_factors(deliveries: DataFrame, headers: DataFrame, iterations: int = 10) -> DataFrame:

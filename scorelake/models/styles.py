@@ -23,7 +23,9 @@ SHARES = {
 # Fewer balls than this say little about a style.
 QUALIFYING_BALLS = 30
 
-STYLE_CENTRES = Layout("style_centres", required(style_group="int", batters="bigint", **dict.fromkeys(SHARES, "double")))
+STYLE_CENTRES = Layout(
+    "style_centres", required(style_group="int", batters="bigint", **dict.fromkeys(SHARES, "double"))
+)
 
 _SEED = 7
 

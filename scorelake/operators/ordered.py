@@ -33,15 +33,17 @@ class OrderedGroups:
     blocked: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
+    count: int
     is_cut: bool
 
     @property
     def rows(self) -> DataFrame:
         return self.blocked.drop("_block")
 
-    def with_position(self, name: str) -> OrderedGroups:
-        """Number each group's rows from 1."""
-        return self.with_running_sums(**{name: "1"})
+    def with_position(self, name: str, after: int = 0) -> OrderedGroups:
+        """Number each group's rows from ``after + 1``."""
+        counted = self.with_running_sums(**{name: "1"}).blocked
+        return replace(self, blocked=derive(counted, **{name: f"{name} + {after}"}) if after else counted)
 
     def with_running_sums(self, **amounts: str) -> OrderedGroups:
         """Add up non-null amounts from the start of the group through each row."""
@@ -114,17 +116,14 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
     if group and largest > block_rows:
         largest = saved.rows.groupBy(*group).count().agg(F.max("count")).first()[0]
     if largest <= block_rows:
-        return OrderedGroups(saved.rows, tuple(group), tuple(order), is_cut=False)
+        return OrderedGroups(saved.rows, tuple(group), tuple(order), saved.count, is_cut=False)
 
     # Range boundaries come from a sample, so the cut is stored before anything depends on it.
     ranges = saved.rows.repartitionByRange(min(math.ceil(saved.count / block_rows), _MOST_BLOCKS), *group, *order)
     cut = save(ranges.withColumn("_block", F.spark_partition_id()), as_table=True)
-    return OrderedGroups(cut.rows, tuple(group), tuple(order), is_cut=True)
+    return OrderedGroups(cut.rows, tuple(group), tuple(order), saved.count, is_cut=True)
 
 
-def with_keys(members: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Give distinct rows the surrogate keys ``after + 1``, ``after + 2`` and so on, in ``order``.
-
-    The keys depend on the rows alone, not on how they are partitioned.
-    """
-    return derive(in_order(members, (), order).with_position(key).rows, **{key: f"{key} + {after}"})
+def with_keys(members: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Give distinct rows the surrogate keys 1, 2 and so on in ``order``, however the rows are partitioned."""
+    return in_order(members, (), order).with_position(key).rows

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import named
 from scorelake.operators.stacking import stack
+from scorelake.plans import facts
 from scorelake.plans.dimensions import extend_dimension, load_dimensions, load_teams_and_players, team_members
-from scorelake.plans.facts import MATCH_VALUES, append_delivery_facts, append_match_facts, with_match_values
 from scorelake.schemas import SIDES
 from scorelake.sources.warehouse import Warehouse
 
@@ -30,9 +30,10 @@ def backfill_match_fact(
     added = []
     for number, (seen_headers, seen_deliveries) in _as_seen_over_time(cutoffs, headers, deliveries):
         load_dimensions(warehouse, seen_headers, put=extend_dimension)
-        added.append(append_match_facts(warehouse, seen_headers, seen_deliveries).withColumn("refresh_no", F.lit(number)))
+        new_rows = facts.append_match_facts(warehouse, seen_headers, facts.batting_totals(seen_deliveries))
+        added.append(new_rows.withColumn("refresh_no", F.lit(number)))
     measures = [f"{name}_by_{side}" for side in SIDES for name in ("overs_played", "bowls_played", "wicket_lost")]
-    return with_match_values(stack(added), warehouse).select(*MATCH_VALUES, "refresh_no", *measures)
+    return facts.with_match_values(stack(added), warehouse).select(*facts.MATCH_VALUES, "refresh_no", *measures)
 
 
 def backfill_delivery_fact(
@@ -42,7 +43,7 @@ def backfill_delivery_fact(
     added = []
     for number, (seen_headers, seen_roster, seen) in _as_seen_over_time(cutoffs, headers, roster, deliveries):
         load_teams_and_players(warehouse, team_members(seen_headers), seen_roster, put=extend_dimension)
-        added.append(append_delivery_facts(warehouse, seen).withColumn("refresh_no", F.lit(number)))
+        added.append(facts.append_delivery_facts(warehouse, seen).withColumn("refresh_no", F.lit(number)))
     totals = named(fact_rows="count(*)", runs="coalesce(sum(runs), 0)", extra_runs="sum(extra_runs)")
     per_team = stack(added).groupBy("match_id", "team_id", "refresh_no").agg(*totals)
     return per_team.join(warehouse.team_dim.lookup(), "team_id").select(

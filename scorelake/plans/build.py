@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from scorelake.functions.expressions import literal_rows
 from scorelake.operators.parallel import side_by_side
 from scorelake.plans.clean import load_clean_layer
 from scorelake.plans.dimensions import load_dimensions
-from scorelake.plans.facts import delivery_fact_rows, match_fact_rows
+from scorelake.plans.facts import batting_totals, delivery_fact_rows, measured_matches, with_match_keys
 from scorelake.plans.raw import load_raw, quarantine_unreadable
 from scorelake.quality.audit import audit_tables
 from scorelake.sources.landing import Landing
-from scorelake.sources.tables import BASE
+from scorelake.sources.tables import BASE, no_rows
 from scorelake.sources.warehouse import CleanLayer, Warehouse
 
 _FINISHED = "build-finished"
@@ -34,23 +33,29 @@ def build_clean(landing: Landing, warehouse: Warehouse) -> None:
 
 def build_star(clean: CleanLayer, warehouse: Warehouse) -> None:
     """Replace the dimensions and then both facts. No fact refers to an official, so that dimension is left empty."""
-    side_by_side(
+    matches, *_ = side_by_side(
         warehouse.spark,
+        lambda: measured_matches(clean.matches, batting_totals(clean.deliveries)),
         lambda: load_dimensions(warehouse, clean.matches, clean.players),
-        lambda: warehouse.referee_dim.replace(literal_rows(warehouse.spark, warehouse.referee_dim.layout.ddl)),
+        lambda: warehouse.referee_dim.replace(no_rows(warehouse.spark, warehouse.referee_dim.layout)),
     )
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.match_fact.replace(match_fact_rows(clean.matches, clean.deliveries, warehouse)),
+        lambda: warehouse.match_fact.replace(with_match_keys(matches, warehouse)),
         lambda: warehouse.delivery_fact.replace(delivery_fact_rows(clean.deliveries, warehouse)),
     )
 
 
 def build_warehouse(spark: SparkSession, landing_path: str, root: str) -> Warehouse:
-    """Build every layer under ``root`` from the files under ``landing_path``, and audit the declared keys and widths."""
+    """Build every layer under ``root`` from the files under ``landing_path``, and audit its keys and widths."""
     warehouse = Warehouse(spark, root)
-    build_clean(Landing(spark, landing_path), warehouse)
-    build_star(warehouse.clean_layer(), warehouse)
+    build_raw(Landing(spark, landing_path), warehouse)
+    load_clean_layer(warehouse.raw.read(), warehouse)
+    side_by_side(
+        spark,
+        lambda: build_star(warehouse.clean_layer(), warehouse),
+        lambda: audit_tables(warehouse.clean_tables, warehouse.clean_findings),
+    )
     warehouse.raw.progress(_FINISHED).create()
     audit_tables(warehouse.star_tables, warehouse.star_findings)
     return warehouse

@@ -32,4 +32,5 @@ def load_clean_table(raw: DataFrame, warehouse: Warehouse, table: Table, load: s
 
 def load_clean_layer(raw: DataFrame, warehouse: Warehouse) -> None:
     """Replace all three clean tables."""
-    side_by_side(warehouse.spark, *[partial(load_clean_table, raw, warehouse, table) for table in warehouse.clean_tables])
+    loads = [partial(load_clean_table, raw, warehouse, table) for table in warehouse.clean_tables]
+    side_by_side(warehouse.spark, *loads)

@@ -48,7 +48,8 @@ def contests(headers: DataFrame, *columns: str) -> DataFrame:
 
 def from_both_sides(matches: DataFrame) -> DataFrame:
     """Each contest twice, once for each team as ``team_name`` with the other as ``opponent``."""
-    return matches.selectExpr("*", "stack(2, first_team, second_team, second_team, first_team) AS (team_name, opponent)")
+    both_ways = "stack(2, first_team, second_team, second_team, first_team) AS (team_name, opponent)"
+    return matches.selectExpr("*", both_ways)
 
 
 def with_format(per_match: DataFrame, headers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorelake.functions.expressions import derive, named, or_not_available
+from scorelake.functions.expressions import derive, or_not_available
 from scorelake.functions.text import digits
 from scorelake.operators.joins import look_up
 from scorelake.operators.parallel import side_by_side
@@ -39,7 +39,9 @@ BOWLING_TEAM = "CASE team_name WHEN first_team THEN second_team WHEN second_team
 def match_figures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per match, from its latest copy: its values, its real over limit and eight measures per side."""
     matches = latest_headers(with_sides(headers), *MATCH_VALUES[1:], "overs")
-    measures = {f"{name}_by_{side}": f"coalesce(by_team[{side}].{name}, 0)" for side in SIDES for name in _SIDE_MEASURES}
+    measures = {
+        f"{name}_by_{side}": f"coalesce(by_team[{side}].{name}, 0)" for side in SIDES for name in _SIDE_MEASURES
+    }
     joined = matches.join(totals_by_team(latest_balls(deliveries), **_SIDE_MEASURES), "match_id", "left")
     return derive(joined, city=or_not_available("city"), total_overs=OVER_LIMIT, **measures).drop("by_team", "overs")
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import named, or_not_available
 from scorelake.operators.joins import look_up
-from scorelake.operators.ordered import with_keys
+from scorelake.operators.ordered import in_order, with_keys
 from scorelake.operators.parallel import side_by_side
 from scorelake.plans.documents import OFFICIAL_ROLES, match_officials
-from scorelake.sources.tables import Table
+from scorelake.sources.tables import Table, no_rows
 from scorelake.sources.warehouse import Warehouse
 
 # How members are put into a dimension: load_dimension or extend_dimension.
@@ -33,13 +33,16 @@ def extend_dimension(dimension: Table, members: DataFrame, keys_in_use: DataFram
     """
     layout, stored = dimension.layout, dimension.read()
     keys = stored.select(layout.key) if keys_in_use is None else stored.select(layout.key).union(keys_in_use)
-    unseen = members.join(stored, list(layout.natural_key), "left_anti")
-    return dimension.append(with_keys(unseen, layout.key, layout.natural_key, after=greatest_key(keys)))
+    unseen = in_order(members.join(stored, list(layout.natural_key), "left_anti"), (), layout.natural_key)
+    if not unseen.count:
+        return no_rows(dimension.spark, layout)
+    return dimension.append(unseen.with_position(layout.key, after=greatest_key(keys)).rows)
 
 
 def greatest_key(keys: DataFrame) -> int:
     """The greatest value of a one-column DataFrame, and at least 0."""
-    return max(keys.agg(F.max(keys.columns[0])).first()[0] or 0, 0)
+    greatest = keys.toDF("key").where("key > 0").orderBy(F.desc("key")).first()
+    return greatest.key if greatest else 0
 
 
 def listed_days(spark: SparkSession, days: Iterable[datetime.date | str]) -> DataFrame:
@@ -76,7 +79,7 @@ def team_members(headers: DataFrame) -> DataFrame:
 
 
 def player_members(roster: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each team key and listed name once. A name under two teams is two players; a sheet of no known team is skipped."""
+    """Each team key and listed name once. A name under two teams is two players; unknown teams' sheets are skipped."""
     listed = roster.select("country", "player_name").distinct()
     return look_up(listed, teams, on={"country": "team_name"}, take={"team_id": "team_id"}).drop("country")
 
@@ -106,10 +109,16 @@ def load_dimensions(
     warehouse: Warehouse, headers: DataFrame, roster: DataFrame | None = None, put: Loader = load_dimension
 ) -> None:
     """Cover every match with date, format, venue and team members, and with players too if a roster is given."""
-    teams = team_members(headers)
+
+    def put_teams() -> None:
+        if roster is None:
+            put(warehouse.team_dim, team_members(headers))
+        else:
+            load_teams_and_players(warehouse, team_members(headers), roster, put)
+
     side_by_side(
         warehouse.spark,
-        lambda: put(warehouse.team_dim, teams) if roster is None else load_teams_and_players(warehouse, teams, roster, put),
+        put_teams,
         lambda: put(warehouse.date_dim, date_members(match_days(headers))),
         lambda: put(warehouse.match_type_dim, match_type_members(headers)),
         lambda: put(warehouse.venue_dim, venue_members(headers)),

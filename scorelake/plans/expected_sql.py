@@ -11,8 +11,8 @@ TOKENS = r"('\n', 'null', '')"
 
 
 def text_at(value: str, path: str = "$") -> str:
-    text = f"json_extract_string({value}, '{path}')"
-    return f"CASE WHEN json_type({value}, '{path}') NOT IN ('OBJECT', 'ARRAY') AND {text} NOT IN {TOKENS} THEN {text} END"
+    text, kind = f"json_extract_string({value}, '{path}')", f"json_type({value}, '{path}')"
+    return f"CASE WHEN {kind} NOT IN ('OBJECT', 'ARRAY') AND {text} NOT IN {TOKENS} THEN {text} END"
 
 
 def string_at(value: str, path: str) -> str:
@@ -177,7 +177,8 @@ def _side(side: str) -> str:
     def over_pairs(aggregate: str, value: str) -> str:
         return f"{aggregate}(IF(team_name = {side}, {value}, 0))"
 
-    return f"""{over_pairs("max", "over_no")} AS overs_played_by_{side}, {over_pairs("sum", "1")} AS bowls_played_by_{side},
+    return f"""{over_pairs("max", "over_no")} AS overs_played_by_{side},
+        {over_pairs("sum", "1")} AS bowls_played_by_{side},
         {over_pairs("sum", "extras")} AS extra_bowls_played_by_{side},
         {over_pairs("sum", "extra_runs")} AS extra_runs_scored_by_{side}, 0 AS fours_by_{side}, 0 AS sixes_by_{side},
         {over_pairs("sum", "runs")} + extra_runs_scored_by_{side} AS total_score_by_{side},
@@ -316,12 +317,14 @@ FROM {STAR["player_dim"]} JOIN ({TEAM_DIM_LOAD}) USING (team_name)"""
 
 VENUE_DIM_LOAD = f"SELECT row_number() OVER (ORDER BY venue_name, city) AS venue_id, * FROM {STAR['venue_dim']}"
 
-MATCH_TYPE_DIM_LOAD = f"SELECT row_number() OVER (ORDER BY match_type) AS match_type_id, * FROM {STAR['match_type_dim']}"
+MATCH_TYPE_DIM_LOAD = f"""
+SELECT row_number() OVER (ORDER BY match_type) AS match_type_id, * FROM {STAR["match_type_dim"]}"""
 
 REFEREE_DIM_LOAD = f"""
 SELECT row_number() OVER (ORDER BY referee_name, referee_type) AS referee_id, * FROM (
     SELECT DISTINCT referee_name, referee_type FROM ({MATCH_OFFICIALS})
-    UNPIVOT (referee_name FOR referee_type IN (match_referee, reserve_umpire, tv_umpire, first_umpire, second_umpire)))"""
+    UNPIVOT (referee_name FOR referee_type
+        IN (match_referee, reserve_umpire, tv_umpire, first_umpire, second_umpire)))"""
 
 INCREMENTAL_DATE_DIM = f"""
 SELECT (SELECT count(*) FROM {_CALENDAR}) + row_number() OVER (ORDER BY full_dt) AS date_id, {_DAY_ATTRIBUTES}
@@ -335,9 +338,11 @@ INCREMENTAL_PLAYER_DIM = f"""
 WITH used AS (SELECT team_id FROM known_teams UNION SELECT team_id FROM known_players),
 teams AS (
     SELECT team_id, team_name, false AS team_is_new FROM known_teams
-    UNION ALL SELECT (SELECT greatest(max(team_id), 0) FROM used) + row_number() OVER (ORDER BY team_name), team_name, true
+    UNION ALL
+    SELECT (SELECT greatest(max(team_id), 0) FROM used) + row_number() OVER (ORDER BY team_name), team_name, true
     FROM {STAR["team_dim"]} ANTI JOIN known_teams USING (team_name)),
-listed AS (SELECT DISTINCT team_id, team_name, player_name, team_is_new FROM roster_rows JOIN teams ON country = team_name)
+listed AS (
+    SELECT DISTINCT team_id, team_name, player_name, team_is_new FROM roster_rows JOIN teams ON country = team_name)
 SELECT (SELECT greatest(max(player_id), 0) FROM known_players) + row_number() OVER (ORDER BY team_id, player_name)
     AS player_id, *
 FROM listed ANTI JOIN known_players USING (team_id, player_name)"""

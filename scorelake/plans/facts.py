@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorelake.functions.expressions import derive, named
+from scorelake.functions.expressions import derive, named, struct_of
 from scorelake.operators.joins import look_up, restrict_to
 from scorelake.plans.copies import by_match_id
-from scorelake.schemas import MEASURE_DIGITS, NO_EVENT, SIDES, UNKNOWN_KEY
+from scorelake.schemas import MEASURE_DIGITS, NO_EVENT, SIDES, UNKNOWN_KEY, Layout, optional, required
 from scorelake.sources.scratch import save
-from scorelake.sources.tables import Table, load_name
+from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse
 
 # The over limit and the length of an over that the match fact states for every format.
@@ -39,6 +39,12 @@ MATCH_KEYS = {
 PLAYER_ROLES = ("bowler", "batter", "non_striker")
 _DELIVERY_EVENTS = ("extra_type", "player_out", "player_out_kind")
 
+BATTING_TOTALS = Layout(
+    "batting_totals",
+    required(match_type_number="bigint", team_name="string", last_over="bigint", lines="bigint", wickets="bigint")
+    + optional(runs="bigint", extras="bigint", extra_runs="bigint"),
+)
+
 
 def with_sides(headers: DataFrame) -> DataFrame:
     """Team A is the team listed first, which need not be the one that batted first."""
@@ -90,29 +96,30 @@ def _side_measures(side: str) -> dict[str, str]:
     return {f"{name}_by_{side}": sql for name, sql in measures.items()}
 
 
-def match_fact_rows(headers: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One row per distinct, complete header of a match that has deliveries.
+def batting_totals(deliveries: DataFrame) -> DataFrame:
+    """All that the match fact needs of the deliveries: their totals per match and team, as stored."""
+    sums = {name: f"sum({name})" for name in ("runs", "extras", "extra_runs")}
+    totals = named(last_over="CAST(max(over_no) AS bigint)", lines="count(*)", wickets="count(player_out)", **sums)
+    return deliveries.groupBy("match_type_number", "team_name").agg(*totals)
+
+
+def measured_matches(headers: DataFrame, totals: DataFrame) -> DataFrame:
+    """The match fact before it has keys: one row per distinct, complete header of a match that has deliveries.
 
-    Headers are counted and deliveries are totalled before they meet, so many copies of a match multiply numbers
-    instead of rows.
+    ``totals`` are ``batting_totals``, of all deliveries at once or of one part after another. Headers are counted too
+    before the two meet, so many copies of a match multiply numbers instead of rows.
     """
-    totals = named(
-        totals="""struct(
-            CAST(max(over_no) AS bigint) AS last_over, count(*) AS lines, count(player_out) AS wickets,
-            sum(runs) AS runs, sum(extras) AS extras, sum(extra_runs) AS extra_runs
-        )"""
-    )
-    per_team = save(by_match_id(deliveries).groupBy("match_id", "team_name").agg(*totals))
-    batted = save(per_team.rows.groupBy("match_id").agg(*named(batting_teams="count(*)")))
-
-    matches = with_sides(headers).groupBy(*MATCH_VALUES).agg(*named(copies="count(*)")).dropna()
-    matches = matches.join(batted.lookup(), "match_id")
+    sums = {name: f"sum({name})" for name in ("lines", "wickets", "runs", "extras", "extra_runs")}
+    merged = named(totals=struct_of(last_over="max(last_over)", **sums))
+    per_team = save(by_match_id(totals).groupBy("match_id", "team_name").agg(*merged))
+    complete = with_sides(headers).groupBy(*MATCH_VALUES).agg(*named(copies="count(*)")).dropna()
+    matches = complete.join(per_team.totals("match_id", batting_teams="count(*)"), "match_id")
     for side in SIDES:
         own_rows = {"match_id": "match_id", side: "team_name"}
         matches = look_up(matches, per_team.lookup(), on=own_rows, take={f"{side}_totals": "totals"}, how="left")
         matches = derive(matches, **_side_measures(side))
     stated = {"referee_id": UNKNOWN_KEY, "total_overs": STATED_OVERS, "balls_per_over": BALLS_PER_OVER}
-    return with_match_keys(derive(matches, **{name: str(value) for name, value in stated.items()}), warehouse)
+    return derive(matches, **{name: str(value) for name, value in stated.items()})
 
 
 def delivery_fact_rows(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -125,33 +132,27 @@ def delivery_fact_rows(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame
     return rows
 
 
-def _not_in(fact: Table, rows: DataFrame) -> DataFrame:
-    """The match numbers of ``rows`` that the fact doesn't hold yet."""
+def not_yet_in(fact: Table, rows: DataFrame) -> DataFrame:
+    """The rows of the matches that the fact doesn't hold. The two are compared as lists of distinct match numbers."""
+    if not fact.loads():
+        return rows
     loaded = fact.read().selectExpr("match_id AS match_type_number").distinct()
-    return rows.select("match_type_number").distinct().join(loaded, "match_type_number", "left_anti")
+    pending = rows.select("match_type_number").distinct().join(loaded, "match_type_number", "left_anti")
+    return restrict_to(rows, save(pending))
 
 
 def append_match_facts(
-    warehouse: Warehouse, headers: DataFrame, deliveries: DataFrame, label: str | None = None
+    warehouse: Warehouse, headers: DataFrame, totals: DataFrame, label: str | None = None
 ) -> DataFrame:
     """Append the matches that the fact lacks, and return the new rows. A loaded match is never revised."""
-    fact, load = warehouse.match_fact, load_name(label)
-    if fact.has_load(load):
-        return fact.read([load])
-    if fact.loads():
-        pending = save(_not_in(fact, headers))
-        headers, deliveries = restrict_to(headers, pending), restrict_to(deliveries, pending)
-    return fact.write(match_fact_rows(headers, deliveries, warehouse), load)
+    matches = measured_matches(headers, not_yet_in(warehouse.match_fact, totals))
+    return warehouse.match_fact.append(with_match_keys(matches, warehouse), label)
 
 
 def append_delivery_facts(warehouse: Warehouse, deliveries: DataFrame, label: str | None = None) -> DataFrame:
     """Append the deliveries of the matches that the fact lacks, all or none, and return the new rows."""
-    fact, load = warehouse.delivery_fact, load_name(label)
-    if fact.has_load(load):
-        return fact.read([load])
-    if fact.loads():
-        deliveries = restrict_to(deliveries, save(_not_in(fact, deliveries)))
-    return fact.write(delivery_fact_rows(deliveries, warehouse), load)
+    pending = not_yet_in(warehouse.delivery_fact, deliveries)
+    return warehouse.delivery_fact.append(delivery_fact_rows(pending, warehouse), label)
 
 
 def readable_match_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -165,7 +166,8 @@ def readable_delivery_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame
     teams, players = warehouse.team_dim.lookup(), warehouse.player_dim.lookup()
     rows = look_up(facts, teams, on={"team_id": "team_id"}, take={"team_name": "team_name"})
     for role in PLAYER_ROLES:
-        rows = look_up(rows, players, on={f"{role}_id": "player_id"}, take={role: "player_name", "their_team": "team_id"})
-        rows = look_up(rows, teams, on={"their_team": "team_id"}, take={f"{role}_team": "team_name"}).drop("their_team")
+        team_key = f"{role}_team_id"
+        rows = look_up(rows, players, on={f"{role}_id": "player_id"}, take={role: "player_name", team_key: "team_id"})
+        rows = look_up(rows, teams, on={team_key: "team_id"}, take={f"{role}_team": "team_name"})
     people = [column for role in PLAYER_ROLES for column in (role, f"{role}_team")]
     return rows.select("match_id", "team_name", *people, "over_no", "runs", "extra_runs", *_DELIVERY_EVENTS)

@@ -125,7 +125,8 @@ def player_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the venue dimension: a row per venue and city, its descriptive columns still empty."""
     members = dimensions.venue_members(read_table(spark, data_dir, "match_headers"))
-    return dimensions.load_dimension(Warehouse.scratch(spark).venue_dim, members).select("venue_id", "venue_name", "city")
+    venues = dimensions.load_dimension(Warehouse.scratch(spark).venue_dim, members)
+    return venues.select("venue_id", "venue_name", "city")
 
 
 def match_type_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +178,12 @@ def match_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match fact and its dimensions, and read it back through them."""
     warehouse = Warehouse.scratch(spark)
     headers, deliveries = read_tables(spark, data_dir, "match_headers", "delivery_rows")
-    dimensions.load_dimensions(warehouse, headers)
-    stored = warehouse.match_fact.replace(facts.match_fact_rows(headers, deliveries, warehouse))
+    matches, _ = side_by_side(
+        spark,
+        lambda: facts.measured_matches(headers, facts.batting_totals(deliveries)),
+        lambda: dimensions.load_dimensions(warehouse, headers),
+    )
+    stored = warehouse.match_fact.replace(facts.with_match_keys(matches, warehouse))
     return facts.readable_match_facts(stored, warehouse)
 
 

@@ -10,7 +10,7 @@ from scorelake.operators.parallel import side_by_side
 from scorelake.operators.ranking import greatest_per_key
 from scorelake.plans.copies import by_match_id
 from scorelake.plans.documents import with_match_number, with_meta
-from scorelake.schemas import COPY_ORDER, RAW, Layout, required
+from scorelake.schemas import COPY_COLUMNS, COPY_ORDER, RAW, Layout, required
 from scorelake.sources.scratch import save
 from scorelake.sources.tables import KeyedTable, Table
 
@@ -60,7 +60,7 @@ class CurrentDocuments:
             # Exact reloads repeat a winner. Spark drops the repeats in each task before it shuffles.
             repeat_no = "row_number() OVER (PARTITION BY match_id ORDER BY stg_file_hashkey)"
             self.table.upsert(derive(restrict_to(documents, winners), repeat_no=repeat_no).where("repeat_no = 1"))
-        return outcomes.select("match_id", "revision", "stg_file_name", "stg_file_row_number", "stg_modified_ts", "outcome")
+        return outcomes.select("match_id", "revision", *COPY_COLUMNS, "outcome")
 
     def _set_aside(self, documents: DataFrame) -> None:
         unseen = documents.join(self.quarantine.read().select(*COPY_ORDER).distinct(), list(COPY_ORDER), "left_anti")

@@ -14,7 +14,8 @@ from scorelake.sources.tables import Table
 
 SHEET_REJECTS = Layout(
     "venue_sheet_rejects",
-    required(sheet_id="bigint", sent_ts="timestamp_ntz", column_name="string", reason="string") + optional(value="string"),
+    required(sheet_id="bigint", sent_ts="timestamp_ntz", column_name="string", reason="string")
+    + optional(value="string"),
 )
 
 _VENUE = list(VENUE_DIM.natural_key)

@@ -33,8 +33,8 @@ def constraint_findings(tables: Sequence[Table]) -> DataFrame:
         reports.append(derive(foreign_key_report(links), rule="'foreign_key'", violations="orphan_rows"))
     for layout in layouts:
         if layout.widths:
-            widths = width_report(rows[layout.name], layout.widths)
-            reports.append(derive(widths, table_name=quoted(layout.name), rule="'width'", rows_checked="values_checked"))
+            widths = width_report(rows[layout.name], layout.widths).withColumnRenamed("values_checked", "rows_checked")
+            reports.append(derive(widths, table_name=quoted(layout.name), rule="'width'"))
     return stack(report.select("table_name", "column_name", "rule", "rows_checked", "violations") for report in reports)
 
 

@@ -52,10 +52,10 @@ def broken_primary_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
 def broken_foreign_keys(clean: CleanLayer, calendar: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Rows that name a match, team, player or day which the tables don't otherwise know."""
     matches, sides = clean.matches.select(_MATCH), team_members(clean.matches)
-    names = clean.players.select("player_name")
+    listed_names = dict.fromkeys(PLAYER_ROLES, clean.players.select("player_name"))
     parents = {
         "roster_rows": (clean.players, {_MATCH: matches, "country": sides}),
-        "delivery_rows": (clean.deliveries, {_MATCH: matches, "team_name": sides, **dict.fromkeys(PLAYER_ROLES, names)}),
+        "delivery_rows": (clean.deliveries, {_MATCH: matches, "team_name": sides, **listed_names}),
         "match_headers": (clean.matches, {"toss_winner": sides, "winner": sides, "event_date": calendar}),
         "known_players": (players, {"team_id": teams.select("team_id")}),
     }

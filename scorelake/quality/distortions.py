@@ -9,6 +9,7 @@ from scorelake.operators.joins import look_up
 from scorelake.operators.parallel import side_by_side
 from scorelake.plans.copies import by_match_id, latest_copy_rows, with_previous_line
 from scorelake.plans.dimensions import team_members
+from scorelake.schemas import COPY_COLUMNS
 from scorelake.sources.scratch import save
 
 
@@ -32,8 +33,8 @@ def dropped_matches(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
         "no_winner": "match_result IS NULL OR winner_team IS NULL",
         "no_deliveries": "count IS NULL",
     }
-    document = ("stg_file_name", "stg_file_row_number", "stg_modified_ts", "match_id")
-    return rows.select(*document, *named(**flags, delivery_count="coalesce(count, 0)")).where(" OR ".join(flags))
+    flagged = rows.select(*COPY_COLUMNS, "match_id", *named(**flags, delivery_count="coalesce(count, 0)"))
+    return flagged.where(" OR ".join(flags))
 
 
 def namesakes(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -53,12 +54,12 @@ def namesakes(roster: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(*named(matches="count(*)", shared_matches="count_if(count > 1)"))
     )
     each_once = "stack(3, bowler, nullif(batter, bowler), IF(non_striker IN (bowler, batter), NULL, non_striker))"
-    mentions = deliveries.select(*named(player_name=each_once)).groupBy("player_name").agg(*named(delivery_count="count(*)"))
+    mentions = derive(deliveries, player_name=each_once).groupBy("player_name").agg(*named(delivery_count="count(*)"))
     return teams.join(matches, "player_name").join(mentions, "player_name", "left").fillna(0, ["delivery_count"])
 
 
 def score_inflation(deliveries: DataFrame) -> DataFrame:
-    """Each team's score summed over stored rows, over the latest copy's rows and over its balls, and the differences."""
+    """Each team's score over its stored rows, the latest copy's rows and that copy's balls, with the differences."""
     team = ["match_id", "team_name"]
     rows = deliveries.fillna(0, ["runs", "extras", "extra_runs"])
     stored = by_match_id(rows).groupBy(*team).agg(*named(stored_score="sum(runs + extra_runs)"))

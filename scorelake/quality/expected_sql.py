@@ -1,4 +1,4 @@
-"""What the quality reports return, stated independently as DuckDB SQL over the input tables. The tests compare the two."""
+"""What the quality reports return, stated independently as DuckDB SQL. The tests compare the two."""
 
 from __future__ import annotations
 
@@ -60,7 +60,8 @@ CHECK_PRIMARY_KEY = _UNION.join(
 _MATCHES = "(SELECT match_type_number FROM match_headers)"
 _NAMES = "(SELECT player_name FROM roster_rows)"
 CHECK_FOREIGN_KEY = _UNION.join(
-    f"""SELECT '{table}' AS child_table, '{column}' AS child_column, (SELECT count({column}) FROM {table}) AS rows_checked,
+    f"""SELECT '{table}' AS child_table, '{column}' AS child_column,
+        (SELECT count({column}) FROM {table}) AS rows_checked,
         count({column}) AS orphan_rows, count(DISTINCT {column}) AS orphan_values
     FROM {table} ANTI JOIN {parent} AS parent (known) ON {column} = known"""
     for table, column, parent in [
@@ -138,7 +139,8 @@ NULL_TOKEN_CAST_AUDIT = _UNION.join(
     FROM (
         SELECT CASE WHEN kind IS NULL THEN 1 WHEN kind = 'NULL' THEN 2
             WHEN json_extract_string(v, '$') IN {TOKENS} THEN 3 ELSE {_VERDICTS[wanted]} END AS n
-        FROM (SELECT json_extract({root}, '$.{member}') AS v, json_type({root}, '$.{member}') AS kind FROM raw_matches))"""
+        FROM (SELECT json_extract({root}, '$.{member}') AS v, json_type({root}, '$.{member}') AS kind
+            FROM raw_matches))"""
     for root, member, wanted in [
         ("meta", "revision", "integer"),
         ("info", "match_type_number", "integer"),
@@ -179,7 +181,8 @@ MATCH_COPY_DIFF = f"""
 WITH balls AS ({balls_from("(SELECT match_type_number AS match_id, * FROM delivery_rows)")}),
 later AS (
     SELECT *, (team_name, over_no, bowler, batter, non_striker, runs, extras, total) AS play,
-        dense_rank() OVER (PARTITION BY match_id ORDER BY stg_modified_ts, stg_file_name, stg_file_row_number) AS copy_no
+        dense_rank() OVER (PARTITION BY match_id
+            ORDER BY stg_modified_ts, stg_file_name, stg_file_row_number) AS copy_no
     FROM balls),
 earlier AS (SELECT * REPLACE (copy_no + 1 AS copy_no) FROM later),
 changes AS (
@@ -250,8 +253,10 @@ NAMESAKE_PLAYERS = """
 WITH per_match AS (
     SELECT player_name, match_type_number, count(DISTINCT country) AS sides FROM roster_rows GROUP BY ALL),
 mentions AS (SELECT unnest(list_distinct([bowler, batter, non_striker])) AS mentioned FROM delivery_rows)
-SELECT player_name, count(DISTINCT country) AS team_count, string_agg(DISTINCT country, ' | ' ORDER BY country) AS teams,
-    count(DISTINCT match_type_number) AS matches, count(DISTINCT match_type_number) FILTER (sides > 1) AS shared_matches,
+SELECT player_name, count(DISTINCT country) AS team_count,
+    string_agg(DISTINCT country, ' | ' ORDER BY country) AS teams,
+    count(DISTINCT match_type_number) AS matches,
+    count(DISTINCT match_type_number) FILTER (sides > 1) AS shared_matches,
     (SELECT count(*) FROM mentions WHERE mentioned = player_name) AS delivery_count
 FROM roster_rows JOIN per_match USING (player_name, match_type_number) GROUP BY player_name HAVING team_count > 1"""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from scorelake.functions.expressions import named, struct_of
 from scorelake.operators.ordered import in_order
 from scorelake.plans.copies import BALL, by_match_id
-from scorelake.schemas import COPY_ORDER
+from scorelake.schemas import COPY_COLUMNS, COPY_ORDER
 from scorelake.sources.scratch import save
 
 
@@ -33,7 +33,7 @@ def copy_kinds(headers: DataFrame) -> DataFrame:
     return by_age.with_previous(earlier_content="content", earlier_fixture="fixture").rows.select(
         "match_id",
         *named(copy_no="CAST(copy_no AS int)"),
-        *("stg_file_name", "stg_file_row_number", "stg_modified_ts"),
+        *COPY_COLUMNS,
         *named(kind=kind),
         "reloads",
     )

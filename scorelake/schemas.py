@@ -66,7 +66,8 @@ LINEAGE = required(
     stg_file_name="string", stg_file_row_number="bigint", stg_file_hashkey="string", stg_modified_ts="timestamp_ntz"
 )
 LINEAGE_COLUMNS = tuple(column.name for column in LINEAGE)
-# These identify one loaded document, a copy of its match, and rank the copies of a match from oldest to latest.
+# The columns that identify one loaded document, a copy of its match, and their order from oldest copy to latest.
+COPY_COLUMNS = ("stg_file_name", "stg_file_row_number", "stg_modified_ts")
 COPY_ORDER = ("stg_modified_ts", "stg_file_name", "stg_file_row_number")
 
 LANDED_FILES = Layout("landed_files", required(file_name="string", modified_ts="timestamp_ntz", body="string"))

@@ -23,16 +23,21 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _folder_lock = threading.Lock()
 
 
+def _own_temporary_folder(master: str) -> str:
+    """A new folder on this machine, removed again when the process ends. It won't do for a cluster."""
+    if master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    made_here = tempfile.mkdtemp(prefix="scorelake-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode falls back to a temporary one."""
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="scorelake-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        folder = configured or _own_temporary_folder(context.master)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,6 +75,11 @@ class Saved:
         """
         return broadcast_if_small(self.rows, self.size_bytes)
 
+    def totals(self, *key: str, **aggregates: str) -> DataFrame:
+        """Some aggregates per key, as the smaller side of a join. They take no more room than the rows do."""
+        grouped = self.rows.groupBy(*key).agg(*named(**aggregates))
+        return F.broadcast(grouped) if is_small(self.rows.sparkSession, self.size_bytes) else save(grouped).lookup()
+
 
 def _row_bytes(schema: StructType) -> str:
     terms = [f"{8 * (len(schema) + 2)}L"]

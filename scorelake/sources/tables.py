@@ -20,17 +20,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import derive, literal_rows, named
+from scorelake.functions.expressions import derive, named
 from scorelake.operators.constraints import conform
+from scorelake.operators.joins import restrict_to
 from scorelake.operators.stacking import stack
 from scorelake.schemas import Layout, required
 from scorelake.sources.folders import Folder
-from scorelake.sources.scratch import broadcast_if_small
+from scorelake.sources.scratch import Saved, broadcast_if_small, is_small
 
 BASE = "base"
 _ADDED = "added-"
 # A generous ratio of a dimension's size in memory to its size as Parquet. Unique keys compress far less than this.
 _DECODED_BYTES_PER_STORED_BYTE = 8
+# The most keys that are written into a scan's filter.
+_MOST_PUSHED_KEYS = 20_000
 
 
 def load_name(label: str | None = None) -> str:
@@ -38,6 +41,11 @@ def load_name(label: str | None = None) -> str:
     return _ADDED + (label or uuid.uuid4().hex)
 
 
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{layout.ddl}>>)) LIMIT 0")
+
+
 class Table:
     """The table with ``layout`` in the folder of that name under ``parent``."""
 
@@ -72,13 +80,25 @@ class Table:
         folders = [version] if loads is None else [version / load for load in loads]
         paths = [folder.glob for folder in folders if folder.exists()]
         if not paths:
-            return literal_rows(self.spark, self.layout.ddl)
+            return no_rows(self.spark, self.layout)
         return self.spark.read.schema(self.layout.ddl).parquet(*paths, recursiveFileLookup=True)
 
     def lookup(self) -> DataFrame:
         """The table as the small side of a join: broadcast if its stored size allows."""
         return broadcast_if_small(self.read(), self.current_version().size_bytes() * _DECODED_BYTES_PER_STORED_BYTE)
 
+    def rows_with(self, keys: Saved, number_column: str) -> DataFrame:
+        """The stored rows that have one of ``keys``.
+
+        If the table is large and the keys are few, their values in one integer column are also given to the scan, so
+        that Parquet skips the row groups that hold none of them.
+        """
+        rows = self.read()
+        if 0 < keys.count <= _MOST_PUSHED_KEYS and not is_small(self.spark, self.current_version().size_bytes()):
+            numbers = sorted({row[0] for row in keys.rows.select(number_column).collect()})
+            rows = rows.where(f"{number_column} IN ({', '.join(f'{number:d}L' for number in numbers)})")
+        return restrict_to(rows, keys)
+
     def appended_rows(self) -> DataFrame:
         """A stream of the rows appended since the table was last replaced."""
         return stream_parquet(self.spark, f"{self.current_version().glob}/{_ADDED}*", self.layout)

@@ -20,6 +20,7 @@ def watch_landing(landing: Landing, warehouse: Warehouse, every: int | None = RE
     """Append new files to the raw table and its quarantine every five minutes, or until caught up if ``every`` is None.
 
     Files that a bulk load has already taken are skipped. A file with an old modified time is loaded like any other.
+    One that can't be decompressed is passed over; only ``ingest_landed`` also records those.
     """
     raw, rejects = warehouse.raw, warehouse.raw_rejects
 

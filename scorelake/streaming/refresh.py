@@ -19,14 +19,13 @@ from scorelake.functions.expressions import named, quoted
 from scorelake.operators.parallel import side_by_side
 from scorelake.operators.stacking import stack, stack_labelled
 from scorelake.plans.build import is_half_built
-from scorelake.plans.dimensions import extend_dimension, load_dimensions
-from scorelake.plans.facts import append_delivery_facts, append_match_facts
 from scorelake.sources.landing import Landing
-from scorelake.sources.tables import Table, load_name
+from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse
 from scorelake.streaming.feeds import feed_clean_table
 from scorelake.streaming.ingest import ingest_landed
 from scorelake.streaming.runner import REFRESH_SECONDS
+from scorelake.streaming.star import extend_delivery_fact, extend_dimensions, extend_match_fact
 
 log = logging.getLogger(__name__)
 
@@ -48,24 +47,13 @@ def refreshed_tables(warehouse: Warehouse) -> tuple[Table, ...]:
     return (warehouse.raw, *warehouse.clean_tables, *warehouse.dimensions, *warehouse.facts)
 
 
-def _clean_state(warehouse: Warehouse) -> str:
-    """A label for the clean layer's present contents. A fact that holds it has nothing to add."""
-    return "clean-" + "-".join(str(len(table.loads())) for table in warehouse.clean_tables)
-
-
-def _extend_dimensions(warehouse: Warehouse) -> None:
-    if not warehouse.match_fact.has_load(load_name(_clean_state(warehouse))):
-        load_dimensions(warehouse, warehouse.clean_matches.read(), warehouse.clean_players.read(), extend_dimension)
-
-
-def _steps(landing: Landing, warehouse: Warehouse) -> dict[str, Callable[[], object]]:
-    matches, deliveries = warehouse.clean_matches, warehouse.clean_deliveries
+def _steps(landing: Landing, warehouse: Warehouse) -> dict[str, Callable[[], None]]:
     return {
         "raw": partial(ingest_landed, landing, warehouse),
         **{table.layout.name: partial(feed_clean_table, warehouse, table) for table in warehouse.clean_tables},
-        "dimensions": partial(_extend_dimensions, warehouse),
-        "match_fact": lambda: append_match_facts(warehouse, matches.read(), deliveries.read(), _clean_state(warehouse)),
-        "delivery_fact": lambda: append_delivery_facts(warehouse, deliveries.read(), _clean_state(warehouse)),
+        "dimensions": partial(extend_dimensions, warehouse),
+        "match_fact": partial(extend_match_fact, warehouse),
+        "delivery_fact": partial(extend_delivery_fact, warehouse),
     }
 
 

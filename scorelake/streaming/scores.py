@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.expressions import derive, named
-from scorelake.operators.joins import restrict_to
 from scorelake.operators.stacking import stack
 from scorelake.plans.copies import balls_of, by_match_id, each_copy_rows, latest_balls, totals_by_team, with_copy
 from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, COPY_ORDER, Layout, optional, required
@@ -20,7 +19,8 @@ from scorelake.sources.scratch import save
 from scorelake.sources.tables import KeyedTable, Table
 from scorelake.streaming.runner import catch_up
 
-_COPY = ("match_type_number", *COPY_ORDER)
+_MATCH = "match_type_number"
+_COPY = (_MATCH, *COPY_ORDER)
 _SIDES = ("first", "second")
 _TEAM_FIGURES = {"matches": "1L", "balls": "count(*)", "total_runs": "sum(score)", "wickets": "sum(wickets)"}
 
@@ -76,7 +76,7 @@ class Scoreboard:
         arrived = seen.append(batch, label)
         if self.headers.loads():
             touched = save(arrived.select(*_COPY).distinct())
-            headers, lines = (restrict_to(table.read(), touched) for table in (self.headers, self.lines))
+            headers, lines = (table.rows_with(touched, _MATCH) for table in (self.headers, self.lines))
             self.table.upsert(scoreboard_rows(headers, lines), label)
 
 
@@ -99,10 +99,10 @@ class CurrentTeamTotals:
         return self.table.read().where("balls > 0")
 
     def _add(self, batch: DataFrame, label: str) -> None:
-        touched = save(self.lines.append(batch, label).select("match_type_number").distinct())
+        touched = save(self.lines.append(batch, label).select(_MATCH).distinct())
         team = ("match_id", "team_name")
-        now = latest_balls(restrict_to(self.lines.read(), touched)).groupBy(*team).agg(*named(**_TEAM_FIGURES))
-        booked = by_match_id(restrict_to(self.adjustments.read(), touched))
+        now = latest_balls(self.lines.rows_with(touched, _MATCH)).groupBy(*team).agg(*named(**_TEAM_FIGURES))
+        booked = by_match_id(self.adjustments.rows_with(touched, _MATCH))
         withdrawn = derive(booked, **{name: f"-{name}" for name in _TEAM_FIGURES})
         net = stack([now, withdrawn]).groupBy(*team).agg(*named(**{name: f"sum({name})" for name in _TEAM_FIGURES}))
         changed = net.where(" OR ".join(f"{name} != 0" for name in _TEAM_FIGURES))

@@ -18,7 +18,11 @@ TEAMS = ["North", "South", "Éast", "north", "West ", "𝕎est"]
 PLAYERS = ["Ana", "Bo", "Cy", "Di", "Em", "ana", "O'Fi", "Γη", "Ａ", "😀"]
 JUNK = [None, "", "null", "\\n", "n/a", [], {}, [1], {"a": 1}, True, "007", -3, "-3", 2.5, "[x", "2023-02-30", "7\n"]
 KINDS = ["bowled", "caught", "caught and bowled", "stumped", "run out", "retired out", None, "x" * 300]
-FIELDERS = [None, "[", "{}", '[{"name":"Em"},{"name":"Em"},{"name":"Di"}]', '[{"name":""},{"name":7},{},3,{"name":"Bo"}]']
+FIELDERS = [
+    *(None, "[", "{}"),
+    '[{"name":"Em"},{"name":"Em"},{"name":"Di"}]',
+    '[{"name":""},{"name":7},{},3,{"name":"Bo"}]',
+]
 
 
 class AwkwardData:

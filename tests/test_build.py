@@ -50,8 +50,8 @@ def _measures(facts, match, side):
 
 def test_headers(built):
     headers = built.clean_matches.read().where(f"match_type_number <= {NO_CITY}")
-    columns = ("match_type_number", "match_stage", "event_date", "overs", "city", "match_result", "winner", "toss_decision")
-    assert values(headers, *columns) == [
+    columns = ("match_stage", "event_date", "overs", "city", "match_result", "winner", "toss_decision")
+    assert values(headers, "match_type_number", *columns) == [
         (PLAIN, "Final", datetime.date(2023, 12, 31), "50", "Port", "Result Declared", "North Isle", "Bat"),
         (TIED, "7", datetime.date(2023, 12, 31), "50", "Port", "Tie", "NA", "Bat"),
         (NO_CITY, "NA", datetime.date(2024, 1, 2), "50", None, "Result Declared", "North Isle", "Bat"),
@@ -96,7 +96,8 @@ def test_dimensions(built):
     assert days[0] == (1, datetime.date(2023, 12, 31), 31, 12, 2023, 4, 7, 31, 365, "Sun", True)
     assert [day[-2:] for day in days[1:]] == [("Mon", False), ("Tue", False)]
     assert values(built.team_dim.read()) == [(1, "North Isle"), (2, "Southland")]
-    assert values(built.venue_dim.read()) == [(1, "Quay Oval", "NA", *[None] * 13), (2, "Quay Oval", "Port", *[None] * 13)]
+    blank = [None] * 13
+    assert values(built.venue_dim.read()) == [(1, "Quay Oval", "NA", *blank), (2, "Quay Oval", "Port", *blank)]
     assert built.referee_dim.read().count() == 0
     assert values(referee_members(built.raw.read()), "referee_name") == ["Ref", "Tv", "U1", "U2"]
 
@@ -131,7 +132,8 @@ def test_reports_for_one_match_or_city(built):
     headers, _, deliveries = built.clean_layer()
     scores = values(batter_scorecard(deliveries, PLAIN), "list_position", "batter", "score")
     assert scores == [(1, "Ana", 12), (2, "Di", 2), (3, "Fi", 1)]
-    assert values(team_totals(deliveries, PLAIN), "team_name", "total_score") == [("North Isle", 16), ("Southland", None)]
+    totals = values(team_totals(deliveries, PLAIN), "team_name", "total_score")
+    assert totals == [("North Isle", 16), ("Southland", None)]
     assert team_totals(deliveries, 404).count() == 0
     assert values(venues_per_city(headers, city="Port")) == [("Port", 1, "Quay Oval")]
     assert venues_per_city(headers, min_venues=2).count() == 0

@@ -60,8 +60,8 @@ def test_players_are_joined_across_spellings_and_transfers_but_not_with_namesake
         {"Gu / West / female"},
     ]
     assert {row.person_name for row in found if not row.has_namesake} == {"Ána", "Bo", "Di"}
-    careers = values(person_careers(clean, identities), "person_name", "matches", "runs", "legal_balls", "runs_conceded")
-    assert careers == [("Di", 2, 0, 2, 10), ("Ána", 2, 10, 0, 0)]
+    careers = person_careers(clean, identities).select("person_name", "matches", "runs", "legal_balls", "runs_conceded")
+    assert values(careers) == [("Di", 2, 0, 2, 10), ("Ána", 2, 10, 0, 0)]
 
 
 def test_careers_by_person_account_for_every_ball(spark, awkward_data):
@@ -117,12 +117,13 @@ def test_every_venue_of_the_sample_data_gets_exactly_one_ground(spark, data_root
     entries = [(row.venue_name, row.city) for row in aliases]
     assert len(entries) == len(set(entries))
     assert set(entries) >= set(connect(data_root / "sf0.01").sql(STAR["venue_dim"]).fetchall())
-    assert sorted(row.venue_id for row in aliases if row.relation == "main") == sorted({row.venue_id for row in aliases})
+    grounds = [row.venue_id for row in aliases if row.relation == "main"]
+    assert sorted(grounds) == sorted({row.venue_id for row in aliases})
 
 
 def test_teammate_networks_equal_a_search_through_the_sheets(spark, data_root):
-    data = connect(data_root / "sf0.01")
-    sheets = data.sql("SELECT country, list(player_name) FROM roster_rows GROUP BY match_type_number, country").fetchall()
+    by_sheet = "SELECT country, list(player_name) FROM roster_rows GROUP BY match_type_number, country"
+    sheets = connect(data_root / "sf0.01").sql(by_sheet).fetchall()
     wanted = [
         (name, min(names), len(names), teams)
         for names in components_by_search(listed for _, listed in sheets)

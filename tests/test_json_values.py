@@ -25,7 +25,7 @@ def _converted(spark, convert, texts):
 
 def test_integers_are_plain_numbers_or_digit_strings(spark):
     accepted = {"7": 7, "-7": -7, '"007"': 7, "9223372036854775807": 2**63 - 1}
-    refused = ["7.0", "1e2", '"-7"', '" 7"', '"7\\n"', '"٧"', '"n/a"', '""', "true", "null", "[7]", "9223372036854775808"]
+    refused = ["7.0", "1e2", '"-7"', '" 7"', '"7\\n"', '"٧"', '"n/a"', '""', "true", "null", "[7]", str(2**63)]
     assert _converted(spark, as_integer, [*accepted, *refused]) == accepted | dict.fromkeys(refused)
 
 
@@ -79,7 +79,8 @@ _VALUES = st.recursive(
     max_leaves=4,
 )
 _DOCUMENTS = _VALUES | st.fixed_dictionaries(
-    {"meta": st.just({"x": 1}) | _VALUES, "innings": st.lists(_VALUES, max_size=2) | _VALUES}, optional={"info": _VALUES}
+    {"meta": st.just({"x": 1}) | _VALUES, "innings": st.lists(_VALUES, max_size=2) | _VALUES},
+    optional={"info": _VALUES},
 )
 
 
@@ -92,9 +93,8 @@ def test_every_document_is_either_loaded_unchanged_or_rejected(spark, files):
     for row in rows:
         document = files[int(row.stg_file_name)][row.stg_file_row_number - 1]
         roots = document if isinstance(document, dict) else {}
-        is_loadable = (
-            isinstance(roots.get("meta"), dict) and roots.get("info") is not None and isinstance(roots.get("innings"), list)
-        )
+        meta, info, innings = map(roots.get, ("meta", "info", "innings"))
+        is_loadable = isinstance(meta, dict) and info is not None and isinstance(innings, list)
         assert (row.reason is None) == is_loadable
         if is_loadable:
             assert {root: json.loads(row[root]) for root in roots} == document

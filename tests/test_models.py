@@ -95,8 +95,8 @@ def test_chase_probabilities_are_accurate_on_later_matches(spark, large, tmp_pat
 
 def test_the_halfway_forecast_beats_the_usual_score_on_later_matches(spark, large, tmp_path):
     scored = queries.first_innings_forecast(spark, large, str(tmp_path))
-    later = f"SELECT match_id, halfway_runs, final_runs FROM ({expected_sql.FIRST_INNINGS_AT_HALFWAY}) WHERE NOT is_training"
-    assert_matches_sql(scored.drop("predicted_runs"), later, large)
+    later = f"FROM ({expected_sql.FIRST_INNINGS_AT_HALFWAY}) WHERE NOT is_training"
+    assert_matches_sql(scored.drop("predicted_runs"), f"SELECT match_id, halfway_runs, final_runs {later}", large)
     innings = _counted(large, expected_sql.FIRST_INNINGS_AT_HALFWAY)
     found = scored.toPandas().merge(innings[["match_id", "over_limit"]])
     usual = found.over_limit.map(innings[innings.is_training].groupby("over_limit").final_runs.mean())
@@ -105,10 +105,11 @@ def test_the_halfway_forecast_beats_the_usual_score_on_later_matches(spark, larg
     assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures == len(forecasts.HALFWAY_FEATURES)
 
 
-def _short_matches(spark, earlier: int, late_runs: int, winner: str):
-    """Some two-over matches to learn from, and match 0 to score, whose second overs yield ``late_runs`` a ball."""
+def _short_matches(spark, earlier: int, winner: str = "North", late_runs: int = 1, in_innings: int = 1):
+    """Some two-over matches to learn from, and match 0 to score, whose last over of one innings can be varied."""
     chance = random.Random(4)
-    headers = [header(number, overs="2", winner=chance.choice(["North", "South"])) for number in range(1, earlier + 1)]
+    winners = [chance.choice(["North", "South"]) for _ in range(earlier)]
+    headers = [header(number, overs="2", winner=won_by) for number, won_by in enumerate(winners, start=1)]
     headers.append(header(0, overs="2", winner=winner, event_date=datetime.date(2024, 1, 1)))
     lines = [
         line(ball, chance.choice([0, 1, 4]), number, innings_no=innings, team_name=team)
@@ -116,28 +117,25 @@ def _short_matches(spark, earlier: int, late_runs: int, winner: str):
         for innings, team in ((1, "North"), (2, "South"))
         for ball in range(1, 13)
     ]
-
-    def with_late_runs(innings: int):
-        is_late = [row["match_type_number"] == 0 and (row["innings_no"], row["over_no"]) == (innings, 2) for row in lines]
-        rows = [row | {"runs": late_runs} if late else row for row, late in zip(lines, is_late)]
-        return frame(spark, CLEAN_MATCHES, headers), frame(spark, CLEAN_DELIVERIES, rows)
-
-    return with_late_runs
+    for row in lines:
+        if (row["match_type_number"], row["innings_no"], row["over_no"]) == (0, in_innings, 2):
+            row["runs"] = late_runs
+    return frame(spark, CLEAN_MATCHES, headers), frame(spark, CLEAN_DELIVERIES, lines)
 
 
 def test_forecasts_do_not_peek_at_later_play_or_the_result(spark, tmp_path):
     seen = []
     for late_runs, winner in ((0, "North"), (6, "South")):
-        tables = _short_matches(spark, 25, late_runs, winner)
-        chase = forecasts.chase_win_probability(*tables(innings=2), str(tmp_path / winner / "chase"))
-        halfway = forecasts.first_innings_forecast(*tables(innings=1), str(tmp_path / winner / "halfway"))
+        first, second = (_short_matches(spark, 25, winner, late_runs, innings) for innings in (1, 2))
+        halfway = forecasts.first_innings_forecast(*first, str(tmp_path / winner / "halfway"))
+        chase = forecasts.chase_win_probability(*second, str(tmp_path / winner / "chase"))
         seen.append([*values(chase.where("over_no = 1"), "win_probability"), *values(halfway, "predicted_runs")])
     assert seen[0] == pytest.approx(seen[1], rel=1e-6)
 
 
 @pytest.mark.parametrize("earlier", [0, 1])
 def test_forecasts_stay_in_range_with_hardly_any_history(spark, tmp_path, earlier):
-    tables = _short_matches(spark, earlier, 1, "North")(innings=1)
+    tables = _short_matches(spark, earlier)
     chances = values(forecasts.chase_win_probability(*tables, str(tmp_path / "chase")), "win_probability")
     (forecast,) = forecasts.first_innings_forecast(*tables, str(tmp_path / "halfway")).collect()
     assert len(chances) == 2 and all(0 <= chance <= 1 for chance in chances)

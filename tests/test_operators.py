@@ -10,7 +10,7 @@ import pytest
 
 from scorelake.operators.components import connected_components
 from scorelake.operators.neighbours import nearest_neighbours
-from scorelake.operators.ordered import BLOCK_ROWS_SETTING, in_order, with_keys
+from scorelake.operators.ordered import BLOCK_ROWS_SETTING, in_order
 from scorelake.operators.parallel import side_by_side
 from tests.support.graphs import components_by_search
 from tests.support.rows import values
@@ -48,7 +48,7 @@ def test_keys_follow_code_point_order_whatever_the_partitioning(spark, at_any_si
     names = ["b", "B", "a ", "a", "é", "é", "😀", "Ａ", "", "10", "9"]
     members = spark.createDataFrame([(name,) for name in names], "name string")
     for partitions in (1, 5):
-        keyed = with_keys(members.repartition(partitions), "key", ["name"], after=40)
+        keyed = in_order(members.repartition(partitions), [], ["name"]).with_position("key", after=40).rows
         assert values(keyed, "key", "name") == list(enumerate(sorted(names), start=41))
 
 
@@ -68,7 +68,8 @@ def _crowded_points():
     """A tight cluster, a crowd at one position, corners and a thin scatter."""
     chance = random.Random(8)
     positions = [[0.3 + chance.random() / 1e4 for _ in range(4)] for _ in range(80)]
-    positions += [[0.5] * 4] * 40 + [[0.0] * 4, [1.0] * 4] * 2 + [[chance.random() for _ in range(4)] for _ in range(80)]
+    positions += [[0.5] * 4] * 40 + [[0.0] * 4, [1.0] * 4] * 2
+    positions += [[chance.random() for _ in range(4)] for _ in range(80)]
     return positions
 
 

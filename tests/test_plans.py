@@ -16,8 +16,10 @@ from scorelake.plans.queries import raw_preview
 from scorelake.plans.raw import split_documents
 from scorelake.schemas import CLEAN_DELIVERIES
 from scorelake.sources.datasets import read_clean_layer, read_table
+from scorelake.sources.scratch import BROADCAST_LIMIT_SETTING, save
 from scorelake.sources.warehouse import Warehouse
 from tests.support.rows import frame, line, values
+from tests.support.settings import AS_IF_HUGE
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,29 @@ def test_deliveries_get_their_keys_without_a_shuffle_while_the_dimensions_are_sm
     assert _shuffles(delivery_fact_rows(clean.deliveries, warehouse)) == 0
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure):
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    for key, value in (AS_IF_HUGE | small_limits).items():
+        configure(key, value)
+    balls = save(spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS batter", "hash(id) AS runs"))
+    joined = balls.rows.join(balls.totals("batter", best="max(runs)"), "batter").agg({"runs": "max", "best": "max"})
+    joined.collect()
+    assert "skew=true" in _plan(joined)
+
+
+def test_a_few_keys_reach_the_scan_of_a_large_table(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    table = Warehouse.scratch(spark).clean_deliveries
+    table.replace(frame(spark, CLEAN_DELIVERIES, [line(number=number) for number in range(9)]))
+    found = table.rows_with(save(spark.range(3, 5).toDF("match_type_number")), "match_type_number")
+    assert "In(match_type_number, [3,4])" in _plan(found)
+    assert values(found, "match_type_number") == [3, 4]
+
+
 def test_floods_of_copies_and_of_reloads_never_reach_one_task(spark, at_any_size):
     over = frame(spark, CLEAN_DELIVERIES, [line(ball, runs=1) for ball in range(1, 7)])
     reloads = over.selectExpr("*", "explode(sequence(1, 20000)) AS again").drop("again")

@@ -28,7 +28,11 @@ def comparisons(request, spark, data_root, awkward_data, empty_data) -> Iterator
     strained = spark.newSession()
     for key, value in AS_IF_HUGE.items():
         strained.conf.set(key, value)
-    setups = {"sample": (spark, data_root / "sf0.01"), "awkward": (strained, awkward_data), "empty": (spark, empty_data)}
+    setups = {
+        "sample": (spark, data_root / "sf0.01"),
+        "awkward": (strained, awkward_data),
+        "empty": (spark, empty_data),
+    }
 
     def compare(data: str, name: str) -> None:
         session, folder = setups[data]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from scorelake.plans.build import build_warehouse
@@ -17,7 +19,8 @@ from tests.support.rows import values
 
 def _newcomers() -> dict:
     """A match with a new team that sorts first, and a new venue, format and date."""
-    document = island_final(2, teams=["North Isle", "Eastholm"], venue="Top Field", match_type="T20", dates=["2023-12-29"])
+    document = island_final(2, venue="Top Field", match_type="T20", dates=["2023-12-29"])
+    document["info"]["teams"] = ["North Isle", "Eastholm"]
     document["info"]["toss"]["winner"] = "Eastholm"
     document["info"]["players"] = {"North Isle": ["Ana", "Bo", "Cy"], "Eastholm": ["Gu"]}
     return document
@@ -75,6 +78,22 @@ def test_a_refresh_continues_a_build_and_never_revises_loaded_facts(spark, tmp_p
     assert values(rows_per_match(warehouse)) == [(1, 2, 12, 20, 1, 10), (2, 1, 6, 10, 1, 10), (3, 2, 12, 20, 1, 10)]
 
 
+def test_old_deliveries_are_loaded_once_their_players_are_known_without_being_read_again(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
+    land(landing, "no sheets.json", island_final(1, players={}, city=None))
+    (load,) = refresh(spark, str(landing), warehouse.root)["clean_deliveries"]
+    assert values(rows_per_match(warehouse), "match_fact_rows", "delivery_fact_rows") == [(0, 0)]
+
+    # Corrupted on purpose for the test: reading these files again would fail.
+    for stored in Path(warehouse.clean_deliveries.current_version().location, load).rglob("*.parquet"):
+        stored.write_bytes(b"not Parquet")
+    land(landing, "sheets only.json", island_final(1) | {"innings": []})
+    refresh(spark, str(landing), warehouse.root)
+
+    assert values(warehouse.match_fact.read(), "bowls_played_by_team_a", "total_score_by_team_a") == [(7, 16)]
+    assert warehouse.delivery_fact.read().count() == 10
+
+
 def test_a_crash_before_any_table_is_published_loses_and_doubles_nothing(spark, tmp_path, waves, built_at_once):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
     for name, content in waves.items():

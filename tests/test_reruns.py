@@ -33,7 +33,8 @@ def test_a_calendar_from_a_literal_list_is_extended_above_its_keys(spark):
 def test_a_new_team_never_adopts_an_orphaned_player(spark):
     warehouse = Warehouse.scratch(spark)
     warehouse.team_dim.replace(frame(spark, schemas.TEAM_DIM, [{"team_id": 4, "team_name": "North"}]))
-    warehouse.player_dim.replace(frame(spark, schemas.PLAYER_DIM, [{"player_id": 9, "team_id": 5, "player_name": "Ana"}]))
+    orphan = {"player_id": 9, "team_id": 5, "player_name": "Ana"}
+    warehouse.player_dim.replace(frame(spark, schemas.PLAYER_DIM, [orphan]))
     headers = frame(spark, schemas.CLEAN_MATCHES, [header()])
     roster = frame(spark, schemas.CLEAN_PLAYERS, [listing("Ana", "North"), listing("Ana", "South"), listing("Bo", "X")])
     for added in ([(10, 4, "North", "Ana", False), (11, 6, "South", "Ana", True)], []):
@@ -92,7 +93,8 @@ def test_the_highest_revision_survives_and_merging_again_changes_nothing(spark,
 
 def test_each_venue_column_takes_its_latest_valid_value_and_merging_again_changes_nothing(spark, tmp_path):
     venue_dim, rejects = Warehouse(spark, tmp_path).venue_dim, Table(spark, tmp_path, SHEET_REJECTS)
-    venue_dim.replace(frame(spark, schemas.VENUE_DIM, [{"venue_id": 8, "venue_name": "Quay", "city": "NA", "pitch": "Mat"}]))
+    known = {"venue_id": 8, "venue_name": "Quay", "city": "NA", "pitch": "Mat"}
+    venue_dim.replace(frame(spark, schemas.VENUE_DIM, [known]))
     sent = [
         {"venue_name": "Quay", "capacity": "100", "curator": "Jo"},
         {"venue_name": "Quay", "city": "null", "capacity": "lots", "curator": "Kit"},
