@@ -21,12 +21,14 @@ charges AS (
             + coalesce(max(extra_runs) FILTER (extra_type = 'noballs'), 0) AS penalties
     FROM lines GROUP BY ALL),
 by_over AS (
-    SELECT match_id, innings_no, bowler, over_no, sum(is_legal::INT) AS legal, sum(runs + penalties) AS conceded,
-        sum(taken) AS taken
+    SELECT match_id, innings_no, bowler, over_no, sum(is_legal::INT)::BIGINT AS legal,
+        sum(runs + penalties)::BIGINT AS conceded,
+        sum(taken)::BIGINT AS taken
     FROM balls JOIN charges USING (match_id, innings_no, ball_no) GROUP BY ALL),
 cards AS (
-    SELECT match_id, innings_no, bowler, sum(legal) AS legal_balls,
-        count(*) FILTER (legal >= 6 AND conceded = 0) AS maidens, sum(conceded) AS runs_conceded, sum(taken) AS wickets
+    SELECT match_id, innings_no, bowler, sum(legal)::BIGINT AS legal_balls,
+        count(*) FILTER (legal >= 6 AND conceded = 0) AS maidens, sum(conceded)::BIGINT AS runs_conceded,
+        sum(taken)::BIGINT AS wickets
     FROM by_over GROUP BY ALL)"""
 
 SIDES = f"""{LATEST},
@@ -37,13 +39,14 @@ sides AS (
 MATCH_LOOKUP = "FROM match_headers WHERE match_type_number = 4667"
 
 BATTER_SCORECARD = """
-SELECT match_type_number AS match_id, team_name, batter, sum(runs) AS score,
+SELECT match_type_number AS match_id, team_name, batter, sum(runs)::BIGINT AS score,
     row_number() OVER (PARTITION BY match_type_number ORDER BY team_name, batter) AS list_position
 FROM delivery_rows GROUP BY match_type_number, team_name, batter"""
 
 TEAM_TOTALS = """
 SELECT *, batter_runs + extra_runs AS total_score FROM (
-    SELECT match_type_number AS match_id, team_name, sum(runs) AS batter_runs, sum(extra_runs) AS extra_runs
+    SELECT match_type_number AS match_id, team_name, sum(runs)::BIGINT AS batter_runs,
+        sum(extra_runs)::BIGINT AS extra_runs
     FROM delivery_rows GROUP BY ALL)"""
 
 VENUES_PER_CITY = f"""
@@ -54,31 +57,33 @@ INNINGS_SUMMARY = f"""{LATEST},
 by_type AS (
     SELECT match_id, innings_no, ball_no, extra_type, max(extra_runs) AS most FROM lines GROUP BY ALL),
 itemised AS (
-    SELECT match_id, innings_no, ball_no, sum(most) FILTER (extra_type = 'wides') AS w,
-        sum(most) FILTER (extra_type = 'noballs') AS n, sum(most) FILTER (extra_type = 'byes') AS b,
-        sum(most) FILTER (extra_type = 'legbyes') AS l,
-        sum(most) FILTER (extra_type NOT IN ('wides', 'noballs', 'byes', 'legbyes')) AS o
+    SELECT match_id, innings_no, ball_no, sum(most) FILTER (extra_type = 'wides')::BIGINT AS w,
+        sum(most) FILTER (extra_type = 'noballs')::BIGINT AS n, sum(most) FILTER (extra_type = 'byes')::BIGINT AS b,
+        sum(most) FILTER (extra_type = 'legbyes')::BIGINT AS l,
+        sum(most) FILTER (extra_type NOT IN ('wides', 'noballs', 'byes', 'legbyes'))::BIGINT AS o
     FROM by_type GROUP BY ALL)
-SELECT match_id, innings_no, team_name, sum(runs + extras) AS total_runs, sum(wickets) AS wickets,
-    sum(is_legal::INT) AS legal_balls, 6 * total_runs / nullif(legal_balls, 0) AS run_rate,
-    coalesce(sum(w), 0) AS wides, coalesce(sum(n), 0) AS noballs, coalesce(sum(b), 0) AS byes,
-    coalesce(sum(l), 0) AS legbyes, coalesce(sum(o), 0) AS other_extras
+SELECT match_id, innings_no, team_name, sum(runs + extras)::BIGINT AS total_runs, sum(wickets)::BIGINT AS wickets,
+    sum(is_legal::INT)::BIGINT AS legal_balls, 6 * total_runs / nullif(legal_balls, 0) AS run_rate,
+    coalesce(sum(w)::BIGINT, 0) AS wides, coalesce(sum(n)::BIGINT, 0) AS noballs, coalesce(sum(b)::BIGINT, 0) AS byes,
+    coalesce(sum(l)::BIGINT, 0) AS legbyes, coalesce(sum(o)::BIGINT, 0) AS other_extras
 FROM balls JOIN itemised USING (match_id, innings_no, ball_no) GROUP BY match_id, innings_no, team_name"""
 
 OVER_PROGRESSION = f"""{LATEST},
 overs AS (
-    SELECT match_id, innings_no, over_no, sum(runs + extras) AS over_runs, sum(wickets) AS over_wickets
+    SELECT match_id, innings_no, over_no, sum(runs + extras)::BIGINT AS over_runs, sum(wickets)::BIGINT AS over_wickets
     FROM balls GROUP BY ALL)
-SELECT o.*, sum(p.over_runs) FILTER (p.innings_no = o.innings_no) AS runs_so_far,
-    sum(p.over_wickets) FILTER (p.innings_no = o.innings_no) AS wickets_so_far,
-    sum(p.over_runs) FILTER (p.innings_no = o.innings_no AND p.over_no >= o.over_no - 4) AS last_five_runs,
-    IF(o.innings_no = 2, runs_so_far - coalesce(sum(p.over_runs) FILTER (p.innings_no = 1), 0), NULL) AS ahead_by
+SELECT o.*, sum(p.over_runs) FILTER (p.innings_no = o.innings_no)::BIGINT AS runs_so_far,
+    sum(p.over_wickets) FILTER (p.innings_no = o.innings_no)::BIGINT AS wickets_so_far,
+    sum(p.over_runs) FILTER (p.innings_no = o.innings_no AND p.over_no >= o.over_no - 4)::BIGINT AS last_five_runs,
+    IF(o.innings_no = 2, runs_so_far - coalesce(sum(p.over_runs) FILTER (p.innings_no = 1)::BIGINT, 0), NULL)
+        AS ahead_by
 FROM overs AS o JOIN overs AS p ON p.match_id = o.match_id AND p.over_no <= o.over_no
 GROUP BY o.match_id, o.innings_no, o.over_no, o.over_runs, o.over_wickets"""
 
 BATTING_CARD = f"""{_BATTED},
 cards AS (
-    SELECT match_id, innings_no, player_name, min((ball_no, waiting)) AS arrival, sum(runs * (1 - waiting)) AS scored,
+    SELECT match_id, innings_no, player_name, min((ball_no, waiting)) AS arrival,
+        sum(runs * (1 - waiting))::BIGINT AS scored,
         count(*) FILTER (waiting = 0 AND NOT is_wide) AS balls_faced,
         count(*) FILTER (waiting = 0 AND runs = 4) AS fours, count(*) FILTER (waiting = 0 AND runs = 6) AS sixes
     FROM at_crease GROUP BY ALL)
@@ -97,32 +102,33 @@ islands AS (
     FROM paired)
 SELECT match_id, innings_no,
     row_number() OVER (PARTITION BY match_id, innings_no ORDER BY min(ball_no)) AS partnership_no,
-    player_a, player_b, min(ball_no) AS first_ball, count(*) AS balls, sum(runs + extras) AS total_runs,
-    sum(IF(batter = player_a, runs, 0)) AS runs_a, sum(IF(batter = player_b, runs, 0)) AS runs_b,
+    player_a, player_b, min(ball_no) AS first_ball, count(*) AS balls, sum(runs + extras)::BIGINT AS total_runs,
+    sum(IF(batter = player_a, runs, 0))::BIGINT AS runs_a, sum(IF(batter = player_b, runs, 0))::BIGINT AS runs_b,
     arg_max(wickets, ball_no) > 0 AS ended_by_wicket
 FROM islands GROUP BY match_id, innings_no, player_a, player_b, island"""
 
 INNINGS_SCORES = f"""{LATEST}
-SELECT coalesce(match_type, 'NA') AS match_type, innings_no, match_id, sum(runs + extras) AS score
+SELECT coalesce(match_type, 'NA') AS match_type, innings_no, match_id, sum(runs + extras)::BIGINT AS score
 FROM balls LEFT JOIN headers USING (match_id) GROUP BY ALL"""
 
 CAREER_BATTING = f"""{_BATTED},
 cards AS (
-    SELECT match_id, innings_no, team_name, player_name, sum(runs * (1 - waiting)) AS scored,
+    SELECT match_id, innings_no, team_name, player_name, sum(runs * (1 - waiting))::BIGINT AS scored,
         count(*) FILTER (waiting = 0 AND NOT is_wide) AS faced
     FROM at_crease GROUP BY ALL),
 careers AS (
     SELECT team_name, player_name, coalesce(match_type, 'NA') AS match_type,
         count(*) AS innings, count(was_out) AS outs,
-        sum(scored) AS runs, sum(faced) AS balls_faced, max(scored) AS highest,
+        sum(scored)::BIGINT AS runs, sum(faced)::BIGINT AS balls_faced, max(scored) AS highest,
         count(*) FILTER (scored BETWEEN 50 AND 99) AS fifties, count(*) FILTER (scored >= 100) AS hundreds
     FROM cards LEFT JOIN outs USING (match_id, innings_no, player_name) LEFT JOIN headers USING (match_id) GROUP BY ALL)
 SELECT *, runs / nullif(outs, 0) AS average, 100 * runs / nullif(balls_faced, 0) AS strike_rate FROM careers"""
 
 CAREER_BOWLING = f"""{_BOWLED},
 careers AS (
-    SELECT bowler, coalesce(match_type, 'NA') AS match_type, count(*) AS innings, sum(legal_balls) AS legal_balls,
-        sum(runs_conceded) AS runs_conceded, sum(wickets) AS wickets, max(wickets) AS best_wickets,
+    SELECT bowler, coalesce(match_type, 'NA') AS match_type, count(*) AS innings,
+        sum(legal_balls)::BIGINT AS legal_balls,
+        sum(runs_conceded)::BIGINT AS runs_conceded, sum(wickets)::BIGINT AS wickets, max(wickets) AS best_wickets,
         first(runs_conceded ORDER BY cards.wickets DESC, cards.runs_conceded) AS best_runs
     FROM cards LEFT JOIN headers USING (match_id) GROUP BY ALL)
 SELECT *, runs_conceded / nullif(wickets, 0) AS average, 6 * runs_conceded / nullif(legal_balls, 0) AS economy
@@ -148,7 +154,7 @@ FROM credits WHERE fielder IS NOT NULL GROUP BY fielder"""
 BATTER_BOWLER_MATCHUPS = f"""{LATEST},
 victims AS (
     SELECT DISTINCT match_id, innings_no, ball_no, player_out AS batter, true AS fell FROM lines WHERE {_BOWLERS_OWN})
-SELECT batter, bowler, count(DISTINCT match_id) AS matches, count(*) AS balls, sum(runs) AS runs,
+SELECT batter, bowler, count(DISTINCT match_id) AS matches, count(*) AS balls, sum(runs)::BIGINT AS runs,
     count(*) FILTER (runs = 0 AND extras = 0) AS dots, count(*) FILTER (runs IN (4, 6)) AS boundaries,
     count(fell) AS dismissals, avg(runs) AS runs_per_ball
 FROM balls LEFT JOIN victims USING (match_id, innings_no, ball_no, batter) GROUP BY ALL"""
@@ -161,17 +167,17 @@ FROM delivery_rows GROUP BY ROLLUP (team_name)"""
 
 BATTER_ROLLING_FORM = f"""{LATEST},
 scores AS (
-    SELECT batter, match_id, event_date, sum(runs) AS runs FROM balls JOIN headers USING (match_id)
+    SELECT batter, match_id, event_date, sum(runs)::BIGINT AS runs FROM balls JOIN headers USING (match_id)
     WHERE event_date IS NOT NULL GROUP BY ALL)
-SELECT *, sum(runs) OVER career AS career_runs, avg(runs) OVER (career ROWS 4 PRECEDING) AS last_five_average,
-    sum(runs) OVER (PARTITION BY batter ORDER BY event_date RANGE INTERVAL 364 DAYS PRECEDING) AS year_runs,
+SELECT *, sum(runs) OVER career::BIGINT AS career_runs, avg(runs) OVER (career ROWS 4 PRECEDING) AS last_five_average,
+    sum(runs) OVER (PARTITION BY batter ORDER BY event_date RANGE INTERVAL 364 DAYS PRECEDING)::BIGINT AS year_runs,
     event_date - lag(event_date) OVER career AS days_since_last
 FROM scores WINDOW career AS (PARTITION BY batter ORDER BY event_date, match_id)"""
 
 SEASON_RUN_LEADERS = f"""{LATEST},
 totals AS (
     SELECT coalesce(season, 'NA') AS season, coalesce(match_type, 'NA') AS match_type, coalesce(gender, 'NA') AS gender,
-        team_name, batter, sum(runs) AS runs, count(DISTINCT match_id) AS matches
+        team_name, batter, sum(runs)::BIGINT AS runs, count(DISTINCT match_id) AS matches
     FROM balls JOIN headers USING (match_id) GROUP BY ALL)
 SELECT *, rank() OVER (PARTITION BY season, match_type, gender ORDER BY runs DESC) AS run_rank
 FROM totals QUALIFY run_rank <= 10"""
@@ -197,13 +203,14 @@ FROM sides WHERE team_name < opponent GROUP BY 1, 2, 3"""
 
 EVENT_STANDINGS = f"""{SIDES},
 batting AS (
-    SELECT match_id, team_name, sum(runs + extras) AS runs, sum(is_legal::INT) AS legal FROM balls GROUP BY ALL),
+    SELECT match_id, team_name, sum(runs + extras)::BIGINT AS runs, sum(is_legal::INT)::BIGINT AS legal
+    FROM balls GROUP BY ALL),
 records AS (
     SELECT event_name, coalesce(season, 'NA') AS season, coalesce(gender, 'NA') AS gender, s.team_name,
         count(*) AS played, count(*) FILTER (winner = s.team_name) AS won, count(*) FILTER (winner = opponent) AS lost,
         count(*) FILTER (winner NOT IN (s.team_name, opponent)) AS shared,
-        6 * sum(own.runs) / nullif(sum(own.legal), 0) AS run_rate_for,
-        6 * sum(other.runs) / nullif(sum(other.legal), 0) AS run_rate_against
+        6 * sum(own.runs)::BIGINT / nullif(sum(own.legal)::BIGINT, 0) AS run_rate_for,
+        6 * sum(other.runs)::BIGINT / nullif(sum(other.legal)::BIGINT, 0) AS run_rate_against
     FROM sides AS s
     LEFT JOIN batting AS own ON own.match_id = s.match_id AND own.team_name = s.team_name
     LEFT JOIN batting AS other ON other.match_id = s.match_id AND other.team_name = opponent
@@ -233,7 +240,7 @@ FROM (SELECT team_name, gender, count(*) AS matches FROM results GROUP BY ALL)
 LEFT JOIN streaks USING (team_name, gender) GROUP BY ALL"""
 
 VENUE_TOSS_PROFILE = f"""{LATEST},
-openings AS (SELECT match_id, sum(runs + extras) AS score FROM balls WHERE innings_no = 1 GROUP BY ALL)
+openings AS (SELECT match_id, sum(runs + extras)::BIGINT AS score FROM balls WHERE innings_no = 1 GROUP BY ALL)
 SELECT venue, coalesce(city, 'NA') AS city, coalesce(match_type, 'NA') AS match_type, count(*) AS matches,
     count(*) FILTER (toss_decision = 'Bat') AS chose_bat, count(*) FILTER (toss_decision = 'Field') AS chose_field,
     count(toss_winner) FILTER (winner != 'NA') AS decided,
@@ -246,8 +253,10 @@ played AS (
     SELECT match_id, match_type, event_date, year(event_date) AS event_year, quarter(event_date) AS event_quarter,
         ball_no, runs + extras AS score, wickets
     FROM headers LEFT JOIN balls USING (match_id))
-SELECT 3 - bit_count(grouping(match_type, event_year, event_quarter)) AS depth, match_type, event_year, event_quarter,
+SELECT 3 - bit_count(grouping(match_type, event_year, event_quarter))::INT AS depth,
+    match_type, event_year, event_quarter,
     count(DISTINCT match_id) AS matches, count(DISTINCT match_id) FILTER (isodow(event_date) > 5) AS weekend_matches,
-    count(ball_no) AS balls, coalesce(sum(score), 0) AS total_runs, coalesce(sum(wickets), 0) AS wickets,
+    count(ball_no) AS balls, coalesce(sum(score)::BIGINT, 0) AS total_runs,
+    coalesce(sum(wickets)::BIGINT, 0) AS wickets,
     avg(score) AS runs_per_ball
 FROM played GROUP BY ROLLUP (match_type, event_year, event_quarter) HAVING matches > 0"""

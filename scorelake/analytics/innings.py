@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named
-from scorelake.plans.copies import INNINGS, SCORECARD_EXTRAS, balls_of, latest_balls, latest_copy_rows, with_format
+from scorelake.plans.balls import INNINGS, SCORECARD_EXTRAS, balls_of, latest_balls
+from scorelake.plans.copies import latest_copy_rows, with_format
 from scorelake.plans.facts import BALLS_PER_OVER
 
 _BY_BALL = "PARTITION BY match_id, innings_no ORDER BY ball_no"

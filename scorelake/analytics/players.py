@@ -9,7 +9,8 @@ from scorelake.functions.expressions import derive, named, or_not_available
 from scorelake.functions.json_values import as_string, shaped
 from scorelake.operators.ordered import in_order
 from scorelake.operators.stacking import stack
-from scorelake.plans.copies import BALL, INNINGS, latest_balls, latest_copy_rows, latest_headers, with_format
+from scorelake.plans.balls import BALL, INNINGS, latest_balls
+from scorelake.plans.copies import latest_copy_rows, latest_headers, with_format
 from scorelake.schemas import Layout, optional, required
 
 PLAYER_TEAM_HISTORY = Layout(

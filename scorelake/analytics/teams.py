@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from scorelake.analytics.innings import per_over
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.ordered import in_order
-from scorelake.plans.copies import contests, from_both_sides, latest_balls, latest_headers, totals_by_team
+from scorelake.plans.balls import latest_balls, totals_by_team
+from scorelake.plans.copies import contests, from_both_sides, latest_headers
 from scorelake.plans.dimensions import is_weekend
 from scorelake.schemas import NOT_AVAILABLE
 

@@ -18,7 +18,8 @@ from scorelake.functions.text import folded
 from scorelake.operators.ordered import with_keys
 from scorelake.operators.ranking import greatest_per_key
 from scorelake.operators.stacking import stack
-from scorelake.plans.copies import latest_balls, with_copy
+from scorelake.plans.balls import latest_balls
+from scorelake.plans.copies import with_copy
 from scorelake.schemas import COPY_ORDER, NOT_AVAILABLE, Layout, optional, required
 from scorelake.sources.scratch import save
 from scorelake.sources.warehouse import CleanLayer

@@ -25,17 +25,18 @@ limited AS (
 
 SCORED_CHASES = f"""{_LIMITED},
 targets AS (
-    SELECT match_id, 1 + sum(runs + extras) FILTER (innings_no = 1) AS target,
+    SELECT match_id, 1 + sum(runs + extras) FILTER (innings_no = 1)::BIGINT AS target,
         min(team_name) FILTER (innings_no = 2) AS chaser
     FROM balls GROUP BY ALL),
-overs AS (SELECT match_id, over_no, sum(runs + extras) AS runs FROM balls WHERE innings_no = 2 GROUP BY ALL)
-SELECT match_id, over_no, target - sum(runs) OVER (PARTITION BY match_id ORDER BY over_no) AS runs_needed,
+overs AS (SELECT match_id, over_no, sum(runs + extras)::BIGINT AS runs FROM balls WHERE innings_no = 2 GROUP BY ALL)
+SELECT match_id, over_no, target - sum(runs) OVER (PARTITION BY match_id ORDER BY over_no)::BIGINT AS runs_needed,
     winner = chaser AS chaser_won
 FROM overs JOIN targets USING (match_id) JOIN limited USING (match_id)
 WHERE NOT is_training AND winner != 'NA' AND target IS NOT NULL"""
 
 FIRST_INNINGS_AT_HALFWAY = f"""{_LIMITED}
-SELECT match_id, sum(IF(over_no <= over_limit / 2, runs + extras, 0)) AS halfway_runs, sum(runs + extras) AS final_runs,
+SELECT match_id, sum(IF(over_no <= over_limit / 2, runs + extras, 0))::BIGINT AS halfway_runs,
+    sum(runs + extras)::BIGINT AS final_runs,
     over_limit, is_training
 FROM balls JOIN limited USING (match_id) WHERE innings_no = 1
 GROUP BY match_id, over_limit, is_training HAVING max(over_no) > over_limit / 2"""

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import derive, named
-from scorelake.plans.copies import INNINGS, latest_balls, latest_headers
+from scorelake.plans.balls import INNINGS, latest_balls
+from scorelake.plans.copies import latest_headers
 from scorelake.plans.corrected import OVER_LIMIT
 from scorelake.schemas import NOT_AVAILABLE, Layout, optional, required
 from scorelake.sources.scratch import Saved, save

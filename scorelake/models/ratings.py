@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.joins import look_up
 from scorelake.operators.stacking import stack
-from scorelake.plans.copies import contests, from_both_sides, latest_balls, with_format
+from scorelake.plans.balls import latest_balls
+from scorelake.plans.copies import contests, from_both_sides, with_format
 from scorelake.sources.scratch import save
 
 # Every player starts as if they had scored or conceded this many runs exactly at par.

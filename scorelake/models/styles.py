@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.neighbours import nearest_neighbours
-from scorelake.plans.copies import latest_balls
+from scorelake.plans.balls import latest_balls
 from scorelake.schemas import Layout, required
 from scorelake.sources.scratch import save
 from scorelake.sources.tables import Table

@@ -17,7 +17,8 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows out to idle cores.
 
     JSON compresses twentyfold, so a file that Spark takes for one small task may hold a great deal of parsing. A scan
-    that already fills half of the cluster is left alone, so large inputs are never shuffled for this.
+    that already fills half of the cluster is left alone, so large inputs are never shuffled for this. Use it before any
+    join or aggregate, since counting the splits would run those.
     """
     splits = scan.rdd.getNumPartitions()
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from scorelake.operators.parallel import side_by_side
+from scorelake.operators.parallel import side_by_side, spread
 from scorelake.plans.clean import load_clean_layer
 from scorelake.plans.dimensions import load_dimensions
 from scorelake.plans.facts import batting_totals, delivery_fact_rows, measured_matches, with_match_keys
@@ -20,7 +20,7 @@ _FINISHED = "build-finished"
 def build_raw(landing: Landing, warehouse: Warehouse) -> None:
     """Replace the raw table and its quarantine with what the landing area holds."""
     listing = landing.listing()
-    load_raw(landing.files(), warehouse.raw, warehouse.raw_rejects)
+    load_raw(spread(landing.files()), warehouse.raw, warehouse.raw_rejects)
     quarantine_unreadable(listing, warehouse.raw, warehouse.raw_rejects)
 
 

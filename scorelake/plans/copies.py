@@ -1,7 +1,7 @@
-"""From stored rows to what happened once: the latest copy of each match, and one row per ball.
+"""The latest copy of each match.
 
-The clean layer keeps every copy of a match and one line per extra and wicket of a ball. Sound statistics need neither,
-so the reports start here.
+The clean layer keeps every revision, resend and reload. Each table's latest copy of a match is the one that was
+uploaded last; ties go to the greater file name, then to the later position in the file.
 """
 
 from __future__ import annotations
@@ -9,19 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.functions.expressions import derive, named, one_of, or_not_available, struct_of
+from scorelake.functions.expressions import derive, named, or_not_available
 from scorelake.operators.ranking import greatest_per_key
-from scorelake.schemas import CLEAN_DELIVERIES, COPY_ORDER, LINEAGE_COLUMNS
-from scorelake.sources.scratch import is_small, save
-
-# The extras after which a ball is bowled again, and those that have a column of their own on a scorecard.
-ILLEGAL_EXTRAS = ("wides", "noballs")
-SCORECARD_EXTRAS = ("wides", "noballs", "byes", "legbyes")
-# The dismissals that are credited to the bowler.
-BOWLER_WICKETS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
-
-INNINGS = ("match_id", "innings_no")
-BALL = (*INNINGS, "ball_no")
+from scorelake.schemas import COPY_ORDER, LINEAGE_COLUMNS
+from scorelake.sources.scratch import Saved, is_small, save
 
 # No match has this many lines. A copy with more has been reloaded over and over.
 _MOST_ROWS_OF_A_COPY = 100_000
@@ -58,100 +49,43 @@ def with_format(per_match: DataFrame, headers: DataFrame) -> DataFrame:
     return derive(joined, match_type=or_not_available("match_type"))
 
 
-def _copy_sizes(rows: DataFrame) -> DataFrame:
-    return by_match_id(rows).groupBy("match_id", *COPY_ORDER).count()
+def _copies_per_match(rows: DataFrame) -> Saved:
+    """Per match, from the lineage columns alone: its ``latest`` copy, and whether it has several or a flooded one."""
+    copies = with_copy(rows.groupBy("match_type_number", *COPY_ORDER).count())
+    summary = named(latest="max(copy)", is_revised="count(*) > 1", is_flooded=f"max(count) > {_MOST_ROWS_OF_A_COPY}")
+    return save(
+        copies.groupBy("match_id").agg(*summary),
+        flooded="count_if(is_flooded)",
+        revised_bytes="coalesce(sum(IF(is_revised, 64 + octet_length(latest.stg_file_name), 0)), 0)",
+    )
 
 
-def _ready_to_shuffle(rows: DataFrame, largest_copy: int) -> DataFrame:
+def _without_floods(rows: DataFrame, matches: Saved) -> DataFrame:
     """A few repeats are cheapest to skip after the shuffle. A flood of them is collapsed where it lies, before it."""
     rows = with_copy(rows).drop(*LINEAGE_COLUMNS)
-    return rows.distinct() if largest_copy > _MOST_ROWS_OF_A_COPY else rows
+    if not matches.measures["flooded"]:
+        return rows
+    flooded = save(matches.rows.where("is_flooded").select("match_id")).lookup()
+    return rows.join(flooded, "match_id", "left_anti").union(rows.join(flooded, "match_id", "left_semi").distinct())
 
 
 def each_copy_rows(rows: DataFrame) -> DataFrame:
-    """The rows of all copies, with ``match_id`` and ``copy``, and each copy in one task."""
-    largest = _copy_sizes(rows).agg(F.max("count")).first()[0] or 0
-    return _ready_to_shuffle(rows, largest).repartition("match_id", "copy")
+    """The roster or delivery rows of all copies, with ``match_id`` and ``copy``, and each copy in one task."""
+    return _without_floods(rows, _copies_per_match(rows)).repartition("match_id", "copy")
 
 
 def latest_copy_rows(rows: DataFrame) -> DataFrame:
     """The roster or delivery rows of each match's latest copy, with the key as ``match_id`` and each match in one task.
 
-    A first pass over the lineage columns finds the latest copies. The rows themselves are then shuffled once, and never
-    so that all copies of a match meet: a task gets single documents, whose size is bounded. Grouping by ``match_id``
-    and the column ``copy`` needs no further shuffle.
-    """
-    last = f"max(struct(struct({', '.join(COPY_ORDER)}) AS copy, count))"
-    summary = named(latest=f"{last}.copy", size=f"{last}.count", is_revised="count(*) > 1")
-    matches = save(
-        _copy_sizes(rows).groupBy("match_id").agg(*summary),
-        largest="coalesce(max(size), 0)",
-        revised_bytes="coalesce(sum(IF(is_revised, 64 + octet_length(latest.stg_file_name), 0)), 0)",
-    )
-    rows = _ready_to_shuffle(rows, matches.measures["largest"])
-    if not is_small(rows.sparkSession, matches.measures["revised_bytes"]):
-        latest = matches.rows.select("match_id", *named(copy="latest"))
-        return rows.join(latest, ["match_id", "copy"], "left_semi")
-    revised = F.broadcast(matches.rows.where("is_revised").select("match_id", "latest"))
-    kept = rows.join(revised, "match_id", "left").where("latest IS NULL OR latest = copy").drop("latest", "copy")
-    return kept.repartition("match_id").withColumn("copy", F.lit(0))
-
-
-_LINES_OF_BALL = "PARTITION BY match_id, copy, innings_no, ball_no ORDER BY line_no"
-
-
-def _over_ball(aggregate: str) -> str:
-    return f"{aggregate} OVER ({_LINES_OF_BALL} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-
-
-def with_previous_line(lines: DataFrame) -> DataFrame:
-    """Add ``previous_line`` to latest-copy rows: null on a ball's first row, and equal to ``line_no`` on a repeat."""
-    return derive(lines, previous_line=f"lag(line_no) OVER ({_LINES_OF_BALL})")
-
-
-def balls_of(lines: DataFrame) -> DataFrame:
-    """One row per copy and ball. Spark computes only the columns that are used, and ``lines`` may lack the others.
-
-    The ball's first line gives its players and numbers, with 0 for a null; ``recorded_*`` keep the nulls, and ``score``
-    is runs plus extras. From all its lines come ``is_wide``, ``is_legal``, the number of ``wickets``, the names of the
-    ``bowler_victims``, the runs of each scorecard extra, and ``itemised_extras``, the runs of all types together.
+    The rows are shuffled once, and never so that all copies of a match meet: a task gets single documents, whose size
+    is bounded. While the revised matches fit a broadcast, outdated rows are dropped before the shuffle and ``copy`` is
+    a mere constant; beyond that, the shuffle is a join on the copy. Either way, grouping by ``match_id`` and ``copy``
+    needs no further one.
     """
-    absent = {column.name: column.type for column in CLEAN_DELIVERIES.fields if column.name not in lines.columns}
-    lines = derive(lines, **{name: f"CAST(NULL AS {type_})" for name, type_ in absent.items()})
-    whole = {
-        "is_wide": "max(extra_type <=> 'wides')",
-        "is_illegal": f"max(({one_of('extra_type', ILLEGAL_EXTRAS)}) IS TRUE)",
-        "players_out": "collect_set(player_out)",
-        "bowler_victims": f"collect_set(IF({one_of('player_out_kind', BOWLER_WICKETS)}, player_out, NULL))",
-        "items": "collect_set(IF(extra_type IS NULL OR extra_runs IS NULL, NULL, struct(extra_type, extra_runs)))",
-        **{kind: f"max(IF(extra_type = '{kind}', extra_runs, NULL))" for kind in SCORECARD_EXTRAS},
-    }
-    first_lines = derive(with_previous_line(lines), **{name: _over_ball(sql) for name, sql in whole.items()}).where(
-        "previous_line IS NULL"
-    )
-    is_outdone = "exists(items, other -> other.extra_type = item.extra_type AND other.extra_runs > item.extra_runs)"
-    numbers = ("runs", "extras", "total")
-    return first_lines.select(
-        *BALL,
-        *("copy", "over_no", "team_name", "bowler", "batter", "non_striker", "is_wide", "bowler_victims"),
-        *named(
-            **{name: f"coalesce({name}, 0)" for name in (*numbers, *SCORECARD_EXTRAS)},
-            **{f"recorded_{name}": name for name in numbers},
-            score="coalesce(runs, 0) + coalesce(extras, 0)",
-            is_legal="NOT is_illegal",
-            wickets="CAST(array_size(players_out) AS bigint)",
-            itemised_extras=f"aggregate(items, 0L, (so_far, item) -> so_far + IF({is_outdone}, 0, item.extra_runs))",
-        ),
-    )
-
-
-def latest_balls(deliveries: DataFrame) -> DataFrame:
-    """Every ball of every match exactly once."""
-    return balls_of(latest_copy_rows(deliveries))
-
-
-def totals_by_team(balls: DataFrame, *split_by: str, **totals: str) -> DataFrame:
-    """One row per match, with ``by_team``: a map from each of its few batting teams to a struct of these aggregates."""
-    per_team = balls.groupBy("match_id", *split_by, "team_name").agg(*named(totals=struct_of(**totals)))
-    by_team = "map_from_entries(collect_list(struct(team_name, totals)))"
-    return per_team.groupBy("match_id", *split_by).agg(*named(by_team=by_team))
+    matches = _copies_per_match(rows)
+    rows = _without_floods(rows, matches)
+    if is_small(rows.sparkSession, matches.measures["revised_bytes"]):
+        revised = F.broadcast(matches.rows.where("is_revised").select("match_id", "latest"))
+        kept = rows.join(revised, "match_id", "left").where("latest IS NULL OR latest = copy").drop("latest", "copy")
+        return kept.repartition("match_id").withColumn("copy", F.lit(0))
+    return rows.join(matches.rows.selectExpr("match_id", "latest AS copy"), ["match_id", "copy"], "left_semi")

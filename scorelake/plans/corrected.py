@@ -13,7 +13,8 @@ from scorelake.functions.text import digits
 from scorelake.operators.joins import look_up
 from scorelake.operators.parallel import side_by_side
 from scorelake.operators.stacking import stack
-from scorelake.plans.copies import BALL, latest_balls, latest_headers, totals_by_team
+from scorelake.plans.balls import BALL, latest_balls, totals_by_team
+from scorelake.plans.copies import latest_headers
 from scorelake.plans.dimensions import extend_dimension, load_dimensions, load_teams_and_players, team_members
 from scorelake.plans.facts import BALLS_PER_OVER, MATCH_KEYS, MATCH_VALUES, PLAYER_ROLES, with_match_keys, with_sides
 from scorelake.schemas import MEASURE_DIGITS, NOT_AVAILABLE, SIDES, UNKNOWN_KEY

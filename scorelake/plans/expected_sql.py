@@ -175,7 +175,7 @@ def days_from(headers: str) -> str:
 
 def _side(side: str) -> str:
     def over_pairs(aggregate: str, value: str) -> str:
-        return f"{aggregate}(IF(team_name = {side}, {value}, 0))"
+        return f"{aggregate}(IF(team_name = {side}, {value}, 0))::BIGINT"
 
     return f"""{over_pairs("max", "over_no")} AS overs_played_by_{side},
         {over_pairs("sum", "1")} AS bowls_played_by_{side},
@@ -249,7 +249,8 @@ FROM judged WHERE reason IS NOT NULL
 UNION ALL SELECT stg_file_name, 0, 'malformed', stg_modified_ts FROM parsed WHERE listed IS NULL"""
 
 INCREMENTAL_RAW_LOAD = f"""{LANDED}
-SELECT {LINEAGE}, json_array_length(innings) AS innings_count FROM loaded ANTI JOIN raw_matches USING (stg_file_name)"""
+SELECT {LINEAGE}, json_array_length(innings)::INT AS innings_count
+FROM loaded ANTI JOIN raw_matches USING (stg_file_name)"""
 
 LATEST_REVISION_MERGE = f"""{LANDED},
 offered AS (
@@ -396,7 +397,7 @@ def _corrected_side(side: str) -> str:
         "wicket_lost": ("sum", "wickets"),
     }
     return ", ".join(
-        f"coalesce({aggregate}({value}) FILTER (team_name = {side}), 0) AS {name}_by_{side}"
+        f"coalesce({aggregate}({value}) FILTER (team_name = {side}), 0)::BIGINT AS {name}_by_{side}"
         for name, (aggregate, value) in measures.items()
     )
 
@@ -431,8 +432,8 @@ SELECT match_id, event_date, team_a, team_b, match_type, venue, city, toss_winne
 FROM {in_two_refreshes(_EARLY_STAR["match_fact"], STAR["match_fact"])}"""
 
 INCREMENTAL_DELIVERY_FACT = f"""
-SELECT match_id, team_name, refresh_no, count(*) AS fact_rows, sum(coalesce(runs, 0)) AS runs,
-    sum(extra_runs) AS extra_runs
+SELECT match_id, team_name, refresh_no, count(*) AS fact_rows, sum(coalesce(runs, 0))::BIGINT AS runs,
+    sum(extra_runs)::BIGINT AS extra_runs
 FROM {in_two_refreshes(_EARLY_STAR["delivery_fact"], STAR["delivery_fact"])} GROUP BY ALL"""
 
 STAR_SCHEMA_BUILD = "SELECT 'referee_dim' AS table_name, 0 AS row_count" + "".join(

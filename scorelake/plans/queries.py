@@ -33,7 +33,7 @@ def landing_manifest(
 def raw_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files and list what went to quarantine instead, with the reason."""
     warehouse = Warehouse.scratch(spark)
-    raw.load_raw(read_table(spark, data_dir, "landing_files"), warehouse.raw, warehouse.raw_rejects)
+    raw.load_raw(spread(read_table(spark, data_dir, "landing_files")), warehouse.raw, warehouse.raw_rejects)
     return raw.describe_rejects(warehouse.raw_rejects.read())
 
 
@@ -55,7 +55,7 @@ def latest_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark,
         lambda: current.merge(read_table(spark, data_dir, "raw_matches")),
-        lambda: raw.load_raw(read_table(spark, data_dir, "landing_files"), landed.raw, landed.raw_rejects),
+        lambda: raw.load_raw(spread(read_table(spark, data_dir, "landing_files")), landed.raw, landed.raw_rejects),
     )
     return current.merge(landed.raw.read())
 

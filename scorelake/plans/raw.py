@@ -77,7 +77,7 @@ def load_raw(files: DataFrame, raw: Table, rejects: Table, load: str = BASE) ->
         if written != read:
             raise RuntimeError(f"read {read} records, but loaded and rejected {written}")
 
-    parsed = _with_records(spread(files)).observe(records_read, *named(records="sum(array_size(records))"))
+    parsed = _with_records(files).observe(records_read, *named(records="sum(array_size(records))"))
     write_or_quarantine(_split_records(parsed), raw, rejects, load, check_balance)
 
 
@@ -92,7 +92,7 @@ def top_up_raw(files: DataFrame, raw: Table, rejects: Table) -> DataFrame:
     """Append the files that ``raw`` doesn't hold yet, and return the new rows. Only names are joined, never bodies."""
     pending = not_yet_loaded(files.select("file_name", "modified_ts"), raw.read(), rejects.read())
     load = load_name()
-    load_raw(restrict_to(files, save(pending.select("file_name"))), raw, rejects, load)
+    load_raw(restrict_to(spread(files), save(pending.select("file_name"))), raw, rejects, load)
     return raw.read([load])
 
 

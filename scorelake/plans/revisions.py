@@ -11,8 +11,9 @@ from scorelake.operators.ranking import greatest_per_key
 from scorelake.plans.copies import by_match_id
 from scorelake.plans.documents import with_match_number, with_meta
 from scorelake.schemas import COPY_COLUMNS, COPY_ORDER, RAW, Layout, required
+from scorelake.sources.keyed_tables import KeyedTable
 from scorelake.sources.scratch import save
-from scorelake.sources.tables import KeyedTable, Table
+from scorelake.sources.tables import Table
 
 CURRENT_DOCUMENTS = Layout(
     "current_documents", required(match_id="bigint", revision="bigint") + RAW.fields, natural_key=("match_id",)

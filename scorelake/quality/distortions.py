@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from scorelake.functions.expressions import derive, joined_names, named
 from scorelake.operators.joins import look_up
 from scorelake.operators.parallel import side_by_side
-from scorelake.plans.copies import by_match_id, latest_copy_rows, with_previous_line
+from scorelake.plans.balls import with_previous_line
+from scorelake.plans.copies import by_match_id, latest_copy_rows
 from scorelake.plans.dimensions import team_members
 from scorelake.schemas import COPY_COLUMNS
 from scorelake.sources.scratch import save

@@ -42,9 +42,9 @@ CHECK_NOT_NULL = f"WITH {_SUBJECTS} " + _UNION.join(
 )
 
 CHECK_PRIMARY_KEY = _UNION.join(
-    f"""SELECT '{table}' AS table_name, coalesce(sum(n), 0) AS rows_checked,
-        coalesce(sum(n) FILTER (k IS NULL), 0) AS null_keys, count(k) FILTER (n > 1) AS repeated_keys,
-        coalesce(sum(n - 1) FILTER (k IS NOT NULL), 0) AS surplus_rows,
+    f"""SELECT '{table}' AS table_name, coalesce(sum(n)::BIGINT, 0) AS rows_checked,
+        coalesce(sum(n) FILTER (k IS NULL)::BIGINT, 0) AS null_keys, count(k) FILTER (n > 1) AS repeated_keys,
+        coalesce(sum(n - 1) FILTER (k IS NOT NULL)::BIGINT, 0) AS surplus_rows,
         coalesce(max(n) FILTER (k IS NOT NULL), 0) AS most_rows, null_keys + repeated_keys = 0 AS passed
     FROM (SELECT {key} AS k, count(*) AS n FROM {table} GROUP BY k)"""
     for table, key in {
@@ -90,9 +90,9 @@ CHECK_VALUE_WIDTH = _UNION.join(
     for column, limit, widths in [
         ("overs_played", 2, _digits_of("max(over_no)")),
         ("bowls_played", 3, _digits_of("count(*)")),
-        ("extra_bowls_played", 3, _digits_of("sum(coalesce(extras, 0))")),
-        ("extra_runs_scored", 3, _digits_of("sum(coalesce(extra_runs, 0))")),
-        ("total_score", 3, _digits_of("sum(coalesce(runs, 0) + coalesce(extra_runs, 0))")),
+        ("extra_bowls_played", 3, _digits_of("sum(coalesce(extras, 0))::BIGINT")),
+        ("extra_runs_scored", 3, _digits_of("sum(coalesce(extra_runs, 0))::BIGINT")),
+        ("total_score", 3, _digits_of("sum(coalesce(runs, 0) + coalesce(extra_runs, 0))::BIGINT")),
         ("wicket_lost", 2, _digits_of("count(player_out)")),
         *[
             (column, 255, f"SELECT length({column}) AS width FROM delivery_rows")
@@ -188,7 +188,7 @@ earlier AS (SELECT * REPLACE (copy_no + 1 AS copy_no) FROM later),
 changes AS (
     SELECT match_id, copy_no, max(later.stg_file_name) AS stg_file_name, count(*) - count(earlier.total) AS balls_added,
         count(*) - count(later.total) AS balls_removed, count(*) FILTER (later.play != earlier.play) AS balls_changed,
-        sum(later.total) - sum(earlier.total) AS runs_change
+        sum(later.total)::BIGINT - sum(earlier.total)::BIGINT AS runs_change
     FROM later FULL JOIN earlier USING (match_id, copy_no, innings_no, ball_no) GROUP BY ALL)
 FROM changes WHERE runs_change IS NOT NULL"""
 
@@ -207,8 +207,8 @@ FROM copies WINDOW by_age AS (PARTITION BY match_id ORDER BY stg_modified_ts, st
 MATCH_RESULT_AUDIT = f"""{LATEST},
 scored AS (
     SELECT match_id, first_team, second_team, winner, match_result,
-        sum(runs + extras) FILTER (team_name = first_team) AS first_score,
-        sum(runs + extras) FILTER (team_name = second_team) AS second_score
+        sum(runs + extras) FILTER (team_name = first_team)::BIGINT AS first_score,
+        sum(runs + extras) FILTER (team_name = second_team)::BIGINT AS second_score
     FROM headers LEFT JOIN balls USING (match_id) WHERE first_team != second_team GROUP BY ALL)
 SELECT *, CASE WHEN winner NOT IN ('NA', first_team, second_team) THEN 'winner_not_listed'
     WHEN winner = first_team AND first_score < second_score OR winner = second_team AND second_score < first_score
@@ -223,7 +223,8 @@ by_type AS (
 firsts AS (FROM lines QUALIFY row_number() OVER (PARTITION BY match_id, innings_no, ball_no ORDER BY line_no) = 1),
 judged AS (
     SELECT *, coalesce(lag(ball_no) OVER (PARTITION BY match_id, innings_no ORDER BY ball_no), 0) + 1 AS due
-    FROM firsts LEFT JOIN (SELECT match_id, innings_no, ball_no, sum(most) AS itemised FROM by_type GROUP BY ALL)
+    FROM firsts LEFT JOIN (SELECT match_id, innings_no, ball_no, sum(most)::BIGINT AS itemised
+FROM by_type GROUP BY ALL)
         USING (match_id, innings_no, ball_no))
 SELECT match_id, innings_no, ball_no, 'missing_runs' AS problem, NULL AS expected, NULL AS recorded
     FROM judged WHERE runs + extras + total IS NULL
@@ -262,10 +263,12 @@ FROM roster_rows JOIN per_match USING (player_name, match_type_number) GROUP BY
 
 SCORE_INFLATION_AUDIT = f"""{LATEST},
 as_stored AS (
-    SELECT match_type_number AS match_id, team_name, sum(coalesce(runs, 0) + coalesce(extra_runs, 0)) AS stored_score
+    SELECT match_type_number AS match_id,
+        team_name, sum(coalesce(runs, 0) + coalesce(extra_runs, 0))::BIGINT AS stored_score
     FROM delivery_rows GROUP BY ALL),
-in_copy AS (SELECT match_id, team_name, sum(coalesce(runs, 0) + coalesce(extra_runs, 0)) AS a FROM lines GROUP BY ALL),
-by_ball AS (SELECT match_id, team_name, sum(runs + extras) AS b FROM balls GROUP BY ALL)
+in_copy AS (
+    SELECT match_id, team_name, sum(coalesce(runs, 0) + coalesce(extra_runs, 0))::BIGINT AS a FROM lines GROUP BY ALL),
+by_ball AS (SELECT match_id, team_name, sum(runs + extras)::BIGINT AS b FROM balls GROUP BY ALL)
 SELECT as_stored.*, coalesce(a, 0) AS copy_score, coalesce(b, 0) AS ball_score,
     stored_score - copy_score AS excess_from_copies, copy_score - ball_score AS excess_from_lines
 FROM as_stored LEFT JOIN in_copy USING (match_id, team_name) LEFT JOIN by_ball USING (match_id, team_name)"""

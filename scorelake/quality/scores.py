@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.parallel import side_by_side
-from scorelake.plans.copies import BALL, contests, latest_balls, latest_copy_rows, totals_by_team
+from scorelake.plans.balls import BALL, latest_balls, totals_by_team
+from scorelake.plans.copies import contests, latest_copy_rows
 from scorelake.schemas import NOT_AVAILABLE
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import named, struct_of
 from scorelake.operators.ordered import in_order
-from scorelake.plans.copies import BALL, by_match_id
+from scorelake.plans.balls import BALL
+from scorelake.plans.copies import by_match_id
 from scorelake.schemas import COPY_COLUMNS, COPY_ORDER
 from scorelake.sources.scratch import save
 

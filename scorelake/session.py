@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Match files are a few kilobytes each; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": str(128 << 10),
+    # A batch of whole documents must stay well under the 2 GB that one column vector can hold.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Kept and quarantined rows are written side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A refresh runs several hundred generated classes, and the next one needs the same again.

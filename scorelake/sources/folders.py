@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +13,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(given)
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -50,8 +54,10 @@ class Folder:
         """The names directly inside, sorted; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # Joined in the JVM: fetching thousands of entries one by one would take seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0

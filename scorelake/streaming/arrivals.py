@@ -9,7 +9,7 @@ from scorelake.functions.expressions import named
 from scorelake.functions.json_values import parse_strictly
 from scorelake.operators.parallel import spread
 from scorelake.schemas import Layout, required
-from scorelake.sources.tables import KeyedTable
+from scorelake.sources.keyed_tables import KeyedTable
 from scorelake.streaming.runner import REFRESH_SECONDS, catch_up
 
 _FIGURES = {

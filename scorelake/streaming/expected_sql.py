@@ -10,7 +10,7 @@ STREAM_MATCH_DELIVERIES = batch.CLEAN_MATCH_DELIVERIES
 
 STREAM_ARRIVAL_WINDOWS = """
 SELECT time_bucket(INTERVAL 5 MINUTES, modified_ts) AS window_start, count(*) AS files,
-    count(*) FILTER (file_name LIKE '%.gz') AS gzipped_files, sum(strlen(body)) AS body_bytes,
+    count(*) FILTER (file_name LIKE '%.gz') AS gzipped_files, sum(strlen(body))::BIGINT AS body_bytes,
     count(*) FILTER (NOT json_valid(body)) AS malformed_files
 FROM landing_files GROUP BY ALL"""
 
@@ -28,13 +28,13 @@ copies AS (
     SELECT DISTINCT match_type_number AS match_id, stg_file_name, stg_file_row_number, stg_modified_ts, first_team,
         second_team, winner
     FROM match_headers)
-SELECT copies.*, sum(IF(team_name = first_team, runs + extras, 0)) AS first_score,
-    sum(IF(team_name = first_team, wickets, 0)) AS first_wickets,
-    sum(IF(team_name = second_team, runs + extras, 0)) AS second_score,
-    sum(IF(team_name = second_team, wickets, 0)) AS second_wickets
+SELECT copies.*, sum(IF(team_name = first_team, runs + extras, 0))::BIGINT AS first_score,
+    sum(IF(team_name = first_team, wickets, 0))::BIGINT AS first_wickets,
+    sum(IF(team_name = second_team, runs + extras, 0))::BIGINT AS second_score,
+    sum(IF(team_name = second_team, wickets, 0))::BIGINT AS second_wickets
 FROM copies LEFT JOIN balls USING (match_id, stg_file_name, stg_file_row_number, stg_modified_ts) GROUP BY ALL"""
 
 STREAM_CURRENT_TEAM_TOTALS = f"""{batch.LATEST}
-SELECT team_name, count(DISTINCT match_id) AS matches, count(*) AS balls, sum(runs + extras) AS total_runs,
-    sum(wickets) AS wickets
+SELECT team_name, count(DISTINCT match_id) AS matches, count(*) AS balls, sum(runs + extras)::BIGINT AS total_runs,
+    sum(wickets)::BIGINT AS wickets
 FROM balls GROUP BY team_name"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scorelake.operators.parallel import spread
 from scorelake.plans.raw import load_raw, not_yet_loaded, quarantine_unreadable
 from scorelake.session import default_setting
 from scorelake.sources.landing import Landing
@@ -24,7 +25,8 @@ def watch_landing(landing: Landing, warehouse: Warehouse, every: int | None = RE
     """
     raw, rejects = warehouse.raw, warehouse.raw_rejects
 
-    def append(files: DataFrame, label: str) -> None:
+    def append(batch: DataFrame, label: str) -> None:
+        files = spread(batch)
         if raw.has_load(BASE):
             files = not_yet_loaded(files, raw.read([BASE]), rejects.read([BASE]))
         load_raw(files, raw, rejects, load_name(label))

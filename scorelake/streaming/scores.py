@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.stacking import stack
-from scorelake.plans.copies import balls_of, by_match_id, each_copy_rows, latest_balls, totals_by_team, with_copy
+from scorelake.plans.balls import balls_of, latest_balls, totals_by_team
+from scorelake.plans.copies import by_match_id, each_copy_rows, with_copy
 from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, COPY_ORDER, Layout, optional, required
+from scorelake.sources.keyed_tables import KeyedTable
 from scorelake.sources.scratch import save
-from scorelake.sources.tables import KeyedTable, Table
+from scorelake.sources.tables import Table
 from scorelake.streaming.runner import catch_up
 
 _MATCH = "match_type_number"

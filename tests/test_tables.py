@@ -8,8 +8,9 @@ import pytest
 
 from scorelake.schemas import Layout, optional, required
 from scorelake.sources.datasets import read_table
+from scorelake.sources.keyed_tables import KeyedTable
 from scorelake.sources.scratch import BROADCAST_LIMIT_SETTING, SHARED_FOLDER_SETTING, save, shared_folder
-from scorelake.sources.tables import BASE, KeyedTable, Table, WorkingCopy, write_or_quarantine
+from scorelake.sources.tables import BASE, Table, WorkingCopy, write_or_quarantine
 from tests.support.rows import frame, values
 
 SCORES = Layout("scores", required(name="string") + optional(runs="bigint"), natural_key=("name",))
