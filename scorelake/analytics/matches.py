@@ -31,7 +31,10 @@ def team_totals(deliveries: DataFrame, match_number: int | None = None) -> DataF
 
 
 def venues_per_city(headers: DataFrame, min_venues: int = 1, city: str | None = None) -> DataFrame:
-    """The cities with at least ``min_venues`` venues, or just ``city`` if it has that many, and the venues' names."""
+    """The cities with at least ``min_venues`` venues, or just ``city`` if it has that many, and the venues' names.
+
+    Only a city's distinct venue names are gathered, which is exactly what its result row holds.
+    """
     venues = venue_members(headers)
     if city is not None:
         venues = venues.where(F.col("city") == city)

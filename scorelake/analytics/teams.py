@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scorelake.analytics.innings import per_over
@@ -11,6 +13,7 @@ from scorelake.plans.balls import latest_balls, totals_by_team
 from scorelake.plans.copies import contests, from_both_sides, latest_headers
 from scorelake.plans.dimensions import is_weekend
 from scorelake.schemas import NOT_AVAILABLE
+from scorelake.sources.scratch import save
 
 
 def head_to_head(headers: DataFrame) -> DataFrame:
@@ -34,6 +37,14 @@ def head_to_head(headers: DataFrame) -> DataFrame:
     )
 
 
+def _with_standing(records: DataFrame, event: Sequence[str]) -> DataFrame:
+    """Rank by points, then wins. Only an event's distinct scores are sorted together, however many teams it has."""
+    table, score = save(records).rows, [*event, "points", "won"]
+    as_good = f"sum(count) OVER (PARTITION BY {', '.join(event)} ORDER BY points DESC, won DESC)"
+    standings = table.groupBy(*score).count().select(*score, *named(standing=f"CAST({as_good} - count + 1 AS int)"))
+    return table.join(save(standings).lookup(), score)
+
+
 def event_standings(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The points table of each competition, season and gender: two points a win, one for a match that nobody won."""
     event = ("event_name", "season", "gender")
@@ -48,9 +59,8 @@ def event_standings(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
         .groupBy(*event, "team_name")
         .agg(*named(played="count(*)", won="count_if(winner = team_name)", lost="count_if(winner = opponent)", **rates))
     )
-    table = derive(records, shared="played - won - lost", points="played + won - lost")
-    standing = named(standing=f"rank() OVER (PARTITION BY {', '.join(event)} ORDER BY points DESC, won DESC)")
-    return table.select(*event, "team_name", "played", "won", "lost", "shared", "points", *standing, *rates)
+    table = _with_standing(derive(records, shared="played - won - lost", points="played + won - lost"), event)
+    return table.select(*event, "team_name", "played", "won", "lost", "shared", "points", "standing", *rates)
 
 
 def win_streaks(headers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +15,12 @@ from scorelake.models import queries as models
 from scorelake.plans import inspection
 from scorelake.plans import queries as plans
 from scorelake.plans.build import build_warehouse
+from scorelake.plans.corrected import CorrectedStar
 from scorelake.quality import queries as quality
 from scorelake.quality.audit import constraint_findings
 from scorelake.session import build_session
 from scorelake.sources.landing import Landing
+from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse, row_counts
 from scorelake.streaming import queries as streaming
 from scorelake.streaming.refresh import added_rows, keep_refreshing, refresh
@@ -35,10 +37,21 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _existing(spark: SparkSession, root: str) -> Warehouse:
+    """A mistyped root would otherwise read as a warehouse of empty, flawless tables."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.raw.loads():
+        raise FileNotFoundError(f"nothing has been loaded into {root}")
+    return warehouse
+
+
+def _sizes(tables: Mapping[str, Table]) -> DataFrame:
+    return row_counts({name: table.read() for name, table in tables.items()}).orderBy("table_name")
+
+
 def _build(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Build every layer of the warehouse from the landing folder, replacing what was there."""
-    built = build_warehouse(spark, landing, warehouse)
-    return row_counts({table.layout.name: table.read() for table in built.tables()}).orderBy("table_name")
+    return _sizes(build_warehouse(spark, landing, warehouse).tables())
 
 
 def _refresh(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
@@ -52,6 +65,15 @@ def _watch(spark: SparkSession, landing: str, warehouse: str, every: int = REFRE
     keep_refreshing(spark, landing, warehouse, every)
 
 
+def _correct(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Build the corrected facts, which count every match and ball once, from the warehouse's clean layer."""
+    stored = _existing(spark, warehouse)
+    clean, star = stored.clean_layer(), CorrectedStar(stored)
+    star.load_match_fact(clean.matches, clean.deliveries)
+    star.load_delivery_fact(clean)
+    return _sizes(star.tables())
+
+
 def _scan(spark: SparkSession, landing: str) -> DataFrame:
     """Show the records of one landed file or a folder of them, without loading anything."""
     return inspection.scan_records(Landing(spark, landing).files())
@@ -70,18 +92,20 @@ def _manifest(
 
 def _audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Check the stored tables against their declared keys and widths."""
-    stored = Warehouse(spark, warehouse)
+    stored = _existing(spark, warehouse)
     findings = constraint_findings([*stored.clean_tables, *stored.star_tables])
     return findings.orderBy(findings.violations.desc(), "table_name", "column_name")
 
 
 def _sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
-    Warehouse(spark, warehouse).register_views()
+    stored = _existing(spark, warehouse)
+    for name, table in (stored.tables() | CorrectedStar(stored).tables()).items():
+        table.read().createOrReplaceTempView(name)
     return spark.sql(statement)
 
 
-_COMMANDS = (_build, _refresh, _watch, _scan, _manifest, _audit, _sql)
+_COMMANDS = (_build, _refresh, _watch, _correct, _scan, _manifest, _audit, _sql)
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, run: Callable[..., DataFrame | None]) -> None:
@@ -112,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print its result or write it to ``--output``."""
     arguments = vars(_parser().parse_args(argv))
     run, output, show = (arguments.pop(name) for name in ("run", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")

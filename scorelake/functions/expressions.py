@@ -21,6 +21,7 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def struct_of(**expressions: str) -> str:
+    """SQL for a struct with these named fields."""
     return f"struct({', '.join(f'{expression} AS `{name}`' for name, expression in expressions.items())})"
 
 
@@ -30,10 +31,12 @@ def quoted(text: str) -> str:
 
 
 def one_of(expression: str, texts: Iterable[str]) -> str:
+    """SQL that tests whether an expression is one of some texts."""
     return f"{expression} IN ({', '.join(map(quoted, texts))})"
 
 
 def or_not_available(expression: str) -> str:
+    """SQL for a text with NA in place of null."""
     return f"coalesce({expression}, '{NOT_AVAILABLE}')"
 
 

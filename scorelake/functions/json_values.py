@@ -21,6 +21,7 @@ _BIGINT_DIGITS = 18
 
 
 def shaped(json_text: str, shape: str) -> str:
+    """JSON text read in ``shape``, or null if it doesn't parse or its root doesn't fit."""
     return f"try_cast(try_parse_json({json_text}) AS {shape})"
 
 
@@ -49,6 +50,7 @@ def as_integer(value: str) -> str:
 
 
 def as_date(value: str) -> str:
+    """A string that is a real day, written as yyyy-mm-dd."""
     return iso_date(_written(value))
 
 

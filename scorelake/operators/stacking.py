@@ -32,6 +32,12 @@ def stack_labelled(label_columns: Sequence[str], parts: Mapping[tuple[str, ...],
     return stack([*labelled, placeholders.coalesce(1)])
 
 
+def counts_per_key(key: str, **tables: DataFrame) -> DataFrame:
+    """Each value of ``key`` in any of the tables, with one column per table that counts its rows there."""
+    rows = stack(table.selectExpr(key, f"{at} AS source") for at, table in enumerate(tables.values()))
+    return rows.groupBy(key).agg(*named(**{name: f"count_if(source = {at})" for at, name in enumerate(tables)}))
+
+
 def figures_by_label(rows: DataFrame, label_column: str, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per label with that label's named aggregates, all taken in a single pass over ``rows``."""
     reports = [struct_of(**{label_column: quoted(label)}, **report) for label, report in figures.items()]

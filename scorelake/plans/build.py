@@ -9,7 +9,7 @@ from scorelake.plans.clean import load_clean_layer
 from scorelake.plans.dimensions import load_dimensions
 from scorelake.plans.facts import batting_totals, delivery_fact_rows, measured_matches, with_match_keys
 from scorelake.plans.raw import load_raw, quarantine_unreadable
-from scorelake.quality.audit import audit_tables
+from scorelake.quality.audit import audit_match_numbers, audit_star
 from scorelake.sources.landing import Landing
 from scorelake.sources.tables import BASE, no_rows
 from scorelake.sources.warehouse import CleanLayer, Warehouse
@@ -28,7 +28,7 @@ def build_clean(landing: Landing, warehouse: Warehouse) -> None:
     """Replace the raw and clean layers, and record repeated match numbers and orphan rows."""
     build_raw(landing, warehouse)
     load_clean_layer(warehouse.raw.read(), warehouse)
-    audit_tables(warehouse.clean_tables, warehouse.clean_findings)
+    audit_match_numbers(warehouse)
 
 
 def build_star(clean: CleanLayer, warehouse: Warehouse) -> None:
@@ -54,10 +54,10 @@ def build_warehouse(spark: SparkSession, landing_path: str, root: str) -> Wareho
     side_by_side(
         spark,
         lambda: build_star(warehouse.clean_layer(), warehouse),
-        lambda: audit_tables(warehouse.clean_tables, warehouse.clean_findings),
+        lambda: audit_match_numbers(warehouse),
     )
     warehouse.raw.progress(_FINISHED).create()
-    audit_tables(warehouse.star_tables, warehouse.star_findings)
+    audit_star(warehouse)
     return warehouse
 
 

@@ -19,6 +19,7 @@ _MOST_ROWS_OF_A_COPY = 100_000
 
 
 def by_match_id(rows: DataFrame) -> DataFrame:
+    """The clean layer's ``match_type_number`` is called ``match_id`` in the star and the reports."""
     return rows.withColumnRenamed("match_type_number", "match_id")
 
 

@@ -1,7 +1,6 @@
 """Facts with sound statistics: every match once, every ball once, and players found by team as well as by name.
 
-They and their dimensions form a star of their own, so give them a warehouse root of their own. A member that the
-dimensions lack, or a match without a winner, gets key 0 rather than losing its row.
+A member that the dimensions lack, or a match without a winner, gets key 0 rather than losing its row.
 """
 
 from __future__ import annotations
@@ -17,8 +16,16 @@ from scorelake.plans.balls import BALL, latest_balls, totals_by_team
 from scorelake.plans.copies import latest_headers
 from scorelake.plans.dimensions import extend_dimension, load_dimensions, load_teams_and_players, team_members
 from scorelake.plans.facts import BALLS_PER_OVER, MATCH_KEYS, MATCH_VALUES, PLAYER_ROLES, with_match_keys, with_sides
-from scorelake.schemas import MEASURE_DIGITS, NOT_AVAILABLE, SIDES, UNKNOWN_KEY
+from scorelake.schemas import (
+    CORRECTED_DELIVERY_FACT,
+    CORRECTED_MATCH_FACT,
+    MEASURE_DIGITS,
+    NOT_AVAILABLE,
+    SIDES,
+    UNKNOWN_KEY,
+)
 from scorelake.sources.scratch import save
+from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import CleanLayer, Warehouse
 
 _SIDE_MEASURES = {
@@ -34,7 +41,10 @@ _SIDE_MEASURES = {
 # The header's over limit as a number.
 OVER_LIMIT = digits("overs", most=3)
 # The fielding side of a ball, given its batting team and the header's two teams.
-BOWLING_TEAM = "CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END"
+_BOWLING_TEAM = "CASE team_name WHEN first_team THEN second_team WHEN second_team THEN first_team END"
+# The names on a ball, each with the key that the delivery fact stores for it.
+_TEAM_KEYS = {"team_name": "team_id", "bowling_team": "bowling_team_id"}
+_PLAYER_KEYS = {role: f"{role}_id" for role in PLAYER_ROLES}
 
 
 def match_figures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -47,51 +57,68 @@ def match_figures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     return derive(joined, city=or_not_available("city"), total_overs=OVER_LIMIT, **measures).drop("by_team", "overs")
 
 
-def load_corrected_match_fact(warehouse: Warehouse, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Extend the dimensions and replace the corrected match fact.
+class CorrectedStar:
+    """The two corrected facts of a warehouse, in its ``corrected`` folder.
 
-    Returns its rows with natural values, including those that the fact can only store as key 0.
+    They have dimensions of their own, which also hold the teams that only a sheet or a ball names. In the main star
+    those members would change which rows its facts keep.
     """
-    figures, _ = side_by_side(
-        warehouse.spark,
-        lambda: save(match_figures(headers, deliveries)).rows,
-        lambda: load_dimensions(warehouse, headers, put=extend_dimension),
-    )
-    keyed = with_match_keys(derive(figures, winner=f"nullif(winner, '{NOT_AVAILABLE}')"), warehouse, how="left")
-    defaults = dict.fromkeys(MATCH_KEYS, UNKNOWN_KEY) | dict.fromkeys(("toss_decision", "match_result"), NOT_AVAILABLE)
-    rows = derive(keyed.fillna(defaults), referee_id=str(UNKNOWN_KEY), balls_per_over=str(BALLS_PER_OVER))
-    warehouse.match_fact_corrected.replace(rows)
-    values = [name for name in MATCH_VALUES if not name.startswith("toss_")]
-    return figures.select(*values, "total_overs", *MEASURE_DIGITS)
-
-
-def load_corrected_delivery_fact(warehouse: Warehouse, clean: CleanLayer) -> DataFrame:
-    """Extend the team and player dimensions and replace the corrected delivery fact. Returns it with names."""
-    named_anywhere = [
-        team_members(clean.matches),
-        clean.players.selectExpr("country AS team_name"),
-        clean.deliveries.select("team_name"),
-    ]
-    balls, _ = side_by_side(
-        warehouse.spark,
-        lambda: latest_balls(clean.deliveries),
-        lambda: load_teams_and_players(warehouse, stack(named_anywhere).distinct(), clean.players, extend_dimension),
-    )
-    teams, players = warehouse.team_dim.lookup(), warehouse.player_dim.lookup()
-    team_keys = {"team_name": "team_id", "bowling_team": "bowling_team_id"}
-
-    sides = latest_headers(clean.matches, "first_team", "second_team")
-    rows = derive(balls.join(sides, "match_id", "left"), bowling_team=BOWLING_TEAM)
-    for name, key in team_keys.items():
-        rows = look_up(rows, teams, on={name: "team_name"}, take={key: "team_id"}, how="left")
-    for role in PLAYER_ROLES:
-        member = {"bowling_team_id" if role == "bowler" else "team_id": "team_id", role: "player_name"}
-        rows = look_up(rows, players, on=member, take={f"{role}_id": "player_id"}, how="left")
-    keys = [*team_keys.values(), *[f"{role}_id" for role in PLAYER_ROLES]]
-    stored = warehouse.delivery_fact_corrected.replace(rows.fillna(UNKNOWN_KEY, keys))
-
-    for name, key in team_keys.items():
-        stored = look_up(stored, teams, on={key: "team_id"}, take={name: "team_name"}, how="left")
-    for role in PLAYER_ROLES:
-        stored = look_up(stored, players, on={f"{role}_id": "player_id"}, take={role: "player_name"}, how="left")
-    return stored.select(*BALL, "over_no", *team_keys, *PLAYER_ROLES, "runs", "extras", "wickets", "is_legal")
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.spark = warehouse.spark
+        self._own = Warehouse(self.spark, f"{warehouse.root}/corrected")
+        self.dimensions = self._own.dimensions
+        self.match_fact = Table(self.spark, f"{self._own.root}/star", CORRECTED_MATCH_FACT)
+        self.delivery_fact = Table(self.spark, f"{self._own.root}/star", CORRECTED_DELIVERY_FACT)
+
+    def tables(self) -> dict[str, Table]:
+        """The facts and dimensions, under names that don't clash with the main star's."""
+        facts = {table.layout.name: table for table in (self.match_fact, self.delivery_fact)}
+        return facts | {f"{table.layout.name}_corrected": table for table in self.dimensions}
+
+    def load_match_fact(self, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Extend the dimensions and replace the match fact.
+
+        Returns its rows with natural values, including those that the fact can only store as key 0.
+        """
+        figures, _ = side_by_side(
+            self.spark,
+            lambda: save(match_figures(headers, deliveries)).rows,
+            lambda: load_dimensions(self._own, headers, put=extend_dimension),
+        )
+        keyed = with_match_keys(derive(figures, winner=f"nullif(winner, '{NOT_AVAILABLE}')"), self._own, how="left")
+        complete = keyed.fillna(UNKNOWN_KEY, list(MATCH_KEYS)).fillna(NOT_AVAILABLE, ["toss_decision", "match_result"])
+        self.match_fact.replace(derive(complete, referee_id=str(UNKNOWN_KEY), balls_per_over=str(BALLS_PER_OVER)))
+        values = [name for name in MATCH_VALUES if not name.startswith("toss_")]
+        return figures.select(*values, "total_overs", *MEASURE_DIGITS)
+
+    def load_delivery_fact(self, clean: CleanLayer) -> DataFrame:
+        """Extend the team and player dimensions and replace the delivery fact. Returns it read back with names."""
+        sheet_teams = clean.players.selectExpr("country AS team_name")
+        teams = stack([team_members(clean.matches), sheet_teams, clean.deliveries.select("team_name")]).distinct()
+        balls, _ = side_by_side(
+            self.spark,
+            lambda: latest_balls(clean.deliveries),
+            lambda: load_teams_and_players(self._own, teams, clean.players, extend_dimension),
+        )
+        sides = latest_headers(clean.matches, "first_team", "second_team")
+        opposed = derive(balls.join(sides, "match_id", "left"), bowling_team=_BOWLING_TEAM)
+        return self._with_names(self.delivery_fact.replace(self._with_keys(opposed)))
+
+    def _with_keys(self, balls: DataFrame) -> DataFrame:
+        teams, players = self._own.team_dim.lookup(), self._own.player_dim.lookup()
+        for name, key in _TEAM_KEYS.items():
+            balls = look_up(balls, teams, on={name: "team_name"}, take={key: "team_id"}, how="left")
+        for role, key in _PLAYER_KEYS.items():
+            own_team = "bowling_team_id" if role == "bowler" else "team_id"
+            member = {own_team: "team_id", role: "player_name"}
+            balls = look_up(balls, players, on=member, take={key: "player_id"}, how="left")
+        return balls.fillna(UNKNOWN_KEY, [*_TEAM_KEYS.values(), *_PLAYER_KEYS.values()])
+
+    def _with_names(self, facts: DataFrame) -> DataFrame:
+        teams, players = self._own.team_dim.lookup(), self._own.player_dim.lookup()
+        for name, key in _TEAM_KEYS.items():
+            facts = look_up(facts, teams, on={key: "team_id"}, take={name: "team_name"}, how="left")
+        for role, key in _PLAYER_KEYS.items():
+            facts = look_up(facts, players, on={key: "player_id"}, take={role: "player_name"}, how="left")
+        return facts.select(*BALL, "over_no", *_TEAM_KEYS, *_PLAYER_KEYS, "runs", "extras", "wickets", "is_legal")

@@ -75,6 +75,7 @@ def is_weekend(day: str) -> str:
 
 
 def team_members(headers: DataFrame) -> DataFrame:
+    """Each name that some header lists as either team. Another case or spacing is another team."""
     return headers.selectExpr("stack(2, first_team, second_team) AS team_name").dropna().distinct()
 
 
@@ -85,10 +86,12 @@ def player_members(roster: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def venue_members(headers: DataFrame) -> DataFrame:
+    """Each venue once per city, with NA for an unknown city."""
     return headers.select(*named(venue_name="venue", city=or_not_available("city"))).dropna().distinct()
 
 
 def match_type_members(headers: DataFrame) -> DataFrame:
+    """Each format that some header names."""
     return headers.select("match_type").dropna().distinct()
 
 
@@ -138,4 +141,5 @@ def extend_players(team_dim: Table, player_dim: Table, headers: DataFrame, roste
 
 
 def with_team_names(players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Rows of the player dimension with the name of their team."""
     return players.join(teams, "team_id").select("player_id", "team_id", "team_name", "player_name")

@@ -74,6 +74,7 @@ def with_meta(raw: DataFrame) -> DataFrame:
 
 
 def document_meta(raw: DataFrame) -> DataFrame:
+    """One row per document, with its format version, creation date and revision."""
     return with_meta(raw).select(*_DOCUMENT, "data_version", "created", "revision")
 
 

@@ -56,6 +56,7 @@ def _match_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def with_match_keys(matches: DataFrame, warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """Add the date, format, venue and four team keys. An inner join drops a match that lacks any of them."""
     dimensions = _match_dimensions(warehouse)
     for key, (dimension, values) in MATCH_KEYS.items():
         its_key = getattr(warehouse, dimension).layout.key

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.operators.parallel import side_by_side, spread
-from scorelake.plans import backfill, corrected, dimensions, documents, facts, inspection, raw
+from scorelake.plans import backfill, dimensions, documents, facts, inspection, raw
 from scorelake.plans.build import build_star
 from scorelake.plans.clean import load_clean_table
+from scorelake.plans.corrected import CorrectedStar
 from scorelake.plans.revisions import CurrentDocuments
 from scorelake.plans.venue_sheets import SHEET_REJECTS, merge_venue_sheets
-from scorelake.quality.audit import audit_tables
+from scorelake.quality.audit import audit_match_numbers
 from scorelake.sources.datasets import read_clean_layer, read_table, read_tables, working_copy
 from scorelake.sources.scratch import scratch_path
 from scorelake.sources.tables import Table
@@ -84,7 +85,7 @@ def clean_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean match table. Repeated match numbers are reported, not removed."""
     warehouse = Warehouse.scratch(spark)
     load_clean_table(read_table(spark, data_dir, "raw_matches"), warehouse, warehouse.clean_matches)
-    audit_tables([warehouse.clean_matches], warehouse.clean_findings)
+    audit_match_numbers(warehouse)
     return warehouse.clean_matches.read()
 
 
@@ -198,12 +199,12 @@ def delivery_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_fact_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match fact that holds every match once, with real ball counts, boundaries and over limits."""
     headers, deliveries = read_tables(spark, data_dir, "match_headers", "delivery_rows")
-    return corrected.load_corrected_match_fact(Warehouse.scratch(spark), headers, deliveries)
+    return CorrectedStar(Warehouse.scratch(spark)).load_match_fact(headers, deliveries)
 
 
 def delivery_fact_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery fact that holds every ball once, its players found by team and name."""
-    return corrected.load_corrected_delivery_fact(Warehouse.scratch(spark), read_clean_layer(spark, data_dir))
+    return CorrectedStar(Warehouse.scratch(spark)).load_delivery_fact(read_clean_layer(spark, data_dir))
 
 
 def incremental_match_fact(spark: SparkSession, data_dir: str, cutoff: str = FIRST_REFRESH) -> DataFrame:

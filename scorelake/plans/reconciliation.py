@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import named
-from scorelake.operators.stacking import stack
+from scorelake.operators.stacking import counts_per_key
 from scorelake.plans.copies import by_match_id
 from scorelake.schemas import NO_EVENT
 from scorelake.sources.warehouse import Warehouse
@@ -43,8 +43,6 @@ def facts_per_team(warehouse: Warehouse) -> DataFrame:
 
 def rows_per_match(warehouse: Warehouse) -> DataFrame:
     """For each match of the clean layer, its rows in the three clean tables and the two facts."""
-    counts = ("match_count", "roster_count", "delivery_count", "match_fact_rows", "delivery_fact_rows")
-    tables = (*warehouse.clean_tables, *warehouse.facts)
-    rows = stack(by_match_id(table.read()).selectExpr("match_id", f"{at} AS source") for at, table in enumerate(tables))
-    per_source = {count: f"count_if(source = {at})" for at, count in enumerate(counts)}
-    return rows.groupBy("match_id").agg(*named(**per_source)).where("match_count > 0")
+    names = ("match_count", "roster_count", "delivery_count", "match_fact_rows", "delivery_fact_rows")
+    tables = [by_match_id(table.read()) for table in (*warehouse.clean_tables, *warehouse.facts)]
+    return counts_per_key("match_id", **dict(zip(names, tables))).where("match_count > 0")

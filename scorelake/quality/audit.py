@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, quoted
 from scorelake.operators.constraints import foreign_key_report, primary_key_report, width_report
-from scorelake.operators.stacking import stack
+from scorelake.operators.stacking import counts_per_key, stack
 from scorelake.sources.tables import Table
+from scorelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +39,23 @@ def constraint_findings(tables: Sequence[Table]) -> DataFrame:
     return stack(report.select("table_name", "column_name", "rule", "rows_checked", "violations") for report in reports)
 
 
-def audit_tables(tables: Sequence[Table], findings: Table) -> DataFrame:
-    """Replace ``findings`` with an audit of ``tables``, log the broken rules and return it. Nothing is blocked."""
-    stored = findings.replace(constraint_findings(tables))
-    for rule in stored.where("violations > 0").collect():
+def audit_star(warehouse: Warehouse) -> DataFrame:
+    """Store, log and return the findings for every rule that the star declares. Nothing is blocked or removed."""
+    findings = warehouse.star_findings.replace(constraint_findings(warehouse.star_tables))
+    for rule in findings.where("violations > 0").collect():
         log.warning("%(table_name)s.%(column_name)s breaks its %(rule)s rule in %(violations)d rows", rule.asDict())
-    return stored
+    return findings
+
+
+def audit_match_numbers(warehouse: Warehouse) -> DataFrame:
+    """Store and return the match numbers that are ``repeated`` in the clean headers, or ``orphaned`` without one.
+
+    Their rows all stay where they are.
+    """
+    matches, players, deliveries = warehouse.clean_layer()
+    counts = counts_per_key("match_type_number", match_count=matches, roster_count=players, delivery_count=deliveries)
+    flawed = derive(counts.where("match_count != 1"), problem="IF(match_count = 0, 'orphaned', 'repeated')")
+    problems = warehouse.match_number_problems.replace(flawed)
+    if not problems.isEmpty():
+        log.warning("some match numbers are repeated or orphaned; see %s", warehouse.match_number_problems.path)
+    return problems

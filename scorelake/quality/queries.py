@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorelake.plans.build import build_star
 from scorelake.plans.documents import with_match_number
 from scorelake.quality import checks, distortions, profiles, scores, versions
-from scorelake.quality.audit import audit_tables
+from scorelake.quality.audit import audit_star
 from scorelake.sources.datasets import read_clean_layer, read_table, read_tables
 from scorelake.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, audit all its declared rules, and show the findings for the keys of the two facts."""
     warehouse = Warehouse.scratch(spark)
     build_star(read_clean_layer(spark, data_dir), warehouse)
-    findings = audit_tables(warehouse.star_tables, warehouse.star_findings)
+    findings = audit_star(warehouse)
     of_facts = F.col("table_name").isin([fact.layout.name for fact in warehouse.facts])
     return findings.where(of_facts).where("rule != 'width'").drop("rule")
 

@@ -17,10 +17,12 @@ class Field(NamedTuple):
 
 
 def required(**types: str) -> tuple[Field, ...]:
+    """Columns that may not be null, given as ``name=type``."""
     return tuple(Field(name, type_, True) for name, type_ in types.items())
 
 
 def optional(**types: str) -> tuple[Field, ...]:
+    """Columns that may be null, given as ``name=type``."""
     return tuple(Field(name, type_, False) for name, type_ in types.items())
 
 
@@ -210,8 +212,12 @@ VENUE_SHEETS = Layout(
     + optional(venue_name="string", city="string", **{column.name: "string" for column in VENUE_ATTRIBUTES}),
 )
 
-_FINDINGS = required(
-    table_name="string", column_name="string", rule="string", rows_checked="bigint", violations="bigint"
+MATCH_NUMBER_PROBLEMS = Layout(
+    "match_number_problems",
+    required(match_type_number="bigint", problem="string")
+    + required(match_count="bigint", roster_count="bigint", delivery_count="bigint"),
+)
+STAR_FINDINGS = Layout(
+    "star_findings",
+    required(table_name="string", column_name="string", rule="string", rows_checked="bigint", violations="bigint"),
 )
-CLEAN_FINDINGS = Layout("clean_findings", _FINDINGS)
-STAR_FINDINGS = Layout("star_findings", _FINDINGS)

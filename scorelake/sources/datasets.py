@@ -39,6 +39,7 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table in its declared types. A table that isn't there is an error."""
     path = _locate(spark, data_dir, name).glob
     return spark.read.schema(LAYOUTS[name].ddl).parquet(path, recursiveFileLookup=True)
 
@@ -48,6 +49,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_clean_layer(spark: SparkSession, data_dir: str) -> CleanLayer:
+    """The headers, team sheets and deliveries."""
     return CleanLayer(*read_tables(spark, data_dir, "match_headers", "roster_rows", "delivery_rows"))
 
 

@@ -24,6 +24,7 @@ class KeyedTable:
         self._changes = Table(spark, parent, replace(layout, fields=layout.fields + required(change_no="int")))
 
     def read(self) -> DataFrame:
+        """The latest row of each key."""
         rows = self._changes.read()
         if len(self._changes.loads()) > 1:
             key = self.layout.natural_key
@@ -34,6 +35,7 @@ class KeyedTable:
         return rows.drop("change_no")
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must hold each key once, the whole table."""
         self._changes.replace(rows.withColumn("change_no", F.lit(0)))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:

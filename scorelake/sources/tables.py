@@ -26,7 +26,7 @@ from scorelake.sources.scratch import Saved, broadcast_if_small, is_small
 
 BASE = "base"
 _ADDED = "added-"
-# A generous ratio of a dimension's size in memory to its size as Parquet. Unique keys compress far less than this.
+# How much a table is taken to grow when it is read. The default broadcast limit thus admits 8 MB of Parquet.
 _DECODED_BYTES_PER_STORED_BYTE = 8
 # The most keys that are written into a scan's filter.
 _MOST_PUSHED_KEYS = 20_000
@@ -58,9 +58,11 @@ class Table:
         return Folder(self.spark, f"{self.path}/v{number:06d}")
 
     def current_version(self) -> Folder:
+        """The folder that readers see."""
         return self._version(self._version_number())
 
     def loads(self) -> list[str]:
+        """The names of the published loads."""
         return [name for name in self.current_version().names() if name == BASE or name.startswith(_ADDED)]
 
     def has_load(self, load: str) -> bool:
@@ -108,6 +110,7 @@ class Table:
         return self.write(rows, load_name(label))
 
     def needs(self, load: str) -> bool:
+        """Whether writing this load would change anything. A replacement always does."""
         return load == BASE or not self.has_load(load)
 
     def write(self, rows: DataFrame, load: str) -> DataFrame:
@@ -119,9 +122,11 @@ class Table:
         return self.read([load])
 
     def staging(self) -> Folder:
+        """A new path to write to, out of readers' sight."""
         return Folder(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
 
     def publish(self, staged: Folder, load: str) -> None:
+        """Make a finished write visible with one rename."""
         if load == BASE:
             version = self.staging()
             staged.move_to(version / BASE)

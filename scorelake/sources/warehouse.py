@@ -44,10 +44,8 @@ class Warehouse:
         self.referee_dim = self._table("star", schemas.REFEREE_DIM)
         self.match_fact = self._table("star", schemas.MATCH_FACT)
         self.delivery_fact = self._table("star", schemas.DELIVERY_FACT)
-        self.match_fact_corrected = self._table("star", schemas.CORRECTED_MATCH_FACT)
-        self.delivery_fact_corrected = self._table("star", schemas.CORRECTED_DELIVERY_FACT)
 
-        self.clean_findings = self._table("audit", schemas.CLEAN_FINDINGS)
+        self.match_number_problems = self._table("audit", schemas.MATCH_NUMBER_PROBLEMS)
         self.star_findings = self._table("audit", schemas.STAR_FINDINGS)
 
         self.clean_tables = (self.clean_matches, self.clean_players, self.clean_deliveries)
@@ -67,17 +65,15 @@ class Warehouse:
         """Where the rows that a clean table refuses are kept."""
         return self._table("quarantine", table.layout.quarantine())
 
-    def tables(self) -> list[Table]:
-        """The tables that a build writes."""
+    def tables(self) -> dict[str, Table]:
+        """The tables that a build writes, by name."""
         quarantines = [self.raw_rejects, *map(self.quarantine, self.clean_tables)]
-        return [self.raw, *self.clean_tables, *self.star_tables, *quarantines, self.clean_findings, self.star_findings]
-
-    def register_views(self) -> None:
-        """Make each table, as it is now, available to ``spark.sql`` under its name."""
-        for table in (*self.tables(), self.match_fact_corrected, self.delivery_fact_corrected):
-            table.read().createOrReplaceTempView(table.layout.name)
+        audits = [self.match_number_problems, self.star_findings]
+        tables = [self.raw, *self.clean_tables, *self.star_tables, *quarantines, *audits]
+        return {table.layout.name: table for table in tables}
 
     def clean_layer(self) -> CleanLayer:
+        """The three clean tables as they are now."""
         return CleanLayer(*(table.read() for table in self.clean_tables))
 
 

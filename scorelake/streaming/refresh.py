@@ -44,6 +44,7 @@ AddedLoads = Mapping[str, list[str]]
 
 
 def refreshed_tables(warehouse: Warehouse) -> tuple[Table, ...]:
+    """The tables whose growth a refresh reports."""
     return (warehouse.raw, *warehouse.clean_tables, *warehouse.dimensions, *warehouse.facts)
 
 

@@ -43,6 +43,7 @@ def extend_dimensions(warehouse: Warehouse) -> None:
 
 
 def extend_match_fact(warehouse: Warehouse) -> None:
+    """Total the new deliveries, then append the matches that the fact lacks and that now qualify."""
     if _is_current(warehouse.match_fact, warehouse):
         return
     totals, fresh = _digest(warehouse, BATTING_TOTALS)
@@ -52,6 +53,7 @@ def extend_match_fact(warehouse: Warehouse) -> None:
 
 
 def extend_delivery_fact(warehouse: Warehouse) -> None:
+    """Append what the fact can take of the new and the waiting deliveries, then set the other new ones waiting."""
     deliveries, fact = warehouse.clean_deliveries, warehouse.delivery_fact
     waiting, fresh = _digest(warehouse, WAITING_DELIVERIES)
     if not _is_current(fact, warehouse):

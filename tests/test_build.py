@@ -9,9 +9,11 @@ import pytest
 from scorelake.analytics.matches import batter_scorecard, team_totals, venues_per_city
 from scorelake.cli import main
 from scorelake.plans.build import build_clean, build_warehouse
-from scorelake.plans.corrected import load_corrected_delivery_fact, load_corrected_match_fact
+from scorelake.plans.corrected import CorrectedStar
 from scorelake.plans.dimensions import referee_members
+from scorelake.plans.documents import values_at
 from scorelake.plans.reconciliation import clean_rows_per_document, facts_per_team, rows_per_match
+from scorelake.quality.audit import audit_match_numbers, constraint_findings
 from scorelake.schemas import SIDE_MEASURE_DIGITS
 from scorelake.sources.landing import Landing
 from scorelake.sources.warehouse import Warehouse
@@ -113,19 +115,19 @@ def test_the_match_fact_counts_rows_as_stored(built):
     assert set(values(facts, "referee_id", "total_overs", "balls_per_over")) == {(0, 50, 6)}
 
 
-def test_the_corrected_facts_count_each_ball_once_and_share_their_dimensions(spark, built):
-    clean, corrected = built.clean_layer(), Warehouse.scratch(spark)
-    load_corrected_match_fact(corrected, clean.matches, clean.deliveries)
-    teams = values(corrected.team_dim.read())
-    balls = load_corrected_delivery_fact(corrected, clean)
+def test_the_corrected_facts_count_each_ball_once_and_share_their_dimensions(built):
+    clean, corrected = built.clean_layer(), CorrectedStar(built)
+    corrected.load_match_fact(clean.matches, clean.deliveries)
+    members = {row for table in corrected.dimensions for row in values(table.read())}
+    balls = corrected.load_delivery_fact(clean)
 
-    facts = corrected.match_fact_corrected.read()
+    facts = corrected.match_fact.read()
     assert values(facts, "match_id") == list(range(1, 9))
     assert _measures(facts, PLAIN, "team_a") == _measures(facts, RESENT, "team_a") == [(2, 3, 2, 4, 1, 1, 15, 3)]
     assert values(facts.where("winner_team_id = 0"), "match_id") == [TIED]
     assert values(facts.where("total_overs = 20"), "match_id") == [SHORT]
     assert balls.where(f"match_id = {RESENT}").count() == 8
-    assert values(corrected.team_dim.read()) == teams
+    assert members < {row for table in corrected.dimensions for row in values(table.read())}
 
 
 def test_reports_for_one_match_or_city(built):
@@ -140,14 +142,37 @@ def test_reports_for_one_match_or_city(built):
 
 
 def test_violations_are_recorded_without_blocking_the_build(built):
-    findings = built.clean_findings.read().union(built.star_findings.read()).where("violations > 0")
+    assert values(built.match_number_problems.read()) == [(RESENT, "repeated", 2, 12, 20)]
+    findings = built.star_findings.read().where("violations > 0")
     assert values(findings, "table_name", "column_name", "rule", "violations") == [
-        ("clean_matches", "match_type_number", "primary_key", 1),
         ("delivery_fact", "match_id", "foreign_key", 20),
         ("match_fact", "referee_id", "foreign_key", 5),
     ]
 
 
+def test_rows_whose_header_is_lost_are_reported_as_orphans(spark, built):
+    damaged = Warehouse.scratch(spark)
+    damaged.clean_players.replace(built.clean_players.read().where(f"match_type_number = {PLAIN}"))
+    assert values(audit_match_numbers(damaged)) == [(PLAIN, "orphaned", 0, 6, 0)]
+    broken = constraint_findings(damaged.clean_tables).where("violations > 0")
+    assert values(broken) == [("clean_players", "match_type_number", "foreign_key", 6, 6)]
+
+
+def test_any_path_of_the_documents_can_be_flattened(built):
+    plain = built.raw.read().where("stg_file_name = 'plain.json'")
+    assert values(values_at(plain, "info.players", levels=1), "key", "json_type") == [
+        ("North Isle", "array"),
+        ("Southland", "array"),
+    ]
+    third_ball = "innings[1].overs[0].deliveries[2]"
+    assert values(values_at(plain, third_ball, levels=4, outer=False), "path", "key", "index", "value") == [
+        (f"{third_ball}.wickets[0].fielders[0]", "fielders", 0, '{"name":"Em"}')
+    ]
+    assert values(values_at(plain, "info.absent", levels=1), "path", "value") == [("info.absent", None)]
+    with pytest.raises(ValueError, match="starts with"):
+        values_at(plain, "players", levels=1)
+
+
 def test_the_command_line_reads_a_built_warehouse(spark, built, tmp_path, capsys):
     main(["query", "team_totals", built.root, "--match-number", str(PLAIN), "--output", str(tmp_path / "totals")])
     assert values(spark.read.parquet(str(tmp_path / "totals")), "batter_runs") == [3, 12]
@@ -155,6 +180,14 @@ def test_the_command_line_reads_a_built_warehouse(spark, built, tmp_path, capsys
     assert "North Isle" in capsys.readouterr().out
     main(["audit", built.root, "--show", "1"])
     assert "delivery_fact" in capsys.readouterr().out
+    with pytest.raises(FileNotFoundError):
+        main(["audit", str(tmp_path / "mistyped")])
+
+
+def test_the_command_line_builds_the_corrected_star(built, capsys):
+    main(["correct", built.root])
+    main(["sql", built.root, "SELECT 'balls: ' || count(*) FROM delivery_fact_corrected"])
+    assert "balls: 50" in capsys.readouterr().out
 
 
 def test_a_rebuild_replaces_every_table_and_must_finish_before_a_refresh(spark, tmp_path):

@@ -62,6 +62,10 @@ def test_innings_reports_shuffle_the_deliveries_once(spark, data, report):
     assert _shuffles(report(spark, data)) == 1
 
 
+def test_a_top_ten_is_cut_down_in_each_task_before_the_shuffle(spark, data):
+    assert re.search(r"rank\(.*\), 10, Partial", _plan(reports.season_run_leaders(spark, data)))
+
+
 def test_deliveries_get_their_keys_without_a_shuffle_while_the_dimensions_are_small(spark, data, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     clean, warehouse = read_clean_layer(spark, data), Warehouse.scratch(spark)
