@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorelake.analytics.innings import BOWLING_FIGURES, batting_innings, per_over
 from scorelake.functions.expressions import derive, named, or_not_available
-from scorelake.functions.json_values import as_string, shaped
+from scorelake.functions.json_values import as_string, require_utf8, shaped
 from scorelake.operators.ordered import in_order
 from scorelake.operators.stacking import stack
 from scorelake.plans.balls import BALL, INNINGS, latest_balls
@@ -60,6 +60,7 @@ def career_bowling(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
 
 def fielding_credits(deliveries: DataFrame) -> DataFrame:
     """Catches, stumpings and run-outs per fielder. A catch off one's own bowling lists no fielder but is credited."""
+    require_utf8(deliveries.sparkSession)
     dismissals = (
         latest_copy_rows(deliveries)
         .dropna(subset="player_out")

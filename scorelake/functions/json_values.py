@@ -7,7 +7,7 @@ functions then turn a leaf into a value. They take a SQL expression and return o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.expressions import derive
 from scorelake.functions.text import digits, is_null_token, iso_date, without_null_tokens
@@ -19,6 +19,22 @@ ANY_ARRAY = f"array<{ANY_OBJECT}>"
 # Any number of this many digits fits a bigint.
 _BIGINT_DIGITS = 18
 
+_applications_in_utf8: set[str] = set()
+
+
+def require_utf8(spark: SparkSession) -> None:
+    """Refuse to read text from JSON where Spark would garble it. Tried once per application, on an executor.
+
+    Spark 4.1 decodes variant strings in the JVM's default charset. On Java 17 that follows the locale, and under a
+    plain POSIX one every accented letter silently turns into replacement characters.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _applications_in_utf8:
+        sample = spark.range(0, 1, 1, 1).selectExpr("""CAST(parse_json(concat('"é', id, '"')) AS string)""")
+        if sample.first()[0] != "é0":
+            raise RuntimeError("Spark would garble accented names; start its JVMs with -Dfile.encoding=UTF-8")
+        _applications_in_utf8.add(application)
+
 
 def shaped(json_text: str, shape: str) -> str:
     """JSON text read in ``shape``, or null if it doesn't parse or its root doesn't fit."""
@@ -86,6 +102,7 @@ def parse_strictly(rows: DataFrame, text: str, shape: str = ANY_OBJECT) -> DataF
     documents. So the text is parsed as the first element of an array whose second is the text's own hash: the parser
     finds the hash in that place only if the text is one whole value.
     """
+    require_utf8(rows.sparkSession)
     hashed = derive(rows, content_hash=f"sha2({text}, 256)")
     sealed = derive(hashed, _sealed=f"""try_parse_json(concat('[', {text}, ',"', content_hash, '"]'))""")
     checked = derive(sealed, is_json="try_variant_get(_sealed, '$[1]', 'string') <=> content_hash")

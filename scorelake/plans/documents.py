@@ -19,6 +19,7 @@ from scorelake.functions.json_values import (
     as_text,
     json_type,
     length_of,
+    require_utf8,
     shaped,
 )
 from scorelake.operators.flatten import flatten
@@ -57,16 +58,21 @@ OFFICIAL_ROLES = {
 _DOCUMENT = ("stg_file_name", "stg_file_row_number")
 
 
+def _parsed(raw: DataFrame, **expressions: str) -> DataFrame:
+    require_utf8(raw.sparkSession)
+    return derive(raw, **expressions)
+
+
 def with_match_number(raw: DataFrame) -> DataFrame:
     """Add the match key, ``match_type_number``, to raw rows."""
-    found = derive(raw, match_type_number=shaped("info", "struct<match_type_number: variant>") + ".match_type_number")
+    found = _parsed(raw, match_type_number=shaped("info", "struct<match_type_number: variant>") + ".match_type_number")
     return derive(found, match_type_number=as_integer("match_type_number"))
 
 
 def with_meta(raw: DataFrame) -> DataFrame:
     """Add ``data_version``, ``created`` and ``revision`` to raw rows."""
     return derive(
-        derive(raw, _meta=shaped("meta", _META)),
+        _parsed(raw, _meta=shaped("meta", _META)),
         data_version=as_text("_meta.data_version"),
         created=as_date("_meta.created"),
         revision=as_integer("_meta.revision"),
@@ -95,7 +101,7 @@ def values_at(raw: DataFrame, path: str, levels: int, outer: bool = True) -> Dat
 def match_details(raw: DataFrame) -> DataFrame:
     """One row per document, with its stage, first day, teams in listing order, result and toss."""
     plain = ("match_type", "season", "team_type", "overs", "city", "venue", "gender")
-    values = derive(raw, info=shaped("info", _DETAILS)).select(
+    values = _parsed(raw, info=shaped("info", _DETAILS)).select(
         *LINEAGE_COLUMNS,
         *named(
             match_type_number=as_integer("info.match_type_number"),
@@ -127,7 +133,7 @@ def match_details(raw: DataFrame) -> DataFrame:
 
 def match_players(raw: DataFrame) -> DataFrame:
     """One row per document, team sheet and listed name. ``country`` is the sheet's team, for clubs too."""
-    documents = derive(derive(raw, info=shaped("info", _SHEETS)), number=as_integer("info.match_type_number"))
+    documents = derive(_parsed(raw, info=shaped("info", _SHEETS)), number=as_integer("info.match_type_number"))
     # For an inner explode Spark would add an emptiness filter below it, which parses the document twice more.
     sheets = documents.selectExpr("*", "explode_outer(info.players) AS (country, names)")
     listed = sheets.selectExpr("*", "explode(names) AS name")
@@ -137,7 +143,7 @@ def match_players(raw: DataFrame) -> DataFrame:
 def match_officials(raw: DataFrame) -> DataFrame:
     """One row per document, with its referee and four umpires."""
     names = {role: as_text(f"get(info.officials.{member}, {at})") for role, (member, at) in OFFICIAL_ROLES.items()}
-    parsed = derive(raw, info=shaped("info", _OFFICIALS))
+    parsed = _parsed(raw, info=shaped("info", _OFFICIALS))
     return parsed.select(*_DOCUMENT, *named(match_type_number=as_integer("info.match_type_number"), **names))
 
 

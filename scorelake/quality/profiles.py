@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named, or_not_available
-from scorelake.functions.json_values import as_date, as_integer, as_string, as_text, json_type, shaped
+from scorelake.functions.json_values import as_date, as_integer, as_string, as_text, json_type, require_utf8, shaped
 from scorelake.functions.text import is_null_token
 from scorelake.operators.parallel import spread
 from scorelake.operators.stacking import figures_by_label
@@ -58,6 +58,7 @@ def member_profile(raw: DataFrame) -> DataFrame:
 
     Members that no job reads are listed too: those are the changes that the clean layer would silently miss.
     """
+    require_utf8(raw.sparkSession)
     roots = derive(
         spread(raw),
         meta=shaped("meta", _MEMBERS),

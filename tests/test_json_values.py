@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime
 import json
+from unittest.mock import MagicMock
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorelake.functions.expressions import named
 from scorelake.functions.json_values import as_date, as_integer, as_json, as_string, as_text, json_type, parse_strictly
 from scorelake.functions.text import folded
+from scorelake.plans import documents
 from scorelake.plans.raw import split_documents
 from scorelake.schemas import LANDED_FILES, Layout, optional
 from tests.support.rows import frame
@@ -64,6 +67,16 @@ def test_only_exactly_one_value_is_json(spark):
     assert sorted(row.text for row in accepted.select("text").collect()) == sorted(sound)
 
 
+@pytest.mark.parametrize(
+    "job", [split_documents, documents.match_details, documents.match_players, documents.match_deliveries]
+)
+def test_jobs_refuse_a_jvm_that_garbles_accents(job):
+    rows = MagicMock()
+    rows.sparkSession.range().selectExpr().first.return_value = ["\ufffd\ufffd0"]
+    with pytest.raises(RuntimeError, match="file.encoding=UTF-8"):
+        job(rows)
+
+
 def test_spellings_fold_together_and_different_names_do_not(spark):
     groups = [["JP Névámïld", "jp névámïld ", "JP  NEVAMILD"], ["O'Day", "O’DAY"], ["Νίκος", "ΝΙΚΟΣ"]]
     groups += [["J Nevamild"], ["?"], ["!"]]
@@ -87,7 +100,7 @@ _DOCUMENTS = _VALUES | st.fixed_dictionaries(
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(_DOCUMENTS, min_size=1, max_size=5), min_size=6, max_size=10))
 def test_every_document_is_either_loaded_unchanged_or_rejected(spark, files):
-    landed = [{"file_name": str(at), "body": json.dumps(documents)} for at, documents in enumerate(files)]
+    landed = [{"file_name": str(at), "body": json.dumps(listed)} for at, listed in enumerate(files)]
     rows = split_documents(frame(spark, LANDED_FILES, landed)).collect()
     assert len(rows) == sum(map(len, files))
     for row in rows:
