@@ -67,6 +67,14 @@ class Folder:
             self._file_system.mkdirs(self._path)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file. An existing one is never replaced."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename in one step. An existing target is never replaced."""
         target.parent.create()
