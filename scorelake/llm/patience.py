@@ -12,18 +12,20 @@ Pair = tuple[int, int]
 
 
 def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
-    """A longest subsequence in which the template places rise, by patience sorting."""
+    """Of the longest subsequences in which the template places rise, the one that ends first. By patience sorting."""
     tops: list[int] = []
     top_pairs: list[int] = []
     previous: list[int] = []
+    last = -1
     for number, (_, place) in enumerate(pairs):
         pile = bisect_left(tops, place)
+        last = number if pile == len(tops) else last
         previous.append(top_pairs[pile - 1] if pile else -1)
         tops[pile : pile + 1], top_pairs[pile : pile + 1] = [place], [number]
-    chain, number = [], top_pairs[-1] if top_pairs else -1
-    while number >= 0:
-        chain.append(pairs[number])
-        number = previous[number]
+    chain = []
+    while last >= 0:
+        chain.append(pairs[last])
+        last = previous[last]
     return chain[::-1]
 
 
