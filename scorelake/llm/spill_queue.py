@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from scorelake.llm.workers import open_folder
+from scorelake.sources.executors import open_folder
 
 
 class _StoredPage(NamedTuple):

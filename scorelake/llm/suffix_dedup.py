@@ -31,7 +31,7 @@ from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of
 from scorelake.llm.suffix_sort import sorted_suffixes
-from scorelake.llm.workers import ship_package
+from scorelake.sources.executors import ship_package
 from scorelake.sources.folders import Folder
 from scorelake.sources.scratch import Saved, save, shared_folder
 

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from scorelake.llm.pfor import BLOCK_IDS, PERCENTILE, decode_blocks, encode_blocks
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, offsets_of, parted
 from scorelake.llm.tokens import ID, DocumentEncoder
-from scorelake.llm.workers import open_folder, ship_package, valid_utf8
+from scorelake.llm.workers import valid_utf8
 from scorelake.operators.ordered import in_order
+from scorelake.sources.executors import open_folder, ship_package
 from scorelake.sources.folders import Folder
 
 FILE_TOKENS = 64 << 20

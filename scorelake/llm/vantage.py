@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.workers import ship_package
 from scorelake.operators.stacking import stack
+from scorelake.sources.executors import ship_package
 from scorelake.sources.scratch import Saved, save
 
 SHARD_ROWS = 1 << 14

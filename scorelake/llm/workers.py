@@ -2,44 +2,15 @@
 
 from __future__ import annotations
 
-import io
-import os
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.llm.columns import whole_text
 from scorelake.llm.strings import in_groups
-from scorelake.sources.folders import Folder
-from scorelake.sources.scratch import scratch_path
-
-_shipped: WeakSet[SparkContext] = WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, whether or not it is installed there."""
-    package = Path(__file__).resolve().parents[1]
-    with _shipping:
-        # A package that isn't a folder was imported from an archive, which Spark hands out already.
-        if spark.sparkContext in _shipped or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = Folder(spark, f"{scratch_path(spark, package.name)}.zip")
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(str(target))
-        _shipped.add(spark.sparkContext)
+from scorelake.sources.executors import ship_package
 
 
 def valid_utf8() -> Column:
@@ -61,9 +32,3 @@ def in_workers(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], val
 
     # Otherwise a filter on the result would be pushed below it, and everything computed twice.
     return F.arrow_udf(run, result).asNondeterministic()(values)
-
-
-def open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which a worker reaches a qualified Hadoop location."""
-    scheme, _, path = location.partition(":")
-    return (fs.LocalFileSystem(), os.path.normpath(path)) if scheme == "file" else fs.FileSystem.from_uri(location)
