@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from scorelake.analytics.innings import BOWLING_FIGURES, batting_innings, per_over
 from scorelake.functions.expressions import derive, named, or_not_available
-from scorelake.functions.json_values import as_string, require_utf8, shaped
+from scorelake.functions.json_values import as_string, parse_strictly
 from scorelake.operators.ordered import in_order
 from scorelake.operators.stacking import stack
 from scorelake.plans.balls import BALL, INNINGS, latest_balls
@@ -60,7 +60,6 @@ def career_bowling(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
 
 def fielding_credits(deliveries: DataFrame) -> DataFrame:
     """Catches, stumpings and run-outs per fielder. A catch off one's own bowling lists no fielder but is credited."""
-    require_utf8(deliveries.sparkSession)
     dismissals = (
         latest_copy_rows(deliveries)
         .dropna(subset="player_out")
@@ -68,14 +67,15 @@ def fielding_credits(deliveries: DataFrame) -> DataFrame:
         .agg(*named(line="min(struct(line_no, player_out_kind AS kind, player_out_fielders AS fielders, bowler))"))
         .select("match_id", "line.*")
     )
-    listed = f"transform({shaped('fielders', 'array<struct<name: variant>>')}, entry -> {as_string('entry.name')})"
+    listed = f"transform(elements, entry -> {as_string('entry.name')})"
     credited = f"IF(kind = 'caught and bowled', array(bowler), array_distinct(array_compact({listed})))"
     kinds = {
         "catches": "kind IN ('caught', 'caught and bowled')",
         "stumpings": "kind = 'stumped'",
         "run_outs": "kind = 'run out'",
     }
-    credits = dismissals.where(" OR ".join(kinds.values())).selectExpr("*", f"explode({credited}) AS fielder")
+    parsed = parse_strictly(dismissals.where(" OR ".join(kinds.values())), "fielders", "struct<name: variant>")
+    credits = parsed.selectExpr("*", f"explode({credited}) AS fielder")
     counts = {name: f"count_if({is_kind})" for name, is_kind in kinds.items()}
     return credits.groupBy("fielder").agg(*named(**counts, matches="count(DISTINCT match_id)"))
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import named
 
+# A name that could be taken for several steps, or for none, is quoted: info["a.b"] is not info.a.b.
+_MEMBER_STEP = r"""IF(child_key RLIKE r'\A[^.\[\]"]+\z', '.' || child_key, '["' || replace(child_key, '"', '""') || '"]')"""
+
 
 def flatten(rows: DataFrame, levels: int = 1, outer: bool = False) -> DataFrame:
     """Replace each row by one per member or element of its variant column ``value``, ``levels`` times over.
@@ -24,7 +27,7 @@ def flatten(rows: DataFrame, levels: int = 1, outer: bool = False) -> DataFrame:
         rows = rows.lateralJoin(children).select(
             *others,
             *named(
-                path="path || coalesce('.' || child_key, '[' || child_at || ']', '')",
+                path=f"path || coalesce({_MEMBER_STEP}, '[' || child_at || ']', '')",
                 key="coalesce(child_key, key)",
                 index="coalesce(IF(child_key IS NULL, child_at, NULL), index)",
                 value="coalesce(child, value)",

@@ -199,21 +199,32 @@ WITH copies AS (
         (event_date, list_sort([first_team, second_team])) AS fixture, count(*) - 1 AS reloads
     FROM match_headers GROUP BY ALL)
 SELECT match_id, row_number() OVER by_age AS copy_no, stg_file_name, stg_file_row_number, stg_modified_ts,
-    CASE WHEN lag(match_id) OVER by_age IS NULL THEN 'original' WHEN content = lag(content) OVER by_age THEN 'resend'
-        WHEN fixture IS NOT DISTINCT FROM lag(fixture) OVER by_age THEN 'revision' ELSE 'other_match' END AS kind,
-    reloads
-FROM copies WINDOW by_age AS (PARTITION BY match_id ORDER BY stg_modified_ts, stg_file_name, stg_file_row_number)"""
+    CASE WHEN copy_no = 1 THEN 'original' WHEN list_contains(list(content) OVER earlier, content) THEN 'resend'
+        WHEN list_contains(list(fixture::JSON) OVER earlier, fixture::JSON) THEN 'revision' ELSE 'other_match'
+    END AS kind, reloads
+FROM copies WINDOW by_age AS (PARTITION BY match_id ORDER BY stg_modified_ts, stg_file_name, stg_file_row_number),
+    earlier AS (by_age ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 MATCH_RESULT_AUDIT = f"""{LATEST},
+played AS (
+    SELECT *, innings_no > 2 AND IF(match_type IS NULL, overs IS NOT NULL, match_type != 'Test') AS breaks_tie
+    FROM headers LEFT JOIN balls USING (match_id) WHERE winner != 'NA' OR match_result = 'Tie'),
 scored AS (
     SELECT match_id, first_team, second_team, winner, match_result,
-        sum(runs + extras) FILTER (team_name = first_team)::BIGINT AS first_score,
-        sum(runs + extras) FILTER (team_name = second_team)::BIGINT AS second_score
-    FROM headers LEFT JOIN balls USING (match_id) WHERE first_team != second_team GROUP BY ALL)
-SELECT *, CASE WHEN winner NOT IN ('NA', first_team, second_team) THEN 'winner_not_listed'
+        sum(runs + extras) FILTER (team_name = first_team AND NOT breaks_tie)::BIGINT AS first_score,
+        sum(runs + extras) FILTER (team_name = second_team AND NOT breaks_tie)::BIGINT AS second_score,
+        sum(runs + extras) FILTER (team_name = first_team AND breaks_tie)::BIGINT AS first_tie_break,
+        sum(runs + extras) FILTER (team_name = second_team AND breaks_tie)::BIGINT AS second_tie_break
+    FROM played GROUP BY ALL)
+SELECT *, CASE WHEN NOT list_contains(['NA', first_team, second_team], winner) THEN 'winner_not_listed'
+    WHEN first_team IS NULL OR second_team IS NULL OR first_team = second_team THEN 'teams_unknown'
+    WHEN first_score + second_score IS NULL THEN 'score_unknown'
     WHEN winner = first_team AND first_score < second_score OR winner = second_team AND second_score < first_score
         THEN 'winner_scored_less'
-    WHEN match_result = 'Tie' AND first_score != second_score THEN 'tie_not_level' END AS problem
+    WHEN match_result = 'Tie' AND first_score != second_score THEN 'tie_not_level'
+    WHEN winner = first_team AND first_tie_break > second_tie_break THEN NULL
+    WHEN winner = second_team AND second_tie_break > first_tie_break THEN NULL
+    WHEN winner != 'NA' AND first_score = second_score THEN 'winner_only_level' END AS problem
 FROM scored WHERE problem IS NOT NULL"""
 
 DELIVERY_ARITHMETIC_AUDIT = f"""{LATEST},

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.parallel import side_by_side
 from scorelake.plans.balls import BALL, latest_balls, totals_by_team
-from scorelake.plans.copies import contests, latest_copy_rows
+from scorelake.plans.copies import latest_copy_rows, latest_headers
 from scorelake.schemas import NOT_AVAILABLE
 
 
@@ -62,18 +62,33 @@ def roster_gaps(deliveries: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def result_problems(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Matches whose stated result doesn't fit their teams or their scores.
+    """Matches whose stated winner or tie doesn't fit their teams or their scores, or can't be held against them.
 
-    A rain rule, an awarded match or a tie-break can explain some of them; the others point to missing balls.
+    With limited overs the scores are those of the first two innings; further ones are a tie-break, which is judged only
+    where a winner is stated and the scores are level. ``teams_unknown`` and ``score_unknown`` mark the matches that
+    lack two different teams, or any ball of one of them under the header's spelling. A rain rule or an awarded match
+    can explain some of the other problems; the rest point to missing balls.
     """
-    matches = contests(headers, "match_result")
-    scored = matches.join(totals_by_team(latest_balls(deliveries), score="sum(score)"), "match_id", "left").select(
-        *matches.columns, *named(first_score="by_team[first_team].score", second_score="by_team[second_team].score")
+    stated = ("first_team", "second_team", "winner", "match_result")
+    matches = latest_headers(headers, *stated, "match_type", "overs")
+    parts = {"opening": "sum(IF(innings_no <= 2, score, NULL))", "further": "sum(IF(innings_no > 2, score, NULL))"}
+    batted = totals_by_team(latest_balls(deliveries), whole="sum(score)", **parts)
+    is_limited = "coalesce(match_type != 'Test', overs IS NOT NULL)"
+    own = {side: f"by_team[{side}_team]" for side in ("first", "second")}
+    scored = matches.join(batted, "match_id", "left").select(
+        "match_id",
+        *stated,
+        *named(**{f"{side}_score": f"IF({is_limited}, {team}.opening, {team}.whole)" for side, team in own.items()}),
+        *named(**{f"{side}_tie_break": f"IF({is_limited}, {team}.further, NULL)" for side, team in own.items()}),
     )
+    has_winner, for_winner = f"winner != '{NOT_AVAILABLE}'", "IF(winner = first_team, 1, -1)"
     problem = f"""CASE
-        WHEN winner NOT IN ('{NOT_AVAILABLE}', first_team, second_team) THEN 'winner_not_listed'
-        WHEN first_score < second_score AND winner = first_team THEN 'winner_scored_less'
-        WHEN second_score < first_score AND winner = second_team THEN 'winner_scored_less'
-        WHEN first_score != second_score AND match_result = 'Tie' THEN 'tie_not_level'
+        WHEN {has_winner} AND (winner IN (first_team, second_team)) IS NOT TRUE THEN 'winner_not_listed'
+        WHEN (first_team != second_team) IS NOT TRUE THEN 'teams_unknown'
+        WHEN first_score IS NULL OR second_score IS NULL THEN 'score_unknown'
+        WHEN {has_winner} AND {for_winner} * (first_score - second_score) < 0 THEN 'winner_scored_less'
+        WHEN first_score != second_score THEN IF(match_result = 'Tie', 'tie_not_level', NULL)
+        WHEN {has_winner} AND ({for_winner} * (first_tie_break - second_tie_break) > 0) IS NOT TRUE
+            THEN 'winner_only_level'
     END"""
-    return derive(scored, problem=problem).dropna(subset="problem")
+    return derive(scored.where(f"{has_winner} OR match_result = 'Tie'"), problem=problem).dropna(subset="problem")

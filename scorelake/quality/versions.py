@@ -13,25 +13,29 @@ from scorelake.sources.scratch import save
 
 
 def copy_kinds(headers: DataFrame) -> DataFrame:
-    """Each copy of each match number, with its ``kind`` relative to the copy before it and its exact ``reloads``.
+    """Each copy of each match number, with its ``kind`` in view of all earlier copies, and its exact ``reloads``.
 
-    The first is the ``original``; the same text again is a ``resend``; new text for the same day and teams is a
-    ``revision``. Anything else is an ``other_match`` under a number already taken. Those need a new number, because
-    every report that goes by the latest copy loses the earlier match.
+    The first is the ``original``; a text that came before is a ``resend``; new text for a day and teams that came
+    before is a ``revision``. Anything else is an ``other_match`` under a number already taken. Those need a new number,
+    because every report that goes by the latest copy loses the earlier match.
     """
-    traits = named(
-        content="struct(stg_file_hashkey, stg_file_row_number)",
-        fixture="struct(event_date, sort_array(array(first_team, second_team)) AS teams)",
-    )
-    copies = by_match_id(headers).groupBy("match_id", *COPY_ORDER, *traits).agg(*named(reloads="count(*) - 1"))
-    by_age = in_order(copies, ["match_id"], COPY_ORDER).with_position("copy_no")
+    traits = {
+        "content": "struct(stg_file_hashkey, stg_file_row_number)",
+        "fixture": "struct(event_date, sort_array(array(first_team, second_team)) AS teams)",
+    }
+    copies = by_match_id(headers).groupBy("match_id", *COPY_ORDER, *named(**traits)).agg(*named(reloads="count(*) - 1"))
+    numbered = save(in_order(copies, ["match_id"], COPY_ORDER).with_position("copy_no").rows)
+    compared = numbered.rows
+    for trait in traits:
+        firsts = numbered.totals("match_id", trait, **{f"first_with_{trait}": "min(copy_no)"})
+        compared = compared.join(firsts, ["match_id", trait])
     kind = """CASE
         WHEN copy_no = 1 THEN 'original'
-        WHEN content = earlier_content THEN 'resend'
-        WHEN fixture = earlier_fixture THEN 'revision'
+        WHEN copy_no > first_with_content THEN 'resend'
+        WHEN copy_no > first_with_fixture THEN 'revision'
         ELSE 'other_match'
     END"""
-    return by_age.with_previous(earlier_content="content", earlier_fixture="fixture").rows.select(
+    return compared.select(
         "match_id",
         *named(copy_no="CAST(copy_no AS int)"),
         *COPY_COLUMNS,
