@@ -5,6 +5,8 @@
    that is sure to hold its ``k`` true nearest sites.
 3. Each site looks into the few cells that its radius touches, on a grid about as fine as that radius. Dense regions
    are searched on fine grids and sparse ones on coarse grids, so a site meets few others wherever it lies.
+4. Sites are filed only in the cells that are searched. An outlier's coarse cell may still hold a crowd, which is split
+   over many join keys.
 """
 
 from __future__ import annotations
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.ordered import in_order
-from scorelake.sources.scratch import save
+from scorelake.sources.scratch import Saved, save
 
 # The curve and the grids use up to this many leading coordinates, each cut into 2 ** _FINEST_LEVEL steps.
 _GRID_AXES = 3
 _FINEST_LEVEL = 20
+# A cell with more sites is split into parts of about this many.
+CELL_SITES = 256
 # Sites that share a window when radii are estimated.
 _STRETCH = 8192
 # Widens each radius by more than floating-point error can take from it.
@@ -56,17 +60,24 @@ def _with_radius(sites: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     return derive(widened, level=f"CAST(least(greatest(floor(-log2(radius)), 0), {_FINEST_LEVEL}) AS int)")
 
 
-def _sites_within_radius(sites: DataFrame, levels: Sequence[int], axes: Sequence[str]) -> DataFrame:
+def _meetings(sites: Saved, axes: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The searches, the ``other`` sites that they must meet, and the key on which the two are joined."""
     cells = {f"cell_{axis}": f"site.{axis}" for axis in axes[:_GRID_AXES]}
-    searches = sites.drop("ids")
+    key, searches = ["level", *cells], sites.rows.drop("ids")
     for cell, coordinate in cells.items():
         touched = f"sequence({_step(f'{coordinate} - radius', 'level')}, {_step(f'{coordinate} + radius', 'level')})"
         searches = derive(searches, **{cell: f"explode({touched})"})
 
-    filed = sites.select("site", "ids", *named(level=f"explode(array({', '.join(map(str, levels))}))"))
+    levels = ", ".join(map(str, sites.measures["levels"] or [0]))
+    filed = sites.rows.select("site", "ids", *named(level=f"explode(array({levels}))"))
     filed = derive(filed, **{cell: _step(coordinate, "level") for cell, coordinate in cells.items()})
-    met = searches.join(filed.withColumnRenamed("site", "other").hint("merge"), ["level", *cells])
-    return derive(met, distance=_distance("site", "other", axes)).where("distance <= radius")
+    sizes = filed.groupBy(*key).agg(*named(parts=f"int(ceil(count(*) / {CELL_SITES}))"))
+    searched = save(sizes.join(searches.select(*key).distinct(), key)).lookup()
+    return (
+        derive(searches.join(searched, key), part="explode(sequence(0, parts - 1))").drop("parts"),
+        derive(filed.join(searched, key), other="site", part="pmod(hash(site), parts)").drop("site", "parts"),
+        [*key, "part"],
+    )
 
 
 def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k: int) -> DataFrame:
@@ -79,7 +90,9 @@ def nearest_neighbours(points: DataFrame, id_column: str, axes: Sequence[str], k
     sites = _first(placed, k + 1, per="site", by="id").groupBy("site").agg(*named(ids="collect_list(id)"))
     reach = save(_with_radius(sites, axes, k), levels="collect_set(level)")
 
-    near = _sites_within_radius(reach.rows, reach.measures["levels"] or [0], axes)
+    searches, filed, key = _meetings(reach, axes)
+    met = derive(searches.join(filed.hint("merge"), key), distance=_distance("site", "other", axes))
+    near = met.where("distance <= radius")
     offered = near.select("site", "distance", *named(neighbour="explode(ids)"))
     shortlists = (
         _first(offered, k + 1, per="site", by="distance, neighbour")

@@ -6,8 +6,11 @@ import itertools
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from scorelake.operators import neighbours
 from scorelake.operators.components import connected_components
 from scorelake.operators.neighbours import nearest_neighbours
 from scorelake.operators.ordered import BLOCK_ROWS_SETTING, in_order
@@ -87,6 +90,20 @@ def test_neighbours_are_the_true_nearest(spark, configure, positions):
         assert [math.dist(position, positions[neighbour]) for _, _, neighbour, _ in own] == pytest.approx(wanted)
 
 
+def test_outliers_do_not_put_a_crowd_of_sites_under_one_join_key(spark, monkeypatch):
+    positions = np.vstack([np.eye(4), np.random.default_rng(9).normal(0.3, 0.01, (100_000, 4))])
+    points = spark.createDataFrame(pa.table([np.arange(len(positions)), *positions.T], ["name", *"wxyz"]))
+    planned, plan = [], neighbours._meetings
+    monkeypatch.setattr(neighbours, "_meetings", lambda *given: planned.extend(plan(*given)) or planned)
+
+    found = values(nearest_neighbours(points, "name", list("wxy"), k=2).where("name < 20"), "name", "rank", "distance")
+
+    _, filed, key = planned
+    assert filed.groupBy(*key).count().agg({"count": "max"}).first()[0] < 2 * neighbours.CELL_SITES
+    nearest = [np.sort(np.linalg.norm(positions[:, :3] - own[:3], axis=1))[1:3] for own in positions[:20]]
+    assert [distance for *_, distance in found] == pytest.approx(np.concatenate(nearest))
+
+
 def test_a_failing_job_does_not_cut_its_siblings_short(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
