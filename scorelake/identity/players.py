@@ -3,7 +3,8 @@
 A *stint* is one name, in any spelling, with one team's men's or women's side. The stints of a name are taken to be one
 person who changed or shared teams, unless the records rule that out. Nobody plays for two teams in one match or on one
 day, nor for two sides of a competition or two national sides in one season. Where stints do claim the same such *slot*,
-the one with the most matches keeps the name's main identity and each other one becomes a person of its own.
+the one with the most matches keeps the name's main identity. The ousted stints are taken to be a second person by the
+same rule, and so on, so that a namesake who changes teams stays whole too.
 
 Stints are never compared pair by pair: clashes come out of one aggregation per slot, however common a name is.
 """
@@ -37,6 +38,8 @@ _ALIAS = list(PLAYER_IDENTITIES.natural_key)
 _NAME = ["name_key", "side_gender"]
 _STINT = [*_NAME, "team_key"]
 _PERSON = [*_NAME, "branch"]
+# A name that still clashes after so many persons is too common to suggest anything; each further stint stands alone.
+_REGROUPINGS = 4
 # What a person can do for only one team. Each is null where the header doesn't say.
 _SLOTS = (
     "concat_ws(' ', 'match', match_id, event_date)",
@@ -109,18 +112,23 @@ def _aliases(appearances: DataFrame) -> DataFrame:
     return save(filled.fillna({"side_gender": NOT_AVAILABLE})).rows
 
 
-def _ousted_stints(aliases: DataFrame, appearances: DataFrame) -> DataFrame:
-    """The stints that lose some slot to a longer stint of the same name."""
+def _branches(aliases: DataFrame, appearances: DataFrame) -> DataFrame:
+    """The ``branch`` of each stint that isn't part of its name's main identity."""
     placed = aliases.where("team_key != ''")
     stints = placed.groupBy(*_STINT).agg(*named(weight="sum(matches)"))
     with_several = stints.groupBy(*_NAME).count().where("count > 1")
     contested = save(placed.join(stints, _STINT).join(with_several, _NAME).select(*_ALIAS, *_STINT, "weight"))
 
     claimed = appearances.select(*_ALIAS, "slots").join(contested.lookup(), _ALIAS)
-    claims = claimed.selectExpr(*_STINT, "weight", "explode(slots) AS slot").dropna().distinct()
-    holder = named(holder="max(struct(weight, team_key)).team_key", claims="count(*)")
-    disputes = claims.groupBy(*_NAME, "slot").agg(*holder).where("claims > 1")
-    return claims.join(disputes, [*_NAME, "slot"]).where("team_key != holder").select(*_STINT).distinct()
+    claims = save(claimed.selectExpr(*_STINT, "weight", "explode(slots) AS slot").dropna().distinct())
+    defeats = [claims.rows.limit(0)]
+    while claims.count and len(defeats) <= _REGROUPINGS:
+        holders = claims.totals(*_NAME, "slot", holder="max(struct(weight, team_key)).team_key")
+        ousted = claims.rows.join(holders, [*_NAME, "slot"]).where("team_key != holder")
+        claims = save(claims.rows.join(ousted, _STINT, "left_semi"))
+        defeats.append(claims.rows)
+    branch = f"IF(count(*) < {_REGROUPINGS}, string(count(*)), 'with ' || team_key)"
+    return stack(rows.select(*_STINT).distinct() for rows in defeats).groupBy(*_STINT).agg(*named(branch=branch))
 
 
 def resolve_players(clean: CleanLayer) -> DataFrame:
@@ -130,8 +138,7 @@ def resolve_players(clean: CleanLayer) -> DataFrame:
     """
     appearances = _appearances(clean)
     aliases = _aliases(appearances)
-    apart = derive(_ousted_stints(aliases, appearances), branch="team_key")
-    assigned = save(aliases.join(apart, _STINT, "left").fillna({"branch": ""})).rows
+    assigned = save(aliases.join(_branches(aliases, appearances), _STINT, "left").fillna({"branch": ""})).rows
 
     spellings = assigned.groupBy(*_PERSON, "player_name").agg(*named(uses="sum(matches)"))
     commonest = named(person_name="min(struct(-uses AS rank, player_name)).player_name")

@@ -1,10 +1,10 @@
 """One venue row per ground, however it has been spelled, renamed or left without a city.
 
-Entries are first reduced to *places* by folding their spelling and dropping a trailing ", City" from the name. Places
-are then linked on evidence only, never because two names merely look alike:
+Entries are first reduced to *places* by folding their spelling and dropping a trailing ", City" from the name, if
+some entry has that city. Places are then linked on evidence only, never because two names merely look alike:
 
 * an entry without a city joins the place of that name, if just one city has such a place;
-* places whose sheets usually give the same coordinates are one ground;
+* places whose sheets usually give the same coordinates are one ground, unless their cities disagree;
 * a name that only ever appears in later copies of matches first filed under one other name in that city is a renaming.
 
 One name in two cities stays two grounds.
@@ -51,9 +51,12 @@ def _entries(hosted: DataFrame, sheets: DataFrame, known: DataFrame) -> Saved:
         tail=folded("regexp_extract(venue_name, '^.+,([^,]+)$')"),
         town=f"IF(city = '{NOT_AVAILABLE}', '', {folded('city')})",
     )
-    place = """IF(tail != '' AND town IN ('', tail),
+    parts = save(parts)
+    towns = parts.totals("town", is_a_town="true").withColumnRenamed("town", "tail")
+    place = """IF(tail != '' AND is_a_town AND town IN ('', tail),
         struct(head AS name, tail AS city), struct(whole AS name, town AS city))"""
-    return save(derive(parts, place=place).drop("whole", "head", "tail", "town"))
+    placed = derive(parts.rows.join(towns, "tail", "left"), place=place)
+    return save(placed.drop("whole", "head", "tail", "town", "is_a_town"))
 
 
 def _only_city(entries: DataFrame) -> DataFrame:
@@ -68,7 +71,10 @@ def _same_coordinates(entries: Saved, sheets: DataFrame) -> DataFrame:
     reported = sheets.dropna(subset=position).join(entries.lookup(), _ENTRY).groupBy("place", *position).count()
     usual = greatest_per_key(reported, ["place"], ["count"], position)
     # Zero north, zero east is what a form holds when nobody filled it in.
-    return links_within_groups(usual.where("latitude != 0 OR longitude != 0"), position, "place")
+    located = save(derive(usual.where("latitude != 0 OR longitude != 0"), town="nullif(place.city, '')"))
+    agreed = located.totals(*position, only_town="IF(min(town) <=> max(town), coalesce(min(town), ''), NULL)")
+    in_towns = derive(located.rows.join(agreed, position), town="coalesce(town, only_town)")
+    return links_within_groups(in_towns.dropna(subset="town"), [*position, "town"], "place")
 
 
 def _renamings(entries: Saved, hosted: DataFrame) -> DataFrame:

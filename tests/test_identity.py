@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import random
+from itertools import combinations, product
 
 from scorelake import schemas
 from scorelake.identity.players import person_careers, resolve_players
@@ -64,6 +66,41 @@ def test_players_are_joined_across_spellings_and_transfers_but_not_with_namesake
     assert values(careers) == [("Di", 2, 0, 2, 10), ("Ána", 2, 10, 0, 0)]
 
 
+def _precision_and_recall(truth: dict, found: dict) -> tuple[float, float]:
+    """Over all pairs of entries that are, or are found to be, the same."""
+    same, joined = ({pair for pair in combinations(sorted(truth), 2) if ids[pair[0]] == ids[pair[1]]} for ids in (truth, found))
+    return len(same & joined) / len(joined), len(same & joined) / len(same)
+
+
+def _resolved(spark, headers, roster):
+    tables = zip((schemas.CLEAN_MATCHES, schemas.CLEAN_PLAYERS, schemas.CLEAN_DELIVERIES), (headers, roster, []))
+    found = resolve_players(CleanLayer(*(frame(spark, *table) for table in tables))).collect()
+    return {(row.player_name, row.team_name): row.person_id for row in found}
+
+
+def test_a_namesake_who_changes_teams_stays_one_person(spark):
+    headers = [header(1), header(2, season="2023", second_team="West")]
+    found = _resolved(spark, headers, [listing("Ana", *stay) for stay in [("North", 1), ("North", 2), ("South", 1), ("West", 2)]])
+    assert found["Ana", "South"] == found["Ana", "West"] != found["Ana", "North"]
+
+
+def test_players_of_a_generated_league_are_resolved_with_nine_tenths_precision_and_recall(spark):
+    """Six seasons of 40 teams. A third of the 450 players share a name; each season a fifth move and a tenth rest."""
+    chance, teams, headers, roster, truth = random.Random(3), [f"Club {chr(0x4E00 + at)}" for at in range(40)], [], [], {}
+    for season, pair in product(range(6), range(20)):
+        sides = {"first_team": teams[2 * pair], "second_team": teams[2 * pair + 1]}
+        headers.append(header(20 * season + pair, season=str(2020 + season), **sides))
+    for person in range(450):
+        name, team = f"Né {person % 375}", chance.randrange(40)
+        for season in range(6):
+            team = chance.randrange(40) if chance.random() < 0.2 else team
+            written = chance.choice([name] * 8 + [name.upper(), name.replace("é", "e") + " "])
+            if chance.random() < 0.9:
+                roster.append(listing(written, teams[team], 20 * season + team // 2))
+                truth.setdefault((written, teams[team]), person)
+    assert min(_precision_and_recall(truth, _resolved(spark, headers, roster))) >= 0.9
+
+
 def test_careers_by_person_account_for_every_ball(spark, awkward_data):
     found = resolved_careers(spark, str(awkward_data)).selectExpr("sum(runs)", "sum(legal_balls)")
     wanted = connect(awkward_data).sql(f"{LATEST} SELECT sum(runs), sum(is_legal::INT) FROM balls").fetchall()
@@ -112,6 +149,34 @@ def test_venues_are_joined_on_evidence_and_kept_apart_without_it(spark):
     ]
 
 
+def _grounds(spark, hosted, described):
+    """The ground of each name and city, given those of some headers, and of sheets with a latitude."""
+    headers = [header(number, venue=venue, city=city) for number, (venue, city) in enumerate(hosted)]
+    sent = {"sent_ts": datetime.datetime(2024, 1, 1), "longitude": "1"}
+    sheets = [sent | dict(zip(("sheet_id", "venue_name", "city", "latitude"), (at, *row))) for at, row in enumerate(described)]
+    tables = zip((schemas.CLEAN_MATCHES, schemas.VENUE_SHEETS, schemas.VENUE_DIM), (headers, sheets, []))
+    return {(row.venue_name, row.city): row.venue_id for row in resolve_venues(*(frame(spark, *each) for each in tables)).collect()}
+
+
+def test_placeholder_coordinates_join_no_cities_and_a_ground_number_is_no_city(spark):
+    described = [("Quay", "Port", "1"), ("Top", "Hill", "1"), ("Low", "Dale", "1"), ("Far", None, "1")]
+    found = _grounds(spark, [("Park, No 2", None), ("Park, No 2", "Port"), ("Park", None), ("Park", "Port")], described)
+    assert len(set(found.values())) == 6
+    assert found["Park, No 2", "NA"] == found["Park, No 2", "Port"] != found["Park", "Port"] == found["Park", "NA"]
+
+
+def test_generated_grounds_are_resolved_with_nine_tenths_precision_and_recall(spark):
+    """Of 200 grounds a tenth share a name, and a tenth send placeholder coordinates; each has a few other entries."""
+    chance, truth, described = random.Random(4), {}, []
+    for ground in range(200):
+        name, city = f"Café Oval {ground % 190}", f"Town {ground // 3}"
+        others = [(name.upper(), city), (f"{name}, {city}", city), (f"{name}, {city}", "NA"), (name, "NA"), (f"Arena {ground}", city)]
+        entries, latitude = [(name, city), *chance.sample(others, 3)], str(ground / 4 + 2) if chance.random() < 0.9 else "1"
+        truth |= dict.fromkeys(entries, ground)
+        described += [(*entry, latitude) for entry in entries if chance.random() < 0.8]
+    assert min(_precision_and_recall(truth, _grounds(spark, truth, described))) >= 0.9
+
+
 def test_every_venue_of_the_sample_data_gets_exactly_one_ground(spark, data_root):
     aliases = venue_alias_resolution(spark, str(data_root / "sf0.01")).collect()
     entries = [(row.venue_name, row.city) for row in aliases]
