@@ -69,22 +69,22 @@ def over_progression(deliveries: DataFrame) -> DataFrame:
 def batting_innings(lines: DataFrame, *split_by: str) -> DataFrame:
     """One row per innings and player who came to the crease, with their figures, ``arrival`` order and ``dismissal``.
 
-    Balls are totalled per pair of batters first, so only those few rows are doubled for the two roles.
+    Balls are totalled per pair of batters first, so only those few rows are repeated for the striker, the other batter
+    and whoever was out.
     """
     pairs = balls_of(lines).groupBy(*INNINGS, *split_by, "batter", "non_striker")
-    at_crease = pairs.agg(*named(first_ball="min(ball_no)", **BATTING_FIGURES)).selectExpr(
-        "*", "stack(2, batter, true, non_striker, false) AS (player_name, on_strike)"
-    )
-    figures = {name: f"sum(IF(on_strike, {name}, 0))" for name in BATTING_FIGURES}
-    batted = at_crease.groupBy(*INNINGS, *split_by, "player_name").agg(
-        *named(arrival="min(2L * first_ball + IF(on_strike, 0, 1))", **figures)
-    )
-    dismissals = (
-        lines.dropna(subset="player_out")
-        .groupBy(*INNINGS, *named(player_name="player_out"))
-        .agg(*named(dismissal="max(struct(ball_no, line_no, player_out_kind AS kind))"))
+    totals = pairs.agg(*named(first_ball="min(ball_no)", outs="flatten(collect_list(dismissals))", **BATTING_FIGURES))
+    named_in = totals.selectExpr("*", "posexplode(array(batter, non_striker) || outs.player_out) AS (role, player_name)")
+    per_player = named_in.groupBy(*INNINGS, *split_by, "player_name").agg(
+        *named(
+            arrival="min(IF(role < 2, 2L * first_ball + role, NULL))",
+            **{name: f"sum(IF(role = 0, {name}, 0))" for name in BATTING_FIGURES},
+            dismissal="max(get(outs, role - 2))",
+        )
     )
-    return batted.join(dismissals, [*INNINGS, "player_name"], "left")
+    if split_by:
+        per_player = derive(per_player, dismissal="max(dismissal) OVER (PARTITION BY match_id, innings_no, player_name)")
+    return per_player.dropna(subset="arrival")
 
 
 def batting_card(deliveries: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def batting_card(deliveries: DataFrame) -> DataFrame:
         "player_name",
         *named(batting_position="row_number() OVER (PARTITION BY match_id, innings_no ORDER BY arrival)"),
         *BATTING_FIGURES,
-        *named(is_out="dismissal IS NOT NULL", how_out="dismissal.kind"),
+        *named(is_out="dismissal IS NOT NULL", how_out="dismissal.player_out_kind"),
     )
 
 

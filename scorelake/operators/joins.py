@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorelake.sources.scratch import Saved
+from scorelake.sources.scratch import Saved, save
 
 
 def look_up(
@@ -21,6 +22,21 @@ def look_up(
     return rows.join(role, list(on), how)
 
 
+def look_up_together(
+    rows: DataFrame, columns: Sequence[str], look_ups: Callable[[DataFrame], DataFrame], are_broadcast: bool
+) -> DataFrame:
+    """Apply a chain of ``look_ups`` that read only ``columns``, shuffling ``rows`` once at most.
+
+    Unless they are all broadcast, each would shuffle the rows anew. They are then applied to the distinct combinations
+    of those columns, in which no name is hot, and the result is joined back in one step.
+    """
+    if are_broadcast:
+        return look_ups(rows)
+    combination = F.struct(*columns).alias("_combination")
+    found = look_ups(rows.select(*columns).distinct()).select(combination, "*").drop(*columns)
+    return rows.select(combination, "*").join(save(found, as_table=True).lookup(), "_combination").drop("_combination")
+
+
 def restrict_to(rows: DataFrame, keys: Saved) -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur there.
 

@@ -28,6 +28,7 @@ _ACROSS_LINES = {
     "is_wide": "max(extra_type <=> 'wides')",
     "is_illegal": f"max(({one_of('extra_type', ILLEGAL_EXTRAS)}) IS TRUE)",
     "players_out": "collect_set(player_out)",
+    "dismissals": "collect_set(IF(player_out IS NULL, NULL, struct(player_out, ball_no, line_no, player_out_kind)))",
     "bowler_victims": f"collect_set(IF({one_of('player_out_kind', BOWLER_WICKETS)}, player_out, NULL))",
     "items": "collect_set(IF(extra_type IS NULL OR extra_runs IS NULL, NULL, struct(extra_type, extra_runs)))",
     **{kind: f"max(IF(extra_type = '{kind}', extra_runs, NULL))" for kind in SCORECARD_EXTRAS},
@@ -45,8 +46,8 @@ def balls_of(lines: DataFrame) -> DataFrame:
     """One row per copy and ball, from the rows that ``latest_copy_rows`` or ``each_copy_rows`` give.
 
     The ball's first line gives its players and numbers, with 0 for a null; ``recorded_*`` keep the nulls, and ``score``
-    is runs plus extras. From all its lines come ``is_wide``, ``is_legal``, the number of ``wickets``, the names of the
-    ``bowler_victims``, the runs of each scorecard extra, and ``itemised_extras``, the runs of all types together.
+    is runs plus extras. From all its lines come ``is_wide``, ``is_legal``, the ``dismissals``, the number of
+    ``wickets``, the ``bowler_victims``, the runs of each scorecard extra, and those of all ``itemised_extras``.
 
     Spark computes only the columns that are used, and ``lines`` may lack what the others would need. Nearly every ball
     has a single line, so a window is much cheaper here than an aggregate, which would reduce nothing.
@@ -65,7 +66,7 @@ def balls_of(lines: DataFrame) -> DataFrame:
         wickets="CAST(array_size(players_out) AS bigint)",
         itemised_extras=f"aggregate(items, 0L, (so_far, item) -> so_far + IF({is_outdone}, 0, item.extra_runs))",
     )
-    return first_lines.select(*BALL, "copy", *_FROM_FIRST_LINE, "is_wide", "bowler_victims", *figures)
+    return first_lines.select(*BALL, "copy", *_FROM_FIRST_LINE, "is_wide", "dismissals", "bowler_victims", *figures)
 
 
 def latest_balls(deliveries: DataFrame) -> DataFrame:

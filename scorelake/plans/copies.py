@@ -14,8 +14,8 @@ from scorelake.operators.ranking import greatest_per_key
 from scorelake.schemas import COPY_ORDER, LINEAGE_COLUMNS
 from scorelake.sources.scratch import Saved, is_small, save
 
-# No match has this many lines. A copy with more has been reloaded over and over.
-_MOST_ROWS_OF_A_COPY = 100_000
+# No match has this many lines. One with more has been resent or reloaded over and over.
+_MOST_ROWS_OF_A_MATCH = 100_000
 
 
 def by_match_id(rows: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def with_format(per_match: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _copies_per_match(rows: DataFrame) -> Saved:
-    """Per match, from the lineage columns alone: its ``latest`` copy, and whether it has several or a flooded one."""
+    """Per match, from the lineage columns alone: its ``latest`` copy, and whether it has several, or very many rows."""
     copies = with_copy(rows.groupBy("match_type_number", *COPY_ORDER).count())
-    summary = named(latest="max(copy)", is_revised="count(*) > 1", is_flooded=f"max(count) > {_MOST_ROWS_OF_A_COPY}")
+    summary = named(latest="max(copy)", is_revised="count(*) > 1", is_flooded=f"sum(count) > {_MOST_ROWS_OF_A_MATCH}")
     return save(
         copies.groupBy("match_id").agg(*summary),
         flooded="count_if(is_flooded)",
@@ -61,32 +61,34 @@ def _copies_per_match(rows: DataFrame) -> Saved:
     )
 
 
-def _without_floods(rows: DataFrame, matches: Saved) -> DataFrame:
-    """A few repeats are cheapest to skip after the shuffle. A flood of them is collapsed where it lies, before it."""
+def _without_floods(rows: DataFrame, matches: Saved, is_wanted: str) -> DataFrame:
+    """A few repeats and unwanted rows are cheapest to skip after the shuffle. A flood of them is thinned before it."""
     rows = with_copy(rows).drop(*LINEAGE_COLUMNS)
     if not matches.measures["flooded"]:
         return rows
-    flooded = save(matches.rows.where("is_flooded").select("match_id")).lookup()
-    return rows.join(flooded, "match_id", "left_anti").union(rows.join(flooded, "match_id", "left_semi").distinct())
+    flooded = save(matches.rows.where("is_flooded").select("match_id", "latest")).lookup()
+    thinned = rows.join(flooded, "match_id").where(is_wanted).drop("latest").distinct()
+    return rows.join(flooded, "match_id", "left_anti").union(thinned)
 
 
 def each_copy_rows(rows: DataFrame) -> DataFrame:
     """The roster or delivery rows of all copies, with ``match_id`` and ``copy``, and each copy in one task."""
-    return _without_floods(rows, _copies_per_match(rows)).repartition("match_id", "copy")
+    return _without_floods(rows, _copies_per_match(rows), "true").repartition("match_id", "copy")
 
 
 def latest_copy_rows(rows: DataFrame) -> DataFrame:
     """The roster or delivery rows of each match's latest copy, with the key as ``match_id`` and each match in one task.
 
-    The rows are shuffled once, and never so that all copies of a match meet: a task gets single documents, whose size
-    is bounded. While the revised matches fit a broadcast, outdated rows are dropped before the shuffle and ``copy`` is
-    a mere constant; beyond that, the shuffle is a join on the copy. Either way, grouping by ``match_id`` and ``copy``
-    needs no further one.
+    The rows are shuffled once, by ``match_id``, so no grouping that includes it needs another shuffle. ``copy`` is a
+    mere constant. Outdated rows are dropped before that shuffle if the revised matches fit a broadcast, and otherwise
+    just after it. Repeated rows may remain, and whoever reads the result counts them once.
     """
     matches = _copies_per_match(rows)
-    rows = _without_floods(rows, matches)
+    rows = _without_floods(rows, matches, "copy = latest")
+    revised = matches.rows.where("is_revised").select("match_id", "latest")
+    is_latest = "latest IS NULL OR latest = copy"
     if is_small(rows.sparkSession, matches.measures["revised_bytes"]):
-        revised = F.broadcast(matches.rows.where("is_revised").select("match_id", "latest"))
-        kept = rows.join(revised, "match_id", "left").where("latest IS NULL OR latest = copy").drop("latest", "copy")
-        return kept.repartition("match_id").withColumn("copy", F.lit(0))
-    return rows.join(matches.rows.selectExpr("match_id", "latest AS copy"), ["match_id", "copy"], "left_semi")
+        kept = rows.join(F.broadcast(revised), "match_id", "left").where(is_latest).repartition("match_id")
+    else:
+        kept = rows.repartition("match_id").join(revised.hint("shuffle_hash"), "match_id", "left").where(is_latest)
+    return kept.drop("latest").withColumn("copy", F.lit(0))

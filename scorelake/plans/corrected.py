@@ -9,13 +9,21 @@ from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, or_not_available
 from scorelake.functions.text import digits
-from scorelake.operators.joins import look_up
+from scorelake.operators.joins import look_up, look_up_together
 from scorelake.operators.parallel import side_by_side
 from scorelake.operators.stacking import stack
 from scorelake.plans.balls import BALL, latest_balls, totals_by_team
 from scorelake.plans.copies import latest_headers
 from scorelake.plans.dimensions import extend_dimension, load_dimensions, load_teams_and_players, team_members
-from scorelake.plans.facts import BALLS_PER_OVER, MATCH_KEYS, MATCH_VALUES, PLAYER_ROLES, with_match_keys, with_sides
+from scorelake.plans.facts import (
+    BALLS_PER_OVER,
+    MATCH_KEYS,
+    MATCH_VALUES,
+    PLAYER_ROLES,
+    has_few_players,
+    with_match_keys,
+    with_sides,
+)
 from scorelake.schemas import (
     CORRECTED_DELIVERY_FACT,
     CORRECTED_MATCH_FACT,
@@ -45,6 +53,7 @@ _BOWLING_TEAM = "CASE team_name WHEN first_team THEN second_team WHEN second_tea
 # The names on a ball, each with the key that the delivery fact stores for it.
 _TEAM_KEYS = {"team_name": "team_id", "bowling_team": "bowling_team_id"}
 _PLAYER_KEYS = {role: f"{role}_id" for role in PLAYER_ROLES}
+_READABLE = (*BALL, "over_no", *_TEAM_KEYS, *_PLAYER_KEYS, "runs", "extras", "wickets", "is_legal")
 
 
 def match_figures(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -76,11 +85,8 @@ class CorrectedStar:
         facts = {table.layout.name: table for table in (self.match_fact, self.delivery_fact)}
         return facts | {f"{table.layout.name}_corrected": table for table in self.dimensions}
 
-    def load_match_fact(self, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-        """Extend the dimensions and replace the match fact.
-
-        Returns its rows with natural values, including those that the fact can only store as key 0.
-        """
+    def match_rows(self, headers: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Extend the dimensions. Returns rows for the match fact, and the same matches with their natural values."""
         figures, _ = side_by_side(
             self.spark,
             lambda: save(match_figures(headers, deliveries)).rows,
@@ -88,12 +94,17 @@ class CorrectedStar:
         )
         keyed = with_match_keys(derive(figures, winner=f"nullif(winner, '{NOT_AVAILABLE}')"), self._own, how="left")
         complete = keyed.fillna(UNKNOWN_KEY, list(MATCH_KEYS)).fillna(NOT_AVAILABLE, ["toss_decision", "match_result"])
-        self.match_fact.replace(derive(complete, referee_id=str(UNKNOWN_KEY), balls_per_over=str(BALLS_PER_OVER)))
+        return derive(complete, referee_id=str(UNKNOWN_KEY), balls_per_over=str(BALLS_PER_OVER)), figures
+
+    def load_match_fact(self, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Replace the match fact. Returns it with natural values, including those that it can only store as key 0."""
+        rows, figures = self.match_rows(headers, deliveries)
+        self.match_fact.replace(rows)
         values = [name for name in MATCH_VALUES if not name.startswith("toss_")]
         return figures.select(*values, "total_overs", *MEASURE_DIGITS)
 
-    def load_delivery_fact(self, clean: CleanLayer) -> DataFrame:
-        """Extend the team and player dimensions and replace the delivery fact. Returns it read back with names."""
+    def delivery_rows(self, clean: CleanLayer) -> DataFrame:
+        """Extend the team and player dimensions, and return rows for the delivery fact."""
         sheet_teams = clean.players.selectExpr("country AS team_name")
         teams = stack([team_members(clean.matches), sheet_teams, clean.deliveries.select("team_name")]).distinct()
         balls, _ = side_by_side(
@@ -102,8 +113,16 @@ class CorrectedStar:
             lambda: load_teams_and_players(self._own, teams, clean.players, extend_dimension),
         )
         sides = latest_headers(clean.matches, "first_team", "second_team")
-        opposed = derive(balls.join(sides, "match_id", "left"), bowling_team=_BOWLING_TEAM)
-        return self._with_names(self.delivery_fact.replace(self._with_keys(opposed)))
+        opposed = derive(balls.join(sides, "match_id", "left"), bowling_team=_BOWLING_TEAM).select(*_READABLE)
+        if has_few_players(self._own):
+            return self._with_keys(opposed)
+        # The balls are read twice from here, and are dearer to work out again than to store.
+        return look_up_together(save(opposed, as_table=True).rows, [*_TEAM_KEYS, *_PLAYER_KEYS], self._with_keys, False)
+
+    def load_delivery_fact(self, clean: CleanLayer) -> DataFrame:
+        """Replace the delivery fact, and return it read back with names."""
+        stored, keys = self.delivery_fact.replace(self.delivery_rows(clean)), [*(_TEAM_KEYS | _PLAYER_KEYS).values()]
+        return look_up_together(stored, keys, self._with_names, has_few_players(self._own)).select(*_READABLE)
 
     def _with_keys(self, balls: DataFrame) -> DataFrame:
         teams, players = self._own.team_dim.lookup(), self._own.player_dim.lookup()
@@ -121,4 +140,4 @@ class CorrectedStar:
             facts = look_up(facts, teams, on={key: "team_id"}, take={name: "team_name"}, how="left")
         for role, key in _PLAYER_KEYS.items():
             facts = look_up(facts, players, on={key: "player_id"}, take={role: "player_name"}, how="left")
-        return facts.select(*BALL, "over_no", *_TEAM_KEYS, *_PLAYER_KEYS, "runs", "extras", "wickets", "is_legal")
+        return facts

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorelake.functions.expressions import derive, named, struct_of
-from scorelake.operators.joins import look_up, restrict_to
+from scorelake.operators.joins import look_up, look_up_together, restrict_to
 from scorelake.plans.copies import by_match_id
 from scorelake.schemas import MEASURE_DIGITS, NO_EVENT, SIDES, UNKNOWN_KEY, Layout, optional, required
 from scorelake.sources.scratch import save
@@ -125,12 +125,21 @@ def measured_matches(headers: DataFrame, totals: DataFrame) -> DataFrame:
 
 def delivery_fact_rows(deliveries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Delivery rows with team and player keys. An unknown name drops a row, and a name under two teams doubles it."""
-    rows = by_match_id(deliveries).fillna({"extra_runs": 0, **dict.fromkeys(_DELIVERY_EVENTS, NO_EVENT)})
-    rows = look_up(rows, warehouse.team_dim.lookup(), on={"team_name": "team_name"}, take={"team_id": "team_id"})
-    players = warehouse.player_dim.lookup()
-    for role in PLAYER_ROLES:
-        rows = look_up(rows, players, on={role: "player_name"}, take={f"{role}_id": "player_id"})
-    return rows
+    teams, players = warehouse.team_dim.lookup(), warehouse.player_dim.lookup()
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        rows = look_up(rows, teams, on={"team_name": "team_name"}, take={"team_id": "team_id"})
+        for role in PLAYER_ROLES:
+            rows = look_up(rows, players, on={role: "player_name"}, take={f"{role}_id": "player_id"})
+        return rows
+
+    filled = by_match_id(deliveries).fillna({"extra_runs": 0, **dict.fromkeys(_DELIVERY_EVENTS, NO_EVENT)})
+    return look_up_together(filled, ["team_name", *PLAYER_ROLES], with_keys, has_few_players(warehouse))
+
+
+def has_few_players(warehouse: Warehouse) -> bool:
+    """Whether the team and player dimensions both fit a broadcast."""
+    return warehouse.team_dim.is_small() and warehouse.player_dim.is_small()
 
 
 def not_yet_in(fact: Table, rows: DataFrame) -> DataFrame:
@@ -142,18 +151,16 @@ def not_yet_in(fact: Table, rows: DataFrame) -> DataFrame:
     return restrict_to(rows, save(pending))
 
 
-def append_match_facts(
-    warehouse: Warehouse, headers: DataFrame, totals: DataFrame, label: str | None = None
-) -> DataFrame:
+def append_match_facts(warehouse: Warehouse, headers: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the matches that the fact lacks, and return the new rows. A loaded match is never revised."""
     matches = measured_matches(headers, not_yet_in(warehouse.match_fact, totals))
-    return warehouse.match_fact.append(with_match_keys(matches, warehouse), label)
+    return warehouse.match_fact.append(with_match_keys(matches, warehouse))
 
 
-def append_delivery_facts(warehouse: Warehouse, deliveries: DataFrame, label: str | None = None) -> DataFrame:
+def append_delivery_facts(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Append the deliveries of the matches that the fact lacks, all or none, and return the new rows."""
     pending = not_yet_in(warehouse.delivery_fact, deliveries)
-    return warehouse.delivery_fact.append(delivery_fact_rows(pending, warehouse), label)
+    return warehouse.delivery_fact.append(delivery_fact_rows(pending, warehouse))
 
 
 def readable_match_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -165,10 +172,16 @@ def readable_match_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
 def readable_delivery_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Delivery facts with names in place of keys, and the team that each player's key belongs to."""
     teams, players = warehouse.team_dim.lookup(), warehouse.player_dim.lookup()
-    rows = look_up(facts, teams, on={"team_id": "team_id"}, take={"team_name": "team_name"})
-    for role in PLAYER_ROLES:
-        team_key = f"{role}_team_id"
-        rows = look_up(rows, players, on={f"{role}_id": "player_id"}, take={role: "player_name", team_key: "team_id"})
-        rows = look_up(rows, teams, on={team_key: "team_id"}, take={f"{role}_team": "team_name"})
+
+    def with_names(rows: DataFrame) -> DataFrame:
+        rows = look_up(rows, teams, on={"team_id": "team_id"}, take={"team_name": "team_name"})
+        for role in PLAYER_ROLES:
+            its_team = f"{role}_team_id"
+            rows = look_up(rows, players, on={f"{role}_id": "player_id"}, take={role: "player_name", its_team: "team_id"})
+            rows = look_up(rows, teams, on={its_team: "team_id"}, take={f"{role}_team": "team_name"})
+        return rows
+
+    keys = ["team_id", *[f"{role}_id" for role in PLAYER_ROLES]]
+    rows = look_up_together(facts, keys, with_names, has_few_players(warehouse))
     people = [column for role in PLAYER_ROLES for column in (role, f"{role}_team")]
     return rows.select("match_id", "team_name", *people, "over_no", "runs", "extra_runs", *_DELIVERY_EVENTS)

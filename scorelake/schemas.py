@@ -28,7 +28,10 @@ def optional(**types: str) -> tuple[Field, ...]:
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table declares. ``natural_key`` identifies a dimension's member; ``key`` is its primary key."""
+    """What a table declares. ``natural_key`` identifies a dimension's member; ``key`` is its primary key.
+
+    Files are written in the order of ``sorted_by``, so that a filter on that column skips most of their pages.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -36,6 +39,7 @@ class Layout:
     natural_key: tuple[str, ...] = ()
     parents: Mapping[str, Layout] = field(default_factory=dict)
     widths: Mapping[str, int] = field(default_factory=dict)
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -49,9 +53,9 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"`{column.name}` {column.type}" for column in self.fields)
 
-    def part(self, name: str, *columns: str) -> Layout:
+    def part(self, name: str, *columns: str, sorted_by: str | None = None) -> Layout:
         """The layout of a table that holds only some of these columns."""
-        return Layout(name, tuple(column for column in self.fields if column.name in columns))
+        return Layout(name, tuple(column for column in self.fields if column.name in columns), sorted_by=sorted_by)
 
     def quarantine(self) -> Layout:
         """The layout for rows that this table refuses: the same columns, none required, and the reason."""
@@ -72,9 +76,16 @@ LINEAGE_COLUMNS = tuple(column.name for column in LINEAGE)
 COPY_COLUMNS = ("stg_file_name", "stg_file_row_number", "stg_modified_ts")
 COPY_ORDER = ("stg_modified_ts", "stg_file_name", "stg_file_row_number")
 
+LISTED_FILES = Layout("listed_files", required(file_name="string", size_bytes="bigint", modified_ts="timestamp_ntz"))
 LANDED_FILES = Layout("landed_files", required(file_name="string", modified_ts="timestamp_ntz", body="string"))
 
-RAW = Layout("raw", required(meta="string", info="string", innings="string") + LINEAGE)
+ROOTS = ("meta", "info", "innings")
+RAW = Layout("raw", required(**dict.fromkeys(ROOTS, "string")) + LINEAGE)
+LOAD_HISTORY = Layout(
+    "load_history",
+    required(file_name="string", modified_ts="timestamp_ntz", status="string", raw_rows="bigint", rejects="bigint")
+    + optional(first_reason="string", prefix="string"),
+)
 RAW_REJECTS = Layout(
     "raw_rejects",
     required(stg_file_name="string", stg_file_row_number="bigint", stg_modified_ts="timestamp_ntz", reason="string")

@@ -14,22 +14,24 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorelake.operators.constraints import conform
 from scorelake.operators.joins import restrict_to
+from scorelake.operators.pruning import covering_filter
 from scorelake.schemas import Layout
 from scorelake.sources.folders import Folder
-from scorelake.sources.scratch import Saved, broadcast_if_small, is_small
+from scorelake.sources.scratch import Saved, is_small
 
 BASE = "base"
 _ADDED = "added-"
 # How much a table is taken to grow when it is read. The default broadcast limit thus admits 8 MB of Parquet.
 _DECODED_BYTES_PER_STORED_BYTE = 8
-# The most keys that are written into a scan's filter.
-_MOST_PUSHED_KEYS = 20_000
+# Where a load carries its quarantined rows until they are published. Readers don't see the name.
+_REFUSED = "_refused"
 
 
 def load_name(label: str | None = None) -> str:
@@ -81,20 +83,23 @@ class Table:
             return no_rows(self.spark, self.layout)
         return self.spark.read.schema(self.layout.ddl).parquet(*paths, recursiveFileLookup=True)
 
+    def is_small(self) -> bool:
+        """Whether the stored size allows a broadcast."""
+        return is_small(self.spark, self.current_version().size_bytes() * _DECODED_BYTES_PER_STORED_BYTE)
+
     def lookup(self) -> DataFrame:
         """The table as the small side of a join: broadcast if its stored size allows."""
-        return broadcast_if_small(self.read(), self.current_version().size_bytes() * _DECODED_BYTES_PER_STORED_BYTE)
+        return F.broadcast(self.read()) if self.is_small() else self.read()
 
     def rows_with(self, keys: Saved, number_column: str) -> DataFrame:
         """The stored rows that have one of ``keys``.
 
-        If the table is large and the keys are few, their values in one integer column are also given to the scan, so
-        that Parquet skips the row groups that hold none of them.
+        The scan of a large table is also told the keys' values in one integer column, or the ranges that hold them, so
+        that Parquet skips the row groups and pages that lie outside.
         """
         rows = self.read()
-        if 0 < keys.count <= _MOST_PUSHED_KEYS and not is_small(self.spark, self.current_version().size_bytes()):
-            numbers = sorted({row[0] for row in keys.rows.select(number_column).collect()})
-            rows = rows.where(f"{number_column} IN ({', '.join(f'{number:d}L' for number in numbers)})")
+        if keys.count and not self.is_small():
+            rows = rows.where(covering_filter(keys, number_column))
         return restrict_to(rows, keys)
 
     def appended_rows(self) -> DataFrame:
@@ -116,8 +121,8 @@ class Table:
     def write(self, rows: DataFrame, load: str) -> DataFrame:
         """Store ``rows`` in the declared types, refusing them all if a required value is missing."""
         if self.needs(load):
-            staged = self.staging()
-            conform(rows, self.layout).write.parquet(str(staged))
+            staged, rows, order = self.staging(), conform(rows, self.layout), self.layout.sorted_by
+            (rows.sortWithinPartitions(order) if order else rows).write.parquet(str(staged))
             self.publish(staged, load)
         return self.read([load])
 
@@ -160,20 +165,26 @@ def write_or_quarantine(
 ) -> None:
     """Store rows with a null ``reason`` in ``table`` and the others in ``quarantine``, computing them only once.
 
-    ``check`` is given the number of rows written before any is published, and may refuse them by raising.
+    ``check`` is given the number of rows written before any is published, and may refuse them by raising. The refused
+    rows are published inside the table's load and moved on from there, so a stop in between can't lose them.
     """
-    if not (table.needs(load) or quarantine.needs(load)):
-        return
-    types = {column.name: column.type for column in table.layout.fields + quarantine.layout.fields}
-    columns = [f"CAST(`{name}` AS {type_}) AS `{name}`" for name, type_ in types.items()]
-    kept, refused = table.staging(), quarantine.staging()
-    rows.selectExpr(*columns, "reason IS NULL AS kept").write.partitionBy("kept").parquet(str(kept))
-    if check:
-        check(table.spark.read.schema("reason string").parquet(kept.glob, recursiveFileLookup=True).count())
-    (kept / "kept=false").create().move_to(refused)
-    for target, staged in ((table, kept), (quarantine, refused)):
-        if target.needs(load):
-            target.publish(staged, load)
+    if table.needs(load):
+        types = {column.name: column.type for column in table.layout.fields + quarantine.layout.fields}
+        columns = [f"CAST(`{name}` AS {type_}) AS `{name}`" for name, type_ in types.items()]
+        staged = table.staging()
+        rows.selectExpr(*columns, "reason IS NULL AS kept").write.partitionBy("kept").parquet(str(staged))
+        if check:
+            check(table.spark.read.schema("reason string").parquet(staged.glob, recursiveFileLookup=True).count())
+        (staged / "kept=false").create().move_to(staged / _REFUSED)
+        table.publish(staged, load)
+    finish_quarantine(table, quarantine, [load])
+
+
+def finish_quarantine(table: Table, quarantine: Table, loads: Iterable[str]) -> None:
+    """Publish the refused rows that these loads of ``table`` still carry."""
+    for load in loads:
+        if (refused := table.current_version() / load / _REFUSED).exists():
+            quarantine.publish(refused, load)
 
 
 # Spark's file streams ignore files a week older than the newest they have seen. Matches arrive years late.

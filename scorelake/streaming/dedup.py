@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.expressions import derive, named
-from scorelake.operators.parallel import side_by_side
 from scorelake.plans.documents import with_match_number
 from scorelake.schemas import LINEAGE, LINEAGE_COLUMNS, RAW, Layout, optional, required
+from scorelake.sources.scratch import save
 from scorelake.sources.tables import Table
 from scorelake.streaming.runner import catch_up
 
@@ -15,14 +17,19 @@ from scorelake.streaming.runner import catch_up
 _DOCUMENT = ["stg_file_hashkey", "stg_file_row_number"]
 
 UNIQUE_DOCUMENTS = Layout("unique_documents", RAW.fields)
-SIGHTINGS = Layout("sightings", LINEAGE + optional(match_type_number="bigint") + required(arrivals="bigint"))
+SIGHTINGS = Layout(
+    "sightings",
+    LINEAGE + optional(match_type_number="bigint") + required(filed_under="bigint", arrivals="bigint"),
+    sorted_by="filed_under",
+)
 
 
 class DocumentDeduplicator:
     """Writes each document of a raw stream once to ``documents``, and notes every arrival in ``sightings``.
 
-    A repeat must be recognised however late it comes, so what has been seen is never forgotten. It is read from two
-    columns of the output table instead of being held in a state store that would only grow.
+    A repeat must be recognised however late it comes, so what has been seen is never forgotten. It is kept in a table
+    instead of a state store that would only grow. Hashes are scattered, so the table is filed by match number: a batch
+    reads only the sightings of its own matches.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -52,8 +59,8 @@ class DocumentDeduplicator:
         arrival_no = f"row_number() OVER (PARTITION BY {', '.join(_DOCUMENT)} ORDER BY stg_modified_ts, stg_file_name)"
         firsts = derive(raw, arrival_no=arrival_no).where("arrival_no = 1")
         seen = with_match_number(raw).groupBy(*LINEAGE_COLUMNS, "match_type_number").agg(*named(arrivals="count(*)"))
-        side_by_side(
-            self.spark,
-            lambda: self.documents.append(firsts.join(self.documents.read(), _DOCUMENT, "left_anti"), label),
-            lambda: self.sightings.append(seen, label),
-        )
+        sighted = save(derive(seen, filed_under="coalesce(match_type_number, 0)"))
+        earlier = self.sightings.rows_with(replace(sighted, rows=sighted.rows.select("filed_under")), "filed_under")
+        # In this order, a replayed batch never finds its own sightings before its documents are stored.
+        self.documents.append(firsts.join(earlier, _DOCUMENT, "left_anti"), label)
+        self.sightings.append(sighted.rows, label)

@@ -25,11 +25,10 @@ _MATCH = "match_type_number"
 _COPY = (_MATCH, *COPY_ORDER)
 _SIDES = ("first", "second")
 _TEAM_FIGURES = {"matches": "1L", "balls": "count(*)", "total_runs": "sum(score)", "wickets": "sum(wickets)"}
+_LINE = ("innings_no", "ball_no", "line_no", "team_name", "runs", "extras", "player_out")
 
-SEEN_LINES = CLEAN_DELIVERIES.part(
-    "seen_lines", *_COPY, "innings_no", "ball_no", "line_no", "team_name", "runs", "extras", "player_out"
-)
-SEEN_HEADERS = CLEAN_MATCHES.part("seen_headers", *_COPY, "first_team", "second_team", "winner")
+SEEN_LINES = CLEAN_DELIVERIES.part("seen_lines", *_COPY, *_LINE, sorted_by=_MATCH)
+SEEN_HEADERS = CLEAN_MATCHES.part("seen_headers", *_COPY, "first_team", "second_team", "winner", sorted_by=_MATCH)
 SCOREBOARD = Layout(
     "scoreboard",
     required(match_id="bigint", stg_file_name="string", stg_file_row_number="bigint", stg_modified_ts="timestamp_ntz")
@@ -40,7 +39,9 @@ SCOREBOARD = Layout(
 TEAM_TOTALS = Layout(
     "team_totals", required(team_name="string", **dict.fromkeys(_TEAM_FIGURES, "bigint")), natural_key=("team_name",)
 )
-TEAM_ADJUSTMENTS = Layout("team_adjustments", required(match_type_number="bigint") + TEAM_TOTALS.fields)
+TEAM_ADJUSTMENTS = Layout(
+    "team_adjustments", required(match_type_number="bigint") + TEAM_TOTALS.fields, sorted_by=_MATCH
+)
 
 
 def scoreboard_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:

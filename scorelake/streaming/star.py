@@ -1,62 +1,128 @@
-"""Extending the star after a refresh without reading the old deliveries again.
+"""Extending the star at the cost of the new rows alone.
 
-A match that isn't in a fact yet may qualify at any later time, when a complete header, a missing team or a missing
-player arrives, and then its old deliveries count too. So each load of clean deliveries leaves behind the little that a
-later refresh could need of it: its totals per match and team, and the rows of the rare matches that the delivery fact
-couldn't take.
+A row that the star can't take yet may qualify at any later time, when a complete header, a missing team or a missing
+player arrives. So each load of a clean table leaves behind its few rows that are still waiting, and each load of a
+fact its match numbers. No later refresh reads those loads again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
+from pyspark.sql import DataFrame
+
+from scorelake.operators.joins import restrict_to
+from scorelake.operators.parallel import side_by_side
+from scorelake.operators.stacking import stack
+from scorelake.plans import facts
 from scorelake.plans.dimensions import extend_dimension, load_dimensions
-from scorelake.plans.facts import BATTING_TOTALS, append_delivery_facts, append_match_facts, batting_totals, not_yet_in
-from scorelake.schemas import CLEAN_DELIVERIES, Layout
+from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, CLEAN_PLAYERS, Layout, required
+from scorelake.sources.scratch import save
 from scorelake.sources.tables import Table, load_name
 from scorelake.sources.warehouse import Warehouse
 
+_MATCH = "match_type_number"
+
+LOADED_MATCHES = Layout("loaded_matches", required(match_type_number="bigint"), sorted_by=_MATCH)
+WAITING_PLAYERS = CLEAN_PLAYERS.part("waiting_players", "country", "player_name")
+WAITING_HEADERS = CLEAN_MATCHES.part("waiting_headers", _MATCH, "first_team", "second_team", *facts.MATCH_VALUES)
+WAITING_TOTALS = replace(facts.BATTING_TOTALS, name="waiting_totals")
 WAITING_DELIVERIES = replace(CLEAN_DELIVERIES, name="waiting_deliveries")
 
+_Transform = Callable[[DataFrame], DataFrame]
+
+
+class _Digest:
+    """A table with one append for each load of ``source``. Replacing the source starts it afresh.
+
+    ``prepare`` turns rows of the source into rows of ``layout``.
+    """
+
+    def __init__(self, source: Table, layout: Layout, prepare: _Transform = lambda rows: rows) -> None:
+        self.table = Table(source.spark, source.progress("star"), layout)
+        digested = set(self.table.loads())
+        self._fresh = {load: prepare(source.read([load])) for load in source.loads() if load_name(load) not in digested}
+
+    def offered(self) -> DataFrame:
+        """What earlier loads left behind, and all of the fresh ones."""
+        return stack([self.table.read(), *self._fresh.values()]).select(*self.table.layout.columns)
+
+    def keep(self, leftover: _Transform) -> None:
+        """Have each fresh load leave behind some of its rows."""
+        for load, rows in self._fresh.items():
+            self.table.append(leftover(rows), load)
+
 
 def _clean_state(warehouse: Warehouse) -> str:
     """A label for the clean layer's present contents."""
-    return "clean-" + "-".join(str(len(table.loads())) for table in warehouse.clean_tables)
+    return "-".join(f"{table.current_version().name}.{len(table.loads())}" for table in warehouse.clean_tables)
 
 
-def _is_current(fact: Table, warehouse: Warehouse) -> bool:
-    return fact.has_load(load_name(_clean_state(warehouse)))
+def _once_per_state(step: Callable[[Warehouse], None]) -> Callable[[Warehouse], None]:
+    """Skip a step that has run to its end since the clean layer last changed."""
 
+    def run(warehouse: Warehouse) -> None:
+        done = warehouse.raw.progress(f"{step.__name__}/{_clean_state(warehouse)}")
+        if not done.exists():
+            step(warehouse)
+            done.create()
 
-def _digest(warehouse: Warehouse, layout: Layout) -> tuple[Table, list[str]]:
-    """A table with one append per load of clean deliveries, and the loads it lacks. A rebuild starts it afresh."""
-    source = warehouse.clean_deliveries
-    digest = Table(warehouse.spark, source.progress("star"), layout)
-    digested = set(digest.loads())
-    return digest, [load for load in source.loads() if load_name(load) not in digested]
+    return run
 
 
-def extend_dimensions(warehouse: Warehouse) -> None:
-    """Add the dates, formats, venues, teams and players that the headers and team sheets now name."""
-    if not _is_current(warehouse.match_fact, warehouse):
-        load_dimensions(warehouse, warehouse.clean_matches.read(), warehouse.clean_players.read(), extend_dimension)
+def _extend_fact(warehouse: Warehouse, fact: Table, build: Callable[..., DataFrame], *backlogs: _Digest) -> None:
+    """Append what ``build`` makes of the backlogs' rows of matches that the fact lacks, and set the rest waiting."""
 
+    def numbers(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"match_id AS {_MATCH}").distinct()
 
-def extend_match_fact(warehouse: Warehouse) -> None:
-    """Total the new deliveries, then append the matches that the fact lacks and that now qualify."""
-    if _is_current(warehouse.match_fact, warehouse):
-        return
-    totals, fresh = _digest(warehouse, BATTING_TOTALS)
-    for load in fresh:
-        totals.append(batting_totals(warehouse.clean_deliveries.read([load])), load)
-    append_match_facts(warehouse, warehouse.clean_matches.read(), totals.read(), _clean_state(warehouse))
+    loaded = _Digest(fact, LOADED_MATCHES)
+    loaded.keep(numbers)
+    offers = [backlog.offered() for backlog in backlogs]
+    pending = stack(rows.select(_MATCH) for rows in offers).distinct()
+    if loaded.table.loads():
+        offered = save(pending)
+        unloaded = save(offered.rows.join(loaded.table.rows_with(offered, _MATCH), _MATCH, "left_anti"))
+        pending, offers = unloaded.rows, [restrict_to(rows, unloaded) for rows in offers]
+
+    added = fact.append(build(*offers), _clean_state(warehouse))
+    waiting = save(pending.join(numbers(added), _MATCH, "left_anti"))
+    side_by_side(
+        warehouse.spark,
+        partial(_Digest(fact, LOADED_MATCHES).keep, numbers),
+        *[partial(backlog.keep, partial(restrict_to, keys=waiting)) for backlog in backlogs],
+    )
 
 
+@_once_per_state
+def extend_dimensions(warehouse: Warehouse) -> None:
+    """Add the dates, formats, venues, teams and players that the new headers and the new and waiting sheets name."""
+    headers = _Digest(warehouse.clean_matches, WAITING_HEADERS).offered()
+    roster = _Digest(warehouse.clean_players, WAITING_PLAYERS)
+    # The stored days take part so that the calendar stays unbroken between them and the new matches.
+    stored_days = warehouse.date_dim.read().selectExpr("full_dt AS event_date")
+    load_dimensions(warehouse, stack([headers, stored_days]), roster.offered(), extend_dimension)
+    teams = warehouse.team_dim.lookup().selectExpr("team_name AS country")
+    roster.keep(lambda rows: rows.join(teams, "country", "left_anti"))
+
+
+@_once_per_state
+def extend_match_fact(warehouse: Warehouse) -> None:
+    """Append the new and waiting matches that the fact lacks and that now qualify."""
+    _extend_fact(
+        warehouse,
+        warehouse.match_fact,
+        lambda headers, totals: facts.with_match_keys(facts.measured_matches(headers, totals), warehouse),
+        # A header that lacks a value will never qualify.
+        _Digest(warehouse.clean_matches, WAITING_HEADERS, lambda rows: rows.dropna(subset=WAITING_HEADERS.columns)),
+        _Digest(warehouse.clean_deliveries, WAITING_TOTALS, facts.batting_totals),
+    )
+
+
+@_once_per_state
 def extend_delivery_fact(warehouse: Warehouse) -> None:
-    """Append what the fact can take of the new and the waiting deliveries, then set the other new ones waiting."""
-    deliveries, fact = warehouse.clean_deliveries, warehouse.delivery_fact
-    waiting, fresh = _digest(warehouse, WAITING_DELIVERIES)
-    if not _is_current(fact, warehouse):
-        append_delivery_facts(warehouse, waiting.read().union(deliveries.read(fresh)), _clean_state(warehouse))
-    for load in fresh:
-        waiting.append(not_yet_in(fact, deliveries.read([load])), load)
+    """Append what the fact can take of the new and the waiting deliveries."""
+    build = partial(facts.delivery_fact_rows, warehouse=warehouse)
+    _extend_fact(warehouse, warehouse.delivery_fact, build, _Digest(warehouse.clean_deliveries, WAITING_DELIVERIES))
