@@ -15,7 +15,11 @@ from scorelake.models import queries as models
 from scorelake.plans import inspection
 from scorelake.plans import queries as plans
 from scorelake.plans.build import build_warehouse
+from scorelake.plans.compaction import FILE_BYTES, compact_tables
 from scorelake.plans.corrected import CorrectedStar
+from scorelake.plans.key_repair import repair_match_keys
+from scorelake.plans.raw_sql import query_raw
+from scorelake.plans.restatement import RestatedStar
 from scorelake.quality import queries as quality
 from scorelake.quality.audit import constraint_findings
 from scorelake.session import build_session
@@ -23,6 +27,7 @@ from scorelake.sources.landing import Landing
 from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse, row_counts
 from scorelake.streaming import queries as streaming
+from scorelake.streaming.feeds import feed_clean_table
 from scorelake.streaming.refresh import added_rows, keep_refreshing, refresh
 from scorelake.streaming.runner import REFRESH_SECONDS
 
@@ -49,20 +54,20 @@ def _sizes(tables: Mapping[str, Table]) -> DataFrame:
     return row_counts({name: table.read() for name, table in tables.items()}).orderBy("table_name")
 
 
-def _build(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+def _build(spark: SparkSession, landing: str, warehouse: str, prefix: str = "") -> DataFrame:
     """Build every layer of the warehouse from the landing folder, replacing what was there."""
-    return _sizes(build_warehouse(spark, landing, warehouse).tables())
+    return _sizes(build_warehouse(spark, landing, warehouse, prefix).tables())
 
 
-def _refresh(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+def _refresh(spark: SparkSession, landing: str, warehouse: str, prefix: str = "") -> DataFrame:
     """Carry the files that have landed since the last build or refresh through every layer."""
-    added = refresh(spark, landing, warehouse)
+    added = refresh(spark, landing, warehouse, prefix)
     return added_rows(Warehouse(spark, warehouse), added=added).orderBy("table_name")
 
 
-def _watch(spark: SparkSession, landing: str, warehouse: str, every: int = REFRESH_SECONDS) -> None:
+def _watch(spark: SparkSession, landing: str, warehouse: str, prefix: str = "", every: int = REFRESH_SECONDS) -> None:
     """Refresh every five minutes, or every so many seconds, until interrupted."""
-    keep_refreshing(spark, landing, warehouse, every)
+    keep_refreshing(spark, landing, warehouse, prefix, every)
 
 
 def _correct(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -74,9 +79,39 @@ def _correct(spark: SparkSession, warehouse: str) -> DataFrame:
     return _sizes(star.tables())
 
 
-def _scan(spark: SparkSession, landing: str) -> DataFrame:
+def _restate(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Load new matches into the restated facts and replace those that have arrived again; list both kinds."""
+    stored = _existing(spark, warehouse)
+    return RestatedStar(stored).refresh(stored.clean_layer())
+
+
+def _repair(spark: SparkSession, warehouse: str, repaired: str) -> DataFrame:
+    """Write the clean layer under another root with each real match once, under a number of its own."""
+    return repair_match_keys(_existing(spark, warehouse).clean_layer(), Warehouse(spark, repaired))
+
+
+def _compact(spark: SparkSession, warehouse: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small loads of the clean tables into few files in match order."""
+    stored = _existing(spark, warehouse)
+    # A batch that a stopped refresh would replay must be settled first, since the merged table forgets its label.
+    for table in stored.clean_tables:
+        feed_clean_table(stored, table)
+    return compact_tables({table.layout.name: table for table in stored.clean_tables}, file_bytes)
+
+
+def _list(spark: SparkSession, landing: str, prefix: str = "", pattern: str = ".*") -> DataFrame:
+    """List the landed files whose names start with a prefix and fit a pattern, without opening any."""
+    return inspection.matching_files(Landing(spark, landing, prefix).listing(), pattern).orderBy("file_name")
+
+
+def _usage(spark: SparkSession, landing: str, prefix: str = "", pattern: str = ".*") -> DataFrame:
+    """Total the files and bytes under each landing folder, without opening any."""
+    return inspection.folder_totals(Landing(spark, landing, prefix).listing(), pattern).where("is_folder").orderBy("path")
+
+
+def _scan(spark: SparkSession, landing: str, prefix: str = "") -> DataFrame:
     """Show the records of one landed file or a folder of them, without loading anything."""
-    return inspection.scan_records(Landing(spark, landing).files())
+    return inspection.scan_records(Landing(spark, landing, prefix).files())
 
 
 def _manifest(
@@ -98,14 +133,19 @@ def _audit(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def _sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Run Spark SQL over the warehouse's tables."""
+    """Run Spark SQL over the warehouse's tables. In the view raw_documents, paths reach any member of a document."""
     stored = _existing(spark, warehouse)
     for name, table in (stored.tables() | CorrectedStar(stored).tables()).items():
         table.read().createOrReplaceTempView(name)
-    return spark.sql(statement)
+    for name, rows in zip(("match_fact_restated", "delivery_fact_restated"), RestatedStar(stored).read()):
+        rows.createOrReplaceTempView(name)
+    return query_raw(stored.raw.read(), statement)
 
 
-_COMMANDS = (_build, _refresh, _watch, _correct, _scan, _manifest, _audit, _sql)
+_COMMANDS = (
+    *(_build, _refresh, _watch, _correct, _restate, _repair, _compact),
+    *(_list, _usage, _scan, _manifest, _audit, _sql),
+)
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, run: Callable[..., DataFrame | None]) -> None:

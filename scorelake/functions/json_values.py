@@ -16,6 +16,8 @@ from scorelake.functions.text import digits, is_null_token, iso_date, without_nu
 ANY_OBJECT = "struct<_: boolean>"
 ANY_ARRAY = f"array<{ANY_OBJECT}>"
 
+# The most characters that Spark's parser accepts in one string.
+LONGEST_STRING = 20_000_000
 # Any number of this many digits fits a bigint.
 _BIGINT_DIGITS = 18
 

@@ -15,7 +15,7 @@ from scorelake.schemas import SIDES
 from scorelake.sources.warehouse import Warehouse
 
 
-def _as_seen_over_time(cutoffs: Sequence[str], *tables: DataFrame) -> Iterator[tuple[int, Sequence[DataFrame]]]:
+def as_seen_over_time(cutoffs: Sequence[str], *tables: DataFrame) -> Iterator[tuple[int, Sequence[DataFrame]]]:
     """Numbered from 1: the rows uploaded before each cutoff, and last all rows."""
     for number, cutoff in enumerate(cutoffs, start=1):
         is_visible = F.col("stg_modified_ts") < F.lit(cutoff).cast("timestamp_ntz")
@@ -28,7 +28,7 @@ def backfill_match_fact(
 ) -> DataFrame:
     """Refresh the match fact at each cutoff and once more. Returns the added rows, each with its ``refresh_no``."""
     added = []
-    for number, (seen_headers, seen_deliveries) in _as_seen_over_time(cutoffs, headers, deliveries):
+    for number, (seen_headers, seen_deliveries) in as_seen_over_time(cutoffs, headers, deliveries):
         load_dimensions(warehouse, seen_headers, put=extend_dimension)
         new_rows = facts.append_match_facts(warehouse, seen_headers, facts.batting_totals(seen_deliveries))
         added.append(new_rows.withColumn("refresh_no", F.lit(number)))
@@ -41,7 +41,7 @@ def backfill_delivery_fact(
 ) -> DataFrame:
     """Refresh the delivery fact at each cutoff and once more. Returns what was added per match and team."""
     added = []
-    for number, (seen_headers, seen_roster, seen) in _as_seen_over_time(cutoffs, headers, roster, deliveries):
+    for number, (seen_headers, seen_roster, seen) in as_seen_over_time(cutoffs, headers, roster, deliveries):
         load_teams_and_players(warehouse, team_members(seen_headers), seen_roster, put=extend_dimension)
         added.append(facts.append_delivery_facts(warehouse, seen).withColumn("refresh_no", F.lit(number)))
     totals = named(fact_rows="count(*)", runs="coalesce(sum(runs), 0)", extra_runs="sum(extra_runs)")

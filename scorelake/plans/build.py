@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from scorelake.operators.parallel import side_by_side, spread
+from scorelake.operators.parallel import side_by_side
 from scorelake.plans.clean import load_clean_layer
 from scorelake.plans.dimensions import load_dimensions
 from scorelake.plans.facts import batting_totals, delivery_fact_rows, measured_matches, with_match_keys
-from scorelake.plans.raw import load_raw, quarantine_unreadable
+from scorelake.plans.history import claimed_files, claims_on, load_claimed
 from scorelake.quality.audit import audit_match_numbers, audit_star
 from scorelake.sources.landing import Landing
 from scorelake.sources.tables import BASE, no_rows
@@ -18,10 +18,10 @@ _FINISHED = "build-finished"
 
 
 def build_raw(landing: Landing, warehouse: Warehouse) -> None:
-    """Replace the raw table and its quarantine with what the landing area holds."""
-    listing = landing.listing()
-    load_raw(spread(landing.files()), warehouse.raw, warehouse.raw_rejects)
-    quarantine_unreadable(listing, warehouse.raw, warehouse.raw_rejects)
+    """Replace the raw table, its quarantine and the load history with what the landing area holds."""
+    claims = claims_on(landing)
+    load_claimed(claims, landing, warehouse, BASE)
+    claimed_files(warehouse).replace(claims)
 
 
 def build_clean(landing: Landing, warehouse: Warehouse) -> None:
@@ -46,10 +46,10 @@ def build_star(clean: CleanLayer, warehouse: Warehouse) -> None:
     )
 
 
-def build_warehouse(spark: SparkSession, landing_path: str, root: str) -> Warehouse:
-    """Build every layer under ``root`` from the files under ``landing_path``, and audit its keys and widths."""
+def build_warehouse(spark: SparkSession, landing_path: str, root: str, prefix: str = "") -> Warehouse:
+    """Build every layer under ``root`` from the landed files that start with ``prefix``, and audit the star."""
     warehouse = Warehouse(spark, root)
-    build_raw(Landing(spark, landing_path), warehouse)
+    build_raw(Landing(spark, landing_path, prefix), warehouse)
     load_clean_layer(warehouse.raw.read(), warehouse)
     side_by_side(
         spark,

@@ -276,7 +276,9 @@ WITH RECURSIVE walk AS (
     FROM raw_matches
     UNION ALL
     SELECT stg_file_name, stg_file_row_number, match_type_number,
-        walk.path || IF(json_type(node) = 'ARRAY', '[' || child.key || ']', '.' || child.key),
+        walk.path || CASE WHEN json_type(node) = 'ARRAY' THEN '[' || child.key || ']'
+            WHEN child.key != '' AND translate(child.key, '.[]"', '') = child.key THEN '.' || child.key
+            ELSE '["' || replace(child.key, '"', '""') || '"]' END,
         IF(json_type(node) = 'ARRAY', walk.key, child.key),
         IF(json_type(node) = 'ARRAY', TRY_CAST(child.key AS INT), index), child.value, level + 1
     FROM walk, json_each(node) AS child WHERE level < 3 AND json_type(node) IN ('OBJECT', 'ARRAY'))
@@ -439,3 +441,67 @@ FROM {in_two_refreshes(_EARLY_STAR["delivery_fact"], STAR["delivery_fact"])} GRO
 STAR_SCHEMA_BUILD = "SELECT 'referee_dim' AS table_name, 0 AS row_count" + "".join(
     f"\nUNION ALL SELECT '{name}', count(*) FROM {rows}" for name, rows in STAR.items()
 )
+
+RAW_PATH_QUERY = f"""
+WITH awarded AS (
+    SELECT *, {text_at("info", "$.player_of_match[0]")} AS best_player,
+        IF(json_type(info, '$.registry.people') = 'OBJECT', json_extract(info,
+            '/registry/people/' || replace(replace(best_player, '~', '~0'), '/', '~1')), NULL) AS code
+    FROM raw_matches)
+SELECT stg_file_name, stg_file_row_number, {integer_at("meta", "$.revision")} AS revision,
+    {MATCH_NUMBER} AS match_type_number, {integer_at("info", "$.outcome.by.runs")} AS won_by_runs,
+    {integer_at("info", "$.outcome.by.wickets")} AS won_by_wickets,
+    {text_at("info", "$.outcome.eliminator")} AS eliminator, {date_at("info", "$.dates[1]")} AS second_day, best_player,
+    {text_at("code")} AS best_player_code, {text_at("innings", "$[0].powerplays[0].type")} AS powerplay_type,
+    len([flag FOR flag IN json_extract(innings, '$[*].super_over') IF flag::VARCHAR = 'true']) AS tie_breaks
+FROM awarded"""
+
+
+def _rows_per_copy(table: str) -> str:
+    return f"""(SELECT match_type_number, copy, count(*) AS n, list_sort(list(line)) AS lines FROM (
+        SELECT DISTINCT match_type_number, (stg_modified_ts, stg_file_name, stg_file_row_number) AS copy,
+            json_array(*COLUMNS(* EXCLUDE ({LINEAGE})))::VARCHAR AS line FROM {table}) GROUP BY ALL)"""
+
+
+MATCH_KEY_REPAIR = f"""
+WITH headed AS (
+    SELECT DISTINCT *, (stg_modified_ts, stg_file_name, stg_file_row_number) AS copy,
+        json_array(event_date, match_type, gender, list_sort([first_team, second_team])) AS fixture
+    FROM match_headers),
+judged AS (
+    SELECT headed.*, coalesce(roster.n, 0) AS roster_count, coalesce(played.n, 0) AS delivery_count,
+        row_number() OVER (PARTITION BY match_type_number, own.lines, roster.lines, played.lines ORDER BY copy) > 1
+            AS is_resend
+    FROM headed JOIN {_rows_per_copy("match_headers")} AS own USING (match_type_number, copy)
+    LEFT JOIN {_rows_per_copy("roster_rows")} AS roster USING (match_type_number, copy)
+    LEFT JOIN {_rows_per_copy("delivery_rows")} AS played USING (match_type_number, copy)),
+kept AS (
+    SELECT *, min(copy) OVER own AS first, count(*) FILTER (is_resend) OVER own AS resends,
+        count(*) FILTER (NOT is_resend) OVER own - 1 AS revisions
+    FROM judged WINDOW own AS (PARTITION BY match_type_number, fixture)
+    QUALIFY row_number() OVER (own ORDER BY is_resend, copy DESC) = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY match_type_number ORDER BY first) AS fixture_no FROM kept)
+SELECT match_type_number, fixture_no, IF(fixture_no = 1, match_type_number,
+        1000000000000 + row_number() OVER (PARTITION BY fixture_no = 1 ORDER BY match_type_number, fixture_no)
+    ) AS match_id,
+    event_date, revisions, resends, stg_file_name, stg_file_row_number, stg_modified_ts, roster_count, delivery_count
+FROM ranked"""
+
+STAR_RESTATEMENT = f"""{LATEST},
+seen AS (
+    SELECT match_type_number AS match_id, CASE WHEN max(stg_modified_ts) < '2023-01-01' THEN 'kept'
+        WHEN min(stg_modified_ts) < '2023-01-01' THEN 'restated' ELSE 'inserted' END AS outcome
+    FROM (FROM match_headers UNION ALL BY NAME FROM delivery_rows) GROUP BY ALL),
+before AS (
+    SELECT match_id, count(*) AS balls_before, sum(runs + extras)::BIGINT AS runs_before
+    FROM ({balls_from(f"({latest_copy(early('delivery_rows'))})")}) GROUP BY ALL),
+after AS (
+    SELECT match_id, count(*) AS balls, sum(runs + extras)::BIGINT AS total_runs, sum(wickets)::BIGINT AS wickets
+    FROM balls GROUP BY ALL),
+scores AS (
+    SELECT match_id, sum(IF(team_name = first_team, runs + extras, 0))::BIGINT AS score_a,
+        sum(IF(team_name = second_team, runs + extras, 0))::BIGINT AS score_b
+    FROM headers LEFT JOIN balls USING (match_id) GROUP BY ALL)
+SELECT match_id, outcome, coalesce(COLUMNS(['balls_before', 'runs_before', 'balls', 'total_runs', 'wickets']), 0),
+    score_a, score_b
+FROM seen LEFT JOIN before USING (match_id) LEFT JOIN after USING (match_id) LEFT JOIN scores USING (match_id)"""

@@ -9,6 +9,9 @@ from scorelake.plans import backfill, dimensions, documents, facts, inspection,
 from scorelake.plans.build import build_star
 from scorelake.plans.clean import load_clean_table
 from scorelake.plans.corrected import CorrectedStar
+from scorelake.plans.key_repair import repair_match_keys
+from scorelake.plans.raw_sql import MARGINS_AND_AWARDS, query_raw
+from scorelake.plans.restatement import RestatedStar, restate_after
 from scorelake.plans.revisions import CurrentDocuments
 from scorelake.plans.venue_sheets import SHEET_REJECTS, merge_venue_sheets
 from scorelake.quality.audit import audit_match_numbers
@@ -50,6 +53,11 @@ def raw_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame
     return raw.preview(read_table(spark, data_dir, "raw_matches"), rows)
 
 
+def raw_path_query(spark: SparkSession, data_dir: str, statement: str = MARGINS_AND_AWARDS) -> DataFrame:
+    """Run SQL with paths into the raw documents; by default for victory margins, awards and tie-breaks."""
+    return query_raw(spread(read_table(spark, data_dir, "raw_matches")), statement)
+
+
 def latest_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a current-document table from the raw table, then merge the landed files into it."""
     current, landed = CurrentDocuments(spark, scratch_path(spark, "documents")), Warehouse.scratch(spark)
@@ -103,6 +111,11 @@ def clean_match_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.clean_deliveries.read()
 
 
+def match_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the clean tables with each real match once, under a number of its own, and list those matches."""
+    return repair_match_keys(read_clean_layer(spark, data_dir), Warehouse.scratch(spark))
+
+
 def date_dim_load(spark: SparkSession, data_dir: str, days: str | None = None) -> DataFrame:
     """Load the date dimension from the calendar table, or from comma-separated ``days``."""
     listed = dimensions.listed_days(spark, days.split(",")) if days else read_table(spark, data_dir, "calendar_days")
@@ -218,6 +231,11 @@ def incremental_delivery_fact(spark: SparkSession, data_dir: str, cutoff: str =
     return backfill.backfill_delivery_fact(Warehouse.scratch(spark), *read_clean_layer(spark, data_dir), [cutoff])
 
 
+def star_restatement(spark: SparkSession, data_dir: str, cutoff: str = FIRST_REFRESH) -> DataFrame:
+    """Load the corrected facts as of ``cutoff``, carry the later uploads into them, and tell what changed."""
+    return restate_after(RestatedStar(Warehouse.scratch(spark)), read_clean_layer(spark, data_dir), cutoff)
+
+
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the six dimensions and both facts from the clean layer, and count each written table."""
     warehouse = Warehouse.scratch(spark)

@@ -1,49 +1,51 @@
-"""From landed files to the raw layer: one row per document, its three roots kept whole, with lineage."""
+"""From landed files to the raw layer: one row per document, its three roots kept as written, with lineage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 
 from scorelake.functions.expressions import derive, named
-from scorelake.functions.json_values import ANY_ARRAY, ANY_OBJECT, parse_strictly
+from scorelake.functions.json_source import elements_as_written, member_as_written, members_as_written
+from scorelake.functions.json_values import ANY_ARRAY, ANY_OBJECT, LONGEST_STRING, parse_strictly
 from scorelake.operators.joins import restrict_to
 from scorelake.operators.parallel import spread
-from scorelake.schemas import LINEAGE_COLUMNS
+from scorelake.schemas import LINEAGE_COLUMNS, ROOTS
+from scorelake.sources.landing import TOO_LARGE
 from scorelake.sources.scratch import save
-from scorelake.sources.tables import BASE, Table, load_name, write_or_quarantine
+from scorelake.sources.tables import BASE, Table, finish_quarantine, load_name, write_or_quarantine
 
-# Reasons that concern a whole file. They are recorded under position 0.
+# Reasons that concern a whole file, like the faults of reading it. They are recorded under position 0.
 MALFORMED = "malformed"
 NO_DOCUMENTS = "no_documents"
-UNREADABLE = "unreadable"
 
-_ROOTS = f"struct<meta: {ANY_OBJECT}, info: variant, innings: {ANY_ARRAY}>"
+_SHAPES = f"struct<meta: {ANY_OBJECT}, info: variant, innings: {ANY_ARRAY}>"
 
 
 def _with_records(files: DataFrame) -> DataFrame:
     """One row per file, with its documents' parsed roots and texts in ``records``. A bad file is a single record."""
-    parsed = parse_strictly(files, "body", _ROOTS)
+    parsed = parse_strictly(files if "fault" in files.columns else derive(files, fault="string(NULL)"), "body", _SHAPES)
     is_list = "array_size(elements) > 0"
     return parsed.select(
         *named(
             stg_file_name="file_name",
             stg_file_hashkey="content_hash",
             stg_modified_ts="modified_ts",
-            file_fault=f"CASE WHEN NOT is_json THEN '{MALFORMED}' WHEN NOT {is_list} THEN '{NO_DOCUMENTS}' END",
+            # The parser doesn't say why it refuses a text, so one that may be beyond its limits isn't called malformed.
+            file_fault=f"""CASE
+                WHEN fault IS NOT NULL THEN fault
+                WHEN NOT is_json THEN IF(octet_length(body) > {LONGEST_STRING}, '{TOO_LARGE}', '{MALFORMED}')
+                WHEN NOT {is_list} THEN '{NO_DOCUMENTS}'
+            END""",
             roots=f"IF({is_list}, elements, array(root))",
-            text=f"IF({is_list}, from_json(body, 'array<string>'), array(body))",
+            text=f"IF({is_list}, {elements_as_written('body', 'array_size(elements)')}, array(body))",
         )
     ).selectExpr("* EXCEPT (roots, text)", "arrays_zip(roots, text) AS records")
 
 
 def _split_records(files: DataFrame) -> DataFrame:
-    records = files.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
-    split = records.selectExpr("*", "json_tuple(record.text, 'meta', 'info', 'innings') AS (meta, info, innings)")
     judged = derive(
-        split,
+        files.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)"),
         stg_file_row_number="IF(file_fault IS NULL, position + 1L, 0L)",
-        # json_tuple unquotes a string, and info may be any value.
-        info=f"IF(try_cast(record.roots.info AS {ANY_OBJECT}) IS NULL, to_json(record.roots.info), info)",
         reason="""CASE
             WHEN file_fault IS NOT NULL THEN file_fault
             WHEN record.roots IS NULL THEN 'not_object'
@@ -52,8 +54,10 @@ def _split_records(files: DataFrame) -> DataFrame:
             WHEN record.roots.innings IS NULL THEN 'bad_innings'
         END""",
     )
-    rejected_text = named(rejected_text="IF(reason IS NULL, NULL, record.text)")
-    return judged.select("meta", "info", "innings", *LINEAGE_COLUMNS, "reason", *rejected_text)
+    roots = {root: f"IF(reason IS NULL, {member_as_written('record.text', 'members', root)}, NULL)" for root in ROOTS}
+    return derive(judged, members=f"IF(reason IS NULL, {members_as_written('record.text')}, NULL)").select(
+        *named(**roots), *LINEAGE_COLUMNS, "reason", *named(rejected_text="IF(reason IS NULL, NULL, record.text)")
+    )
 
 
 def split_documents(files: DataFrame) -> DataFrame:
@@ -90,21 +94,13 @@ def not_yet_loaded(files: DataFrame, raw: DataFrame, rejects: DataFrame) -> Data
 
 def top_up_raw(files: DataFrame, raw: Table, rejects: Table) -> DataFrame:
     """Append the files that ``raw`` doesn't hold yet, and return the new rows. Only names are joined, never bodies."""
+    finish_quarantine(raw, rejects, set(raw.loads()) - set(rejects.loads()))
     pending = not_yet_loaded(files.select("file_name", "modified_ts"), raw.read(), rejects.read())
     load = load_name()
     load_raw(restrict_to(spread(files), save(pending.select("file_name"))), raw, rejects, load)
     return raw.read([load])
 
 
-def quarantine_unreadable(listing: DataFrame, raw: Table, rejects: Table) -> None:
-    """Record the files that were listed before a load and left no trace in it, such as a cut-off gzip upload."""
-    seen = raw.read().select("stg_file_name").union(rejects.read().select("stg_file_name")).distinct()
-    listed = listing.select(*named(stg_file_name="file_name", stg_modified_ts="modified_ts"))
-    unread = save(listed.join(seen, "stg_file_name", "left_anti"))
-    if unread.count:
-        rejects.append(derive(unread.rows, stg_file_row_number="0", reason=f"'{UNREADABLE}'"))
-
-
 def describe_documents(raw: DataFrame) -> DataFrame:
     """Lineage and the size of each root for every raw row; ``info_members`` is null if info is no object."""
     return raw.select(

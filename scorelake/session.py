@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +12,7 @@ SETTINGS = {
     # A lookup too large to broadcast is shuffled, and then its hot keys must be split even at the cost of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Match files are a few kilobytes each; the default of 4 MB would give a task only 32 of them.
+    # Frequent refreshes leave small files; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": str(128 << 10),
     # A batch of whole documents must stay well under the 2 GB that one column vector can hold.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
@@ -31,16 +30,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` it runs wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("scorelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Apply a setting for the length of the block, unless the session already has a value of its own."""
-    is_unset = spark.conf.get(key, None) is None
-    if is_unset:
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(key)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A fully qualified path, with the few operations that publishing a table needs."""
 
@@ -42,7 +47,12 @@ class Folder:
     @property
     def glob(self) -> str:
         """The pattern that matches just this path. Spark's readers take patterns, and names may hold brackets."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self))
+        return _escaped(str(self))
+
+    def globs(self, names: Iterable[str]) -> list[str]:
+        """The pattern for each of some paths inside this folder."""
+        own = self.glob
+        return [f"{own}/{_escaped(name)}" for name in names]
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -75,6 +85,9 @@ class Folder:
         finally:
             stream.close()
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._file_system.setTimes(self._path, epoch_millis, -1)
+
     def move_to(self, target: Folder) -> None:
         """Rename in one step. An existing target is never replaced."""
         target.parent.create()

@@ -31,6 +31,7 @@ class Warehouse:
 
         self.raw = self._table("raw", schemas.RAW)
         self.raw_rejects = self._table("quarantine", schemas.RAW_REJECTS)
+        self.load_history = self._table("audit", schemas.LOAD_HISTORY)
 
         self.clean_matches = self._table("clean", schemas.CLEAN_MATCHES)
         self.clean_players = self._table("clean", schemas.CLEAN_PLAYERS)
@@ -68,7 +69,7 @@ class Warehouse:
     def tables(self) -> dict[str, Table]:
         """The tables that a build writes, by name."""
         quarantines = [self.raw_rejects, *map(self.quarantine, self.clean_tables)]
-        audits = [self.match_number_problems, self.star_findings]
+        audits = [self.load_history, self.match_number_problems, self.star_findings]
         tables = [self.raw, *self.clean_tables, *self.star_tables, *quarantines, *audits]
         return {table.layout.name: table for table in tables}
 

@@ -26,7 +26,11 @@ def consume(table: Table, consumer: str, handle: BatchHandler) -> None:
     Consumers don't wait for each other, and one that lags catches up when it next runs. Replacing the table starts all
     its feeds afresh.
     """
-    catch_up(table.appended_rows(), handle, table.progress(f"consumers/{consumer}"))
+    # Starting a stream lists all of the table's files, which isn't worth it if no load has been added.
+    caught_up = table.progress(f"caught-up/{consumer}/{len(table.loads())}")
+    if not caught_up.exists():
+        catch_up(table.appended_rows(), handle, table.progress(f"consumers/{consumer}"))
+        caught_up.create()
 
 
 def appending_to(warehouse: Warehouse, clean_table: Table) -> BatchHandler:

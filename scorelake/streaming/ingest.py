@@ -1,43 +1,55 @@
-"""Loading landed files into the raw table as they arrive, each file once."""
+"""Loading landed files into the raw table as they arrive, each file once.
+
+A run lists the landing area and appends the names that nobody has claimed yet to a table. That table's change feed is
+the stream of files: each micro-batch opens just the files that it names, and is replayed alike after a failure.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from threading import Event
+from time import monotonic
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from scorelake.operators.parallel import spread
-from scorelake.plans.raw import load_raw, not_yet_loaded, quarantine_unreadable
-from scorelake.session import default_setting
+from scorelake.plans.history import claimed_files, claims_on, load_claimed
 from scorelake.sources.landing import Landing
+from scorelake.sources.scratch import save
 from scorelake.sources.tables import BASE, load_name
 from scorelake.sources.warehouse import Warehouse
-from scorelake.streaming.runner import REFRESH_SECONDS, start_stream
-
-# Spark looks up the files of a batch again before reading them, by default in one task per file.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from scorelake.streaming.feeds import consume
+from scorelake.streaming.runner import REFRESH_SECONDS
 
 
-def watch_landing(landing: Landing, warehouse: Warehouse, every: int | None = REFRESH_SECONDS) -> StreamingQuery:
-    """Append new files to the raw table and its quarantine every five minutes, or until caught up if ``every`` is None.
+def ingest_landed(landing: Landing, warehouse: Warehouse) -> None:
+    """Append the files that no earlier build or run has taken, however old, to raw, its quarantine and the history.
 
-    Files that a bulk load has already taken are skipped. A file with an old modified time is loaded like any other.
-    One that can't be decompressed is passed over; only ``ingest_landed`` also records those.
+    A file is taken once, even without success; rewriting it under the same name has no effect.
     """
-    raw, rejects = warehouse.raw, warehouse.raw_rejects
-
-    def append(batch: DataFrame, label: str) -> None:
-        files = spread(batch)
-        if raw.has_load(BASE):
-            files = not_yet_loaded(files, raw.read([BASE]), rejects.read([BASE]))
-        load_raw(files, raw, rejects, load_name(label))
-
-    return start_stream(landing.arrivals(), append, raw.progress("landing"), every)
-
-
-def ingest_landed(landing: Landing, warehouse: Warehouse) -> None:
-    """Load the files that have landed since the last call, and quarantine those that couldn't even be opened."""
-    listing, earlier_loads = landing.listing(), warehouse.raw.loads()
-    with default_setting(landing.spark, _LISTING_TASKS, 4 * landing.spark.sparkContext.defaultParallelism):
-        watch_landing(landing, warehouse, every=None).awaitTermination()
-    if warehouse.raw.loads() != earlier_loads:
-        quarantine_unreadable(listing, warehouse.raw, warehouse.raw_rejects)
+    claimed = claimed_files(warehouse)
+    if warehouse.raw.has_load(BASE) and not claimed.has_load(BASE):
+        raise RuntimeError(f"the last bulk load of {warehouse.root} did not finish; run it again")
+    unclaimed = save(claims_on(landing).join(claimed.read(), "file_name", "left_anti"))
+    if unclaimed.count:
+        claimed.append(unclaimed.rows)
+    consume(claimed, "raw", lambda claims, label: load_claimed(claims, landing, warehouse, load_name(label)))
+
+
+def watch_landing(
+    landing: Landing, warehouse: Warehouse, every: float = REFRESH_SECONDS, stop: Event | None = None
+) -> None:
+    """Ingest every five minutes, until interrupted or until ``stop`` is set."""
+    stop = stop or Event()
+    while not stop.is_set():
+        next_start = monotonic() + every
+        ingest_landed(landing, warehouse)
+        stop.wait(max(next_start - monotonic(), 0))
+
+
+def backfill_raw(landing_path: str, warehouse: Warehouse, prefixes: Sequence[str]) -> DataFrame:
+    """Ingest one prefix after another, the most wanted first. Returns the history, with each prefix as a ``run_no``."""
+    for prefix in prefixes:
+        ingest_landed(Landing(warehouse.spark, landing_path, prefix), warehouse)
+    run_no = F.array_position(F.lit(list(prefixes)), F.col("prefix")).cast("int").alias("run_no")
+    return warehouse.load_history.read().select("file_name", run_no, "status", "raw_rows", "rejects", "first_reason")

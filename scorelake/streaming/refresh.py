@@ -58,8 +58,8 @@ def _steps(landing: Landing, warehouse: Warehouse) -> dict[str, Callable[[], Non
     }
 
 
-def refresh(spark: SparkSession, landing_path: str, root: str, through: str = STEPS[-1]) -> AddedLoads:
-    """Refresh the warehouse under ``root`` once, stopping after the step ``through``.
+def refresh(spark: SparkSession, landing_path: str, root: str, prefix: str = "", through: str = STEPS[-1]) -> AddedLoads:
+    """Refresh the warehouse under ``root`` once from the files that start with ``prefix``, up to the step ``through``.
 
     The warehouse may be empty, built, or refreshed before. Stored rows and keys never change, so a later copy of a
     match, or a later namesake, doesn't alter the facts that are already loaded.
@@ -67,7 +67,7 @@ def refresh(spark: SparkSession, landing_path: str, root: str, through: str = ST
     warehouse = Warehouse(spark, root)
     if is_half_built(warehouse):
         raise RuntimeError(f"the last build of {root} did not finish; build it again before refreshing")
-    wanted, steps = STEPS[: STEPS.index(through) + 1], _steps(Landing(spark, landing_path), warehouse)
+    wanted, steps = STEPS[: STEPS.index(through) + 1], _steps(Landing(spark, landing_path, prefix), warehouse)
     before = {table: set(table.loads()) for table in refreshed_tables(warehouse)}
     for stage in STAGES:
         if due := [steps[step] for step in stage if step in wanted]:
@@ -75,11 +75,13 @@ def refresh(spark: SparkSession, landing_path: str, root: str, through: str = ST
     return {table.layout.name: sorted(set(table.loads()) - loads) for table, loads in before.items()}
 
 
-def keep_refreshing(spark: SparkSession, landing_path: str, root: str, every: int = REFRESH_SECONDS) -> None:
+def keep_refreshing(
+    spark: SparkSession, landing_path: str, root: str, prefix: str = "", every: int = REFRESH_SECONDS
+) -> None:
     """Start a refresh every five minutes until interrupted. One that takes longer is followed at once by the next."""
     while True:
         next_start = monotonic() + every
-        added = refresh(spark, landing_path, root)
+        added = refresh(spark, landing_path, root, prefix)
         log.info("refreshed: %s", ", ".join(name for name, loads in added.items() if loads) or "nothing new")
         sleep(max(next_start - monotonic(), 0))
 

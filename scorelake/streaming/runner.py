@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 REFRESH_SECONDS = 5 * 60
 
@@ -17,21 +16,13 @@ REFRESH_SECONDS = 5 * 60
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def start_stream(
-    stream: DataFrame, handle: BatchHandler, progress: object, every: int | None = None, output_mode: str = "append"
-) -> StreamingQuery:
-    """Start from the position stored in the folder ``progress``. Runs ``every`` so many seconds, or until caught up."""
+def catch_up(stream: DataFrame, handle: BatchHandler, progress: object, output_mode: str = "append") -> None:
+    """Handle what has arrived since the position stored in the folder ``progress``, if anything has, then return."""
     context = stream.sparkSession.sparkContext
 
     def labelled(batch: DataFrame, number: int) -> None:
         # The query's id is stored with its position, so labels survive a restart and differ between streams.
         handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{number:08d}")
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    writer = stream.writeStream.foreachBatch(labelled).outputMode(output_mode).trigger(**trigger)
-    return writer.option("checkpointLocation", str(progress)).start()
-
-
-def catch_up(stream: DataFrame, handle: BatchHandler, progress: object, output_mode: str = "append") -> None:
-    """Handle what has arrived since the stored position, then return. If nothing has, ``handle`` isn't called."""
-    start_stream(stream, handle, progress, output_mode=output_mode).awaitTermination()
+    writer = stream.writeStream.foreachBatch(labelled).outputMode(output_mode).trigger(availableNow=True)
+    writer.option("checkpointLocation", str(progress)).start().awaitTermination()

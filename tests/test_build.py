@@ -178,6 +178,8 @@ def test_the_command_line_reads_a_built_warehouse(spark, built, tmp_path, capsys
     assert values(spark.read.parquet(str(tmp_path / "totals")), "batter_runs") == [3, 12]
     main(["sql", built.root, "SELECT max(team_name) FROM match_fact JOIN team_dim ON winner_team_id = team_id"])
     assert "North Isle" in capsys.readouterr().out
+    main(["sql", built.root, "SELECT max(as_text(info:officials.tv_umpires[0])) FROM raw_documents"])
+    assert "Tv|" in capsys.readouterr().out
     main(["audit", built.root, "--show", "1"])
     assert "delivery_fact" in capsys.readouterr().out
     with pytest.raises(FileNotFoundError):

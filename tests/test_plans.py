@@ -8,16 +8,21 @@ import pytest
 
 from scorelake.analytics import queries as reports
 from scorelake.analytics.innings import innings_summary
+from scorelake.operators.pruning import MOST_LISTED_KEYS, covering_filter
 from scorelake.plans import documents
 from scorelake.plans.build import build_star
 from scorelake.plans.copies import latest_copy_rows
-from scorelake.plans.facts import delivery_fact_rows
+from scorelake.plans.corrected import CorrectedStar
+from scorelake.plans.facts import delivery_fact_rows, readable_delivery_facts
 from scorelake.plans.queries import raw_preview
 from scorelake.plans.raw import split_documents
+from scorelake.quality import queries as audits
 from scorelake.schemas import CLEAN_DELIVERIES
 from scorelake.sources.datasets import read_clean_layer, read_table
 from scorelake.sources.scratch import BROADCAST_LIMIT_SETTING, save
+from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse
+from scorelake.streaming.star import LOADED_MATCHES
 from tests.support.rows import frame, line, values
 from tests.support.settings import AS_IF_HUGE
 
@@ -38,6 +43,7 @@ def _shuffles(rows) -> int:
 def test_files_are_parsed_once_and_split_without_a_shuffle(spark, data):
     rows = split_documents(read_table(spark, data, "landing_files"))
     assert (_shuffles(rows), _plan(rows).count("parseJson(")) == (0, 1)
+    assert "json_tuple" not in _plan(rows)
 
 
 @pytest.mark.parametrize(
@@ -62,6 +68,38 @@ def test_innings_reports_shuffle_the_deliveries_once(spark, data, report):
     assert _shuffles(report(spark, data)) == 1
 
 
+def _ball_shuffles(rows) -> int:
+    """The shuffles whose rows are single balls or lines."""
+    return len(re.findall(r"^\(\d+\) Exchange\nInput .*\b(ball_no|over_no)#", _plan(rows), re.MULTILINE))
+
+
+@pytest.mark.parametrize(
+    "report", [reports.partnerships, reports.batting_card, audits.delivery_arithmetic_audit, audits.roster_gap_audit]
+)
+def test_ball_reports_scan_and_shuffle_the_deliveries_once_at_any_size(spark, data, at_any_size, report):
+    rows = report(spark, data)
+    assert (_ball_shuffles(rows), _plan(rows).count("delivery_rows.parquet")) == (1, 1)
+
+
+def test_the_latest_copies_are_the_same_rows_at_any_size(spark, awkward_data, configure):
+    deliveries = read_table(spark, str(awkward_data), "delivery_rows")
+    small = latest_copy_rows(deliveries)
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    large = latest_copy_rows(deliveries)
+    assert (large.schema, values(large)) == (small.schema, values(small))
+
+
+def test_without_broadcasts_a_delivery_fact_is_shuffled_once_for_its_keys_and_once_for_its_names(spark, data, configure):
+    clean, warehouse = read_clean_layer(spark, data), Warehouse.scratch(spark)
+    build_star(clean, warehouse)
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert _ball_shuffles(delivery_fact_rows(clean.deliveries, warehouse)) == 1
+    assert _ball_shuffles(readable_delivery_facts(warehouse.delivery_fact.read(), warehouse)) == 1
+    assert _ball_shuffles(CorrectedStar(warehouse).delivery_rows(clean)) == 1
+    assert _ball_shuffles(CorrectedStar(warehouse).load_delivery_fact(clean)) == 1
+
+
 def test_a_top_ten_is_cut_down_in_each_task_before_the_shuffle(spark, data):
     assert re.search(r"rank\(.*\), 10, Partial", _plan(reports.season_run_leaders(spark, data)))
 
@@ -96,6 +134,19 @@ def test_a_few_keys_reach_the_scan_of_a_large_table(spark, configure):
     assert values(found, "match_type_number") == [3, 4]
 
 
+def test_very_many_keys_reach_the_scan_as_ranges_that_skip_the_history_between_them(spark, tmp_path, configure):
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    table = Table(spark, tmp_path, LOADED_MATCHES)
+    table.replace(spark.range(0, 200_000, 1, 1).selectExpr("id * 7919 % 200000 AS match_type_number"))
+    assert [row[0] for row in table.read().take(3)] == [0, 1, 2]
+
+    keys = save(spark.range(170_000, 195_000).union(spark.range(5, 7)).toDF("match_type_number"))
+    assert table.read().where(covering_filter(keys, "match_type_number")).count() == keys.count > MOST_LISTED_KEYS
+    found = table.rows_with(keys, "match_type_number")
+    assert "GreaterThanOrEqual(match_type_number,170000)" in _plan(found)
+    assert found.count() == keys.count
+
+
 def test_floods_of_copies_and_of_reloads_never_reach_one_task(spark, at_any_size):
     over = frame(spark, CLEAN_DELIVERIES, [line(ball, runs=1) for ball in range(1, 7)])
     reloads = over.selectExpr("*", "explode(sequence(1, 20000)) AS again").drop("again")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from scorelake.cli import main
 from scorelake.plans.build import build_warehouse
 from scorelake.plans.facts import readable_delivery_facts, readable_match_facts
 from scorelake.plans.reconciliation import rows_per_match
@@ -94,6 +95,35 @@ def test_old_deliveries_are_loaded_once_their_players_are_known_without_being_re
     assert warehouse.delivery_fact.read().count() == 10
 
 
+def test_a_refresh_reads_no_old_load_but_still_serves_the_rows_that_wait(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
+    ahead_of_its_team = island_final(3, outcome={"winner": "Eastholm"})
+    ahead_of_its_team["info"]["players"]["Eastholm"] = ["Hal"]
+    land(landing, "first.json", [island_final(1), ahead_of_its_team])
+    refresh(spark, str(landing), warehouse.root)
+
+    # Corrupted on purpose for the test: reading these files again would fail.
+    for table in (warehouse.raw, *warehouse.clean_tables, *warehouse.facts):
+        for stored in Path(table.current_version().location).glob("added-*/**/*.parquet"):
+            stored.write_bytes(b"not Parquet")
+    land(landing, "second.json", [island_final(1), _newcomers()])
+    added = refresh(spark, str(landing), warehouse.root)
+
+    assert values(warehouse.match_fact.read(added["match_fact"]), "match_id") == [2, 3]
+    assert set(values(warehouse.delivery_fact.read(added["delivery_fact"]), "match_id")) == {2}
+    assert values(warehouse.player_dim.read(added["player_dim"]), "player_name") == ["Gu", "Hal"]
+
+
+def test_a_build_from_one_prefix_is_completed_by_a_refresh_also_after_compaction(tmp_path, spark, waves, built_at_once):
+    landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
+    for name, content in waves.items():
+        land(landing, name, content)
+    assert values(build_warehouse(spark, str(landing), root, "fir").load_history.read(), "file_name") == ["first.json"]
+    main(["compact", root])
+    refresh(spark, str(landing), root)
+    assert _contents(Warehouse(spark, root)) == built_at_once
+
+
 def test_a_crash_before_any_table_is_published_loses_and_doubles_nothing(spark, tmp_path, waves, built_at_once):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
     for name, content in waves.items():

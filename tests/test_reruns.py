@@ -13,6 +13,7 @@ from scorelake.plans.revisions import CurrentDocuments
 from scorelake.plans.venue_sheets import SHEET_REJECTS, merge_venue_sheets
 from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse
+from tests.support.crashes import crashing_once_per_table
 from tests.support.documents import island_final, raw_row
 from tests.support.rows import frame, header, line, lineage, listing, values
 
@@ -70,6 +71,16 @@ def test_topping_up_takes_a_file_once_and_a_rejected_one_again_when_it_is_fixed(
     assert values(warehouse.raw_rejects.read(), "stg_file_name") == ["b"]
 
 
+def test_a_top_up_that_stops_between_its_two_tables_loses_no_reject(spark):
+    warehouse = Warehouse.scratch(spark)
+    landed = {"file_name": "a", "modified_ts": datetime.datetime(2024, 1, 1), "body": json.dumps([island_final(), 7])}
+    files = frame(spark, schemas.LANDED_FILES, [landed])
+    with crashing_once_per_table() as crash:
+        crash.run_until_it_passes(lambda: top_up_raw(files, warehouse.raw, warehouse.raw_rejects))
+    assert crash.tables == {"raw", "raw_rejects"}
+    assert (warehouse.raw.read().count(), values(warehouse.raw_rejects.read(), "reason")) == (1, ["not_object"])
+
+
 def test_the_highest_revision_survives_and_merging_again_changes_nothing(spark, tmp_path):
     def copies(*described):
         rows = [
