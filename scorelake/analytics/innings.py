@@ -74,8 +74,8 @@ def batting_innings(lines: DataFrame, *split_by: str) -> DataFrame:
     """
     pairs = balls_of(lines).groupBy(*INNINGS, *split_by, "batter", "non_striker")
     totals = pairs.agg(*named(first_ball="min(ball_no)", outs="flatten(collect_list(dismissals))", **BATTING_FIGURES))
-    named_in = totals.selectExpr("*", "posexplode(array(batter, non_striker) || outs.player_out) AS (role, player_name)")
-    per_player = named_in.groupBy(*INNINGS, *split_by, "player_name").agg(
+    roles = "posexplode(array(batter, non_striker) || outs.player_out) AS (role, player_name)"
+    per_player = totals.selectExpr("*", roles).groupBy(*INNINGS, *split_by, "player_name").agg(
         *named(
             arrival="min(IF(role < 2, 2L * first_ball + role, NULL))",
             **{name: f"sum(IF(role = 0, {name}, 0))" for name in BATTING_FIGURES},
@@ -83,7 +83,8 @@ def batting_innings(lines: DataFrame, *split_by: str) -> DataFrame:
         )
     )
     if split_by:
-        per_player = derive(per_player, dismissal="max(dismissal) OVER (PARTITION BY match_id, innings_no, player_name)")
+        in_any_split = "max(dismissal) OVER (PARTITION BY match_id, innings_no, player_name)"
+        per_player = derive(per_player, dismissal=in_any_split)
     return per_player.dropna(subset="arrival")
 
 

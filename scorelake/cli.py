@@ -106,7 +106,8 @@ def _list(spark: SparkSession, landing: str, prefix: str = "", pattern: str = ".
 
 def _usage(spark: SparkSession, landing: str, prefix: str = "", pattern: str = ".*") -> DataFrame:
     """Total the files and bytes under each landing folder, without opening any."""
-    return inspection.folder_totals(Landing(spark, landing, prefix).listing(), pattern).where("is_folder").orderBy("path")
+    totals = inspection.folder_totals(Landing(spark, landing, prefix).listing(), pattern)
+    return totals.where("is_folder").orderBy("path")
 
 
 def _scan(spark: SparkSession, landing: str, prefix: str = "") -> DataFrame:

@@ -29,6 +29,6 @@ def members_as_written(json_object: str) -> str:
 
 def member_as_written(json_object: str, members: str, name: str) -> str:
     """The text of one member's value, given the object and its ``members_as_written``."""
-    is_named = f"CAST(try_parse_json({members}[at - 1]) AS string) = '{name}'"
+    is_named = f"get_json_object({members}[at - 1], '$') = '{name}'"
     found = f"get(filter({members}, (text, at) -> IF(at % 2 = 1, {is_named}, false)), 0)"
     return f"coalesce({found}, get_json_object({json_object}, '$.{name}'))"

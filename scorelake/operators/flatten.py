@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from scorelake.functions.expressions import named
 
 # A name that could be taken for several steps, or for none, is quoted: info["a.b"] is not info.a.b.
-_MEMBER_STEP = r"""IF(child_key RLIKE r'\A[^.\[\]"]+\z', '.' || child_key, '["' || replace(child_key, '"', '""') || '"]')"""
+_MEMBER_STEP = r"""IF(child_key RLIKE r'\A[^.\[\]"]+\z',
+    '.' || child_key, '["' || replace(child_key, '"', '""') || '"]')"""
 
 
 def flatten(rows: DataFrame, levels: int = 1, outer: bool = False) -> DataFrame:

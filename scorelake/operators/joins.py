@@ -7,7 +7,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.sources.scratch import Saved, save
+from scorelake.operators.ordered import most_rows_per_task
+from scorelake.sources.scratch import Saved, is_small, save
+
+# Bounds the broadcast list of hot keys. Any key beyond these holds less than this fraction of the rows.
+_MOST_SALTED_KEYS = 100_000
 
 
 def look_up(
@@ -22,6 +26,31 @@ def look_up(
     return rows.join(role, list(on), how)
 
 
+def join_evenly(
+    rows: DataFrame, lookup: Saved, key: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join in which no key sends all its rows to one task.
+
+    A lookup that fits is broadcast. Otherwise a hot key's rows are salted by the partition that they come from, and its
+    rows of the lookup repeated for each salt. ``sizes`` spares a pass over ``rows`` if each key's ``count`` is known.
+    """
+    spark, key = rows.sparkSession, list(key)
+    if is_small(spark, lookup.size_bytes):
+        return rows.join(lookup.lookup(), key, how)
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    needs = sizes.selectExpr(*key, f"ceil(count / {most_rows_per_task(spark)}) AS _salts").where("_salts > 1")
+    hot = save(needs.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS))
+    if not hot.count:
+        return rows.join(lookup.rows, key, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot.rows), key, "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    repeated = salted(lookup.rows, "explode(sequence(0, _salts - 1))")
+    return salted(rows, "spark_partition_id() % _salts").join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def look_up_together(
     rows: DataFrame, columns: Sequence[str], look_ups: Callable[[DataFrame], DataFrame], are_broadcast: bool
 ) -> DataFrame:
@@ -34,7 +63,7 @@ def look_up_together(
         return look_ups(rows)
     combination = F.struct(*columns).alias("_combination")
     found = look_ups(rows.select(*columns).distinct()).select(combination, "*").drop(*columns)
-    return rows.select(combination, "*").join(save(found, as_table=True).lookup(), "_combination").drop("_combination")
+    return join_evenly(rows.select(combination, "*"), save(found, as_table=True), ["_combination"]).drop("_combination")
 
 
 def restrict_to(rows: DataFrame, keys: Saved) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import derive, named, struct_of
@@ -108,9 +108,14 @@ class OrderedGroups:
         return replace(self, blocked=derive(joined, **results).drop(*carry.columns))
 
 
+def most_rows_per_task(spark: SparkSession) -> int:
+    """The largest group that one task handles alone."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Compute ``rows`` and prepare them for ordered work. With no ``group`` columns they are all one group."""
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    block_rows = most_rows_per_task(rows.sparkSession)
     saved = save(rows.withColumn("_block", F.lit(0)))
     largest = saved.count
     if group and largest > block_rows:

@@ -47,7 +47,8 @@ def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
 
 def _compact_and_describe(name: str, table: Table, file_bytes: int) -> DataFrame:
     load = r"regexp_extract(input_file_name(), r'.*/v\d+/([^/]+)/')"
-    before = table.read().select(_MATCH, *named(load=load)).distinct().groupBy(_MATCH).agg(*named(loads_before="count(*)"))
+    loads = table.read().select(_MATCH, *named(load=load)).distinct()
+    before = loads.groupBy(_MATCH).agg(*named(loads_before="count(*)"))
     compact(table, file_bytes)
     copies = table.read().withColumn("file", F.input_file_name()).groupBy(_MATCH, "file", *COPY_ORDER).count()
     after = save(copies.groupBy(_MATCH, "file").agg(*named(row_count="sum(count)", copies="count(*)"))).rows

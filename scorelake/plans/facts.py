@@ -176,8 +176,8 @@ def readable_delivery_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame
     def with_names(rows: DataFrame) -> DataFrame:
         rows = look_up(rows, teams, on={"team_id": "team_id"}, take={"team_name": "team_name"})
         for role in PLAYER_ROLES:
-            its_team = f"{role}_team_id"
-            rows = look_up(rows, players, on={f"{role}_id": "player_id"}, take={role: "player_name", its_team: "team_id"})
+            key, its_team = f"{role}_id", f"{role}_team_id"
+            rows = look_up(rows, players, on={key: "player_id"}, take={role: "player_name", its_team: "team_id"})
             rows = look_up(rows, teams, on={its_team: "team_id"}, take={f"{role}_team": "team_name"})
         return rows
 

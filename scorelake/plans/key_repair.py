@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import derive, named
-from scorelake.operators.joins import restrict_to
+from scorelake.operators.joins import join_evenly, restrict_to
 from scorelake.operators.ordered import in_order
 from scorelake.operators.parallel import side_by_side
 from scorelake.operators.stacking import counts_per_key, stack
@@ -57,11 +57,12 @@ def _numbered(fixtures: DataFrame, first_free_id: int) -> DataFrame:
     """A number's first fixture keeps the number."""
     ranked = in_order(fixtures, [_MATCH], ["first"]).with_position("fixture_no").rows
     placed = in_order(derive(ranked, is_first="fixture_no = 1"), ["is_first"], [_MATCH, "fixture_no"])
-    return save(derive(placed.with_position("place").rows, match_id=f"IF(is_first, {_MATCH}, {first_free_id} + place)")).rows
+    numbered = placed.with_position("new_id", after=first_free_id).rows
+    return save(derive(numbered, match_id=f"IF(is_first, {_MATCH}, new_id)")).rows
 
 
 def _rewrite(rows: DataFrame, kept: Saved, headerless: Saved, table: Table, quarantine: Table) -> None:
-    table.replace(rows.join(kept.lookup(), _COPY).withColumn(_MATCH, F.col("match_id")).distinct())
+    table.replace(join_evenly(rows, kept, _COPY).withColumn(_MATCH, F.col("match_id")).distinct())
     quarantine.replace(derive(restrict_to(rows, headerless), reason="'no_header'"))
 
 
@@ -81,7 +82,7 @@ def repair_match_keys(clean: CleanLayer, repaired: Warehouse) -> DataFrame:
     figures = named(first="min(sent)", kept="max(sent)", revisions="count(*) - 1", resends="sum(copies - 1)")
     fixtures = _numbered(versions.rows.groupBy(*_FIXTURE).agg(*figures), _first_free_id(copies))
 
-    mapped = headed.join(versions.lookup(), [*_FIXTURE, "content"]).join(fixtures, _FIXTURE)
+    mapped = join_evenly(headed, save(versions.rows.join(fixtures, _FIXTURE)), [*_FIXTURE, "content"])
     kind = "CASE copy WHEN first THEN 'original' WHEN sent THEN 'revision' ELSE 'resend' END"
     kept, headerless = save(fixtures.select(_MATCH, "kept.*", "match_id")), save(copies.where("fixture IS NULL")[_COPY])
     side_by_side(

@@ -10,16 +10,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.expressions import derive, named
 from scorelake.operators.joins import restrict_to
-from scorelake.operators.parallel import side_by_side
 from scorelake.operators.stacking import stack
 from scorelake.plans.backfill import as_seen_over_time
+from scorelake.plans.copies import by_match_id
 from scorelake.plans.corrected import CorrectedStar
 from scorelake.schemas import COPY_ORDER, CORRECTED_DELIVERY_FACT, CORRECTED_MATCH_FACT, Layout, optional, required
 from scorelake.sources.keyed_tables import KeyedTable
@@ -40,7 +39,7 @@ EDITIONS = Layout(
 def _latest_copies(clean: CleanLayer) -> DataFrame:
     tables = {"header_copy": clean.matches, "delivery_copy": clean.deliveries}
     copies = [
-        rows.select(*named(match_id="match_type_number"), *COPY_ORDER).distinct().withColumn(name, F.struct(*COPY_ORDER))
+        by_match_id(rows).select("match_id", *COPY_ORDER).distinct().withColumn(name, F.struct(*COPY_ORDER))
         for name, rows in tables.items()
     ]
     return stack(copies).groupBy("match_id").agg(*named(**{name: f"max({name})" for name in tables}))
@@ -73,8 +72,8 @@ class RestatedStar:
             changed = CleanLayer(headers, clean.players, deliveries)
             new_rows = self._corrected.match_rows(headers, deliveries)[0], self._corrected.delivery_rows(changed)
             edition = F.lit(uuid.uuid4().hex)
-            appends = [partial(fact.append, rows.withColumn("edition", edition)) for fact, rows in zip(self._facts, new_rows)]
-            side_by_side(self._spark, *appends)
+            for fact, rows in zip(self._facts, new_rows):
+                fact.append(rows.withColumn("edition", edition))
             self._editions.upsert(due.rows.withColumn("edition", edition))
         return due.rows.select("match_id")
 
@@ -86,7 +85,8 @@ def restate_after(star: RestatedStar, clean: CleanLayer, cutoff: str) -> DataFra
     before = star.read()[1].groupBy("match_id").agg(*named(balls_before="count(*)", runs_before="sum(runs + extras)"))
     second = derive(star.refresh(clean), in_second="true")
     matches, balls = star.read()
-    after = balls.groupBy("match_id").agg(*named(balls="count(*)", total_runs="sum(runs + extras)", wickets="sum(wickets)"))
+    totals = named(balls="count(*)", total_runs="sum(runs + extras)", wickets="sum(wickets)")
+    after = balls.groupBy("match_id").agg(*totals)
     scores = matches.select("match_id", *named(score_a="total_score_by_team_a", score_b="total_score_by_team_b"))
     return (
         stack([first, second, before, after, scores])

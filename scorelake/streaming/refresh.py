@@ -58,7 +58,9 @@ def _steps(landing: Landing, warehouse: Warehouse) -> dict[str, Callable[[], Non
     }
 
 
-def refresh(spark: SparkSession, landing_path: str, root: str, prefix: str = "", through: str = STEPS[-1]) -> AddedLoads:
+def refresh(
+    spark: SparkSession, landing_path: str, root: str, prefix: str = "", through: str = STEPS[-1]
+) -> AddedLoads:
     """Refresh the warehouse under ``root`` once from the files that start with ``prefix``, up to the step ``through``.
 
     The warehouse may be empty, built, or refreshed before. Stored rows and keys never change, so a later copy of a

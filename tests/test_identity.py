@@ -68,7 +68,7 @@ def test_players_are_joined_across_spellings_and_transfers_but_not_with_namesake
 
 def _precision_and_recall(truth: dict, found: dict) -> tuple[float, float]:
     """Over all pairs of entries that are, or are found to be, the same."""
-    same, joined = ({pair for pair in combinations(sorted(truth), 2) if ids[pair[0]] == ids[pair[1]]} for ids in (truth, found))
+    same, joined = ({(a, b) for a, b in combinations(truth, 2) if ids[a] == ids[b]} for ids in (truth, found))
     return len(same & joined) / len(joined), len(same & joined) / len(same)
 
 
@@ -80,13 +80,15 @@ def _resolved(spark, headers, roster):
 
 def test_a_namesake_who_changes_teams_stays_one_person(spark):
     headers = [header(1), header(2, season="2023", second_team="West")]
-    found = _resolved(spark, headers, [listing("Ana", *stay) for stay in [("North", 1), ("North", 2), ("South", 1), ("West", 2)]])
+    stays = [("North", 1), ("North", 2), ("South", 1), ("West", 2)]
+    found = _resolved(spark, headers, [listing("Ana", *stay) for stay in stays])
     assert found["Ana", "South"] == found["Ana", "West"] != found["Ana", "North"]
 
 
 def test_players_of_a_generated_league_are_resolved_with_nine_tenths_precision_and_recall(spark):
     """Six seasons of 40 teams. A third of the 450 players share a name; each season a fifth move and a tenth rest."""
-    chance, teams, headers, roster, truth = random.Random(3), [f"Club {chr(0x4E00 + at)}" for at in range(40)], [], [], {}
+    chance, teams = random.Random(3), [f"Club {number}" for number in range(40)]
+    headers, roster, truth = [], [], {}
     for season, pair in product(range(6), range(20)):
         sides = {"first_team": teams[2 * pair], "second_team": teams[2 * pair + 1]}
         headers.append(header(20 * season + pair, season=str(2020 + season), **sides))
@@ -153,9 +155,11 @@ def _grounds(spark, hosted, described):
     """The ground of each name and city, given those of some headers, and of sheets with a latitude."""
     headers = [header(number, venue=venue, city=city) for number, (venue, city) in enumerate(hosted)]
     sent = {"sent_ts": datetime.datetime(2024, 1, 1), "longitude": "1"}
-    sheets = [sent | dict(zip(("sheet_id", "venue_name", "city", "latitude"), (at, *row))) for at, row in enumerate(described)]
+    columns = ("sheet_id", "venue_name", "city", "latitude")
+    sheets = [sent | dict(zip(columns, (at, *row))) for at, row in enumerate(described)]
     tables = zip((schemas.CLEAN_MATCHES, schemas.VENUE_SHEETS, schemas.VENUE_DIM), (headers, sheets, []))
-    return {(row.venue_name, row.city): row.venue_id for row in resolve_venues(*(frame(spark, *each) for each in tables)).collect()}
+    found = resolve_venues(*(frame(spark, *table) for table in tables)).collect()
+    return {(row.venue_name, row.city): row.venue_id for row in found}
 
 
 def test_placeholder_coordinates_join_no_cities_and_a_ground_number_is_no_city(spark):
@@ -170,8 +174,9 @@ def test_generated_grounds_are_resolved_with_nine_tenths_precision_and_recall(sp
     chance, truth, described = random.Random(4), {}, []
     for ground in range(200):
         name, city = f"Café Oval {ground % 190}", f"Town {ground // 3}"
-        others = [(name.upper(), city), (f"{name}, {city}", city), (f"{name}, {city}", "NA"), (name, "NA"), (f"Arena {ground}", city)]
-        entries, latitude = [(name, city), *chance.sample(others, 3)], str(ground / 4 + 2) if chance.random() < 0.9 else "1"
+        others = [(name.upper(), city), (f"{name}, {city}", city), (f"{name}, {city}", "NA"), (name, "NA")]
+        entries = [(name, city), *chance.sample([*others, (f"Arena {ground}", city)], 3)]
+        latitude = str(ground / 4 + 2) if chance.random() < 0.9 else "1"
         truth |= dict.fromkeys(entries, ground)
         described += [(*entry, latitude) for entry in entries if chance.random() < 0.8]
     assert min(_precision_and_recall(truth, _grounds(spark, truth, described))) >= 0.9

@@ -36,7 +36,8 @@ def test_compaction_gives_sorted_files_of_whole_matches_and_changes_no_row(spark
     assert len(table.loads()) == 2
     report = values(compaction.compact_tables({"lines": table}, target))
 
-    files = sorted(pq.read_table(path)[0].to_pylist() for path in Path(table.current_version().location).rglob("*.parquet"))
+    paths = Path(table.current_version().location).rglob("*.parquet")
+    files = sorted(pq.read_table(path)[0].to_pylist() for path in paths)
     assert len(files) > 2 and sum(files, []) == sorted(row[0] for row in before)
     file_of = {number: at for at, numbers in enumerate(files, 1) for number in numbers}
     assert report == [("lines", n, 2 - n % 2, 4 - n % 2 * 2, 2 - n % 2, file_of[n]) for n in range(1, 61)]
@@ -73,7 +74,8 @@ def test_key_repair_keeps_the_last_real_change_of_each_fixture(spark):
 def test_a_restatement_replaces_a_match_in_both_facts_at_once_and_leaves_the_others(spark):
     def stored():
         matches, balls = star.read()
-        return values(matches, "match_id", "team_a_id", "total_score_by_team_a"), values(balls, "match_id", "batter_id", "runs")
+        scores = values(matches, "match_id", "team_a_id", "total_score_by_team_a")
+        return scores, values(balls, "match_id", "batter_id", "runs")
 
     star, headers, roster = RestatedStar(Warehouse.scratch(spark)), [header(1), header(2)], [listing("Ana", number=2)]
     lines = [line(1, 4), line(2, 1), line(1, 2, number=2)]
@@ -95,9 +97,7 @@ def test_paths_reach_any_member_and_give_null_for_any_other_shape(spark):
         1, outcome={"by": {"runs": "12"}, "eliminator": 7}, player_of_match=[name], registry={"people": {name: "c1"}}
     )
     sound["innings"] = [{"powerplays": [{"type": "batting"}]}, {"super_over": True}, {"super_over": "true"}, 3]
-    misshapen = island_final(
-        2, outcome={"by": [1], "eliminator": {}}, dates=["", "2024-02-30"], player_of_match="Ana", registry={"people": []}
-    )
+    misshapen = island_final(2, outcome={"by": [1], "eliminator": {}}, dates=["", "2024-02-30"], player_of_match="Ana")
     raw = frame(spark, RAW, [raw_row(sound), raw_row(misshapen)])
     assert [row[2:] for row in values(query_raw(raw, MARGINS_AND_AWARDS))] == [
         (1, 1, 12, None, "7", datetime.date(2024, 1, 1), name, "c1", "batting", 1),

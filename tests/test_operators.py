@@ -12,11 +12,14 @@ import pytest
 
 from scorelake.operators import neighbours
 from scorelake.operators.components import connected_components
+from scorelake.operators.joins import join_evenly
 from scorelake.operators.neighbours import nearest_neighbours
 from scorelake.operators.ordered import BLOCK_ROWS_SETTING, in_order
 from scorelake.operators.parallel import side_by_side
+from scorelake.sources.scratch import save
 from tests.support.graphs import components_by_search
 from tests.support.rows import values
+from tests.support.settings import AS_IF_HUGE
 
 
 @pytest.mark.parametrize("block_rows", [2, 9, 1000])
@@ -104,6 +107,17 @@ def test_outliers_do_not_put_a_crowd_of_sites_under_one_join_key(spark, monkeypa
     assert [distance for *_, distance in found] == pytest.approx(np.concatenate(nearest))
 
 
+def test_a_hot_key_is_salted_over_several_tasks_without_adaptive_execution(spark, configure):
+    unassisted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 16}
+    for key, value in (AS_IF_HUGE | unassisted).items():
+        configure(key, value)
+    rows = spark.range(0, 900, 1, 12).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    lookup = save(spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value"))
+    found = values(join_evenly(rows, lookup, ["key"], "left").selectExpr("id", "value", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(at, 0 if at % 3 == 0 else None if at % 2 else -at) for at in range(900)]
+    assert len({task for _, value, task in found if value == 0}) > 5
+
+
 def test_a_failing_job_does_not_cut_its_siblings_short(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -89,7 +89,7 @@ def test_the_latest_copies_are_the_same_rows_at_any_size(spark, awkward_data, co
     assert (large.schema, values(large)) == (small.schema, values(small))
 
 
-def test_without_broadcasts_a_delivery_fact_is_shuffled_once_for_its_keys_and_once_for_its_names(spark, data, configure):
+def test_without_broadcasts_a_delivery_fact_is_shuffled_once_for_keys_and_once_for_names(spark, data, configure):
     clean, warehouse = read_clean_layer(spark, data), Warehouse.scratch(spark)
     build_star(clean, warehouse)
     configure(BROADCAST_LIMIT_SETTING, -1)
