@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.columns import WHITE_SPACE, carried, unwrapped, whole_text, without
+from scorelake.operators.joins import join_evenly
 from scorelake.sources.scratch import save
 
-SALTS = 256
+SALTS = 4096
 
 
 def _content() -> Column:
@@ -35,7 +36,7 @@ def _entries(
         F.monotonically_increasing_id().alias("row"),
     )
     entries = (
-        texts.join(shared.lookup(), "digest", "left")
+        join_evenly(texts, shared, ["digest"], "left", sizes=shared.rows)
         .withColumn("content", _content())
         .select(
             "carried",

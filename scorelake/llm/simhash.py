@@ -21,6 +21,7 @@ from scorelake.llm.strings import as_bytes
 from scorelake.llm.vantage import close_pairs
 from scorelake.llm.workers import in_workers
 from scorelake.operators.components import with_component
+from scorelake.operators.joins import join_evenly
 from scorelake.sources.scratch import save
 
 SHINGLE_WORDS = 4
@@ -53,14 +54,15 @@ def _grouped(documents: DataFrame, columns: Sequence[str] | None, shingle_words:
     """Each row with its own ``standing`` and that of its group's ``leader``. Equal fingerprints are searched once."""
     standing = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
     hashed = fingerprint(documents.sparkSession, shingle_words).alias("fingerprint")
-    entries = save(documents.select(carried(documents, columns), standing.alias("standing"), hashed), as_table=True).rows
+    described = documents.select(carried(documents, columns), standing.alias("standing"), hashed)
+    entries = save(described, as_table=True).rows
 
     distinct = save(entries.groupBy("fingerprint").agg(F.min("standing").alias("leader"), F.count("*").alias("size")))
     links = close_pairs(distinct.rows, radius, spanning=True)
     members = save(with_component(distinct.rows, "fingerprint", links)).rows
     groups = members.groupBy("component").agg(F.min("leader").alias("leader"), F.sum("size").alias("size"))
-    shared = members.select("fingerprint", "component").join(save(groups.where("size > 1")).lookup(), "component")
-    return entries.join(save(shared.drop("component")).lookup(), "fingerprint", "left").withColumns(
+    shared = join_evenly(members.select("fingerprint", "component"), save(groups.where("size > 1")), ["component"])
+    return join_evenly(entries, save(shared.drop("component")), ["fingerprint"], "left").withColumns(
         {"leader": F.coalesce("leader", "standing"), "size": F.coalesce("size", F.lit(1))}
     )
 
