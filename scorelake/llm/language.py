@@ -80,8 +80,8 @@ class LanguageModel:
             return [by_length[0][word]]
         padded = f" {word} "
         for n in reversed(range(1, len(by_length))):
-            known = by_length[n]
-            if rows := [row for at in range(len(padded) - n + 1) if (row := known.get(padded[at : at + n])) is not None]:
+            found = [by_length[n].get(padded[at : at + n]) for at in range(len(padded) - n + 1)]
+            if rows := [row for row in found if row is not None]:
                 return rows
         return []
 

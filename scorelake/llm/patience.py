@@ -39,7 +39,7 @@ def _places(words: Sequence[Hashable], within: range) -> dict[Hashable, list[int
 def _anchors(text: Sequence[Hashable], template: Sequence[Hashable], ours: range, theirs: range) -> list[Pair]:
     """Pairs of words that occur once on each side. Without any, all equal words are paired: a plain longest match."""
     in_text, in_template = _places(text, ours), _places(template, theirs)
-    unique = [(own[0], in_template[word][0]) for word, own in in_text.items() if len(own) == len(in_template[word]) == 1]
+    unique = [(*own, *in_template[word]) for word, own in in_text.items() if len(own) == len(in_template[word]) == 1]
     return longest_increasing(unique or [(at, place) for at in ours for place in reversed(in_template[text[at]])])
 
 

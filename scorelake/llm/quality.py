@@ -64,8 +64,8 @@ def _binding(result: str, **values: str) -> str:
 _REPEAT_WORDS = _binding(
     "aggregate(transform(starts, (at, i) -> least(3, at - get(starts, i - 1))), 0L, (total, more) -> total + more)",
     phrases="transform(slice(words, 3, size(words)), (word, i) -> concat_ws(' ', words[i], words[i + 1], word))",
-    windows="""IF(size(array_distinct(phrases)) = size(phrases), array(),
-        sort_array(transform(phrases, (phrase, at) -> named_struct('lot', hash(phrase), 'phrase', phrase, 'at', at))))""",
+    windows="""IF(size(array_distinct(phrases)) = size(phrases), array(), sort_array(
+        transform(phrases, (phrase, at) -> named_struct('lot', hash(phrase), 'phrase', phrase, 'at', at))))""",
     starts="""sort_array(filter(windows, (own, i) ->
         own.phrase = get(windows, i - 1).phrase OR own.phrase = get(windows, i + 1).phrase).at)""",
 )
@@ -104,7 +104,7 @@ def measure(documents: DataFrame) -> DataFrame:
     r"""Add every measurement, and ``failure_bits``. Each row is measured alone; a null or blank text measures zero.
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points. ``n_symbols`` counts characters
-    of ``#*$%&|<>``. ``n_lines`` counts the lines between ``\n`` that have a word, and ``n_dup_lines`` those of them that
+    of ``#*$%&|<>``. ``n_lines`` counts the lines between ``\n`` that have a word, and ``n_dup_lines`` those that
     equal an earlier one. ``n_repeat_words`` counts the words inside three-word windows that occur more than once.
     """
     return with_failure_bits(with_fields(documents, F.expr(_measurements())))

@@ -19,9 +19,8 @@ from scorelake.llm.simhash import group_near_copies
 from scorelake.llm.suffix_dedup import find_repeats
 from scorelake.llm.token_files import read_token_files, write_token_files
 from scorelake.llm.tokens import ID, DocumentEncoder, with_token_ids
-from scorelake.operators.parallel import spread
 from scorelake.sources.folders import Folder
-from scorelake.sources.scratch import scratch_path
+from scorelake.sources.scratch import is_small, scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -31,7 +30,11 @@ _N_TOKENS = f"length(ids) DIV {ID.itemsize} AS n_tokens"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spread(spark.read.parquet(Folder(spark, f"{data_dir}/{table}.parquet").glob))
+    """A whole table of the data folder. A small one in a single file is dealt out, so that it keeps all cores busy."""
+    stored = Folder(spark, f"{data_dir}/{table}.parquet")
+    rows = spark.read.parquet(stored.glob)
+    is_one_task = stored.is_file() and is_small(spark, stored.size_bytes())
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_task else rows
 
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> Path:

@@ -123,8 +123,8 @@ class _Lookup:
 
     def ask(self, page: int, cuts: np.ndarray) -> None:
         chunks = np.searchsorted(self._first_cuts, cuts, side="right") - 1
-        columns = {"row": cuts - self._first_cuts[chunks], "page": np.full(len(cuts), page), "slot": np.arange(len(cuts))}
-        self._questions.push(pa.record_batch({name: each.astype(np.int32) for name, each in columns.items()}), chunks)
+        columns = np.array([cuts - self._first_cuts[chunks], np.full(len(cuts), page), np.arange(len(cuts))], np.int32)
+        self._questions.push(pa.record_batch(list(columns), ["row", "page", "slot"]), chunks)
 
     def answer_from(self, chunk: int, cuts: pa.RecordBatch) -> None:
         while chunk in self._questions:
@@ -140,7 +140,9 @@ class _Lookup:
         return found.drop_columns("slot"), places
 
 
-def _seeds(reduced_order: Sorted, cuts: SpillQueue, first_cuts: np.ndarray, area: SpillArea) -> Iterator[pa.RecordBatch]:
+def _seeds(
+    reduced_order: Sorted, cuts: SpillQueue, first_cuts: np.ndarray, area: SpillArea
+) -> Iterator[pa.RecordBatch]:
     """The cuts' tuples in the reduced text's order, last page first, with lcp values turned from phrases to symbols.
 
     Two neighbours share the symbols of their equal phrases, and the common prefix of the first phrases that differ.

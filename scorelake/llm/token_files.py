@@ -38,7 +38,9 @@ FILE_TOKENS = 64 << 20
 _MAGIC = b"PFORIDS1"
 _TRAILER = struct.Struct("<QQ8s")
 _INDEX = np.dtype("<i8")
-_MANIFEST = "file string, start long, n_tokens long, n_documents long, n_bytes long"
+_FIGURES = "n_tokens long, n_documents long, n_bytes long"
+_WRITTEN = f"id_range long, serial long, file string, {_FIGURES}"
+_MANIFEST = f"file string, start long, {_FIGURES}"
 _READ_TOKENS = 1 << 19
 
 # Some documents' ids, and their token ids.
@@ -138,11 +140,7 @@ def write_token_files(
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_utf8().alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    written = (
-        texts.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write_range, "id_range long, serial long, file string, n_tokens long, n_documents long, n_bytes long")
-    )
+    written = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_range, _WRITTEN)
     listed = in_order(written, (), ["id_range", "serial"]).with_running_sums(so_far="n_tokens").rows
     manifest = listed.selectExpr("file", "so_far - n_tokens AS start", "n_tokens", "n_documents", "n_bytes")
     manifest.write.parquet(str(folder / "manifest"))

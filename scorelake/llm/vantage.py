@@ -36,7 +36,7 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def forest_masks(n_fingerprints: int, radius: int, tree_rows: int) -> list[int]:
-    """Masks such that close fingerprints agree under at least one, and about ``tree_rows`` random ones agree under each.
+    """Masks such that close fingerprints agree under at least one, and about ``tree_rows`` random ones under each.
 
     Of ``radius + k`` blocks of bits, ``k`` are the same in any close pair. The least ``k`` with enough bits is taken;
     for a small set that is 0, which gives a single tree.
@@ -74,7 +74,7 @@ def _split(crowded: DataFrame, radius: int) -> DataFrame:
 
 
 def _shards(distinct: Saved, radius: int, shard_rows: int, tree_rows: int) -> DataFrame:
-    """Fingerprints by ``shard`` and ``shift``. Many visitors come in several shifts, each of which meets all residents."""
+    """Fingerprints by ``shard`` and ``shift``. Many visitors come in shifts, each of which meets all residents."""
     masks = ", ".join(f"bigint('{mask}')" for mask in forest_masks(distinct.count, radius, tree_rows))
     trees = f"explode(transform(array({masks}), mask -> xxhash64(mask, fingerprint & mask))) AS shard"
     placed, finished = distinct.rows.selectExpr(trees, "fingerprint", "true AS resides"), []

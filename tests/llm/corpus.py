@@ -18,7 +18,8 @@ Row = tuple[int | None, str | None]
 # Names that the operators use for their results and their working columns.
 CLASHING = (
     *("carried", "result", "row", "content", "digest", "salt", "count", "standing", "kept", "ids", "offsets", "data"),
-    *("start", "length", "offset", "fingerprint", "size", "id", "ranges", "score", "n_words", "words", "license", "a.b"),
+    *("start", "length", "offset", "fingerprint", "size", "id", "ranges", "score", "n_words", "words", "license"),
+    "a.b",
 )
 
 

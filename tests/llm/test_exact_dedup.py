@@ -23,7 +23,8 @@ ROWS = [
 def _by_brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        standing = (-len(text or ""), doc_id is None, doc_id or 0, doc_id)
+        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append(standing)
     return [
         (member[-1], min(members)[-1], len(members), at == 0, hashlib.sha256(content.encode()).hexdigest())
         for content, members in groups.items()

@@ -66,7 +66,7 @@ def test_edited_notices_match_and_scattered_or_different_ones_do_not(spark):
 
 def test_each_of_many_notices_is_listed_even_at_the_end_of_a_long_text(spark):
     (row,) = _scanned(spark, [prose(3, 250_000) + " Released under the MIT License." * 500])
-    assert [(notice.first_word, notice.end_word) for notice in row.notices] == list(pairwise(range(250_000, 252_501, 5)))
+    assert [(each.first_word, each.end_word) for each in row.notices] == list(pairwise(range(250_000, 252_501, 5)))
 
 
 def test_own_templates_may_be_in_any_script(spark):

@@ -75,10 +75,9 @@ def test_every_token_of_odd_rows_lands_in_exactly_one_sequence(spark, at_any_siz
 
 
 def test_only_a_document_longer_than_a_sequence_is_cut(spark):
-    encoded = spark.createDataFrame([(size, packed([7] * size)) for size in (0, 4, 5, 8)] + [(9, None)], ["doc_id", "ids"])
-    assert in_any_order(cut_pieces(encoded, 4).select("doc_id", "length").collect()) == [
-        *[(4, 4), (5, 1), (5, 4), (8, 4), (8, 4)]
-    ]
+    rows = [(size, packed([7] * size)) for size in (0, 4, 5, 8)] + [(9, None)]
+    pieces = cut_pieces(spark.createDataFrame(rows, ["doc_id", "ids"]), 4)
+    assert in_any_order(pieces.select("doc_id", "length").collect()) == [(4, 4), (5, 1), (5, 4), (8, 4), (8, 4)]
 
 
 def test_a_piece_that_fits_no_sequence_is_refused(spark):

@@ -55,7 +55,8 @@ def test_each_rule_has_its_bit_and_policies_and_ablations_read_only_the_ledger(s
     borderline = [prose(1, 50), f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}", clean + "#" * 10]
     ledger = write_ledger(documents(spark, enumerate([*failing.values(), *borderline])), str(tmp_path / "ledger"))
 
-    failed = [[rule for bit, rule in enumerate(RULES) if row.failure_bits >> bit & 1] for row in sorted(ledger.collect())]
+    stored = sorted(ledger.collect())
+    failed = [[rule for bit, rule in enumerate(RULES) if row.failure_bits >> bit & 1] for row in stored]
     implied = {"repeated_lines": ["some_repeated_lines"]}
     assert failed == [[rule, *implied.get(rule, [])] for rule in RULES] + [[]] * 3
     assert "text" not in ledger.columns

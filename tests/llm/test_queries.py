@@ -71,7 +71,8 @@ def test_languages_of_held_out_documents_are_predicted(spark, sample, by_id):
 def test_exactly_the_documents_with_a_license_line_get_its_notice(spark, sample, by_id):
     lines = {"MIT": "MIT License", "Apache-2.0": "Apache License", "GPL-3.0": "GNU General Public License"}
     lines |= {"CC-BY-NC-4.0": "CC BY-NC 4.0", "All-Rights-Reserved": "All rights reserved"}
-    found = {(row.doc_id, each.license) for row in queries.license_notices(spark, str(sample)).collect() for each in row.notices}
+    scanned = queries.license_notices(spark, str(sample)).collect()
+    found = {(row.doc_id, each.license) for row in scanned for each in row.notices}
     spaced = {doc_id: " ".join(row["text"].split()) for doc_id, row in by_id.items()}
     assert found == {(doc_id, name) for doc_id, text in spaced.items() for name, line in lines.items() if line in text}
     assert found
@@ -89,10 +90,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         26: prose(26, 80, "kmuzhä"),
     }
     rows = [
-        {"doc_id": doc_id, "text": text, "lang": "bb" if doc_id == 26 else "aa", "source": None, "n_chars": 0, "kept": 1}
+        {"doc_id": doc_id, "text": text, "lang": "bb" if doc_id == 26 else "aa", "n_chars": 0, "kept": 1}
         for doc_id, text in [*odd_rows(longest=3000), *texts.items()]
     ]
-    layout = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64", "kept": "int8"}
+    layout = {"doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64", "kept": "int8"}
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(layout)), tmp_path / "documents.parquet")
 
     docs, planted = queries.read_corpus(spark, str(tmp_path)), []

@@ -87,7 +87,8 @@ def drifting():
     groups = components_by_search(links + [(at, at) for at in range(len(rows))])
     assert any((prints[a] ^ prints[b]).bit_count() > 4 for group in groups for a in group for b in group)
     least = [min((rows[at][0] for at in group if rows[at][0] is not None), default=None) for group in groups]
-    return rows, [(rows[at][0], prints[at], first, len(group)) for group, first in zip(groups, least) for at in group], least
+    members = [(rows[at][0], prints[at], first, len(group)) for group, first in zip(groups, least) for at in group]
+    return rows, members, least
 
 
 def test_groups_are_all_that_is_reachable(spark, at_any_size, drifting):

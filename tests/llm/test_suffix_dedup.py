@@ -14,7 +14,9 @@ from scorelake.llm.suffix_dedup import Sharding, find_repeats, remove_repeats
 from tests.llm.corpus import CLASHING, documents, in_any_order, odd_rows, prose
 
 # Many shards and tasks, crowded anchors and queues that spill, all on a few kilobytes.
-CRAMPED = Sharding(home_bytes=64, crowded_variants=3, shard_bytes=8000, task_bytes=20_000, queue_bytes=50_000, page_rows=900)
+CRAMPED = Sharding(
+    home_bytes=64, crowded_variants=3, shard_bytes=8000, task_bytes=20_000, queue_bytes=50_000, page_rows=900
+)
 
 
 def _by_brute_force(rows, window):
@@ -51,7 +53,8 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_their_anchor(ancho
 
 def test_odd_rows_and_planted_passages_at_the_usual_window(spark):
     passage, other = prose(50, 200)[:400], prose(51, 200)[:399]
-    planted = [f"1{passage}1", f"2{passage}", f"3{other}3", f"4{other}4", "ab" * 200, "cd" * 201, "é" * 250 + prose(1, 9)]
+    planted = [f"1{passage}1", f"2{passage}", f"3{other}3", f"4{other}4"]
+    planted += ["ab" * 200, "cd" * 201, "é" * 250 + prose(1, 9)]
     halves = [prose(52, 200)[:600], prose(52, 200)[:300], prose(52, 200)[300:600]]
     twice = f"{prose(53, 90)} 5 {prose(54, 3000)} 6 {prose(53, 90)}"
     _assert_exact(spark, odd_rows() + list(enumerate([*planted, *halves, twice], 20)), 400, Sharding())
@@ -65,6 +68,12 @@ def test_a_corpus_full_of_overlapping_repeats_in_cramped_shards(spark, at_any_si
     _assert_exact(spark, rows + [(7, source[:200])] * 20, 24, CRAMPED)
 
 
+def test_a_passage_in_very_many_surroundings_is_anchored_again_and_again(spark):
+    passage = prose(60, 100)
+    rows = [(at, prose(at, 60, "xyz") + passage + prose(at + 99, 60, "xyz")) for at in range(30)]
+    _assert_exact(spark, rows, 400, Sharding(crowded_variants=2))
+
+
 def test_removal_leaves_valid_text_and_drops_only_what_it_empties(spark):
     shared = prose(1, 10)
     rows = [(1, f"kept é{shared}😀 too"), (2, f"also ©{shared}😁 here"), (3, shared), (4, None), (5, ""), (6, "alone")]

@@ -45,7 +45,7 @@ def test_a_fibonacci_string_recurses_deeply_and_no_strings_give_nothing(tmp_path
 
 def test_memory_does_not_follow_the_size_of_the_shard(tmp_path):
     def peak_and_spill(n_batches):
-        batches = (pa.array([prose(40 * batch + at, 60) for at in range(40)], pa.binary()) for batch in range(n_batches))
+        batches = (pa.array([prose(40 * nth + at, 60) for at in range(40)], pa.binary()) for nth in range(n_batches))
         before = pa.total_allocated_bytes()
         with SpillArea(f"file:{tmp_path}", 1 << 18, 4096) as area:
             peak = max(pa.total_allocated_bytes() - before for _ in sorted_suffixes(batches, area))
