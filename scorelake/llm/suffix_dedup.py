@@ -8,7 +8,7 @@ the suffix array. Shards are cut so that equal windows always meet in one:
 2. An anchor's *home* is the block of text where it first occurs. Windows go to the shard of their home. Copies of a
    passage thus travel in long *stretches*, and equal stretches travel once, with their count.
 3. A passage in very many surroundings gives its edge anchors very many different stretches. Windows with such a
-   crowded anchor are anchored again, each by its own hash, which scatters them.
+   crowded anchor get longer anchors, which scatters them. In the end an anchor is a whole window, and can't be crowded.
 4. Each shard's suffixes are sorted by external induced sorting (``suffix_sort``), however large the shard is.
 
 Hashes only decide where windows go. Whether they are equal is decided on their bytes.
@@ -31,13 +31,17 @@ from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of
 from scorelake.llm.suffix_sort import sorted_suffixes
+from scorelake.operators.joins import restrict_to
+from scorelake.operators.stacking import stack
 from scorelake.sources.executors import ship_package
 from scorelake.sources.folders import Folder
 from scorelake.sources.scratch import Saved, save, shared_folder
 
 WINDOW_BYTES = 400
 
-# Rows with the same id and text are one text with a number of copies.
+# Crowded anchors are lengthened until they lack only this fraction of the bytes that they lacked of a window before.
+_REFINEMENT = 12
+# Rows that agree in these have the same repeats.
 _TEXT_KEY = ["id", "text_hash"]
 _RUNS = "id long, text_hash long, start int, end int, anchor long, recurs boolean, variant short"
 
@@ -117,6 +121,20 @@ def _stretches(texts: DataFrame, runs: DataFrame, window_bytes: int, sharding: S
     return texts.join(_merged(runs, "home").lookup(), _TEXT_KEY).selectExpr(*_TEXT_KEY, f"inline(flatten({cut}))")
 
 
+def _shared_runs(texts: DataFrame, window_bytes: int, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
+    """The texts that may repeat anything, and their runs of windows that may, each with a home that isn't crowded."""
+    slack = window_bytes * 3 // 4
+    homed = _homed_runs(texts.withColumn("start", F.lit(0)), window_bytes, window_bytes - slack, sharding)
+    suspects = save(restrict_to(texts, save(homed.rows.select(*_TEXT_KEY).distinct())), as_table=True).rows
+    settled = [homed.rows]
+    while homed.measures["crowded"]:
+        slack //= _REFINEMENT
+        crowded = _stretches(suspects, homed.rows.where("is_crowded"), window_bytes, sharding)
+        homed = _homed_runs(crowded, window_bytes, window_bytes - slack, sharding)
+        settled.append(homed.rows)
+    return suspects, stack(settled).where("NOT is_crowded")
+
+
 def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window_bytes: int, area: SpillArea) -> Iterator[pa.RecordBatch]:
     """The byte ranges of each stretch that are covered by repeated windows."""
     listed, marks, firsts = SpillQueue(area), SpillQueue(area), [0]
@@ -166,13 +184,7 @@ def _repeated_ranges(documents: DataFrame, window_bytes: int, sharding: Sharding
     """The maximal ``ranges`` to remove from each text that has any."""
     spark = documents.sparkSession
     ship_package(spark)
-    texts = _keyed(documents)
-    coarse = _homed_runs(texts.withColumn("start", F.lit(0)), window_bytes, max(window_bytes // 4, 1), sharding)
-    runs = coarse.rows.where("NOT is_crowded")
-    if coarse.measures["crowded"]:
-        crowded = _stretches(texts, coarse.rows.where("is_crowded"), window_bytes, sharding)
-        runs = runs.unionByName(_homed_runs(crowded, window_bytes, window_bytes, sharding).rows)
-
+    texts, runs = _shared_runs(_keyed(documents), window_bytes, sharding)
     named = _stretches(texts, runs, window_bytes, sharding).withColumn("stretch", F.unhex(F.sha2("data", 256)))
     occurrences = save(named, as_table=True, size="sum(length(data))")
     size = occurrences.measures["size"] or 0
