@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Splitting a small input further than this would only scatter it over many tiny output files.
 _MOST_TASKS_PER_SPLIT = 8
+_MOST_JOBS = 32
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -25,8 +27,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, splits * _MOST_TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else scan
 
 
+@contextmanager
+def job_starter(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts a Spark job at once, in a thread of its own. The block ends when all have."""
+    with ThreadPoolExecutor(_MOST_JOBS) as pool:
+        yield lambda job: pool.submit(inheritable_thread_target(spark)(job))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once and return their results. A failure is raised after all have ended."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with job_starter(spark) as start:
+        running = [start(job) for job in jobs]
     return [job.result() for job in running]

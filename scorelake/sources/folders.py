@@ -3,33 +3,37 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from copy import copy
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _escaped(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 class Folder:
     """A fully qualified path, with the few operations that publishing a table needs."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self.spark = spark
-        given = self._java("org.apache.hadoop.fs.Path")(str(path))
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._file_system.makeQualified(given)
+        self._text = self._file_system.makeQualified(given).toString()
 
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
 
+    @property
+    def _path(self) -> Any:
+        return self._new_path(self._text)
+
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self}/{name}")
+        # A refresh names hundreds of these, so the JVM isn't asked until one is used.
+        child = copy(self)
+        child._text = f"{self._text.rstrip('/')}/{name}"
+        return child
 
     @property
     def name(self) -> str:
@@ -47,12 +51,7 @@ class Folder:
     @property
     def glob(self) -> str:
         """The pattern that matches just this path. Spark's readers take patterns, and names may hold brackets."""
-        return _escaped(str(self))
-
-    def globs(self, names: Iterable[str]) -> list[str]:
-        """The pattern for each of some paths inside this folder."""
-        own = self.glob
-        return [f"{own}/{_escaped(name)}" for name in names]
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self))
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from scorelake.functions.expressions import named
 
@@ -84,7 +84,7 @@ class Saved:
 def _row_bytes(schema: StructType) -> str:
     terms = [f"{8 * (len(schema) + 2)}L"]
     for column in schema:
-        if isinstance(column.dataType, (StringType, StructType, ArrayType, MapType)):
+        if isinstance(column.dataType, (StringType, BinaryType, StructType, ArrayType, MapType)):
             terms.append(f"coalesce(octet_length(CAST(`{column.name}` AS string)), 0)")
     return " + ".join(terms)
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +54,15 @@ class Table:
         self.layout = layout
         self.path = f"{parent}/{layout.name}"
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
     def _version_number(self) -> int:
-        names = Folder(self.spark, self.path).names()
-        return max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
+        return max((int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name)), default=0)
 
     def _version(self, number: int) -> Folder:
-        return Folder(self.spark, f"{self.path}/v{number:06d}")
+        return self._folder / f"v{number:06d}"
 
     def current_version(self) -> Folder:
         """The folder that readers see."""
@@ -118,17 +123,22 @@ class Table:
         """Whether writing this load would change anything. A replacement always does."""
         return load == BASE or not self.has_load(load)
 
-    def write(self, rows: DataFrame, load: str) -> DataFrame:
-        """Store ``rows`` in the declared types, refusing them all if a required value is missing."""
+    def write(self, rows: DataFrame, load: str, after: Future | None = None) -> DataFrame:
+        """Store ``rows`` in the declared types, refusing them all if a required value is missing.
+
+        They are written at once, but published only when the job ``after`` has succeeded.
+        """
         if self.needs(load):
             staged, rows, order = self.staging(), conform(rows, self.layout), self.layout.sorted_by
             (rows.sortWithinPartitions(order) if order else rows).write.parquet(str(staged))
+            if after:
+                after.result()
             self.publish(staged, load)
         return self.read([load])
 
     def staging(self) -> Folder:
         """A new path to write to, out of readers' sight."""
-        return Folder(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
+        return self._folder / f"_staging/{uuid.uuid4().hex}"
 
     def publish(self, staged: Folder, load: str) -> None:
         """Make a finished write visible with one rename."""

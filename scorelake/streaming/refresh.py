@@ -9,14 +9,15 @@ lack, so a refresh that stopped anywhere is finished by simply running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from functools import partial
 from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.functions.expressions import named, quoted
-from scorelake.operators.parallel import side_by_side
+from scorelake.operators.parallel import job_starter
 from scorelake.operators.stacking import stack, stack_labelled
 from scorelake.plans.build import is_half_built
 from scorelake.sources.landing import Landing
@@ -29,15 +30,18 @@ from scorelake.streaming.star import extend_delivery_fact, extend_dimensions, ex
 
 log = logging.getLogger(__name__)
 
-# The steps in order. Those of one stage don't depend on each other and run side by side.
-STAGES = (
-    ("raw",),
-    ("clean_matches", "clean_players", "clean_deliveries"),
-    ("dimensions",),
-    ("match_fact",),
-    ("delivery_fact",),
-)
-STEPS = tuple(step for stage in STAGES for step in stage)
+# The steps in order, each with those that must end before it starts. The others run side by side. The delivery fact is
+# worked out beside the match fact, but published after it.
+PREREQUISITES = {
+    "raw": (),
+    "clean_matches": ("raw",),
+    "clean_players": ("raw",),
+    "clean_deliveries": ("raw",),
+    "dimensions": ("clean_matches", "clean_players"),
+    "match_fact": ("dimensions", "clean_deliveries"),
+    "delivery_fact": ("dimensions", "clean_deliveries"),
+}
+STEPS = tuple(PREREQUISITES)
 
 # The names of the loads that a refresh added, by table name.
 AddedLoads = Mapping[str, list[str]]
@@ -48,15 +52,27 @@ def refreshed_tables(warehouse: Warehouse) -> tuple[Table, ...]:
     return (warehouse.raw, *warehouse.clean_tables, *warehouse.dimensions, *warehouse.facts)
 
 
-def _steps(landing: Landing, warehouse: Warehouse) -> dict[str, Callable[[], None]]:
-    return {
+def _run_steps(landing: Landing, warehouse: Warehouse, wanted: Sequence[str]) -> None:
+    running: dict[str, Future] = {}
+    steps = {
         "raw": partial(ingest_landed, landing, warehouse),
         **{table.layout.name: partial(feed_clean_table, warehouse, table) for table in warehouse.clean_tables},
         "dimensions": partial(extend_dimensions, warehouse),
         "match_fact": partial(extend_match_fact, warehouse),
-        "delivery_fact": partial(extend_delivery_fact, warehouse),
+        "delivery_fact": lambda: extend_delivery_fact(warehouse, after=running["match_fact"]),
     }
 
+    def run(step: str) -> None:
+        for earlier in PREREQUISITES[step]:
+            running[earlier].result()
+        steps[step]()
+
+    with job_starter(warehouse.spark) as start:
+        for step in wanted:
+            running[step] = start(partial(run, step))
+    for job in running.values():
+        job.result()
+
 
 def refresh(
     spark: SparkSession, landing_path: str, root: str, prefix: str = "", through: str = STEPS[-1]
@@ -69,11 +85,8 @@ def refresh(
     warehouse = Warehouse(spark, root)
     if is_half_built(warehouse):
         raise RuntimeError(f"the last build of {root} did not finish; build it again before refreshing")
-    wanted, steps = STEPS[: STEPS.index(through) + 1], _steps(Landing(spark, landing_path, prefix), warehouse)
     before = {table: set(table.loads()) for table in refreshed_tables(warehouse)}
-    for stage in STAGES:
-        if due := [steps[step] for step in stage if step in wanted]:
-            side_by_side(spark, *due)
+    _run_steps(Landing(spark, landing_path, prefix), warehouse, STEPS[: STEPS.index(through) + 1])
     return {table.layout.name: sorted(set(table.loads()) - loads) for table, loads in before.items()}
 
 

@@ -8,6 +8,7 @@ fact its match numbers. No later refresh reads those loads again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import replace
 from functools import partial
 
@@ -55,25 +56,19 @@ class _Digest:
             self.table.append(leftover(rows), load)
 
 
-def _clean_state(warehouse: Warehouse) -> str:
-    """A label for the clean layer's present contents."""
-    return "-".join(f"{table.current_version().name}.{len(table.loads())}" for table in warehouse.clean_tables)
+def _state(*tables: Table) -> str:
+    """A label for the present contents of some tables."""
+    return "-".join(f"{table.current_version().name}.{len(table.loads())}" for table in tables)
 
 
-def _once_per_state(step: Callable[[Warehouse], None]) -> Callable[[Warehouse], None]:
-    """Skip a step that has run to its end since the clean layer last changed."""
-
-    def run(warehouse: Warehouse) -> None:
-        done = warehouse.raw.progress(f"{step.__name__}/{_clean_state(warehouse)}")
-        if not done.exists():
-            step(warehouse)
-            done.create()
-
-    return run
-
-
-def _extend_fact(warehouse: Warehouse, fact: Table, build: Callable[..., DataFrame], *backlogs: _Digest) -> None:
+def _extend_fact(
+    warehouse: Warehouse, fact: Table, build: Callable[..., DataFrame], *backlogs: _Digest, after: Future | None = None
+) -> None:
     """Append what ``build`` makes of the backlogs' rows of matches that the fact lacks, and set the rest waiting."""
+    state = _state(*warehouse.clean_tables)
+    done = warehouse.raw.progress(f"extended/{fact.layout.name}/{state}")
+    if done.exists():
+        return
 
     def numbers(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(f"match_id AS {_MATCH}").distinct()
@@ -87,18 +82,21 @@ def _extend_fact(warehouse: Warehouse, fact: Table, build: Callable[..., DataFra
         unloaded = save(offered.rows.join(loaded.table.rows_with(offered, _MATCH), _MATCH, "left_anti"))
         pending, offers = unloaded.rows, [restrict_to(rows, unloaded) for rows in offers]
 
-    added = fact.append(build(*offers), _clean_state(warehouse))
+    added = fact.write(build(*offers), load_name(state), after)
     waiting = save(pending.join(numbers(added), _MATCH, "left_anti"))
     side_by_side(
         warehouse.spark,
         partial(_Digest(fact, LOADED_MATCHES).keep, numbers),
         *[partial(backlog.keep, partial(restrict_to, keys=waiting)) for backlog in backlogs],
     )
+    done.create()
 
 
-@_once_per_state
 def extend_dimensions(warehouse: Warehouse) -> None:
     """Add the dates, formats, venues, teams and players that the new headers and the new and waiting sheets name."""
+    done = warehouse.raw.progress(f"extended/dimensions/{_state(warehouse.clean_matches, warehouse.clean_players)}")
+    if done.exists():
+        return
     headers = _Digest(warehouse.clean_matches, WAITING_HEADERS).offered()
     roster = _Digest(warehouse.clean_players, WAITING_PLAYERS)
     # The stored days take part so that the calendar stays unbroken between them and the new matches.
@@ -106,9 +104,9 @@ def extend_dimensions(warehouse: Warehouse) -> None:
     load_dimensions(warehouse, stack([headers, stored_days]), roster.offered(), extend_dimension)
     teams = warehouse.team_dim.lookup().selectExpr("team_name AS country")
     roster.keep(lambda rows: rows.join(teams, "country", "left_anti"))
+    done.create()
 
 
-@_once_per_state
 def extend_match_fact(warehouse: Warehouse) -> None:
     """Append the new and waiting matches that the fact lacks and that now qualify."""
     _extend_fact(
@@ -121,8 +119,8 @@ def extend_match_fact(warehouse: Warehouse) -> None:
     )
 
 
-@_once_per_state
-def extend_delivery_fact(warehouse: Warehouse) -> None:
-    """Append what the fact can take of the new and the waiting deliveries."""
+def extend_delivery_fact(warehouse: Warehouse, after: Future | None = None) -> None:
+    """Append what the fact can take of the new and the waiting deliveries; it shows once the job ``after`` is done."""
     build = partial(facts.delivery_fact_rows, warehouse=warehouse)
-    _extend_fact(warehouse, warehouse.delivery_fact, build, _Digest(warehouse.clean_deliveries, WAITING_DELIVERIES))
+    backlog = _Digest(warehouse.clean_deliveries, WAITING_DELIVERIES)
+    _extend_fact(warehouse, warehouse.delivery_fact, build, backlog, after=after)
