@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -164,21 +164,16 @@ def _add_command(commands: argparse._SubParsersAction, name: str, run: Callable[
     command.add_argument("--show", type=int, default=50, metavar="ROWS", help="otherwise print this many rows")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="scorelake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in _COMMANDS:
-        _add_command(commands, command.__name__.lstrip("_"), command)
-    query = commands.add_parser("query", help="Run a named query over a data folder or a warehouse.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in named_queries().items():
-        _add_command(queries, name, function)
-    return parser
+def add_queries(parser: argparse.ArgumentParser, queries: Iterable[Callable[..., DataFrame]]) -> None:
+    """Give the parser one command for each query."""
+    commands = parser.add_subparsers(required=True, metavar="NAME")
+    for query in queries:
+        _add_command(commands, query.__name__, query)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print its result or write it to ``--output``."""
-    arguments = vars(_parser().parse_args(argv))
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the chosen command, and print its result or write it to ``--output``."""
+    arguments = vars(parser.parse_args(argv))
     run, output, show = (arguments.pop(name) for name in ("run", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("scorelake").setLevel(logging.INFO)
@@ -188,3 +183,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
     else:
         result.show(show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="scorelake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in _COMMANDS:
+        _add_command(commands, command.__name__.lstrip("_"), command)
+    query = commands.add_parser("query", help="Run a named query over a data folder or a warehouse.")
+    add_queries(query, named_queries().values())
+    run_command(parser, argv)

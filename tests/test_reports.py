@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from scorelake.analytics import innings, players
+from scorelake.analytics import innings, players, teams
 from scorelake.plans.documents import values_at
 from scorelake.quality.scores import arithmetic_problems, result_problems, roster_gaps
 from scorelake.quality.versions import copy_kinds
@@ -66,8 +66,26 @@ def test_careers(spark, deliveries):
         ("Bo", "T20", 1, 0, 0, None, 0.0),
         ("Cy", "T20", 1, 1, 0, 0.0, None),
     ]
-    bowling = players.career_bowling(deliveries, headers)
-    assert values(bowling, "bowler", "best_wickets", "best_runs", "average") == [("Di", 1, 12, 12.0), ("Em", 0, 0, None)]
+    bowling = values(players.career_bowling(deliveries, headers), "bowler", "best_wickets", "best_runs", "average")
+    assert bowling == [("Di", 1, 12, 12.0), ("Em", 0, 0, None)]
+
+
+def test_standings_streaks_and_head_to_head(spark, deliveries):
+    winners = ["North", "North", "NA", "South", "North"]
+    played = [header(number, winner=winner) for number, winner in enumerate(winners, 1)]
+    played[2]["match_result"] = "Tie"
+    headers = frame(spark, CLEAN_MATCHES, [*played, header(1, winner="South", **lineage("old.json", day=0))])
+    days = [each["event_date"] for each in played]
+
+    assert [row[3:] for row in values(teams.event_standings(headers, deliveries))] == [
+        ("North", 5, 3, 1, 1, 7, 1, 6 * 14 / 9, None),
+        ("South", 5, 1, 3, 1, 3, 2, None, 6 * 14 / 9),
+    ]
+    assert values(teams.win_streaks(headers)) == [
+        ("North", "female", 5, 2, days[0], days[1], 1),
+        ("South", "female", 5, 1, days[3], days[3], 0),
+    ]
+    assert values(teams.head_to_head(headers)) == [("North", "South", "T20", 5, 3, 1, 1, 0, days[0], days[4])]
 
 
 def test_only_a_sound_list_of_fielders_earns_credit(spark, deliveries):
@@ -81,7 +99,8 @@ def test_only_a_sound_list_of_fielders_earns_credit(spark, deliveries):
 
 
 def test_arithmetic_problems(spark, deliveries):
-    unsound = [line(1, None, 2), line(2, 4, 2, total=5), line(5, 0, 2, extras=2, total=2, extra_type="byes", extra_runs=1)]
+    after_a_gap = line(5, 0, 2, extras=2, total=2, extra_type="byes", extra_runs=1)
+    unsound = [line(1, None, 2), line(2, 4, 2, total=5), after_a_gap]
     assert values(arithmetic_problems(deliveries.union(frame(spark, CLEAN_DELIVERIES, unsound)))) == [
         (2, 1, 1, "missing_runs", None, None),
         (2, 1, 2, "wrong_total", 4, 5),
