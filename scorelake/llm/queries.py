@@ -124,3 +124,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the least document that it is linked to through fingerprints 4 bits apart."""
     grouped = group_near_copies(read_corpus(spark, data_dir), ["doc_id"])
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+QUERIES = (
+    *(predicted_languages, quality_verdicts, quality_ablations, license_notices),
+    *(exact_copies, near_copies, repeated_passages),
+    *(byte_bpe_round_trip, token_file_round_trip, best_fit_packing, chat_perspectives),
+)

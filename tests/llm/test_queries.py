@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import runpy
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,12 +18,6 @@ from scorelake.llm.tokens import packed
 from tests.llm.corpus import in_any_order, odd_rows, plain_ids, prose
 from tests.support.comparison import assert_same_rows
 
-EVERY_QUERY = [
-    *(queries.best_fit_packing, queries.token_file_round_trip, queries.exact_copies, queries.byte_bpe_round_trip),
-    *(queries.license_notices, queries.predicted_languages, queries.quality_verdicts, queries.quality_ablations),
-    *(queries.chat_perspectives, queries.repeated_passages, queries.near_copies),
-]
-
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -38,8 +33,21 @@ def test_empty_tables_give_no_rows(spark, sample, tmp_path):
     for name in ("documents.parquet", "conversations.parquet"):
         pq.write_table(pq.read_schema(sample / name).empty_table(), tmp_path / name)
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda query: query(spark, str(tmp_path)).collect(), [corpus_pipeline.run, *EVERY_QUERY])
-        assert not any(results)
+        jobs = [corpus_pipeline.run, *queries.QUERIES]
+        assert not any(pool.map(lambda query: query(spark, str(tmp_path)).collect(), jobs))
+
+
+def test_the_command_line_runs_a_query(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["", "chat_perspectives", str(sample), "--output", str(tmp_path / "views")])
+    runpy.run_module("scorelake.llm", run_name="__main__")
+    turns = pq.read_table(sample / "conversations.parquet").to_pylist()
+    trained_on = [
+        (view["conv_id"], view["participant"], view["text"][span["start"] : span["end"]])
+        for view in pq.read_table(tmp_path / "views").to_pylist()
+        for span in view["mask"]
+    ]
+    wanted = [(turn["conv_id"], turn["role"], f"{turn['text']}<|im_end|>") for turn in turns]
+    assert sorted(trained_on) == sorted(turn for turn in wanted if turn[1] != "system")
 
 
 def test_exact_copies_agree_with_their_sql(spark, sample):
