@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-documents again.
+documents again, with any extra columns unchanged, whatever their names. Texts are processed whole, and no documents
+give no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +21,43 @@ from scorelake.sources.scratch import save
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them or have no letter."""
+    """Learn the languages from the labelled documents, and drop the documents that none of them clearly fits.
+
+    A text that is null or has no letter goes, and so does one on which languages tie. A null ``lang`` teaches nothing
+    but doesn't count against its document. Repeated rows share their fate.
+    """
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space: the longest, then the one with the least id."""
+    """Keep one of the documents that are equal but for white space: the longest, then the one with the least id.
+
+    Null, empty and blank texts are all equal, a null id ranks last, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near copies."""
+    """Keep one document, that with the least id, of each group of near copies.
+
+    Texts without a word are one group, a null id ranks last, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that still repeat, and drop documents that had nothing else. ``n_chars`` is counted anew."""
+    """Cut out passages that still repeat, and drop documents that had nothing else. ``n_chars`` is counted anew.
+
+    Null, empty and short texts stay as they are. Repeated rows repeat each other.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its token ids, their checksum and its place in a sequence."""
+    """Return each piece of each document with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is a piece of just the end id. Repeated rows are each packed, and ties in length go by id.
+    """
     return place_pieces(cut_pieces(with_token_ids(docs, word_encoder())).withColumn("ids_crc32", F.crc32("ids")))
 
 
