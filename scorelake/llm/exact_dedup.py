@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.llm.columns import WHITE_SPACE, carried, unwrapped, whole_text, without
+from scorelake.llm.survivors import survivors
 from scorelake.operators.joins import join_evenly
 from scorelake.sources.scratch import save
 
@@ -66,16 +67,6 @@ def _combine(contested: DataFrame) -> DataFrame:
     return winners.withColumn("salt", F.explode("salts")).drop("salts")
 
 
-def _judged(
-    documents: DataFrame, columns: Sequence[str] | None, salts: int, digest: Callable[[Column], Column]
-) -> DataFrame:
-    entries = _entries(documents, columns, salts, digest)
-    contested = entries.where("content IS NOT NULL")
-    winners = save(_combine(contested), as_table=True)
-    alone = entries.where("content IS NULL").withColumns({"winner": F.col("standing"), "group_size": F.lit(1)})
-    return contested.join(winners.lookup(), ["digest", "salt", "content"]).unionByName(alone)
-
-
 def mark_exact_copies(
     documents: DataFrame,
     columns: Sequence[str] | None = None,
@@ -88,8 +79,12 @@ def mark_exact_copies(
     ``doc_id`` (null last), then any one of several repeats. Null, empty and blank texts are all equal. The SHA-256 is
     that of the text without white space.
     """
+    entries = _entries(documents, columns, salts, digest)
+    contested = entries.where("content IS NOT NULL")
+    winners = save(_combine(contested), as_table=True)
+    alone = entries.where("content IS NULL").withColumns({"winner": F.col("standing"), "group_size": F.lit(1)})
     return unwrapped(
-        _judged(documents, columns, salts, digest),
+        contested.join(winners.lookup(), ["digest", "salt", "content"]).unionByName(alone),
         keep_id=F.col("winner.doc_id"),
         group_size=F.col("group_size"),
         kept=F.expr("standing.row = winner.row"),
@@ -97,6 +92,6 @@ def mark_exact_copies(
     )
 
 
-def drop_exact_copies(documents: DataFrame, salts: int = SALTS) -> DataFrame:
+def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, unchanged."""
-    return unwrapped(_judged(documents, None, salts, F.xxhash64).where("standing.row = winner.row"))
+    return survivors(documents, mark_exact_copies)

@@ -18,6 +18,7 @@ from xxhash import xxh64_intdigest
 
 from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.strings import as_bytes
+from scorelake.llm.survivors import survivors
 from scorelake.llm.vantage import close_pairs
 from scorelake.llm.workers import in_workers
 from scorelake.operators.components import with_component
@@ -92,4 +93,5 @@ def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_differing_bits: int = MOST_DIFFERING_BITS
 ) -> DataFrame:
     """The rows that ``group_near_copies`` keeps, unchanged."""
-    return unwrapped(_grouped(documents, None, shingle_words, most_differing_bits).where("standing.row = leader.row"))
+    mark = partial(group_near_copies, shingle_words=shingle_words, most_differing_bits=most_differing_bits)
+    return survivors(documents, mark)
