@@ -103,7 +103,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
-    placed = stored.rows.select("carried", "row").join(places.hint("shuffle_hash"), "row")
+    placed = stored.rows.select("carried", "row").join(save(places).lookup(), "row")
     return unwrapped(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
