@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh32_intdigest
 
 from scorelake.llm.strings import flat
 
@@ -25,7 +24,6 @@ class AnchorRuns(NamedTuple):
     """Runs of windows with one anchor: in which text, and from which window up to which.
 
     ``recurs`` tells that the anchor lies at several places in the run, so that the run may repeat its own windows.
-    ``variant`` is a hash of all the run's bytes.
     """
 
     text: np.ndarray
@@ -33,7 +31,6 @@ class AnchorRuns(NamedTuple):
     end: np.ndarray
     anchor: np.ndarray
     recurs: np.ndarray
-    variant: np.ndarray
 
 
 @cache
@@ -80,8 +77,5 @@ def anchor_runs(texts: pa.Array, window_bytes: int, anchor_bytes: int) -> Anchor
     recurs = place[opens] != place[np.roll(opens, -1)]
     start, anchor, text = start[opens], anchor[opens], text[opens]
     end = np.minimum(np.append(start, len(data))[1:], offsets[text + 1] - window_bytes + 1)
-
-    content = data.data
-    variant = [xxh32_intdigest(content[a:b]) for a, b in zip(start.tolist(), (end + window_bytes - 1).tolist())]
     start, end = ((bound - offsets[text]).astype(np.int32) for bound in (start, end))
-    return AnchorRuns(text, start, end, anchor, recurs, np.array(variant, np.uint32).astype(np.int16))
+    return AnchorRuns(text, start, end, anchor, recurs)

@@ -7,17 +7,18 @@ the suffix array. Shards are cut so that equal windows always meet in one:
    and needs no shard.
 2. An anchor's *home* is the block of text where it first occurs. Windows go to the shard of their home. Copies of a
    passage thus travel in long *stretches*, and equal stretches travel once, with their count.
-3. A passage in very many surroundings gives its edge anchors very many different stretches. Windows with such a
-   crowded anchor get longer anchors, which scatters them. In the end an anchor is a whole window, and can't be crowded.
-4. Each shard's suffixes are sorted by external induced sorting (``suffix_sort``), however large the shard is.
+3. Each shard's suffixes are sorted by external induced sorting (``suffix_sort``), however large the shard is.
+4. A passage in very many surroundings or variations gives its home very many different stretches. Those of such a
+   *crowded* home are instead taken as a corpus of their own, with longer anchors and smaller homes, which scatter them.
+   In the end an anchor is a whole window, and a home gets nothing but its own few windows.
 
-Hashes only decide where windows go. Whether they are equal is decided on their bytes.
+Anchors only decide where windows go. Whether they are equal is decided on their bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -31,19 +32,22 @@ from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of
 from scorelake.llm.suffix_sort import sorted_suffixes
-from scorelake.operators.joins import restrict_to
-from scorelake.operators.stacking import stack
+from scorelake.operators.joins import join_evenly
 from scorelake.sources.executors import ship_package
 from scorelake.sources.folders import Folder
 from scorelake.sources.scratch import Saved, save, shared_folder
 
 WINDOW_BYTES = 400
 
-# Crowded anchors are lengthened until they lack only this fraction of the bytes that they lacked of a window before.
+# An anchor is shorter than a window by its slack. For crowded stretches, slack and homes shrink by this factor.
 _REFINEMENT = 12
 # Rows that agree in these have the same repeats.
 _TEXT_KEY = ["id", "text_hash"]
-_RUNS = "id long, text_hash long, start int, end int, anchor long, recurs boolean, variant short"
+# A stretch is named by 128 bits of its SHA-256.
+_STRETCH_KEY = ["stretch_id", "stretch_hash"]
+# Beyond this many sorting tasks they grow instead of multiplying.
+_MOST_TASKS = 100_000
+_RUNS = "id long, text_hash long, start int, end int, anchor long, recurs boolean"
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,8 @@ class Sharding:
 
     # The size of a home, and the most windows in one stretch.
     home_bytes: int = 8192
-    # An anchor is crowded if it lies in more different runs than this.
-    crowded_variants: int = 256
+    # A home is crowded if its different stretches hold more than this.
+    crowded_bytes: int = 1 << 20
     # The mean size of a shard, and of all shards of a task.
     shard_bytes: int = 1 << 19
     task_bytes: int = 2 << 20
@@ -63,8 +67,8 @@ class Sharding:
 
 
 def _keyed(documents: DataFrame, *more: Column) -> DataFrame:
-    known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
     data = whole_text().cast("binary")
+    known_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit(1), data))
     return documents.select(known_id.alias("id"), F.xxhash64(data).alias("text_hash"), data.alias("data"), *more)
 
 
@@ -73,27 +77,19 @@ def _find_runs(batches: Iterable[pa.RecordBatch], window_bytes: int, anchor_byte
         for first, last in group_bounds(flat(batch["data"])[1], GROUP_BYTES):
             runs = anchor_runs(batch["data"][first:last], window_bytes, anchor_bytes)._asdict()
             texts = batch.drop_columns("data").take(first + runs.pop("text"))
-            shifted = {bound: runs[bound] + texts["start"].to_numpy() for bound in ("start", "end")}
-            yield pa.record_batch({name: texts[name] for name in _TEXT_KEY} | runs | shifted)
+            runs["recurs"] |= texts["copies"].to_numpy() > 1
+            yield pa.record_batch({name: texts[name] for name in _TEXT_KEY} | runs)
 
 
-def _homed_runs(pieces: DataFrame, window_bytes: int, anchor_bytes: int, sharding: Sharding) -> Saved:
-    """The runs of windows in ``pieces`` of texts whose anchor occurs more than once, each with its ``home``."""
-    find = partial(_find_runs, window_bytes=window_bytes, anchor_bytes=anchor_bytes)
-    runs = save(pieces.select(*_TEXT_KEY, "start", "data").mapInArrow(find, _RUNS), as_table=True).rows
+def _homed_runs(texts: DataFrame, window_bytes: int, slack: int, home_bytes: int) -> DataFrame:
+    """The runs of windows whose anchor occurs more than once, each with its ``home``."""
+    find = partial(_find_runs, window_bytes=window_bytes, anchor_bytes=window_bytes - slack)
+    runs = save(texts.mapInArrow(find, _RUNS), as_table=True).rows
     # One number for a text and a block of it, so that the least can be found by a hash aggregate.
-    place = f"shiftleft(xxhash64(id, text_hash), 20) | start DIV {sharding.home_bytes}"
-    variants = runs.groupBy("anchor", "variant").agg(
-        F.expr("sum(IF(recurs, 2, 1)) AS sightings"), F.expr(f"min({place}) AS home")
-    )
-    anchors = variants.groupBy("anchor").agg(
-        F.sum("sightings").alias("sightings"),
-        F.min("home").alias("home"),
-        (F.count("*") > sharding.crowded_variants).alias("is_crowded"),
-    )
-    shared = save(anchors.where("sightings > 1").drop("sightings"))
-    homed = runs.join(shared.lookup(), "anchor").select(*_TEXT_KEY, "start", "end", "home", "is_crowded")
-    return save(homed, as_table=True, crowded="count_if(is_crowded)")
+    place = f"shiftleft(xxhash64(id, text_hash), 20) | start DIV {home_bytes}"
+    anchors = runs.groupBy("anchor").agg(F.expr("sum(IF(recurs, 2, 1)) AS count"), F.expr(f"min({place}) AS home"))
+    shared = save(anchors.where("count > 1"))
+    return join_evenly(runs, shared, ["anchor"], sizes=shared.rows)
 
 
 def _merged(ranges: DataFrame, *by: str) -> Saved:
@@ -109,40 +105,34 @@ def _merged(ranges: DataFrame, *by: str) -> Saved:
         .groupBy(*_TEXT_KEY, *by, F.col("opening").alias("start"))
         .agg(F.max("end").alias("end"))
     )
-    return save(merged.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end", *by))).alias("ranges")))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", *by)))
+    return save(merged.groupBy(*_TEXT_KEY).agg(listed.alias("ranges")))
 
 
-def _stretches(texts: DataFrame, runs: DataFrame, window_bytes: int, sharding: Sharding) -> DataFrame:
-    """The bytes of the runs' windows, with their ``start`` and ``home``, in stretches of bounded length."""
-    most = sharding.home_bytes
+def _stretches(texts: DataFrame, runs: DataFrame, window_bytes: int, most: int) -> DataFrame:
+    """The runs' bytes in named stretches of up to ``most`` windows, with their ``start``, ``size`` and ``home``."""
     stretch = f"""named_struct('start', at, 'home', run.home,
         'data', substring(data, at + 1, least({most}, run.end - at) + {window_bytes - 1}))"""
     cut = f"transform(ranges, run -> transform(sequence(run.start, run.end - 1, {most}), at -> {stretch}))"
-    return texts.join(_merged(runs, "home").lookup(), _TEXT_KEY).selectExpr(*_TEXT_KEY, f"inline(flatten({cut}))")
-
-
-def _shared_runs(texts: DataFrame, window_bytes: int, sharding: Sharding) -> tuple[DataFrame, DataFrame]:
-    """The texts that may repeat anything, and their runs of windows that may, each with a home that isn't crowded."""
-    slack = window_bytes * 3 // 4
-    homed = _homed_runs(texts.withColumn("start", F.lit(0)), window_bytes, window_bytes - slack, sharding)
-    suspects = save(restrict_to(texts, save(homed.rows.select(*_TEXT_KEY).distinct())), as_table=True).rows
-    settled = [homed.rows]
-    while homed.measures["crowded"]:
-        slack //= _REFINEMENT
-        crowded = _stretches(suspects, homed.rows.where("is_crowded"), window_bytes, sharding)
-        homed = _homed_runs(crowded, window_bytes, window_bytes - slack, sharding)
-        settled.append(homed.rows)
-    return suspects, stack(settled).where("NOT is_crowded")
+    halves = [f"bigint(conv(substr(digest, {at}, 16), 16, -10)) AS {name}" for at, name in zip((1, 17), _STRETCH_KEY)]
+    return (
+        texts.join(_merged(runs, "home").lookup(), _TEXT_KEY)
+        .selectExpr(*_TEXT_KEY, "copies", f"inline(flatten({cut}))")
+        .withColumn("digest", F.sha2("data", 256))
+        .selectExpr("* EXCEPT (digest)", "length(data) AS size", *halves)
+    )
 
 
-def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window_bytes: int, area: SpillArea) -> Iterator[pa.RecordBatch]:
+def _repeats_in_shard(
+    batches: Iterable[pa.RecordBatch], window_bytes: int, area: SpillArea
+) -> Iterator[pa.RecordBatch]:
     """The byte ranges of each stretch that are covered by repeated windows."""
     listed, marks, firsts = SpillQueue(area), SpillQueue(area), [0]
 
     def strings() -> Iterator[pa.Array]:
         for batch in batches:
             ends = flat(batch["data"])[1][1:] + np.arange(batch.num_rows)
-            listed.push(batch.select(["stretch", "copies"]).append_column("end", pa.array(ends)), len(firsts) - 1)
+            listed.push(batch.drop_columns("data").append_column("end", pa.array(ends)), len(firsts) - 1)
             firsts.append(firsts[-1] + ends[-1] + 1)
             yield batch["data"]
 
@@ -164,7 +154,8 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window_bytes: int, area
         starts, ends = runs_of(repeats, bounds)
         rows = np.searchsorted(bounds, starts, side="right") - 1
         starts, ends = ((bound - bounds[rows]).astype(np.int32) for bound in (starts, ends + window_bytes - 1))
-        yield pa.record_batch({"stretch": stretches["stretch"].take(rows), "first": starts, "stop": ends})
+        names = {name: stretches[name].take(rows) for name in _STRETCH_KEY}
+        yield pa.record_batch(names | {"first": starts, "stop": ends})
 
 
 def _sort_shards(
@@ -180,31 +171,46 @@ def _sort_shards(
             yield from _repeats_in_shard(shard, window_bytes, area)
 
 
-def _repeated_ranges(documents: DataFrame, window_bytes: int, sharding: Sharding) -> Saved:
-    """The maximal ``ranges`` to remove from each text that has any."""
-    spark = documents.sparkSession
-    ship_package(spark)
-    texts, runs = _shared_runs(_keyed(documents), window_bytes, sharding)
-    named = _stretches(texts, runs, window_bytes, sharding).withColumn("stretch", F.unhex(F.sha2("data", 256)))
-    occurrences = save(named, as_table=True, size="sum(length(data))")
-    size = occurrences.measures["size"] or 0
-    sort = partial(
-        _sort_shards, window_bytes=window_bytes, sharding=sharding, spill_location=str(Folder(spark, shared_folder(spark)))
-    )
-    repeats = (
-        occurrences.rows.groupBy("home", "stretch", "data")
-        .agg(F.count("*").alias("copies"))
-        .select(F.pmod(F.xxhash64("home"), F.lit(size // sharding.shard_bytes + 1)).alias("shard"), "stretch", "data", "copies")
-        .repartition(size // sharding.task_bytes + 1, "shard")
+def _repeats_by_sorting(stretches: DataFrame, size: int, window_bytes: int, sharding: Sharding) -> DataFrame:
+    """The repeated ranges, from ``first`` up to ``stop``, of distinct stretches of at most ``size`` bytes in all."""
+    spark = stretches.sparkSession
+    spill_location = str(Folder(spark, shared_folder(spark)))
+    sort = partial(_sort_shards, window_bytes=window_bytes, sharding=sharding, spill_location=spill_location)
+    tasks = min(max(size // sharding.task_bytes, spark.sparkContext.defaultParallelism), _MOST_TASKS)
+    return (
+        stretches.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(size // sharding.shard_bytes + 1)))
+        .repartition(tasks, "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(sort, "stretch binary, first int, stop int")
+        .mapInArrow(sort, "stretch_id long, stretch_hash long, first int, stop int")
     )
-    located = occurrences.rows.drop("data").join(save(repeats).lookup(), "stretch")
+
+
+def _repeated_ranges(texts: DataFrame, window_bytes: int, slack: int, sharding: Sharding) -> Saved:
+    """The maximal ``ranges`` to remove from each of some texts, with ``data`` and ``copies``, that has any."""
+    runs = _homed_runs(texts, window_bytes, slack, sharding.home_bytes)
+    stored = save(_stretches(texts, runs, window_bytes, sharding.home_bytes), as_table=True).rows
+    sizes = stored.select("home", *_STRETCH_KEY, "size").distinct().groupBy("home").agg(F.sum("size").alias("size"))
+    is_crowded = f"size > {sharding.crowded_bytes}" if slack else "false"
+    homes = save(sizes, crowded=f"count_if({is_crowded})", other_bytes=f"sum(IF({is_crowded}, 0, size))")
+
+    def distinct(how: str) -> DataFrame:
+        counted = stored.groupBy("home", *_STRETCH_KEY, "data").agg(F.sum("copies").alias("copies"))
+        return join_evenly(counted, save(homes.rows.where(is_crowded)), ["home"], how)
+
+    repeats = _repeats_by_sorting(distinct("left_anti"), homes.measures["other_bytes"] or 0, window_bytes, sharding)
+    if homes.measures["crowded"]:
+        crowded = save(distinct("left_semi").drop("home").toDF(*_TEXT_KEY, "data", "copies"), as_table=True).rows
+        finer = replace(sharding, home_bytes=max(sharding.home_bytes // _REFINEMENT, window_bytes))
+        ranges = _repeated_ranges(crowded, window_bytes, slack // _REFINEMENT, finer)
+        repeats = repeats.union(ranges.rows.select(*_TEXT_KEY, F.inline("ranges")))
+    located = join_evenly(stored.drop("data"), save(repeats), _STRETCH_KEY)
     return _merged(located.selectExpr(*_TEXT_KEY, "start + first AS start", "start + stop AS end"))
 
 
 def _with_ranges(documents: DataFrame, window_bytes: int, sharding: Sharding) -> DataFrame:
-    ranges = _repeated_ranges(documents, window_bytes, sharding)
+    ship_package(documents.sparkSession)
+    texts = _keyed(documents, F.lit(1).alias("copies"))
+    ranges = _repeated_ranges(texts, window_bytes, window_bytes * 3 // 4, sharding)
     found = _keyed(documents, carried(documents)).join(ranges.lookup(), _TEXT_KEY, "left")
     return found.withColumn("ranges", F.coalesce("ranges", F.array().cast(found.schema["ranges"].dataType)))
 
@@ -229,7 +235,9 @@ def find_repeats(documents: DataFrame, window_bytes: int = WINDOW_BYTES, shardin
     return unwrapped(found, spans=F.col("ranges"), remaining=_remainder().cast("binary"))
 
 
-def remove_repeats(documents: DataFrame, window_bytes: int = WINDOW_BYTES, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window_bytes: int = WINDOW_BYTES, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Cut the spans of ``find_repeats`` out of ``text``, and drop the rows of which that leaves nothing.
 
     A character that a span covers in part goes whole, so the text stays valid UTF-8. Other rows are unchanged.

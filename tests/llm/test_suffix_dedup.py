@@ -13,9 +13,9 @@ from scorelake.llm.anchors import anchor_runs
 from scorelake.llm.suffix_dedup import Sharding, find_repeats, remove_repeats
 from tests.llm.corpus import CLASHING, documents, in_any_order, odd_rows, prose
 
-# Many shards and tasks, crowded anchors and queues that spill, all on a few kilobytes.
+# Many shards and tasks, crowded homes and queues that spill, all on a few kilobytes.
 CRAMPED = Sharding(
-    home_bytes=64, crowded_variants=3, shard_bytes=8000, task_bytes=20_000, queue_bytes=50_000, page_rows=900
+    home_bytes=64, crowded_bytes=400, shard_bytes=8000, task_bytes=20_000, queue_bytes=50_000, page_rows=900
 )
 
 
@@ -43,7 +43,7 @@ def test_every_window_lies_in_one_run_and_equal_windows_share_their_anchor(ancho
     chance = random.Random(anchor_bytes)
     texts = [bytes(chance.choices(b"aab", k=size)) for size in (0, 11, 12, 13, 40_000, 5, 30_000, 12)] + [b"a" * 99]
     anchors, places = {}, []
-    for text, start, end, anchor, recurs, _ in zip(*anchor_runs(pa.array(texts), 12, anchor_bytes)):
+    for text, start, end, anchor, recurs in zip(*anchor_runs(pa.array(texts), 12, anchor_bytes)):
         windows = [texts[text][at : at + 12] for at in range(start, end)]
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         assert recurs or len(set(windows)) == len(windows)
@@ -68,10 +68,11 @@ def test_a_corpus_full_of_overlapping_repeats_in_cramped_shards(spark, at_any_si
     _assert_exact(spark, rows + [(7, source[:200])] * 20, 24, CRAMPED)
 
 
-def test_a_passage_in_very_many_surroundings_is_anchored_again_and_again(spark):
+def test_passages_and_periods_in_many_surroundings_are_anchored_again_and_again(spark):
     passage = prose(60, 100)
     rows = [(at, prose(at, 60, "xyz") + passage + prose(at + 99, 60, "xyz")) for at in range(30)]
-    _assert_exact(spark, rows, 400, Sharding(crowded_variants=2))
+    rows += [(at, prose(at, 9) + period * (400 + at)) for period in ("a", "on and ") for at in range(40, 45)]
+    _assert_exact(spark, rows, 400, Sharding(crowded_bytes=1000))
 
 
 def test_removal_leaves_valid_text_and_drops_only_what_it_empties(spark):
