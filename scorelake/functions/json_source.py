@@ -10,8 +10,10 @@ from __future__ import annotations
 # A pattern can't count brackets, so it spells out this many levels. Anything deeper is left to Spark's functions.
 _LEVELS = 64
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * _LEVELS + "(?!)" + r")*+[\]}]" * _LEVELS
+# Groups repeat possessively, which needs no stack; single characters repeat greedily, which Java does much faster.
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_FILLER = r'[^"\[\]{}]*'
+_NESTED = rf"[\[{{]{_FILLER}(?:(?:{_STRING}|" * _LEVELS + "(?!)" + rf"){_FILLER})*+[\]}}]" * _LEVELS
 _VALUE = rf'(?:{_NESTED}|{_STRING}|[^\s,"\[\]{{}}]++)'
 
 

@@ -29,7 +29,7 @@ def look_up(
 def join_evenly(
     rows: DataFrame, lookup: Saved, key: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which no key sends all its rows to one task.
+    """An inner, left, semi or anti join in which no key sends all its rows to one task.
 
     A lookup that fits is broadcast. Otherwise a hot key's rows are salted by the partition that they come from, and its
     rows of the lookup repeated for each salt. ``sizes`` spares a pass over ``rows`` if each key's ``count`` is known.
