@@ -192,6 +192,15 @@ def test_the_command_line_builds_the_corrected_star(built, capsys):
     assert "balls: 50" in capsys.readouterr().out
 
 
+def test_the_command_line_restates_and_repairs(spark, built, tmp_path, capsys):
+    main(["restate", built.root])
+    main(["sql", built.root, "SELECT 'balls: ' || count(*) FROM delivery_fact_restated"])
+    assert "balls: 50" in capsys.readouterr().out
+    main(["repair", built.root, str(tmp_path / "repaired")])
+    numbers = values(Warehouse(spark, tmp_path / "repaired").clean_matches.read(), "match_type_number")
+    assert numbers == sorted(set(values(built.clean_matches.read(), "match_type_number")))
+
+
 def test_a_rebuild_replaces_every_table_and_must_finish_before_a_refresh(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
     land(landing, "match.json", [island_final(1, venue="Old Yard"), "stray"])
