@@ -30,7 +30,8 @@ def prose(seed: int, n_words: int, letters: str = "aeinorstl") -> str:
 
 def odd_rows(longest: int = 30_000) -> list[Row]:
     """Null, empty, blank and very long texts, unusual characters, null and repeated ids, and repeated rows."""
-    unusual = "İstanbul ΟΔΟΣ é ́x 漢字かな 😀👩‍🔬 a b c\u0085d\x1ce \x00 it's I'LL <|endoftext|> 1,234.5"
+    unusual = "İstanbul ΟΔΟΣ e\u0301 \u0301x 漢字かな 😀👩\u200d🔬 a\u00a0b\u2003c\u0085d\x1ce \x00 "
+    unusual += "it's I'LL <|endoftext|> 1,234.5"
     return [
         (1, None),
         (2, ""),

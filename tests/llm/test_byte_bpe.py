@@ -42,7 +42,7 @@ def test_the_scan_cuts_every_short_text_where_the_pattern_does():
 
 def test_ids_equal_those_of_tiktoken_all_over_unicode(vocabulary, library):
     chance = random.Random(4)
-    common = [*"  \n\r\t\x1c  '''stdm.,1½", "'ll", "'ve", "the", "ing", "aaaa", "Ᲊ", "\U000323b0"]
+    common = [*"  \n\r\t\x1c\u00a0\u2028'''stdm.,1½", "'ll", "'ve", "the", "ing", "aaaa", "Ᲊ", "\U000323b0"]
     texts = [
         "".join(chance.choice(common) if chance.random() < 0.7 else chr(point) for point in points)
         for points in (chance.choices(range(*chance.choice([(0xD800,), (0xE000, 0x32000)])), k=20) for _ in range(4000))

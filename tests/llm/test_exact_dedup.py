@@ -14,7 +14,7 @@ from tests.llm.corpus import CLASHING, documents, in_any_order, odd_rows
 
 ROWS = [
     *odd_rows(),
-    *[(20, "a b"), (21, "a\tb"), (22, "ab\r\n"), (23, " ab "), (None, "\v\fab"), (24, "a b"), (25, "AB")],
+    *[(20, "a b"), (21, "a\tb"), (22, "ab\r\n"), (23, " ab "), (None, "\v\fab"), (24, "a\u00a0b"), (25, "AB")],
     *[(30, "😀 é"), (31, "😀é  "), (32, "ba")],
     *[(1000 - at, "a hot text") for at in range(300)],
 ]

@@ -56,7 +56,7 @@ def test_known_words_score_themselves_and_others_back_off(spark, model):
 
 def test_a_whole_text_is_judged_and_one_without_a_letter_is_undetermined(spark, model):
     late = f"{prose(1, 5000, ALPHABETS['aa'])} {prose(2, 20_000, ALPHABETS['bb'])}"
-    rows = [*odd_rows(), (20, late), (21, "12 + 3 ́"), (22, "漢字")]
+    rows = [*odd_rows(), (20, late), (21, "12 + 3 \u0301"), (22, "漢字")]
     found = identify_languages(documents(spark, rows), model).collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert all((row.lang_pred == "und") == (not regex.search(r"\pL", row.text or "")) for row in found)

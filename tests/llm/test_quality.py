@@ -29,7 +29,7 @@ def _by_brute_force(text):
 
 def test_measurements_equal_counting_by_hand(spark):
     chance = random.Random(6)
-    parts = ["a ", "a ", "b ", "b\n", "A", "\n", "\r\n", "\t", "\v", "\f", "😀", "#", "<&", " ", "\x00"]
+    parts = ["a ", "a ", "b ", "b\n", "A", "\n", "\r\n", "\t", "\v", "\f", "😀", "#", "<&", "\u00a0", "\x00"]
     rows = odd_rows() + [(at, "".join(chance.choices(parts, k=at % 40))) for at in range(100, 700)]
     found = measure(documents(spark, rows + [(9, "ha " * 100_000)])).collect()
     assert len(found) == len(rows) + 1

@@ -14,7 +14,7 @@ from tests.llm.corpus import odd_rows, plain_ids, vocabulary_file
 
 def test_encoding_word_by_word_equals_encoding_whole_texts():
     chance = random.Random(1)
-    parts = [*" \t\n\v\f\r ́\u0085'.1Σİ", "e", "s", "'re", "the", "<|endoftext|>", "<|", "ᄀ", "ᅡ"]
+    parts = [*" \t\n\v\f\r\u00a0\u0301\u0085'.1Σİ", "e", "s", "'re", "the", "<|endoftext|>", "<|", "ᄀ", "ᅡ"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)]
     texts += [text or "" for _, text in odd_rows()]
     assert word_encoder()(pa.array(texts, pa.binary())).to_pylist() == list(map(packed, plain_ids(texts)))
