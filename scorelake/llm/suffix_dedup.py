@@ -32,6 +32,7 @@ from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of
 from scorelake.llm.suffix_sort import sorted_suffixes
+from scorelake.llm.workers import lean_worker
 from scorelake.operators.joins import join_evenly
 from scorelake.sources.executors import ship_package
 from scorelake.sources.folders import Folder
@@ -166,9 +167,10 @@ def _sort_shards(
             opens = np.diff(batch["shard"].to_numpy()) | np.diff(flat(batch["data"])[1][:-1] // GROUP_BYTES)
             yield from (batch[first:last] for first, last in pairwise([0, *np.flatnonzero(opens) + 1, batch.num_rows]))
 
-    for _, shard in groupby(pages(), key=lambda page: page["shard"][0].as_py()):
-        with SpillArea(spill_location, sharding.queue_bytes, sharding.page_rows) as area:
-            yield from _repeats_in_shard(shard, window_bytes, area)
+    with lean_worker():
+        for _, shard in groupby(pages(), key=lambda page: page["shard"][0].as_py()):
+            with SpillArea(spill_location, sharding.queue_bytes, sharding.page_rows) as area:
+                yield from _repeats_in_shard(shard, window_bytes, area)
 
 
 def _repeats_by_sorting(stretches: DataFrame, size: int, window_bytes: int, sharding: Sharding) -> DataFrame:

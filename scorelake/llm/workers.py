@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -13,6 +16,20 @@ from scorelake.llm.strings import in_groups
 from scorelake.sources.executors import ship_package
 
 
+@contextmanager
+def lean_worker() -> Iterator[None]:
+    """Drop an earlier job's caches before a task, and hand freed memory back after it.
+
+    Workers are reused, and each would otherwise stay at the greatest size that any job has given it.
+    """
+    gc.collect()
+    yield
+    pa.default_memory_pool().release_unused()
+    # Only glibc has this, and only glibc needs it.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def valid_utf8() -> Column:
     """The text as bytes that can be decoded; malformed sequences become U+FFFD."""
     return F.make_valid_utf8(whole_text()).cast("binary")
@@ -27,8 +44,8 @@ def in_workers(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], val
     shared = spark.sparkContext.broadcast(compute)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(shared.value, in_groups(batch))
+        with lean_worker():
+            yield from (shared.value(group) for batch in batches for group in in_groups(batch))
 
     # Otherwise a filter on the result would be pushed below it, and everything computed twice.
     return F.arrow_udf(run, result).asNondeterministic()(values)
