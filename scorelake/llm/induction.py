@@ -80,7 +80,9 @@ class _Page:
 
     def __init__(self, tuples: pa.RecordBatch, direction: int) -> None:
         self._tuples, self._direction = tuples, direction
-        self._symbols, self._offsets = flat(tuples["before"], np.int64)
+        symbols, self._offsets = flat(tuples["before"], np.int64)
+        # Counted from 1, as ``left`` is.
+        self._symbols = np.append(0, symbols)
 
     def __getitem__(self, name: str) -> np.ndarray:
         return self._tuples[name].to_numpy()
@@ -94,14 +96,12 @@ class _Page:
     def predecessors(self, suffixes: _Suffixes) -> tuple[np.ndarray, _Suffixes]:
         """Which suffixes induce another in this sweep, and those others. Nothing induces the end of a string."""
         left = self["left"][suffixes.root] - suffixes.depth
-        parents = np.flatnonzero(left)
-        symbol = self._symbols[self._offsets[suffixes.root[parents]] + left[parents] - 1]
-        ahead = self._direction * (symbol - suffixes.symbol[parents])
-        due = np.flatnonzero((ahead >= suffixes.is_seed[parents]) & (symbol > _LOW_BITS))
-        parents = parents[due]
-        run = suffixes.run[parents] * (ahead[due] == 0) + 1
-        is_seed = np.zeros(len(due), bool)
-        return parents, _Suffixes(suffixes.root[parents], suffixes.depth[parents] + 1, symbol[due], run, is_seed)
+        symbol = self._symbols[self._offsets[suffixes.root] + left]
+        ahead = self._direction * (symbol - suffixes.symbol)
+        parents = np.flatnonzero((left > 0) & (ahead >= suffixes.is_seed) & (symbol > _LOW_BITS))
+        run = suffixes.run[parents] * (ahead[parents] == 0) + 1
+        is_seed = np.zeros(len(parents), bool)
+        return parents, _Suffixes(suffixes.root[parents], suffixes.depth[parents] + 1, symbol[parents], run, is_seed)
 
     def tuples(self, suffixes: _Suffixes, **more: np.ndarray) -> pa.RecordBatch:
         columns = {

@@ -66,6 +66,16 @@ class SpillArea:
         return rows
 
 
+def _by_priority(rows: pa.RecordBatch, priorities: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
+    if (priorities[1:] < priorities[:-1]).any():
+        shifted = priorities - priorities.min()
+        order = np.argsort(shifted.astype(np.min_scalar_type(shifted.max())), kind="stable")
+        rows, priorities = rows.take(order), priorities[order]
+    changes = np.flatnonzero(priorities[1:] != priorities[:-1]) + 1
+    for start, end in pairwise([0, *changes.tolist(), rows.num_rows]):
+        yield int(priorities[start]), rows.slice(start, end - start)
+
+
 class SpillQueue:
     """A bucket queue: rows leave by ascending integer priority, and in their order of arrival within one."""
 
@@ -89,17 +99,11 @@ class SpillQueue:
         """Add rows, with one priority for all or one for each."""
         if not rows.num_rows:
             return
-        priorities = np.broadcast_to(priorities, rows.num_rows)
-        if (priorities[1:] < priorities[:-1]).any():
-            shifted = priorities - priorities.min()
-            order = np.argsort(shifted.astype(np.min_scalar_type(shifted.max())), kind="stable")
-            rows, priorities = rows.take(order), priorities[order]
-        changes = np.flatnonzero(priorities[1:] != priorities[:-1]) + 1
-        for start, end in pairwise([0, *changes.tolist(), rows.num_rows]):
-            self._buckets.setdefault(int(priorities[start]), deque()).append(rows.slice(start, end - start))
+        for priority, own in _by_priority(rows, priorities) if np.ndim(priorities) else [(priorities, rows)]:
+            self._buckets.setdefault(priority, deque()).append(own)
         self._schema = rows.schema
         # A slice keeps its whole batch alive, so rows count as held until the next spill, even after they have left.
-        self._held_bytes += rows.nbytes
+        self._held_bytes += rows.get_total_buffer_size()
         if self._held_bytes > self._area.queue_bytes:
             self._spill()
 

@@ -138,7 +138,7 @@ def _repeats_in_shard(
             yield batch["data"]
 
     previous = 0
-    for positions, lcp in sorted_suffixes(strings(), area):
+    for positions, lcp in sorted_suffixes(strings(), area, least_shared=window_bytes):
         is_shared = lcp >= window_bytes
         repeated = np.append(previous, positions)[np.append(is_shared, False) | np.append(False, is_shared)]
         marks.push(pa.record_batch({"position": repeated}), np.searchsorted(firsts, repeated, side="right") - 1)
@@ -212,7 +212,7 @@ def _repeated_ranges(texts: DataFrame, window_bytes: int, slack: int, sharding:
 def _with_ranges(documents: DataFrame, window_bytes: int, sharding: Sharding) -> DataFrame:
     ship_package(documents.sparkSession)
     texts = _keyed(documents, F.lit(1).alias("copies"))
-    ranges = _repeated_ranges(texts, window_bytes, window_bytes * 3 // 4, sharding)
+    ranges = _repeated_ranges(texts, window_bytes, window_bytes // 2, sharding)
     found = _keyed(documents, carried(documents)).join(ranges.lookup(), _TEXT_KEY, "left")
     return found.withColumn("ranges", F.coalesce("ranges", F.array().cast(found.schema["ranges"].dataType)))
 

@@ -38,8 +38,9 @@ def _cut(chunk: np.ndarray, first_position: int) -> pa.RecordBatch:
     starts = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]) | is_end)
     heights, is_cut = chunk[starts], is_end[starts]
     is_cut[1:-1] |= (heights[:-2] > heights[1:-1]) & (heights[1:-1] < heights[2:])
-    cuts = starts[is_cut]
-    run = np.diff(starts, append=len(chunk))[is_cut] * ~is_end[cuts]
+    chosen = np.flatnonzero(is_cut)
+    cuts = starts[chosen]
+    run = (starts.take(chosen + 1, mode="clip") - cuts) * ~is_end[cuts]
     phrase_ends = np.where(is_end[cuts], cuts, np.roll(cuts + run + 1, -1))
     return pa.record_batch(
         {
@@ -58,6 +59,10 @@ def _dense_ranks(phrases: pa.Array) -> np.ndarray:
     return pc.rank(coded.dictionary).take(coded.indices).to_numpy().astype(np.int64) - 1
 
 
+def _ranges_of(phrases: pa.Array, splitters: pa.Array) -> np.ndarray:
+    return np.searchsorted(*np.split(_dense_ranks(pa.concat_arrays([splitters, phrases])), [len(splitters)]))
+
+
 class _Names:
     """Names the phrases of all chunks by their order, with a sample sort of each chunk's distinct phrases."""
 
@@ -81,8 +86,7 @@ class _Names:
         splitters = samples.take(np.arange(_SAMPLES_PER_PAGE, len(samples), _SAMPLES_PER_PAGE))
         ranges = SpillQueue(self._area)
         for _, rows in self._distinct.drain():
-            ranks = _dense_ranks(pa.concat_arrays([splitters, rows["phrase"]]))
-            ranges.push(rows, np.searchsorted(*np.split(ranks, [len(splitters)])))
+            ranges.push(rows, _ranges_of(rows["phrase"], splitters) if len(splitters) else 0)
         return ranges
 
     def reduced_text(self) -> Iterator[np.ndarray]:
@@ -166,7 +170,19 @@ def _seeds(
         yield seeds.append_column("lcp", pa.array(lcp.astype(np.int32)))
 
 
-def _sort_text(chunks: Iterable[np.ndarray], area: SpillArea) -> Sorted:
+def _promising(seeds: pa.RecordBatch, least_shared: int) -> pa.RecordBatch:
+    """A page of seeds without those that can induce no suffix that shares so many symbols with another.
+
+    Such a suffix's match either ends before its seed's valley does, or goes on as a match between two seeds.
+    """
+    lcp, reach = seeds["lcp"].to_numpy(), seeds["left"].to_numpy() + seeds["run"].to_numpy()
+    # The last seed's other neighbour is on the next page, so it stays.
+    kept = np.flatnonzero(reach + np.maximum(lcp, np.append(lcp[1:], least_shared)) >= least_shared)
+    merged = np.minimum.reduceat(lcp, np.append(0, kept[:-1] + 1))
+    return seeds.drop_columns("lcp").take(kept).append_column("lcp", pa.array(merged))
+
+
+def _sort_text(chunks: Iterable[np.ndarray], area: SpillArea, least_shared: int = 0) -> Sorted:
     cuts, names, counts, length = SpillQueue(area), _Names(area), [], 0
     for number, chunk in enumerate(chunks):
         rows = _cut(chunk, length)
@@ -176,7 +192,8 @@ def _sort_text(chunks: Iterable[np.ndarray], area: SpillArea) -> Sorted:
         length += len(chunk)
     if length > sum(counts):
         reduced_order = _sort_text(names.reduced_text(), area)
-        yield from induce_suffixes(_seeds(reduced_order, cuts, offsets_of(counts), area), area)
+        seeds = _seeds(reduced_order, cuts, offsets_of(counts), area)
+        yield from induce_suffixes((_promising(page, least_shared) for page in seeds) if least_shared else seeds, area)
         return
     # Every level at least halves each string, until only their ends remain. Those go by position.
     for end in range(length, 0, -area.page_rows):
@@ -184,10 +201,11 @@ def _sort_text(chunks: Iterable[np.ndarray], area: SpillArea) -> Sorted:
         yield positions, np.zeros(len(positions), np.int32)
 
 
-def sorted_suffixes(strings: Iterable[pa.Array], area: SpillArea) -> Sorted:
+def sorted_suffixes(strings: Iterable[pa.Array], area: SpillArea, least_shared: int = 0) -> Sorted:
     """Sort the suffixes of some arrays of byte strings, greatest first. No common prefix reaches past a string's end.
 
     Positions count through all strings, with one more for the end of each. A single string must fit in memory.
+    Suffixes that share fewer than ``least_shared`` bytes with every other may be left out.
     """
     if area.page_rows > MOST_PAGE_ROWS:
         raise ValueError(f"a page may hold {MOST_PAGE_ROWS} rows at most")
@@ -201,4 +219,4 @@ def sorted_suffixes(strings: Iterable[pa.Array], area: SpillArea) -> Sorted:
             text.push(pa.record_batch({"name": names[offsets[first] : offsets[last]]}), n_chunks)
             n_chunks += 1
     symbols = to_symbols(np.arange(len(counts)), offsets_of(counts)[:-1], counts, area.page_rows)
-    return _sort_text((symbols[rows["name"].to_numpy()] for _, rows in text.drain()), area)
+    return _sort_text((symbols[rows["name"].to_numpy()] for _, rows in text.drain()), area, least_shared)

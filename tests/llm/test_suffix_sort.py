@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,23 @@ def test_order_and_common_prefixes_of_random_strings(tmp_path, alphabet, page_ro
             _assert_sorted(strings, area)
 
 
+@pytest.mark.parametrize("page_rows", [8, 1000])
+@pytest.mark.parametrize("alphabet", [b"aaaaab", b"abbbbbbbbc", b"abcd"], ids=len)
+def test_only_suffixes_without_a_long_match_are_left_out(tmp_path, alphabet, page_rows):
+    chance = random.Random(page_rows)
+    for least in (2, 7, 15):
+        strings = [bytes(chance.choices(alphabet, k=60)) for _ in range(4)]
+        strings.append(strings[0][9:40])
+        suffixes = [string[at:] for string in strings for at in range(len(string) + 1)]
+        with SpillArea(f"file:{tmp_path}", 1 << 20, page_rows) as area:
+            positions, lengths = np.hstack(list(sorted_suffixes([pa.array(strings)], area, least)))
+        found = [suffixes[position] for position in positions]
+        assert found == sorted(found, reverse=True)
+        assert lengths[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(found, found[1:])]
+        counts = Counter(suffix[:least] for suffix in suffixes if len(suffix) >= least)
+        assert {at for at, suffix in enumerate(suffixes) if counts[suffix[:least]] > 1} <= set(positions)
+
+
 def test_a_fibonacci_string_recurses_deeply_and_no_strings_give_nothing(tmp_path):
     shorter, longer = b"b", b"a"
     for _ in range(14):
