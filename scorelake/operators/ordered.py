@@ -122,11 +122,17 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
         largest = saved.rows.groupBy(*group).count().agg(F.max("count")).first()[0]
     if largest <= block_rows:
         return OrderedGroups(saved.rows, tuple(group), tuple(order), saved.count, is_cut=False)
+    return in_blocks(saved.rows, saved.count, group, order)
 
+
+def in_blocks(stored: DataFrame, count: int, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Cut ``count`` stored rows into blocks. Where a large group is certain, this spares ``in_order``'s two passes."""
+    spark = stored.sparkSession
+    blocks = max(math.ceil(count / most_rows_per_task(spark)), spark.sparkContext.defaultParallelism)
     # Range boundaries come from a sample, so the cut is stored before anything depends on it.
-    ranges = saved.rows.repartitionByRange(min(math.ceil(saved.count / block_rows), _MOST_BLOCKS), *group, *order)
+    ranges = stored.repartitionByRange(min(blocks, _MOST_BLOCKS), *group, *order)
     cut = save(ranges.withColumn("_block", F.spark_partition_id()), as_table=True)
-    return OrderedGroups(cut.rows, tuple(group), tuple(order), saved.count, is_cut=True)
+    return OrderedGroups(cut.rows, tuple(group), tuple(order), count, is_cut=True)
 
 
 def with_keys(members: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
