@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.columns import carried, unwrapped
 from scorelake.llm.tokens import ID
-from scorelake.operators.ordered import in_order
+from scorelake.operators.ordered import in_blocks
 from scorelake.sources.scratch import save
 
 SEQUENCE_TOKENS = 4096
@@ -92,7 +92,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     planned = pa.Table.from_pylist([slots._asdict() for slots in plan_slots(histogram, capacity)], layout)
     plan = F.broadcast(pieces.sparkSession.createDataFrame(planned))
 
-    by_length = in_order(stored.rows.drop("carried"), ["length"], ["doc_id", "piece", "row"])
+    by_length = in_blocks(stored.rows.drop("carried"), stored.count, ["length"], ["doc_id", "piece", "row"])
     ranked = by_length.with_position("rank", after=-1).rows
     places = (
         ranked.join(plan, "length")
