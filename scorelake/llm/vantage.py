@@ -8,6 +8,10 @@ a tree and *visits* those others whose boundary its ball overlaps. The lower lev
 
 Distances in 64 bits crowd around 32, so a tree prunes ever less as it grows. A large set is therefore dealt to a forest
 of bounded trees in such a way that every close pair meets in one of them.
+
+Nothing prunes inside a large group of near copies: each member would visit nearly all of its shards. Where only the
+groups are wanted, a first search without visitors therefore joins most members into a *cluster*, and a cluster that
+holds most of a node's residents sends no visitors across its border (after Sutton, Ben-Nun and Barak, 2018).
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.operators.components import connected_components
+from scorelake.operators.joins import join_evenly
 from scorelake.operators.stacking import stack
 from scorelake.sources.executors import ship_package
 from scorelake.sources.scratch import Saved, save
@@ -31,6 +37,8 @@ TREE_ROWS = 1 << 15
 _BITS = 64
 _LEAF_ROWS = 128
 _QUERY_ROWS = 1024
+# A tree of more than this many times its intended size is searched for clusters first.
+_OVERGROWTH = 4
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -50,47 +58,70 @@ def forest_masks(n_fingerprints: int, radius: int, tree_rows: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
 
 
-def _split(crowded: DataFrame, radius: int) -> DataFrame:
+def _forest(distinct: Saved, radius: int, tree_rows: int) -> DataFrame:
+    """Each fingerprint at the root ``shard`` of each of its trees."""
+    masks = ", ".join(f"bigint('{mask}')" for mask in forest_masks(distinct.count, radius, tree_rows))
+    roots = f"explode(transform(array({masks}), mask -> xxhash64(mask, fingerprint & mask))) AS shard"
+    return distinct.rows.selectExpr(roots, "fingerprint")
+
+
+def _nodes(placed: DataFrame, shard_rows: int) -> Saved:
+    """Each shard's sizes, its ``vantage`` point, and the ``main`` cluster if one holds most of its residents."""
+    by_cluster = placed.groupBy("shard", "cluster").agg(
+        F.expr("count_if(resides) AS residents"),
+        F.expr("count_if(NOT resides) AS visitors"),
+        F.expr("min(xxhash64(shard, fingerprint)) FILTER (WHERE resides) AS lot"),
+        F.expr("min_by(fingerprint, xxhash64(shard, fingerprint)) FILTER (WHERE resides) AS drawn"),
+    )
+    figures = by_cluster.groupBy("shard").agg(
+        F.expr("sum(residents + visitors) AS count"),
+        F.expr(f"sum(residents) > {shard_rows} AS is_crowded"),
+        F.expr(f"sum(visitors) DIV {2 * shard_rows} + 1 AS shifts"),
+        F.expr("min_by(drawn, lot) AS vantage"),
+        F.expr("IF(2 * max(residents) > sum(residents), max_by(cluster, residents), NULL) AS main"),
+    )
+    return save(figures, crowded="count_if(is_crowded)")
+
+
+def _split(crowded: DataFrame, sizes: DataFrame, radius: int) -> DataFrame:
     """One level of the trees. Residents halve even if their distances tie, since a lot is added to each distance."""
     measured = crowded.selectExpr(
-        "shard",
-        "fingerprint",
-        "resides",
+        *("shard", "fingerprint", "resides", "cluster", "main"),
         "bit_count(fingerprint ^ vantage) AS distance",
         "bit_count(fingerprint ^ vantage) + pmod(xxhash64(fingerprint, shard), 1000000007) / 1000000007 AS place",
     )
     borders = save(measured.where("resides").groupBy("shard").agg(F.percentile_approx("place", 0.5).alias("border")))
     reaches_in, reaches_out = f"distance - {radius} <= floor(border)", f"distance + {radius} >= floor(border)"
-    # A pair of residents across the border is found once, by the inner one visiting the outer shard.
+    # A pair of residents across the border is found once, by the inner one visiting the outer shard. But the members
+    # of a main cluster stay at home, so beside them the others have to visit in both directions.
+    travels = "(cluster = main) IS NOT TRUE"
     sides = f"""stack(2,
-        0, resides AND place <= border, NOT resides AND {reaches_in},
-        1, resides AND place > border, {reaches_out}) AS (side, stays, visits)"""
+        0, resides AND place <= border, {travels} AND {reaches_in} AND (NOT resides OR main IS NOT NULL),
+        1, resides AND place > border, {travels} AND {reaches_out}) AS (side, stays, visits)"""
     return (
-        measured.join(borders.lookup(), "shard")
-        .selectExpr("shard", "fingerprint", sides)
+        join_evenly(measured, borders, ["shard"], sizes=sizes)
+        .selectExpr("shard", "fingerprint", "cluster", sides)
         .where("stays OR visits")
-        .selectExpr("xxhash64(shard, side) AS shard", "fingerprint", "stays AS resides")
+        .selectExpr(
+            "xxhash64(shard, side) AS shard", "fingerprint", "IF(stays, cluster, NULL) AS cluster", "stays AS resides"
+        )
     )
 
 
-def _shards(distinct: Saved, radius: int, shard_rows: int, tree_rows: int) -> DataFrame:
-    """Fingerprints by ``shard`` and ``shift``. Many visitors come in shifts, each of which meets all residents."""
-    masks = ", ".join(f"bigint('{mask}')" for mask in forest_masks(distinct.count, radius, tree_rows))
-    trees = f"explode(transform(array({masks}), mask -> xxhash64(mask, fingerprint & mask))) AS shard"
-    placed, finished = distinct.rows.selectExpr(trees, "fingerprint", "true AS resides"), []
+def _shards(forest: DataFrame, radius: int, shard_rows: int) -> DataFrame:
+    """Fingerprints by ``shard`` and ``shift``. Many visitors come in shifts, each of which meets all residents.
+
+    Every close pair of a tree meets in one of them, unless both have the same ``cluster``.
+    """
+    placed, finished = forest.withColumn("resides", F.lit(True)), []
     while True:
-        figures = placed.groupBy("shard").agg(
-            F.expr(f"count_if(resides) > {shard_rows} AS is_crowded"),
-            F.expr(f"count_if(NOT resides) DIV {2 * shard_rows} + 1 AS shifts"),
-            F.expr("min_by(fingerprint, xxhash64(shard, fingerprint)) FILTER (WHERE resides) AS vantage"),
-        )
-        nodes = save(figures, crowded="count_if(is_crowded)")
-        known = placed.join(nodes.lookup(), "shard")
+        nodes = _nodes(placed, shard_rows)
+        known = join_evenly(placed, nodes, ["shard"], sizes=nodes.rows)
         shifts = "explode(IF(resides, sequence(0L, shifts - 1), array(pmod(xxhash64(fingerprint), shifts)))) AS shift"
         finished.append(known.where("NOT is_crowded").selectExpr("shard", shifts, "fingerprint", "resides"))
         if not nodes.measures["crowded"]:
             return stack(finished)
-        placed = save(_split(known.where("is_crowded"), radius), as_table=True).rows
+        placed = save(_split(known.where("is_crowded"), nodes.rows, radius), as_table=True).rows
 
 
 def search(points: np.ndarray, residents: np.ndarray, queries: np.ndarray, radius: int) -> Pairs:
@@ -130,6 +161,34 @@ def _spanning(pairs: Pairs, n_points: int) -> Pairs:
     yield leader[followers], followers
 
 
+def _search_forest(forest: DataFrame, radius: int, spanning: bool, shard_rows: int) -> DataFrame:
+    def search_shard(shard: pa.Table) -> pa.Table:
+        values, resides = shard["fingerprint"].to_numpy(), shard["resides"].to_numpy()
+        order = np.argsort(values)
+        values, resides = values[order], resides[order]
+        pairs = search(values.view(np.uint64), np.flatnonzero(resides), np.flatnonzero(~resides), radius)
+        found = np.hstack([np.empty((2, 0), int), *(_spanning(pairs, len(values)) if spanning else pairs)])
+        return pa.table({"a": values[found.min(axis=0)], "b": values[found.max(axis=0)]})
+
+    ship_package(forest.sparkSession)
+    shards = _shards(forest, radius, shard_rows)
+    return shards.groupBy("shard", "shift").applyInArrow(search_shard, "a long, b long").distinct()
+
+
+def _search_clusters_first(forest: DataFrame, overgrown: Saved, radius: int, shard_rows: int) -> DataFrame:
+    """Spanning pairs in two searches. The first treats the overgrown trees as one cluster, so that nobody visits.
+
+    It splits each of them in two different ways, and the shards of one tie those of the other together.
+    """
+    twice = join_evenly(forest, overgrown, ["shard"], "left_semi", sizes=overgrown.rows).selectExpr(
+        "explode(array(shard, ~shard)) AS shard", "fingerprint", "0L AS cluster"
+    )
+    nearby = save(_search_forest(twice, radius, True, shard_rows), as_table=True).rows
+    clusters = save(connected_components(nearby).toDF("fingerprint", "cluster"), as_table=True)
+    clustered = save(forest.join(clusters.lookup(), "fingerprint", "left"), as_table=True).rows
+    return nearby.union(_search_forest(clustered, radius, True, shard_rows))
+
+
 def close_pairs(
     fingerprints: DataFrame,
     radius: int,
@@ -139,19 +198,13 @@ def close_pairs(
 ) -> DataFrame:
     """Every pair ``a < b`` of distinct, non-null values of ``fingerprint`` that differ in ``radius`` bits at most.
 
-    With ``spanning``, a task reduces its pairs to a forest that connects the same groups, so that a dense group gives
-    rows in proportion to its size and not to its square.
+    With ``spanning``, the pairs only connect the same groups, and may repeat. A task reduces its own to a forest, so
+    that a dense group gives rows in proportion to its size and not to its square.
     """
-    ship_package(fingerprints.sparkSession)
-
-    def search_shard(shard: pa.Table) -> pa.Table:
-        values, resides = shard["fingerprint"].to_numpy(), shard["resides"].to_numpy()
-        order = np.argsort(values)
-        values, resides = values[order], resides[order]
-        pairs = search(values.view(np.uint64), np.flatnonzero(resides), np.flatnonzero(~resides), radius)
-        found = np.hstack([np.empty((2, 0), int), *(_spanning(pairs, len(values)) if spanning else pairs)])
-        return pa.table({"a": values[found.min(axis=0)], "b": values[found.max(axis=0)]})
-
     distinct = save(fingerprints.select("fingerprint").dropna().distinct())
-    shards = _shards(distinct, radius, shard_rows, tree_rows)
-    return shards.groupBy("shard", "shift").applyInArrow(search_shard, "a long, b long").distinct()
+    forest, most_rows = _forest(distinct, radius, tree_rows), _OVERGROWTH * tree_rows
+    if spanning and distinct.count > most_rows:
+        overgrown = save(forest.groupBy("shard").count().where(f"count > {most_rows}"))
+        if overgrown.count:
+            return _search_clusters_first(forest, overgrown, radius, shard_rows)
+    return _search_forest(forest.selectExpr("*", "bigint(NULL) AS cluster"), radius, spanning, shard_rows)

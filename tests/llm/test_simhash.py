@@ -75,6 +75,23 @@ def test_a_dense_group_gives_few_links_that_connect_the_same_fingerprints(spark)
     assert sorted(map(sorted, components_by_search(links))) == sorted(map(sorted, components_by_search(wanted)))
 
 
+def test_a_group_that_overgrows_its_trees_keeps_every_member_that_hangs_by_one_link(spark, at_any_size):
+    chance = random.Random(5)
+
+    def flips(bits, count):
+        return sum(1 << bit for bit in chance.sample(bits, count))
+
+    core = [pattern << 20 for pattern in range(1024)]
+    fringe = [each ^ flips(range(30, 47), 4) for each in chance.sample(core, 80)]
+    beyond = [each ^ flips(range(47, 64), 4 + at % 2) for at, each in enumerate(fringe)]
+    points = np.unique(np.array([*core, *fringe, *beyond, *_points(150).tolist()], "u8"))
+    values = points.view(np.int64).tolist()
+
+    links = close_pairs(spark.createDataFrame(pa.table({"fingerprint": values})), 4, True, 170, 170).collect()
+    wanted = [(values[one], values[other]) for one, other in _all_close_pairs(points)]
+    assert sorted(map(sorted, components_by_search(links))) == sorted(map(sorted, components_by_search(wanted)))
+
+
 @pytest.fixture(scope="module")
 def drifting():
     """Odd rows, and a chain of texts that each differ a little from the one before. Also their true groups."""
