@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from scorelake.llm.memo import Memo
-from scorelake.llm.strings import as_bytes, flat, joined, parted, split_at_white_space
+from scorelake.llm.strings import as_bytes, flat, joined, offsets_of, parted, split_at_white_space
 from scorelake.llm.workers import in_workers, valid_utf8
 
 ID = np.dtype("<u4")
 
+_WORDS_PER_CALL = 256
+
 
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -48,7 +51,18 @@ class DocumentEncoder:
 
     @cached_property
     def _encode_words(self) -> Memo:
-        return Memo(self._encode_each)
+        return Memo(self._encode_together)
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids. Many words make one text, whose tokens are handed back by the place where they start."""
+        by_word = []
+        for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
+            tokens = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            word_starts = offsets_of([len(word) + 1 for word in some])
+            bounds = np.searchsorted([start for start, _ in tokens.offsets], word_starts) * ID.itemsize
+            ids = packed(tokens.ids)
+            by_word += [ids[first:last] for first, last in pairwise(bounds.tolist())]
+        return by_word
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         # One at a time, since the batch calls start a thread for every core of the machine.

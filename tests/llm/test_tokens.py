@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 
@@ -20,6 +22,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     assert word_encoder()(pa.array(texts, pa.binary())).to_pylist() == list(map(packed, plain_ids(texts)))
 
 
+def test_words_keep_their_own_tokens_when_normalising_changes_their_length():
+    chance, characters = random.Random(3), list(map(chr, range(sys.maxunicode + 1)))
+    parts = [each for each in characters if unicodedata.decomposition(each) or unicodedata.combining(each)]
+    parts += [unicodedata.normalize("NFD", each) for each in parts] + list(filter(str.isspace, characters)) * 50
+    texts = ["".join(chance.choices(parts, k=chance.randint(1, 5))) for _ in range(60_000)]
+    assert word_encoder()(pa.array(texts, pa.binary())).to_pylist() == list(map(packed, plain_ids(texts)))
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     texts, name = ["two  words\n", ""], "byte_bpe_50k.json"
     encoded = DocumentEncoder.from_file(vocabulary_file(name), END_ID)(pa.array(texts, pa.binary()))
