@@ -45,7 +45,8 @@ def _vocabulary_file(name: str, tokenizer_dir: str | None) -> Path:
 
 
 def word_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
-    return DocumentEncoder.from_file(_vocabulary_file(WORD_VOCABULARY, tokenizer_dir), END_ID, word_by_word=True)
+    path = _vocabulary_file(WORD_VOCABULARY, tokenizer_dir)
+    return DocumentEncoder.from_file(path, END_ID, word_by_word=True, uncased=True)
 
 
 def is_held_out() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import struct
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,33 +15,52 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from scorelake.llm.memo import Memo
-from scorelake.llm.strings import as_bytes, flat, joined, offsets_of, parted, split_at_white_space
+from scorelake.llm.strings import Words, as_bytes, flat, joined, offsets_of, parted, split_at_white_space
 from scorelake.llm.workers import in_workers, valid_utf8
 
 ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 256
+_IS_CAPITAL = np.isin(np.arange(256), list(string.ascii_uppercase.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+# No combining mark begins with a lesser byte in UTF-8.
+_LEAST_MARK_BYTE = 0xCC
 
 
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _in_base_form(words: Words) -> Words:
+    """Lower-case each word's first letter, and part a stop from its last one, as far as these letters are ASCII."""
+    data, starts, ends = np.append(words.data, np.uint8(0)), words.starts, words.ends
+    # A mark may compose with a small letter and not with its capital, so a capital before one stays.
+    data[starts[_IS_CAPITAL[data[starts]] & (data[starts + 1] < _LEAST_MARK_BYTE)]] += ord("a") - ord("A")
+    stopped = np.flatnonzero(_IS_STOP[data[ends - 1]] & _IS_LETTER[data[ends - 2]] & (ends - starts > 1))
+    stops, by_text = ends[stopped] - 1, words.by_text + np.searchsorted(stopped, words.by_text)
+    return Words(data, np.insert(starts, stopped + 1, stops), np.insert(ends, stopped, stops), by_text)
+
+
 @dataclass(frozen=True)
 class DocumentEncoder:
     """Encodes whole texts without added special tokens, and closes each with ``end_id``.
 
     ``word_by_word`` promises that the tokenizer drops white space and that no token reaches across it. Each distinct
-    word is then encoded once per worker, which gives the same ids many times faster.
+    word is then encoded once per worker, which gives the same ids many times faster. ``uncased`` further promises that
+    it lower-cases, and parts letters from punctuation, so that ``Word``, ``word`` and ``word.`` count as one.
     """
 
     definition: str
     end_id: int
     word_by_word: bool = False
+    uncased: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, word_by_word: bool = False) -> DocumentEncoder:
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, word_by_word)
+    def from_file(
+        cls, path: str | Path, end_id: int, word_by_word: bool = False, uncased: bool = False
+    ) -> DocumentEncoder:
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, word_by_word, uncased)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -71,6 +91,7 @@ class DocumentEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.word_by_word:
             words = split_at_white_space(texts)
+            words = _in_base_form(words) if self.uncased else words
             encoded = joined(self._encode_words(words.values()), words.by_text)
         else:
             encoded = pa.array(self._encode_each(as_bytes(texts)), pa.binary())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import sys
 import unicodedata
+from itertools import product
 
 import pyarrow as pa
 
@@ -30,6 +31,12 @@ def test_words_keep_their_own_tokens_when_normalising_changes_their_length():
     assert word_encoder()(pa.array(texts, pa.binary())).to_pylist() == list(map(packed, plain_ids(texts)))
 
 
+def test_capitals_and_stops_are_set_aside_only_where_the_ids_stay_the_same():
+    parts = [*"JISé1.,' \u030c\u0307", "", "<|endoftext|>", "<|Endoftext|>"]
+    for texts in (["".join(chosen) for chosen in product(parts, repeat=4)], [""], ["."], ["A"]):
+        assert word_encoder()(pa.array(texts, pa.binary())).to_pylist() == list(map(packed, plain_ids(texts)))
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     texts, name = ["two  words\n", ""], "byte_bpe_50k.json"
     encoded = DocumentEncoder.from_file(vocabulary_file(name), END_ID)(pa.array(texts, pa.binary()))
