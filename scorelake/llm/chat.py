@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.llm.columns import whole_text
+from scorelake.operators.joins import join_evenly
 from scorelake.operators.ordered import in_order
+from scorelake.sources.scratch import save
 
 SYSTEM = "system"
 UNNAMED = "unknown"
-PART_TURNS = 1024
 
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 
 
-def _in_parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, speaker: str, part_turns: int | None) -> DataFrame:
     """Each turn's ``position`` and ``part``. A huge conversation is numbered in ranges over many tasks."""
     said = turns.select(
         "conv_id",
@@ -37,10 +38,19 @@ def _in_parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
     )
     ordered = in_order(said, ["conv_id"], ["is_unnumbered", "turn", "speaker", "said", "row"])
     numbered = ordered.with_position("position", after=-1).rows
-    return numbered.selectExpr("conv_id", f"position DIV {part_turns} AS part", "position", "speaker", "said")
+    part = f"position DIV {part_turns}" if part_turns else "0L"
+    return numbered.selectExpr("conv_id", f"{part} AS part", "position", "speaker", "said")
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "speaker", part_turns: int = PART_TURNS) -> DataFrame:
+def _for_each_participant(turns: DataFrame) -> DataFrame:
+    """Each turn once for every ``participant`` of its whole conversation, or once with a null if there is none."""
+    # In a struct, a null id equals itself.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    speakers = keyed.where(F.col("speaker") != SYSTEM).selectExpr("conversation", "speaker AS participant")
+    return join_evenly(keyed, save(speakers.distinct()), ["conversation"], "left").drop("conversation")
+
+
+def rotate_perspectives(turns: DataFrame, speaker: str = "speaker", part_turns: int | None = None) -> DataFrame:
     """Render turns (``conv_id``, ``turn``, the ``speaker`` column, ``text``) once for each participant.
 
     Returns ``conv_id``, ``part``, ``participant``, ``n_turns``, the ``text``, and as its ``mask`` the ``start`` and
@@ -48,25 +58,19 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "speaker", part_turns:
 
     * The speaker ``system`` keeps that role and is no participant; where nobody else speaks, there is one row with a
       null participant and an empty mask.
-    * A conversation of more than ``part_turns`` turns goes on in further parts, each rendered for those who speak in
-      it. No turn is dropped, and no row grows without bound.
+    * A conversation is rendered whole, as part 0, however long it is. Where that is too much for one row, give
+      ``part_turns``: every participant then gets every part, and the parts in order make up the whole text.
     * A null speaker is ``unknown``, a null text is empty, and rows with a null ``conv_id`` form one conversation.
     * Turns without a number come last, ties go by speaker and text, and repeated rows are each rendered.
     * Nobody can forge a turn: markers inside a text are put in square brackets, and white space, bars and angle
       brackets in a name become underscores.
     """
-    part = ["conv_id", "part"]
-    participants = F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).over(Window.partitionBy(*part))
-    views = (
-        _in_parts(turns, speaker, part_turns)
-        .withColumn("participants", participants)
-        .select(*part, F.explode_outer("participants").alias("participant"), "position", "speaker", "said")
-    )
+    views = _for_each_participant(_in_parts(turns, speaker, part_turns))
 
     is_own = F.col("speaker").eqNullSafe(F.col("participant"))
     as_user = F.concat(F.lit("user name="), F.regexp_replace("speaker", r"[\s<|>]", "_"))
     role = F.when(is_own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM).otherwise(as_user)
-    view = [*part, "participant"]
+    view = ["conv_id", "part", "participant"]
     so_far = Window.partitionBy(*view).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = (
         views.withColumn("text", F.concat(F.lit(_OPEN), role, F.lit("\n"), "said", F.lit(f"{_CLOSE}\n")))

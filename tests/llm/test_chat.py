@@ -56,4 +56,23 @@ def test_nobody_can_forge_a_turn(spark):
 def test_a_long_conversation_goes_on_in_parts(spark, at_any_size):
     views = _views(spark, [(1, turn, "ab"[turn % 2], str(turn)) for turn in range(41)], part_turns=10)
     assert [said for part in range(5) for said in _trained_on(views[1, part, "a"])] == list(map(str, range(0, 41, 2)))
-    assert sorted(view.n_turns for view in views.values()) == [1] + [10] * 8
+    assert sorted(view.n_turns for view in views.values()) == [1] * 2 + [10] * 8
+
+
+def test_a_late_speaker_sees_the_whole_of_a_long_conversation(spark):
+    turns = [(1, 0, "system", "Be kind."), *[(1, turn, "ann", "Hi") for turn in range(1, 1100)], (1, 1100, "bo", "Yo")]
+    views = _views(spark, turns)
+    assert {key: (view.n_turns, _trained_on(view)) for key, view in views.items()} == {
+        (1, 0, "ann"): (1101, ["Hi"] * 1099),
+        (1, 0, "bo"): (1101, ["Yo"]),
+    }
+    assert views[1, 0, "bo"].text.startswith("<|im_start|>system\nBe kind.")
+
+
+def test_a_participant_also_gets_the_parts_in_which_they_are_silent(spark, at_any_size):
+    turns = [(1, turn, speaker, str(turn)) for turn, speaker in enumerate(["system", "system", "ann", "ann", "bo"])]
+    whole, parts = _views(spark, turns), _views(spark, turns, part_turns=2)
+    assert set(parts) == {(1, part, name) for part in range(3) for name in ("ann", "bo")}
+    for name in ("ann", "bo"):
+        assert "".join(parts[1, part, name].text for part in range(3)) == whole[1, 0, name].text
+    assert [_trained_on(parts[1, part, "bo"]) for part in range(3)] == [[], [], ["4"]]
