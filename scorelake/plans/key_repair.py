@@ -3,10 +3,13 @@
 The copies under one number that agree in day, format, gender and teams are one *fixture*. A copy whose rows in all
 three tables equal an earlier copy's is a resend, and any other is a revision. A fixture keeps its last copy that isn't
 a resend, so that an old file sent again doesn't undo a correction.
+
+Whole rows are shuffled only where there is something to compare: under a number with several copies or repeated rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,17 +35,37 @@ _ID_BLOCK = 10**12
 COPY_MAP = Layout("copy_map", CLEAN_MATCHES.part("", *_COPY).fields + required(match_id="bigint", kind="string"))
 
 
-def _contents(rows: DataFrame, name: str) -> DataFrame:
+def _numbers_with_repeats(rows: DataFrame) -> Saved:
+    """The numbers under which two rows have the same hash. A false alarm costs only an exact comparison."""
+    hashes = rows.select(_MATCH, F.hash(*rows.drop("stg_file_hashkey").columns).alias("row_hash"))
+    return save(hashes.groupBy(*hashes.columns).count().where("count > 1").select(_MATCH).distinct())
+
+
+def _under(rows: DataFrame, numbers: Saved, how: str = "left_semi") -> DataFrame:
+    return rows.join(numbers.lookup().toDF("listed"), F.expr(f"{_MATCH} <=> listed"), how)
+
+
+def _once_each(rows: DataFrame, repeating: Saved) -> DataFrame:
+    """The distinct rows, given the numbers under which any may repeat. All others stay where they lie."""
+    return _under(rows, repeating, "left_anti").union(_under(rows, repeating).distinct()) if repeating.count else rows
+
+
+def _contents(rows: DataFrame, name: str, repeating: Saved) -> DataFrame:
     """Per copy, a digest of its distinct rows, lineage aside. A copy is one document, which bounds its rows."""
     values = F.struct(*rows.drop(*LINEAGE_COLUMNS, _MATCH).columns)
-    distinct = rows.drop("stg_file_hashkey").distinct()
+    distinct = _once_each(rows.drop("stg_file_hashkey"), repeating).repartition(*_COPY)
     return distinct.groupBy(*_COPY).agg(F.sha2(F.to_json(F.sort_array(F.collect_list(values))), 256).alias(name))
 
 
-def _copies(clean: CleanLayer) -> Saved:
-    """Every copy in any table, with its ``content``, and its ``fixture`` if it has a header."""
+def _copies(clean: CleanLayer, repeating: Sequence[Saved]) -> Saved:
+    """Every copy in any table, with its ``fixture`` if it has a header, and its ``content`` if it has a rival."""
     fixture = "struct(event_date, match_type, gender, sort_array(array(first_team, second_team)) AS teams)"
-    parts = [clean.matches.select(*_COPY, *named(fixture=fixture)), *map(_contents, clean, clean._fields)]
+    rivalled = save(clean.matches[_COPY].distinct().groupBy(_MATCH).count().where("count > 1").select(_MATCH))
+    parts = [
+        clean.matches.select(*_COPY, *named(fixture=fixture)),
+        *[rows[_COPY].distinct() for rows in (clean.players, clean.deliveries)],
+        *map(_contents, [_under(rows, rivalled) for rows in clean], clean._fields, repeating),
+    ]
     digests = ", ".join(f"max({name}) AS {name}" for name in clean._fields)
     copies = stack(parts).groupBy(*_COPY).agg(*named(fixture="max(fixture)", content=f"struct({digests})"))
     return save(derive(copies, copy=f"struct({', '.join(COPY_ORDER)})"))
@@ -61,8 +84,17 @@ def _numbered(fixtures: DataFrame, first_free_id: int) -> DataFrame:
     return save(derive(numbered, match_id=f"IF(is_first, {_MATCH}, new_id)")).rows
 
 
-def _rewrite(rows: DataFrame, kept: Saved, headerless: Saved, table: Table, quarantine: Table) -> None:
-    table.replace(join_evenly(rows, kept, _COPY).withColumn(_MATCH, F.col("match_id")).distinct())
+def _changes(copies: DataFrame, fixtures: DataFrame) -> Saved:
+    """The copies that don't stay as they are: each either ``is_dropped`` or has a new ``match_id``."""
+    placed = copies[_COPY].join(fixtures.select(_MATCH, "kept.*", "match_id"), _COPY, "left")
+    return save(derive(placed, is_dropped="match_id IS NULL").where(f"is_dropped OR match_id != {_MATCH}"))
+
+
+def _rewrite(
+    rows: DataFrame, repeating: Saved, changes: Saved, headerless: Saved, table: Table, quarantine: Table
+) -> None:
+    marked = join_evenly(_once_each(rows.dropna(subset=_COPY), repeating), changes, _COPY, "left")
+    table.replace(marked.where("is_dropped IS NOT TRUE").withColumn(_MATCH, F.coalesce("match_id", _MATCH)))
     quarantine.replace(derive(restrict_to(rows, headerless), reason="'no_header'"))
 
 
@@ -76,7 +108,8 @@ def repair_match_keys(clean: CleanLayer, repaired: Warehouse) -> DataFrame:
 
     Repeated rows are written once. The rows of copies without a header go to quarantine.
     """
-    copies = _copies(clean).rows
+    repeating = side_by_side(repaired.spark, *[partial(_numbers_with_repeats, rows) for rows in clean])
+    copies = _copies(clean, repeating).rows
     headed = copies.dropna(subset="fixture")
     versions = save(headed.groupBy(*_FIXTURE, "content").agg(*named(sent="min(copy)", copies="count(*)")))
     figures = named(first="min(sent)", kept="max(sent)", revisions="count(*) - 1", resends="sum(copies - 1)")
@@ -84,13 +117,13 @@ def repair_match_keys(clean: CleanLayer, repaired: Warehouse) -> DataFrame:
 
     mapped = join_evenly(headed, save(versions.rows.join(fixtures, _FIXTURE)), [*_FIXTURE, "content"])
     kind = "CASE copy WHEN first THEN 'original' WHEN sent THEN 'revision' ELSE 'resend' END"
-    kept, headerless = save(fixtures.select(_MATCH, "kept.*", "match_id")), save(copies.where("fixture IS NULL")[_COPY])
+    changes, headerless = _changes(copies, fixtures), save(copies.where("fixture IS NULL")[_COPY])
     side_by_side(
         repaired.spark,
         partial(copy_map(repaired).replace, derive(mapped, kind=kind)),
         *[
-            partial(_rewrite, rows, kept, headerless, table, repaired.quarantine(table))
-            for rows, table in zip(clean, repaired.clean_tables)
+            partial(_rewrite, rows, numbers, changes, headerless, table, repaired.quarantine(table))
+            for rows, numbers, table in zip(clean, repeating, repaired.clean_tables)
         ],
     )
     if broken := audit_match_numbers(repaired).count():
