@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,13 @@ from scorelake.operators.ordered import with_keys
 from scorelake.operators.parallel import side_by_side
 from scorelake.operators.stacking import stack
 from scorelake.schemas import COPY_ORDER
-from scorelake.sources.scratch import save
+from scorelake.sources.folders import Folder
+from scorelake.sources.scratch import save, scratch_path
 from scorelake.sources.tables import BASE, Table
 
 FILE_BYTES = 256 << 20
+# About as many rows as one task is given to sort. A file may hold fifty times that, since Parquet packs them so well.
+RUN_ROWS = 1_000_000
 
 _MATCH = "match_type_number"
 
@@ -28,17 +33,40 @@ def _checksum(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first())
 
 
-def compact(table: Table, file_bytes: int = FILE_BYTES) -> None:
+def _write_file_per_task(rows: DataFrame, folder: Folder) -> None:
+    rows.write.option("maxRecordsPerFile", 0).parquet(str(folder))
+
+
+def _write_runs(rows: DataFrame, count: int, folder: Folder) -> list[Folder]:
+    """Write up to ``count`` sorted files that each hold a range of whole matches, and list them in match order."""
+    _write_file_per_task(rows.repartitionByRange(count, _MATCH).sortWithinPartitions(_MATCH, *COPY_ORDER), folder)
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    return [folder / name for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
+
+
+def _join_runs(table: Table, runs: Sequence[Folder], folder: Folder) -> None:
+    """Stream neighbouring runs, one after the other, into a single file."""
+    rows = stack(table.spark.read.schema(table.layout.ddl).parquet(run.glob) for run in runs)
+    _write_file_per_task(rows.coalesce(1), folder)
+
+
+def compact(table: Table, file_bytes: int = FILE_BYTES, run_rows: int = RUN_ROWS) -> None:
     """Rewrite a table into files of about ``file_bytes``, each sorted and holding one range of whole matches.
 
     A report on one match then reads one file. The new files replace the old in one step, and only if their rows add up
-    to the same checksum; appends go on as before.
+    to the same checksum; appends go on as before. A file of more than ``run_rows`` rows is sorted in several runs, by a
+    task each, so the size of the files doesn't decide how much one task must fetch and sort.
     """
     rows, staged = table.read(), table.staging()
     files = table.current_version().size_bytes() // file_bytes + 1
-    in_ranges = rows.repartitionByRange(files, _MATCH).sortWithinPartitions(_MATCH, *COPY_ORDER)
-    in_ranges.write.option("maxRecordsPerFile", 0).parquet(str(staged))
-    rewritten = table.spark.read.schema(table.layout.ddl).parquet(staged.glob)
+    runs_per_file = math.ceil(rows.count() / (files * run_rows))
+    if runs_per_file <= 1:
+        _write_runs(rows, files, staged)
+    else:
+        runs = _write_runs(rows, files * runs_per_file, Folder(table.spark, scratch_path(table.spark, "runs")))
+        by_file = enumerate(batched(runs, runs_per_file))
+        side_by_side(table.spark, *[partial(_join_runs, table, own, staged / f"range-{at:06d}") for at, own in by_file])
+    rewritten = table.spark.read.schema(table.layout.ddl).parquet(staged.glob, recursiveFileLookup=True)
     before, after = side_by_side(table.spark, partial(_checksum, rows), partial(_checksum, rewritten))
     if before != after:
         raise RuntimeError(f"the rewritten rows of {table.layout.name} differ from the stored ones")

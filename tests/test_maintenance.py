@@ -46,6 +46,27 @@ def test_compaction_gives_sorted_files_of_whole_matches_and_changes_no_row(spark
     assert table.read().count() == len(before) + 1
 
 
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_a_large_file_is_sorted_in_small_runs_and_joined_in_order(spark, monkeypatch, n_files):
+    table, numbers = Warehouse.scratch(spark).clean_deliveries, [at * 7 % 200 for at in range(600)]
+    table.append(frame(spark, CLEAN_DELIVERIES, [line(number=number) for number in numbers]))
+    run_sizes, write_runs = [], compaction._write_runs
+
+    def watched(*arguments):
+        runs = write_runs(*arguments)
+        run_sizes.extend(pq.read_metadata(run.location).num_rows for run in runs)
+        return runs
+
+    monkeypatch.setattr(compaction, "_write_runs", watched)
+    compaction.compact(table, table.current_version().size_bytes() // n_files + 1, run_rows=50)
+
+    paths = Path(table.current_version().location).rglob("*.parquet")
+    files = sorted(pq.read_table(path)[0].to_pylist() for path in paths)
+    assert len(files) == n_files and sum(files, []) == sorted(numbers)
+    assert sum(len(set(held)) for held in files) == 200
+    assert sum(run_sizes) == 600 and max(run_sizes) <= 75
+
+
 def test_key_repair_keeps_the_last_real_change_of_each_fixture(spark):
     # Under number 1: a match, its revision, a resend of the first, another match, and a copy without a header.
     sent = [lineage(name, day) for day, name in enumerate(["first", "revised", "resent", "other", "lost"])]
