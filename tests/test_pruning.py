@@ -40,3 +40,11 @@ def test_the_scoreboard_scans_scattered_matches_in_compiled_code(spark, tmp_path
     scores = values(queries.stream_match_scoreboard(spark, str(tmp_path)), "match_id", "first_score")
     assert scores == [(number, number % 7) for number in _SCATTERED]
     assert max(scan_method_bytes) < _MOST_COMPILED_BYTES
+
+
+def test_team_totals_scan_scattered_matches_in_compiled_code(spark, tmp_path, scan_method_bytes):
+    for day, runs in ((1, 4), (2, 6)):
+        add_file(tmp_path, "delivery_rows", [line(1, runs, number, **lineage(day=day)) for number in _SCATTERED])
+        totals = values(queries.stream_current_team_totals(spark, str(tmp_path), str(tmp_path / "state")))
+        assert totals == [("North", len(_SCATTERED), len(_SCATTERED), runs * len(_SCATTERED), 0)]
+    assert max(scan_method_bytes) < _MOST_COMPILED_BYTES
