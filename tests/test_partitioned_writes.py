@@ -36,3 +36,9 @@ def test_a_bulk_load_doesnt_sort_and_leaves_the_session_as_it_was(spark, tmp_pat
     add_file(tmp_path, "raw_matches", [raw_row(island_final())])
     assert not clean_match_deliveries(spark, str(tmp_path)).isEmpty()
     assert sorts == [False] and spark.conf.get(_OPEN_FILES) == "0"
+
+
+def test_a_micro_batch_doesnt_sort_though_it_has_a_session_of_its_own(spark, tmp_path, sorts):
+    add_file(tmp_path, "raw_matches", [raw_row(island_final())])
+    assert not stream_match_deliveries(spark, str(tmp_path)).isEmpty()
+    assert sorts == [False] and spark.conf.get(_OPEN_FILES) == "0"
