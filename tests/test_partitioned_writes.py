@@ -42,3 +42,11 @@ def test_a_micro_batch_doesnt_sort_though_it_has_a_session_of_its_own(spark, tmp
     add_file(tmp_path, "raw_matches", [raw_row(island_final())])
     assert not stream_match_deliveries(spark, str(tmp_path)).isEmpty()
     assert sorts == [False] and spark.conf.get(_OPEN_FILES) == "0"
+
+
+def test_no_load_of_a_build_sorts_though_they_run_side_by_side(spark, tmp_path, sorts):
+    (tmp_path / "final.json").write_text(json.dumps(island_final()))
+    warehouse = Warehouse.scratch(spark)
+    build_clean(Landing(spark, tmp_path), warehouse)
+    assert not any(rows.isEmpty() for rows in warehouse.clean_layer())
+    assert sorts == [False] * 4 and spark.conf.get(_OPEN_FILES) == "0"
