@@ -32,9 +32,8 @@ from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of
 from scorelake.llm.suffix_sort import sorted_suffixes
-from scorelake.llm.workers import lean_worker
+from scorelake.llm.workers import lean_worker, prepare_workers
 from scorelake.operators.joins import join_evenly
-from scorelake.sources.executors import ship_package
 from scorelake.sources.folders import Folder
 from scorelake.sources.scratch import Saved, save, shared_folder
 
@@ -210,7 +209,7 @@ def _repeated_ranges(texts: DataFrame, window_bytes: int, slack: int, sharding:
 
 
 def _with_ranges(documents: DataFrame, window_bytes: int, sharding: Sharding) -> DataFrame:
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = _keyed(documents, F.lit(1).alias("copies"))
     ranges = _repeated_ranges(texts, window_bytes, window_bytes // 2, sharding)
     found = _keyed(documents, carried(documents)).join(ranges.lookup(), _TEXT_KEY, "left")
