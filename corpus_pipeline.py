@@ -15,7 +15,7 @@ from scorelake.llm.language import fit_language_model, keep_identified
 from scorelake.llm.packing import cut_pieces, place_pieces
 from scorelake.llm.queries import is_held_out, read_corpus, word_encoder
 from scorelake.llm.simhash import drop_near_copies
-from scorelake.llm.suffix_dedup import remove_repeats
+from scorelake.llm.suffix_dedup import WINDOW_WORDS, remove_repeats
 from scorelake.llm.tokens import with_token_ids
 from scorelake.sources.scratch import save
 
@@ -48,9 +48,10 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that still repeat, and drop documents that had nothing else. ``n_chars`` is counted anew.
 
-    Null, empty and short texts stay as they are. Repeated rows repeat each other.
+    A passage counts if it has 400 bytes or over 50 words. Null, empty and shorter texts stay as they are. Repeated rows
+    repeat each other.
     """
-    return remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return remove_repeats(docs, window_words=WINDOW_WORDS).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from scorelake.llm.strings import flat
+from scorelake.llm.strings import Words, flat, split_at_white_space
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
@@ -38,10 +38,20 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _substring_hashes(data: np.ndarray, length: int, most_bytes: int) -> np.ndarray:
-    weighted = _BYTE_HASHES.take(data) * _powers(_BASE, most_bytes)[: len(data)]
+def _substring_hashes(data: np.ndarray, length: int, most_units: int) -> np.ndarray:
+    weighted = (_BYTE_HASHES.take(data) if data.itemsize == 1 else data) * _powers(_BASE, most_units)[: len(data)]
     sums = np.cumulative_sum(weighted, include_initial=True)
-    return (sums[length:] - sums[:-length]) * _powers(pow(_BASE, -1, 1 << 64), most_bytes)[: len(sums) - length]
+    return (sums[length:] - sums[:-length]) * _powers(pow(_BASE, -1, 1 << 64), most_units)[: len(sums) - length]
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    sums = np.cumprod(np.full(len(words.data) + 1, _BASE, np.uint64))
+    # Scaled by the distance to the end of the data, a word's sum is the same wherever the word lies.
+    scales = sums[::-1][words.starts] * np.uint64(pow(_BASE, -len(words.data), 1 << 64))
+    sums[1:] *= _BYTE_HASHES.take(words.data)
+    np.cumsum(sums, out=sums)
+    hashes = (sums[words.ends] - sums[words.starts]) * scales
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def _places_of_minima(hashes: np.ndarray, span: int, place_bits: int) -> np.ndarray:
@@ -56,13 +66,23 @@ def _places_of_minima(hashes: np.ndarray, span: int, place_bits: int) -> np.ndar
 
 def anchor_runs(texts: pa.Array, window_bytes: int, anchor_bytes: int) -> AnchorRuns:
     """Cut the windows of each text into runs. With ``anchor_bytes`` at its most, a window's anchor is its own hash."""
-    data, offsets = flat(texts)
-    most_bytes = _STEP_BYTES + window_bytes - 1
+    return _runs(*flat(texts), window_bytes, anchor_bytes)
+
+
+def word_anchor_runs(texts: pa.Array, window_words: int, anchor_words: int) -> AnchorRuns:
+    """The same for windows of whole words, which are numbered by their first word."""
+    words = split_at_white_space(texts)
+    return _runs(_word_hashes(words), words.by_text, window_words, anchor_words)
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, window_units: int, anchor_units: int) -> AnchorRuns:
+    """The units in ``data`` are bytes, or the hashes of words."""
+    most_units = _STEP_BYTES + window_units - 1
     # Each change of the anchor's place: the window at which it happens, the new place, and the hash there.
     changes = [np.empty((3, 0), np.int64)]
-    for first in range(0, len(data) - window_bytes + 1, _STEP_BYTES):
-        hashes = _substring_hashes(data[first : first + most_bytes], anchor_bytes, most_bytes)
-        places = _places_of_minima(hashes, window_bytes - anchor_bytes + 1, most_bytes.bit_length())
+    for first in range(0, len(data) - window_units + 1, _STEP_BYTES):
+        hashes = _substring_hashes(data[first : first + most_units], anchor_units, most_units)
+        places = _places_of_minima(hashes, window_units - anchor_units + 1, most_units.bit_length())
         is_change = np.append(True, places[1:] != places[:-1])
         is_change[offsets[slice(*np.searchsorted(offsets, [first, first + len(places)]))] - first] = True
         at = np.flatnonzero(is_change)
@@ -70,12 +90,12 @@ def anchor_runs(texts: pa.Array, window_bytes: int, anchor_bytes: int) -> Anchor
 
     found = np.hstack(changes)
     text = np.searchsorted(offsets, found[0], side="right") - 1
-    fits = found[0] + window_bytes <= offsets[text + 1]
+    fits = found[0] + window_units <= offsets[text + 1]
     (start, place, anchor), text = found[:, fits], text[fits]
     opens = np.ones(len(start), bool)
     opens[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     recurs = place[opens] != place[np.roll(opens, -1)]
     start, anchor, text = start[opens], anchor[opens], text[opens]
-    end = np.minimum(np.append(start, len(data))[1:], offsets[text + 1] - window_bytes + 1)
+    end = np.minimum(np.append(start, len(data))[1:], offsets[text + 1] - window_units + 1)
     start, end = ((bound - offsets[text]).astype(np.int32) for bound in (start, end))
     return AnchorRuns(text, start, end, anchor, recurs)

@@ -1,7 +1,7 @@
 """Removing every passage that occurs twice in a corpus, with sharded suffix arrays (after Lee et al., 2022).
 
-A *window* is a string of ``window_bytes`` bytes. It repeats if its suffix shares that many bytes with a neighbour in
-the suffix array. Shards are cut so that equal windows always meet in one:
+A *window* is a string of so many bytes or so many words (``windows``). It repeats if its suffix shares all of its bytes
+with a neighbour in the suffix array. Shards are cut so that equal windows always meet in one:
 
 1. Every window gets an anchor from its content (``anchors``). A window whose anchor occurs nowhere else can't repeat,
    and needs no shard.
@@ -27,20 +27,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.llm.anchors import anchor_runs
 from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
-from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of
+from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of, split_at_white_space
 from scorelake.llm.suffix_sort import sorted_suffixes
+from scorelake.llm.windows import ByteWindows, Windows, WordWindows, suffix_bounds
 from scorelake.llm.workers import lean_worker, prepare_workers
 from scorelake.operators.joins import join_evenly
 from scorelake.sources.folders import Folder
 from scorelake.sources.scratch import Saved, save, shared_folder
 
 WINDOW_BYTES = 400
+# A passage of over 50 words is no accident either, and mostly has fewer bytes than that.
+WINDOW_WORDS = 51
 
 # An anchor is shorter than a window by its slack. For crowded stretches, slack and homes shrink by this factor.
 _REFINEMENT = 12
+# Homes are counted in words where windows are. This keeps them at about the same size.
+_BYTES_PER_WORD = 6
 # Rows that agree in these have the same repeats.
 _TEXT_KEY = ["id", "text_hash"]
 # A stretch is named by 128 bits of its SHA-256.
@@ -72,18 +76,18 @@ def _keyed(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(known_id.alias("id"), F.xxhash64(data).alias("text_hash"), data.alias("data"), *more)
 
 
-def _find_runs(batches: Iterable[pa.RecordBatch], window_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _find_runs(batches: Iterable[pa.RecordBatch], windows: Windows, slack: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in group_bounds(flat(batch["data"])[1], GROUP_BYTES):
-            runs = anchor_runs(batch["data"][first:last], window_bytes, anchor_bytes)._asdict()
+            runs = windows.runs(batch["data"][first:last], slack)._asdict()
             texts = batch.drop_columns("data").take(first + runs.pop("text"))
             runs["recurs"] |= texts["copies"].to_numpy() > 1
             yield pa.record_batch({name: texts[name] for name in _TEXT_KEY} | runs)
 
 
-def _homed_runs(texts: DataFrame, window_bytes: int, slack: int, home_bytes: int) -> DataFrame:
+def _homed_runs(texts: DataFrame, windows: Windows, slack: int, home_bytes: int) -> DataFrame:
     """The runs of windows whose anchor occurs more than once, each with its ``home``."""
-    find = partial(_find_runs, window_bytes=window_bytes, anchor_bytes=window_bytes - slack)
+    find = partial(_find_runs, windows=windows, slack=slack)
     runs = save(texts.mapInArrow(find, _RUNS), as_table=True).rows
     # One number for a text and a block of it, so that the least can be found by a hash aggregate.
     place = f"shiftleft(xxhash64(id, text_hash), 20) | start DIV {home_bytes}"
@@ -109,57 +113,58 @@ def _merged(ranges: DataFrame, *by: str) -> Saved:
     return save(merged.groupBy(*_TEXT_KEY).agg(listed.alias("ranges")))
 
 
-def _stretches(texts: DataFrame, runs: DataFrame, window_bytes: int, most: int) -> DataFrame:
+def _stretches(texts: DataFrame, runs: DataFrame, windows: Windows, most: int) -> DataFrame:
     """The runs' bytes in named stretches of up to ``most`` windows, with their ``start``, ``size`` and ``home``."""
-    stretch = f"""named_struct('start', at, 'home', run.home,
-        'data', substring(data, at + 1, least({most}, run.end - at) + {window_bytes - 1}))"""
+    data = windows.stretch("at", f"least({most}, run.end - at) + {windows.length - 1}")
+    stretch = f"named_struct('start', at, 'home', run.home, 'data', {data})"
     cut = f"transform(ranges, run -> transform(sequence(run.start, run.end - 1, {most}), at -> {stretch}))"
     halves = [f"bigint(conv(substr(digest, {at}, 16), 16, -10)) AS {name}" for at, name in zip((1, 17), _STRETCH_KEY)]
     return (
         texts.join(_merged(runs, "home").lookup(), _TEXT_KEY)
+        .withColumn("units", windows.units(F.col("data")))
         .selectExpr(*_TEXT_KEY, "copies", f"inline(flatten({cut}))")
         .withColumn("digest", F.sha2("data", 256))
         .selectExpr("* EXCEPT (digest)", "length(data) AS size", *halves)
     )
 
 
-def _repeats_in_shard(
-    batches: Iterable[pa.RecordBatch], window_bytes: int, area: SpillArea
-) -> Iterator[pa.RecordBatch]:
-    """The byte ranges of each stretch that are covered by repeated windows."""
+def _repeats_in_shard(batches: Iterable[pa.RecordBatch], windows: Windows, area: SpillArea) -> Iterator[pa.RecordBatch]:
+    """The ranges of each stretch that are covered by repeated windows."""
     listed, marks, firsts = SpillQueue(area), SpillQueue(area), [0]
 
     def strings() -> Iterator[pa.Array]:
         for batch in batches:
-            ends = flat(batch["data"])[1][1:] + np.arange(batch.num_rows)
-            listed.push(batch.drop_columns("data").append_column("end", pa.array(ends)), len(firsts) - 1)
-            firsts.append(firsts[-1] + ends[-1] + 1)
+            listed.push(batch, len(firsts) - 1)
+            firsts.append(firsts[-1] + suffix_bounds(batch["data"])[-1])
             yield batch["data"]
 
     previous = 0
-    for positions, lcp in sorted_suffixes(strings(), area, least_shared=window_bytes):
-        is_shared = lcp >= window_bytes
-        repeated = np.append(previous, positions)[np.append(is_shared, False) | np.append(False, is_shared)]
-        marks.push(pa.record_batch({"position": repeated}), np.searchsorted(firsts, repeated, side="right") - 1)
+    for positions, lcp in sorted_suffixes(strings(), area, least_shared=windows.least_bytes):
+        shared = np.maximum(np.append(lcp, 0), np.append(0, lcp)).astype(np.int32)
+        is_long = shared >= windows.least_bytes
+        marked = {"position": np.append(previous, positions)[is_long], "shared": shared[is_long]}
+        marks.push(pa.record_batch(marked), np.searchsorted(firsts, marked["position"], side="right") - 1)
         previous = positions[-1]
 
     for number, stretches in listed.drain():
-        bounds = np.append(0, stretches["end"].to_numpy() + 1)
-        repeats = np.zeros(bounds[-1], bool)
+        bounds = suffix_bounds(stretches["data"])
+        shared = np.zeros(bounds[-1], np.int32)
         while number in marks:
-            repeats[marks.pop(number)["position"].to_numpy() - firsts[number]] = True
+            page = marks.pop(number)
+            np.maximum.at(shared, page["position"].to_numpy() - firsts[number], page["shared"].to_numpy())
         # Each suffix of a stretch with several copies stands for several equal suffixes.
         for row in np.flatnonzero(stretches["copies"].to_numpy() > 1):
-            repeats[bounds[row] : bounds[row + 1] - window_bytes] = True
+            shared[bounds[row] : bounds[row + 1]] = np.arange(bounds[row + 1] - bounds[row])[::-1]
+        repeats, bounds = windows.repeated(stretches["data"], shared)
         starts, ends = runs_of(repeats, bounds)
         rows = np.searchsorted(bounds, starts, side="right") - 1
-        starts, ends = ((bound - bounds[rows]).astype(np.int32) for bound in (starts, ends + window_bytes - 1))
+        starts, ends = ((bound - bounds[rows]).astype(np.int32) for bound in (starts, ends + windows.length - 1))
         names = {name: stretches[name].take(rows) for name in _STRETCH_KEY}
         yield pa.record_batch(names | {"first": starts, "stop": ends})
 
 
 def _sort_shards(
-    batches: Iterable[pa.RecordBatch], window_bytes: int, sharding: Sharding, spill_location: str
+    batches: Iterable[pa.RecordBatch], windows: Windows, sharding: Sharding, spill_location: str
 ) -> Iterator[pa.RecordBatch]:
     def pages() -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,14 +174,14 @@ def _sort_shards(
     with lean_worker():
         for _, shard in groupby(pages(), key=lambda page: page["shard"][0].as_py()):
             with SpillArea(spill_location, sharding.queue_bytes, sharding.page_rows) as area:
-                yield from _repeats_in_shard(shard, window_bytes, area)
+                yield from _repeats_in_shard(shard, windows, area)
 
 
-def _repeats_by_sorting(stretches: DataFrame, size: int, window_bytes: int, sharding: Sharding) -> DataFrame:
+def _repeats_by_sorting(stretches: DataFrame, size: int, windows: Windows, sharding: Sharding) -> DataFrame:
     """The repeated ranges, from ``first`` up to ``stop``, of distinct stretches of at most ``size`` bytes in all."""
     spark = stretches.sparkSession
     spill_location = str(Folder(spark, shared_folder(spark)))
-    sort = partial(_sort_shards, window_bytes=window_bytes, sharding=sharding, spill_location=spill_location)
+    sort = partial(_sort_shards, windows=windows, sharding=sharding, spill_location=spill_location)
     tasks = min(max(size // sharding.task_bytes, spark.sparkContext.defaultParallelism), _MOST_TASKS)
     return (
         stretches.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(size // sharding.shard_bytes + 1)))
@@ -186,10 +191,10 @@ def _repeats_by_sorting(stretches: DataFrame, size: int, window_bytes: int, shar
     )
 
 
-def _repeated_ranges(texts: DataFrame, window_bytes: int, slack: int, sharding: Sharding) -> Saved:
+def _repeated_ranges(texts: DataFrame, windows: Windows, slack: int, sharding: Sharding) -> Saved:
     """The maximal ``ranges`` to remove from each of some texts, with ``data`` and ``copies``, that has any."""
-    runs = _homed_runs(texts, window_bytes, slack, sharding.home_bytes)
-    stored = save(_stretches(texts, runs, window_bytes, sharding.home_bytes), as_table=True).rows
+    runs = _homed_runs(texts, windows, slack, sharding.home_bytes)
+    stored = save(_stretches(texts, runs, windows, sharding.home_bytes), as_table=True).rows
     sizes = stored.select("home", *_STRETCH_KEY, "size").distinct().groupBy("home").agg(F.sum("size").alias("size"))
     is_crowded = f"size > {sharding.crowded_bytes}" if slack else "false"
     homes = save(sizes, crowded=f"count_if({is_crowded})", other_bytes=f"sum(IF({is_crowded}, 0, size))")
@@ -198,20 +203,45 @@ def _repeated_ranges(texts: DataFrame, window_bytes: int, slack: int, sharding:
         counted = stored.groupBy("home", *_STRETCH_KEY, "data").agg(F.sum("copies").alias("copies"))
         return join_evenly(counted, save(homes.rows.where(is_crowded)), ["home"], how)
 
-    repeats = _repeats_by_sorting(distinct("left_anti"), homes.measures["other_bytes"] or 0, window_bytes, sharding)
+    repeats = _repeats_by_sorting(distinct("left_anti"), homes.measures["other_bytes"] or 0, windows, sharding)
     if homes.measures["crowded"]:
         crowded = save(distinct("left_semi").drop("home").toDF(*_TEXT_KEY, "data", "copies"), as_table=True).rows
-        finer = replace(sharding, home_bytes=max(sharding.home_bytes // _REFINEMENT, window_bytes))
-        ranges = _repeated_ranges(crowded, window_bytes, slack // _REFINEMENT, finer)
+        finer = replace(sharding, home_bytes=max(sharding.home_bytes // _REFINEMENT, windows.length))
+        ranges = _repeated_ranges(crowded, windows, slack // _REFINEMENT, finer)
         repeats = repeats.union(ranges.rows.select(*_TEXT_KEY, F.inline("ranges")))
     located = join_evenly(stored.drop("data"), save(repeats), _STRETCH_KEY)
     return _merged(located.selectExpr(*_TEXT_KEY, "start + first AS start", "start + stop AS end"))
 
 
-def _with_ranges(documents: DataFrame, window_bytes: int, sharding: Sharding) -> DataFrame:
+def _locate_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of byte offsets for each of the texts' ``ranges`` of words."""
+    for batch in batches:
+        for first, last in group_bounds(flat(batch["data"])[1], GROUP_BYTES):
+            texts = batch[first:last]
+            words, ranges = split_at_white_space(texts["data"]), texts["ranges"].flatten()
+            rows = texts["ranges"].value_parent_indices().to_numpy()
+            first_word, first_byte = words.by_text[rows], flat(texts["data"])[1][rows]
+            starts = words.starts[first_word + ranges.field("start").to_numpy()] - first_byte
+            ends = words.ends[first_word + ranges.field("end").to_numpy() - 1] - first_byte
+            names = {name: texts[name].take(rows) for name in _TEXT_KEY}
+            yield pa.record_batch(names | {"start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+
+
+def _repeated_words(texts: DataFrame, window_words: int, sharding: Sharding) -> DataFrame:
+    """One row for each range of bytes, from ``start`` up to ``end``, that repeated windows of words cover."""
+    in_words = replace(sharding, home_bytes=max(sharding.home_bytes // _BYTES_PER_WORD, 1))
+    ranges = _repeated_ranges(texts, WordWindows(window_words), 2 * window_words // 3, in_words)
+    found = texts.join(ranges.lookup(), _TEXT_KEY)
+    return found.mapInArrow(_locate_words, "id long, text_hash long, start int, end int")
+
+
+def _with_ranges(documents: DataFrame, window_bytes: int, window_words: int | None, sharding: Sharding) -> DataFrame:
     prepare_workers(documents.sparkSession)
     texts = _keyed(documents, F.lit(1).alias("copies"))
-    ranges = _repeated_ranges(texts, window_bytes, window_bytes // 2, sharding)
+    ranges = _repeated_ranges(texts, ByteWindows(window_bytes), window_bytes // 2, sharding)
+    if window_words:
+        by_bytes = ranges.rows.select(*_TEXT_KEY, F.inline("ranges"))
+        ranges = _merged(by_bytes.union(_repeated_words(texts, window_words, sharding)))
     found = _keyed(documents, carried(documents)).join(ranges.lookup(), _TEXT_KEY, "left")
     return found.withColumn("ranges", F.coalesce("ranges", F.array().cast(found.schema["ranges"].dataType)))
 
@@ -224,20 +254,32 @@ def _remainder(start_of: str = "{}", end_of: str = "{}") -> Column:
     return F.expr(f"array_join({parts}, '')")
 
 
-def find_repeats(documents: DataFrame, window_bytes: int = WINDOW_BYTES, sharding: Sharding = Sharding()) -> DataFrame:
+def find_repeats(
+    documents: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    sharding: Sharding = Sharding(),
+    window_words: int | None = None,
+) -> DataFrame:
     """Add ``spans``, the maximal ranges of each text's UTF-8 bytes that repeat, and ``remaining``, all other bytes.
 
     A byte repeats if a window that covers it also starts anywhere else, in the same text or another, overlapping or
     not. All occurrences go, the first too, and no window crosses from one text into the next. Ranges have a ``start``
     from 0 and an exclusive ``end``. A text shorter than a window, null and empty ones included, has none. Repeated
     rows repeat each other, whatever their ids.
+
+    With ``window_words``, any sequence of so many whole words is a window too, however few bytes it has and whatever
+    white space parts them. Its words go, and so does the white space between any two that go. That takes a second
+    search. Both judge the input, not what the other leaves.
     """
-    found = _with_ranges(documents, window_bytes, sharding)
+    found = _with_ranges(documents, window_bytes, window_words, sharding)
     return unwrapped(found, spans=F.col("ranges"), remaining=_remainder().cast("binary"))
 
 
 def remove_repeats(
-    documents: DataFrame, window_bytes: int = WINDOW_BYTES, sharding: Sharding = Sharding()
+    documents: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    sharding: Sharding = Sharding(),
+    window_words: int | None = None,
 ) -> DataFrame:
     """Cut the spans of ``find_repeats`` out of ``text``, and drop the rows of which that leaves nothing.
 
@@ -248,7 +290,7 @@ def remove_repeats(
         is_bound = f"substring(data, {{0}} {sign} step + 1, 1) NOT BETWEEN X'80' AND X'BF'"
         return f"{{0}} {sign} coalesce(array_min(filter(sequence(0, 3), step -> {is_bound})), 0)"
 
-    found = _with_ranges(documents, window_bytes, sharding)
+    found = _with_ranges(documents, window_bytes, window_words, sharding)
     cut = found.withColumn("rest", _remainder(character_bound("-"), character_bound("+")))
     is_whole = F.size("ranges") == 0
     text = F.when(is_whole, F.col("carried.text")).otherwise(F.col("rest"))

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from scorelake.llm.anchors import anchor_runs
 from scorelake.llm.suffix_dedup import Sharding, find_repeats, remove_repeats
 from tests.llm.corpus import CLASHING, documents, in_any_order, odd_rows, prose
@@ -81,3 +82,44 @@ def test_removal_leaves_valid_text_and_drops_only_what_it_empties(spark):
     assert in_any_order(remove_repeats(documents(spark, rows), 20).collect()) == [
         (*row, *CLASHING) for row in [(1, "kept  too"), (2, "also  here"), *rows[3:]]
     ]
+
+
+def test_the_pipeline_cuts_passages_of_over_fifty_words_however_few_bytes_they_have(spark):
+    over, fifty, letters, long = prose(70, 51), prose(71, 50), " ".join("abc" * 17), "é" * 200
+    assert len(over) < 400 and len(letters.split()) == 51
+    cut = {f"né {over} one": "né  one", over.replace(" ", "\r\n") + " two": " two", f"three {letters}": "three "}
+    cut |= {f"{letters}\tfour": "\tfour", f"5{long}5": "55", f"6{long}6": "66"}
+    whole = [f"seven {fifty} seven", f"eight {fifty} eight", f"x{over}", f"{over}x", "", None]
+    kept = corpus_pipeline.suffix_array_dedup(spark, documents(spark, enumerate([*cut, *whole, over])), "")
+    assert [row.text for row in sorted(kept.collect())] == [*cut.values(), *whole]
+
+
+def _with_words_by_brute_force(rows, window_bytes, window_words):
+    def windows(text):
+        return zip(*(text.split()[at:] for at in range(window_words)))
+
+    texts = [(text or "").encode() for _, text in rows]
+    counts = Counter(window for text in texts for window in windows(text))
+    for (doc_id, spans, _), text in zip(_by_brute_force(rows, window_bytes), texts):
+        words = list(re.finditer(rb"\S+", text))
+        repeated, removed = bytearray(len(words)), bytearray(len(text))
+        for at, window in enumerate(windows(text)):
+            if counts[window] > 1:
+                repeated[at : at + window_words] = b"\1" * window_words
+        spans += [(words[run.start()].start(), words[run.end() - 1].end()) for run in re.finditer(b"\1+", repeated)]
+        for start, end in spans:
+            removed[start:end] = b"\1" * (end - start)
+        yield doc_id, [found.span() for found in re.finditer(b"\1+", removed)]
+
+
+def test_windows_of_words_and_of_bytes_together_in_cramped_shards(spark, at_any_size):
+    chance, hot, source = random.Random(8), prose(1, 12), prose(2, 300, "aé😀").split()
+    rows = odd_rows(longest=40_000) + [(at, f"{prose(at, 6)} {hot} {prose(-at, 3, 'xyz')}") for at in range(10, 70)]
+    rows += [(at % 5 or None, " ".join(chance.choices(["a", "aa", "b"], k=chance.randrange(60)))) for at in range(40)]
+    for at in range(100, 120):
+        words = source[chance.randrange(280) :][: chance.randrange(40)]
+        rows.append((at, "".join(chance.choice([" ", "\n", " \t", "\v\f\r"]) + word for word in words)))
+    found = find_repeats(documents(spark, rows), 400, CRAMPED, window_words=8).collect()
+    assert in_any_order((row.doc_id, list(map(tuple, row.spans))) for row in found) == in_any_order(
+        _with_words_by_brute_force(rows, 400, 8)
+    )
