@@ -19,7 +19,7 @@ from scorelake.schemas import CLEAN_DELIVERIES, CLEAN_MATCHES, COPY_ORDER, Layou
 from scorelake.sources.keyed_tables import KeyedTable
 from scorelake.sources.scratch import save
 from scorelake.sources.tables import Table
-from scorelake.streaming.runner import catch_up
+from scorelake.streaming.runner import catch_up, small_splits
 
 _MATCH = "match_type_number"
 _COPY = (_MATCH, *COPY_ORDER)
@@ -72,7 +72,8 @@ class Scoreboard:
         """Catch up with both streams, one after the other as the table takes one writer, and return the scoreboard."""
         for stream, seen in ((deliveries, self.lines), (headers, self.headers)):
             progress = f"{self.root}/progress/{seen.layout.name}"
-            catch_up(stream.select(*seen.layout.columns), partial(self._add, seen), progress)
+            with small_splits(stream.sparkSession):
+                catch_up(stream.select(*seen.layout.columns), partial(self._add, seen), progress)
         return self.table.read()
 
     def _add(self, seen: Table, batch: DataFrame, label: str) -> None:
@@ -98,7 +99,8 @@ class CurrentTeamTotals:
 
     def update(self, deliveries: DataFrame) -> DataFrame:
         """Catch up with a stream of delivery rows, and return the teams that have a ball that counts."""
-        catch_up(deliveries.select(*SEEN_LINES.columns), self._add, f"{self.root}/progress")
+        with small_splits(deliveries.sparkSession):
+            catch_up(deliveries.select(*SEEN_LINES.columns), self._add, f"{self.root}/progress")
         return self.table.read().where("balls > 0")
 
     def _add(self, batch: DataFrame, label: str) -> None:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import pytest
 
 from scorelake.schemas import RAW
+from scorelake.sources.tables import Table
 from scorelake.sources.warehouse import Warehouse
 from scorelake.streaming import expected_sql, queries
 from scorelake.streaming.dedup import DocumentDeduplicator
 from scorelake.streaming.feeds import Receipts, consume
+from scorelake.streaming.scores import SEEN_LINES
 from tests.support.awkward import AwkwardData
 from tests.support.comparison import assert_matches_sql
 from tests.support.crashes import crashing_once_per_table
 from tests.support.documents import island_final, raw_row
-from tests.support.rows import add_file, frame, line, lineage, values
+from tests.support.rows import add_file, frame, header, line, lineage, values
 
 STREAMS = [name for name in dir(queries) if name.startswith("stream_") and hasattr(expected_sql, name.upper())]
 
@@ -47,6 +49,20 @@ def test_a_later_copy_withdraws_a_team_and_a_stale_copy_changes_nothing(spark, t
     assert totals == [("North", 1, 1, 4, 0), ("South", 1, 1, 6, 0), ("South", 1, 1, 6, 0)]
 
 
+@pytest.mark.parametrize("query", [queries.stream_current_team_totals, queries.stream_match_scoreboard])
+def test_a_backlog_is_sorted_in_small_parts_and_the_session_left_as_it_was(spark, tmp_path, configure, query):
+    """Each file counts as 8 MB here, and the session would give all four to one task."""
+    for name, value in {"maxPartitionBytes": "128m", "openCostInBytes": "8m", "minPartitionNum": 1}.items():
+        configure(f"spark.sql.files.{name}", value)
+    add_file(tmp_path, "match_headers", [header()])
+    for ball in range(1, 5):
+        add_file(tmp_path, "delivery_rows", [line(ball, runs=6)])
+    (scores,) = values(query(spark, str(tmp_path), str(tmp_path / "state")))
+    assert 24 in scores
+    assert len(Table(spark, tmp_path / "state", SEEN_LINES).read().inputFiles()) == 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
 def test_a_resent_document_is_passed_on_only_the_first_time(spark, tmp_path):
     original, other = raw_row(island_final(1), name="a.json"), raw_row(island_final(2), name="b.json")
     for rows in ([original, original], [original | {"stg_file_name": "again.json"}, other]):
