@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
-from scorelake.llm.strings import flat
+from scorelake.llm.strings import flat, joined, offsets_of
 
 BUCKET_BITS = 23
 MOST_PAGE_ROWS = 1 << 19
@@ -93,10 +93,14 @@ class _Page:
         depth = np.zeros(len(root), np.int32)
         return _Suffixes(root, depth, self["symbol"][root], self["run"][root], self["page"][root] < 0)
 
+    def _preceding(self, suffixes: _Suffixes) -> tuple[np.ndarray, np.ndarray]:
+        """How many symbols are left before each suffix, and the nearest of them if there is any."""
+        left = self["left"][suffixes.root] - suffixes.depth
+        return left, self._symbols[self._offsets[suffixes.root] + left]
+
     def predecessors(self, suffixes: _Suffixes) -> tuple[np.ndarray, _Suffixes]:
         """Which suffixes induce another in this sweep, and those others. Nothing induces the end of a string."""
-        left = self["left"][suffixes.root] - suffixes.depth
-        symbol = self._symbols[self._offsets[suffixes.root] + left]
+        left, symbol = self._preceding(suffixes)
         ahead = self._direction * (symbol - suffixes.symbol)
         parents = np.flatnonzero((left > 0) & (ahead >= suffixes.is_seed) & (symbol > _LOW_BITS))
         run = suffixes.run[parents] * (ahead[parents] == 0) + 1
@@ -113,6 +117,22 @@ class _Page:
         }
         return pa.record_batch(columns | more)
 
+    def falling_tuples(self, suffixes: _Suffixes, lcp: np.ndarray) -> pa.RecordBatch:
+        """Seeds for the descending sweep. Only one that follows a lesser symbol induces there and needs ``before``.
+
+        A copy for each would take memory by the square of a run's length, and periodic text reduces to long runs.
+        """
+        left, symbol = self._preceding(suffixes)
+        induces = (left > 0) & (symbol < suffixes.symbol)
+        columns = {
+            "symbol": suffixes.symbol,
+            "position": self["position"][suffixes.root] - suffixes.depth,
+            "run": suffixes.run,
+            "before": joined(self._tuples["before"].take(suffixes.root[induces]), offsets_of(induces)),
+            "left": left * induces,
+        }
+        return pa.record_batch(columns | {"lcp": lcp})
+
 
 def _order_chains(keys: np.ndarray, parent: np.ndarray, n_roots: int) -> np.ndarray:
     """Sort by key. Roots keep their order; the others go by their parents' order, found by prefix doubling."""
@@ -248,6 +268,6 @@ def induce_suffixes(seeds: Iterable[pa.RecordBatch], area: SpillArea) -> Iterato
     for number, (page, suffixes, lcp) in enumerate(_sweep(seeds, area, direction=1)):
         # The second sweep induces the seeds anew, except for the ends of strings.
         kept = np.flatnonzero(~suffixes.is_seed | (suffixes.symbol <= _LOW_BITS))
-        falling.push(page.tuples(suffixes.take(kept), lcp=lcp[kept]), -number)
+        falling.push(page.falling_tuples(suffixes.take(kept), lcp[kept]), -number)
     for page, suffixes, lcp in _sweep((tuples for _, tuples in falling.drain()), area, direction=-1):
         yield page["position"][suffixes.root] - suffixes.depth, lcp

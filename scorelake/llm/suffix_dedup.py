@@ -1,6 +1,6 @@
 """Removing every passage that occurs twice in a corpus, with sharded suffix arrays (after Lee et al., 2022).
 
-A *window* is a string of so many bytes or so many words (``windows``). It repeats if its suffix shares all of its bytes
+A *window* is a string of so many bytes or so many words (``windows``). It repeats if its suffix shares all of them
 with a neighbour in the suffix array. Shards are cut so that equal windows always meet in one:
 
 1. Every window gets an anchor from its content (``anchors``). A window whose anchor occurs nowhere else can't repeat,
@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from scorelake.llm.columns import carried, unwrapped, whole_text
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
 from scorelake.llm.strings import GROUP_BYTES, flat, group_bounds, runs_of, split_at_white_space
-from scorelake.llm.suffix_sort import sorted_suffixes
-from scorelake.llm.windows import ByteWindows, Windows, WordWindows, suffix_bounds
+from scorelake.llm.windows import ByteWindows, Windows, WordWindows
 from scorelake.llm.workers import lean_worker, prepare_workers
 from scorelake.operators.joins import join_evenly
 from scorelake.sources.folders import Folder
@@ -132,6 +131,10 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], windows: Windows, area:
     """The ranges of each stretch that are covered by repeated windows."""
     listed, marks, firsts = SpillQueue(area), SpillQueue(area), [0]
 
+    def suffix_bounds(stretches: pa.Array) -> np.ndarray:
+        """The n + 1 offsets that part the suffixes of some stretches. Each stretch ends with an empty suffix."""
+        return windows.offsets(stretches) + np.arange(len(stretches) + 1)
+
     def strings() -> Iterator[pa.Array]:
         for batch in batches:
             listed.push(batch, len(firsts) - 1)
@@ -139,9 +142,9 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], windows: Windows, area:
             yield batch["data"]
 
     previous = 0
-    for positions, lcp in sorted_suffixes(strings(), area, least_shared=windows.least_bytes):
+    for positions, lcp in windows.suffixes(strings(), area):
         shared = np.maximum(np.append(lcp, 0), np.append(0, lcp)).astype(np.int32)
-        is_long = shared >= windows.least_bytes
+        is_long = shared >= windows.length
         marked = {"position": np.append(previous, positions)[is_long], "shared": shared[is_long]}
         marks.push(pa.record_batch(marked), np.searchsorted(firsts, marked["position"], side="right") - 1)
         previous = positions[-1]
@@ -155,8 +158,7 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], windows: Windows, area:
         # Each suffix of a stretch with several copies stands for several equal suffixes.
         for row in np.flatnonzero(stretches["copies"].to_numpy() > 1):
             shared[bounds[row] : bounds[row + 1]] = np.arange(bounds[row + 1] - bounds[row])[::-1]
-        repeats, bounds = windows.repeated(stretches["data"], shared)
-        starts, ends = runs_of(repeats, bounds)
+        starts, ends = runs_of(shared >= windows.length, bounds)
         rows = np.searchsorted(bounds, starts, side="right") - 1
         starts, ends = ((bound - bounds[rows]).astype(np.int32) for bound in (starts, ends + windows.length - 1))
         names = {name: stretches[name].take(rows) for name in _STRETCH_KEY}

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 from scorelake.llm.induction import BUCKET_BITS, MOST_PAGE_ROWS, induce_suffixes, to_symbols
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
-from scorelake.llm.strings import flat, group_bounds, offsets_of, parted, slices
+from scorelake.llm.strings import Words, flat, group_bounds, offsets_of, parted, slices, split_at_white_space
 
 # Pages of suffix positions in descending order, each with the length of the prefix it shares with the one before.
 Sorted = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -201,14 +201,18 @@ def _sort_text(chunks: Iterable[np.ndarray], area: SpillArea, least_shared: int
         yield positions, np.zeros(len(positions), np.int32)
 
 
+def _check_page_rows(area: SpillArea) -> None:
+    if area.page_rows > MOST_PAGE_ROWS:
+        raise ValueError(f"a page may hold {MOST_PAGE_ROWS} rows at most")
+
+
 def sorted_suffixes(strings: Iterable[pa.Array], area: SpillArea, least_shared: int = 0) -> Sorted:
     """Sort the suffixes of some arrays of byte strings, greatest first. No common prefix reaches past a string's end.
 
     Positions count through all strings, with one more for the end of each. A single string must fit in memory.
     Suffixes that share fewer than ``least_shared`` bytes with every other may be left out.
     """
-    if area.page_rows > MOST_PAGE_ROWS:
-        raise ValueError(f"a page may hold {MOST_PAGE_ROWS} rows at most")
+    _check_page_rows(area)
     text, counts, n_chunks = SpillQueue(area), np.zeros(257, np.int64), 0
     for array in strings:
         data, offsets = flat(array)
@@ -220,3 +224,19 @@ def sorted_suffixes(strings: Iterable[pa.Array], area: SpillArea, least_shared:
             n_chunks += 1
     symbols = to_symbols(np.arange(len(counts)), offsets_of(counts)[:-1], counts, area.page_rows)
     return _sort_text((symbols[rows["name"].to_numpy()] for _, rows in text.drain()), area, least_shared)
+
+
+def sorted_word_suffixes(strings: Iterable[pa.Array], area: SpillArea, least_shared: int = 0) -> Sorted:
+    """The same with each word as one symbol, so that positions, prefixes and ``least_shared`` all count words."""
+    _check_page_rows(area)
+    names, n_chunks = _Names(area), 0
+    for array in strings:
+        words, string_ends = split_at_white_space(array), flat(array)[1][1:]
+        # An empty word closes each string. As the least of all, it gets the name 0.
+        starts, ends = (np.insert(bound, words.by_text[1:], string_ends) for bound in (words.starts, words.ends))
+        offsets = words.by_text + np.arange(len(array) + 1)
+        closed = Words(words.data, starts, ends, offsets).values()
+        for first, last in group_bounds(offsets, area.page_rows):
+            names.add(n_chunks, closed[offsets[first] : offsets[last]])
+            n_chunks += 1
+    return _sort_text(names.reduced_text() if n_chunks else (), area, least_shared)

@@ -1,10 +1,11 @@
 """The least passage that counts as a repeat: so many bytes, or so many words.
 
-Each kind of window counts places in a text in its own *units*, and tells how they relate to the bytes that are sorted.
+Each kind of window counts places in a text in its own *units*, and sorts the suffixes that start at one of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,9 @@ from pyspark.sql import functions as F
 
 from scorelake.llm.anchors import AnchorRuns, anchor_runs, word_anchor_runs
 from scorelake.llm.columns import WHITE_SPACE
+from scorelake.llm.spill_queue import SpillArea
 from scorelake.llm.strings import flat, split_at_white_space
-
-
-def suffix_bounds(stretches: pa.Array) -> np.ndarray:
-    """The n + 1 offsets that part the suffixes of some stretches. Each stretch ends with an empty suffix."""
-    return flat(stretches)[1] + np.arange(len(stretches) + 1)
+from scorelake.llm.suffix_sort import Sorted, sorted_suffixes, sorted_word_suffixes
 
 
 @dataclass(frozen=True)
@@ -28,10 +26,6 @@ class ByteWindows:
 
     length: int
 
-    @property
-    def least_bytes(self) -> int:
-        return self.length
-
     def runs(self, texts: pa.Array, slack: int) -> AnchorRuns:
         return anchor_runs(texts, self.length, self.length - slack)
 
@@ -42,24 +36,24 @@ class ByteWindows:
         """SQL for the bytes of ``count`` of the ``units``, from ``start`` on."""
         return f"substring(units, {start} + 1, {count})"
 
-    def repeated(self, stretches: pa.Array, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether a repeat starts at each unit, given the most bytes that each suffix shares, and their offsets."""
-        return shared >= self.length, suffix_bounds(stretches)
+    def offsets(self, stretches: pa.Array) -> np.ndarray:
+        """The n + 1 offsets that part the units of some stretches."""
+        return flat(stretches)[1]
+
+    def suffixes(self, stretches: Iterable[pa.Array], area: SpillArea) -> Sorted:
+        """The sorted suffixes, of which those that share no window with another may be left out."""
+        return sorted_suffixes(stretches, area, least_shared=self.length)
 
 
 @dataclass(frozen=True)
 class WordWindows:
     """Sequences of ``length`` whole words, whatever white space parts them.
 
-    A stretch has one space between its words and at either end, so equal bytes from space to space are equal words.
+    A stretch has one space between its words, so stretches of equal words are equal.
     """
 
     length: int
 
-    @property
-    def least_bytes(self) -> int:
-        return 2 * self.length + 1
-
     def runs(self, texts: pa.Array, slack: int) -> AnchorRuns:
         return word_anchor_runs(texts, self.length, self.length - slack)
 
@@ -67,15 +61,13 @@ class WordWindows:
         return F.array_remove(F.split(data.cast("string"), f"[{WHITE_SPACE}]"), "")
 
     def stretch(self, start: str, count: str) -> str:
-        return f"binary(concat(' ', array_join(slice(units, {start} + 1, {count}), ' '), ' '))"
-
-    def repeated(self, stretches: pa.Array, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words = split_at_white_space(stretches)
-        rows, repeats = words.text_numbers(), np.zeros(len(words.starts), bool)
-        firsts = np.flatnonzero(np.arange(len(rows)) + self.length <= words.by_text[rows + 1])
-        starts, ends = words.starts[firsts] - 1, words.ends[firsts + self.length - 1] + 1
-        repeats[firsts] = shared[starts + rows[firsts]] >= ends - starts
-        return repeats, words.by_text
+        return f"binary(array_join(slice(units, {start} + 1, {count}), ' '))"
+
+    def offsets(self, stretches: pa.Array) -> np.ndarray:
+        return split_at_white_space(stretches).by_text
+
+    def suffixes(self, stretches: Iterable[pa.Array], area: SpillArea) -> Sorted:
+        return sorted_word_suffixes(stretches, area, least_shared=self.length)
 
 
 Windows = ByteWindows | WordWindows

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from scorelake.llm.spill_queue import SpillArea, SpillQueue
-from scorelake.llm.suffix_sort import sorted_suffixes
+from scorelake.llm.suffix_sort import sorted_suffixes, sorted_word_suffixes
 from tests.llm.corpus import prose
 
 
@@ -74,6 +74,33 @@ def test_memory_does_not_follow_the_size_of_the_shard(tmp_path):
     assert not os.listdir(tmp_path)
 
 
+@pytest.mark.parametrize("period", ["=", "buy now "])
+def test_periodic_text_takes_room_in_proportion_to_its_length(tmp_path, period):
+    def room(n_periods):
+        texts = pa.array([f"{prose(at, 5)} {period * n_periods} {prose(-at, 5)}" for at in range(4)], pa.binary())
+        # Queues without memory spill all that they are given, at every level of the recursion.
+        with SpillArea(f"file:{tmp_path}", 0, 1 << 16) as area:
+            list(sorted_suffixes([texts], area))
+        return area.spilled_bytes
+
+    assert room(1000) < 5 * room(250)
+
+
+@pytest.mark.parametrize("page_rows", [3, 20, 1000])
+def test_order_and_common_prefixes_counted_in_words(tmp_path, page_rows):
+    chance, known = random.Random(page_rows), [b"a", b"a", b"a", b"ab", b"\0", b"\xff", *prose(1, 3).encode().split()]
+    strings = [b" ".join(chance.choices(known, k=size)) for size in (0, 1, 9, 50)]
+    strings += [b" \n", strings[3].replace(b" ", b"\r\n") * 2, b"\tab " * 30, prose(2, 200).encode()]
+    suffixes = [words[at:] for words in map(bytes.split, strings) for at in range(len(words) + 1)]
+    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)[::-1]
+    with SpillArea(f"file:{tmp_path}", 4000, page_rows) as area:
+        positions, lengths = np.hstack(list(sorted_word_suffixes([pa.array(strings[:2]), pa.array(strings[2:])], area)))
+        assert not list(sorted_word_suffixes([], area))
+    assert positions.tolist() == order
+    shared = [len(os.path.commonprefix([suffixes[one], suffixes[other]])) for one, other in zip(order, order[1:])]
+    assert lengths[1:].tolist() == shared
+
+
 def test_the_queue_keeps_priority_and_arrival_order_across_spills(tmp_path):
     priorities = np.random.default_rng(1).integers(-3, 300, size=(20, 50))
     with SpillArea(f"file:{tmp_path}", 1000, 7) as area:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
-from scorelake.llm.workers import in_workers
+from scorelake.llm.workers import in_workers, lean_worker, prepare_workers
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 
 def _rows_and_largest_batch(spark):
@@ -30,3 +32,22 @@ def test_a_batch_size_that_the_session_names_is_kept(spark, configure):
     configure(_BATCH_BYTES, 8 << 20)
     rows, largest = _rows_and_largest_batch(spark)
     assert rows == 2000 and 7 << 20 < largest < 9 << 20
+
+
+@pytest.mark.parametrize(
+    ("named", "wanted"), [(None, "false"), (_VECTORED_READS, "true"), (f"spark.hadoop.{_VECTORED_READS}", None)]
+)
+def test_texts_are_read_in_sequence_unless_the_session_says_otherwise(spark, named, wanted):
+    session = spark.newSession()
+    if named:
+        session.conf.set(named, "true")
+    prepare_workers(session)
+    assert session.conf.get(_VECTORED_READS, None) == wanted
+
+
+def test_arrow_shares_the_system_allocator_only_during_a_task_even_one_that_fails():
+    usual = pa.default_memory_pool().backend_name
+    with pytest.raises(InterruptedError), lean_worker():
+        assert pa.default_memory_pool().backend_name == "system"
+        raise InterruptedError
+    assert pa.default_memory_pool().backend_name == usual
