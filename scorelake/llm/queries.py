@@ -16,7 +16,7 @@ from scorelake.llm.chat import rotate_perspectives
 from scorelake.llm.exact_dedup import mark_exact_copies
 from scorelake.llm.licenses import scan_licenses
 from scorelake.llm.simhash import group_near_copies
-from scorelake.llm.suffix_dedup import find_repeats
+from scorelake.llm.suffix_dedup import report_repeats
 from scorelake.llm.token_files import read_token_files, write_token_files
 from scorelake.llm.tokens import ID, DocumentEncoder, with_token_ids
 from scorelake.sources.folders import Folder
@@ -111,13 +111,17 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return find_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).selectExpr(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_passage_bytes`` counts the bytes in repeated passages of over 50 words, even those too short to be removed.
+    """
+    return report_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).selectExpr(
         "doc_id",
         "aggregate(spans, bigint(length(remaining)), (total, span) -> total + span.end - span.start) AS n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(remaining, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start) AS n_passage_bytes",
     )
 
 

@@ -237,6 +237,12 @@ def _repeated_words(texts: DataFrame, window_words: int, sharding: Sharding) ->
     return found.mapInArrow(_locate_words, "id long, text_hash long, start int, end int")
 
 
+def _attached(texts: DataFrame, ranges: Saved, name: str) -> DataFrame:
+    """Add each text's list of ranges, which is empty if it has none."""
+    found = texts.join(ranges.lookup().withColumnRenamed("ranges", name), _TEXT_KEY, "left")
+    return found.withColumn(name, F.coalesce(name, F.array().cast(found.schema[name].dataType)))
+
+
 def _with_ranges(documents: DataFrame, window_bytes: int, window_words: int | None, sharding: Sharding) -> DataFrame:
     prepare_workers(documents.sparkSession)
     texts = _keyed(documents, F.lit(1).alias("copies"))
@@ -244,8 +250,7 @@ def _with_ranges(documents: DataFrame, window_bytes: int, window_words: int | No
     if window_words:
         by_bytes = ranges.rows.select(*_TEXT_KEY, F.inline("ranges"))
         ranges = _merged(by_bytes.union(_repeated_words(texts, window_words, sharding)))
-    found = _keyed(documents, carried(documents)).join(ranges.lookup(), _TEXT_KEY, "left")
-    return found.withColumn("ranges", F.coalesce("ranges", F.array().cast(found.schema["ranges"].dataType)))
+    return _attached(_keyed(documents, carried(documents)), ranges, "ranges")
 
 
 def _remainder(start_of: str = "{}", end_of: str = "{}") -> Column:
@@ -277,6 +282,23 @@ def find_repeats(
     return unwrapped(found, spans=F.col("ranges"), remaining=_remainder().cast("binary"))
 
 
+def report_repeats(
+    documents: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    sharding: Sharding = Sharding(),
+    window_words: int = WINDOW_WORDS,
+) -> DataFrame:
+    """Like ``find_repeats``, but with the two kinds of window apart.
+
+    ``spans`` and ``remaining`` go by windows of bytes alone. ``word_spans`` are the maximal ranges of bytes that
+    repeated windows of words cover, whether or not they lie in ``spans`` too.
+    """
+    found = _with_ranges(documents, window_bytes, None, sharding)
+    by_words = _merged(_repeated_words(_keyed(documents, F.lit(1).alias("copies")), window_words, sharding))
+    both = _attached(found, by_words, "word_spans")
+    return unwrapped(both, spans=F.col("ranges"), remaining=_remainder().cast("binary"), word_spans=F.col("word_spans"))
+
+
 def remove_repeats(
     documents: DataFrame,
     window_bytes: int = WINDOW_BYTES,

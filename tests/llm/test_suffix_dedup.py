@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from scorelake.llm.anchors import anchor_runs
+from scorelake.llm.queries import repeated_passages
 from scorelake.llm.suffix_dedup import Sharding, find_repeats, remove_repeats
 from tests.llm.corpus import CLASHING, documents, in_any_order, odd_rows, prose
 
@@ -123,3 +125,23 @@ def test_windows_of_words_and_of_bytes_together_in_cramped_shards(spark, at_any_
     assert in_any_order((row.doc_id, list(map(tuple, row.spans))) for row in found) == in_any_order(
         _with_words_by_brute_force(rows, 400, 8)
     )
+
+
+def test_passages_of_over_fifty_words_are_reported_beside_the_removed_bytes(spark, tmp_path):
+    over, fifty, long = prose(70, 51), prose(71, 50), "é" * 200
+    texts = [f"né {over} one", over.replace(" ", "\r\n"), f"2 {fifty} 2", f"3 {fifty} 3", f"4{long}4", f"5{long}5"]
+    rows = odd_rows(longest=3000) + list(enumerate(texts, 20))
+    documents(spark, rows, clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path)).collect()
+
+    def size(spans):
+        return sum(end - start for start, end in spans)
+
+    by_bytes, by_words = _by_brute_force(rows, 400), _with_words_by_brute_force(rows, 1 << 30, 51)
+    assert in_any_order(found) == in_any_order(
+        (doc_id, size(spans) + len(rest), size(spans), len(spans), hashlib.sha256(rest).hexdigest(), size(passages))
+        for (doc_id, spans, rest), (_, passages) in zip(by_bytes, by_words)
+    )
+    figures = {row.doc_id: (row.n_removed, row.n_passage_bytes) for row in found}
+    wanted = [(0, len(over)), (0, len(over) + 50), (0, 0), (0, 0), (400, 0), (400, 0)]
+    assert [figures[doc_id] for doc_id in range(20, 26)] == wanted
